@@ -8,9 +8,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-_INTEGER = r"-?(?:0|[1-9]\d*)"
-_NUMBER = rf"{_INTEGER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,3})?"
+INTEGER = r"-?(?:0|[1-9]\d*)"
+TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,3})?"
+_NUMBER = rf"{INTEGER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
@@ -21,7 +21,7 @@ def matches(text: str, pattern: str) -> str:
 
 def parse_int(text: str) -> str:
     """A signed 32-bit integer written without fraction or exponent, else null."""
-    return f"IF({matches(text, _INTEGER)}, try_cast({text} AS INT), NULL)"
+    return f"IF({matches(text, INTEGER)}, try_cast({text} AS INT), NULL)"
 
 
 def parse_number(text: str) -> str:
@@ -32,7 +32,7 @@ def parse_number(text: str) -> str:
 
 def parse_time(text: str) -> str:
     """A real time written ``yyyy-MM-dd HH:mm:ss`` with up to three fraction digits, else null."""
-    return f"IF({matches(text, _TIME)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
+    return f"IF({matches(text, TIME)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
 
 
 def json_object(columns: Sequence[str]) -> str:

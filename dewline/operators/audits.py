@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dewline.functions import exprs
 from dewline.functions.json_text import matches, with_json_map
 from dewline.functions.times import MINUTE, interval
-from dewline.operators.events import FIELD_PARSERS, parse_events
+from dewline.operators.events import parse_events, set_plain_aside, typed_field
 from dewline.schemas import EVENT_FIELDS
 from dewline.sources.files import materialize
 
@@ -16,24 +16,33 @@ from dewline.sources.files import materialize
 def field_outcomes(records: DataFrame) -> DataFrame:
     """Per day and event field: in how many JSON objects it is absent, null, valid or invalid."""
     objects = _json_objects(records).selectExpr(
-        "date(appended_at) AS append_date",
+        "*",
         "reverse(map_keys(payload)) AS names",  # of a repeated field the last counts
         "reverse(map_values(payload)) AS texts",
     )
-    counts = []
-    for name, parse in FIELD_PARSERS.items():
+    outcomes = []
+    for name in EVENT_FIELDS:
         text = f"get(texts, int(array_position(names, '{name}')) - 1)"
-        present = f"count_if(array_contains(names, '{name}'))"
-        counts.append(
-            f"""struct(
-                '{name}' AS field_name,
-                count(*) - {present} AS absent_count,
-                {present} - count({text}) AS null_count,
-                count({parse(text)}) AS valid_count,
-                count({text}) - count({parse(text)}) AS invalid_count)"""
+        outcomes.append(
+            f"""CASE
+                WHEN {typed_field(name, text)} IS NOT NULL THEN 'valid'
+                WHEN is_plain OR {text} IS NOT NULL THEN 'invalid'
+                WHEN array_contains(names, '{name}') THEN 'null'
+                ELSE 'absent'
+            END AS {name}"""
         )
-    daily = objects.groupBy("append_date").agg(*exprs(f"array({', '.join(counts)}) AS fields"))
-    return daily.selectExpr("append_date", "inline(fields)")
+    counts = (
+        f"sum(IF(outcome = '{outcome}', records, 0)) AS {outcome}_count"
+        for outcome in ("absent", "null", "valid", "invalid")
+    )
+    return (
+        objects.selectExpr("date(appended_at) AS append_date", *outcomes)
+        .groupBy("append_date", *EVENT_FIELDS)
+        .agg(*exprs("count(*) AS records"))
+        .unpivot(["append_date", "records"], list(EVENT_FIELDS), "field_name", "outcome")
+        .groupBy("append_date", "field_name")
+        .agg(*exprs(*counts))
+    )
 
 
 def unexpected_fields(records: DataFrame) -> DataFrame:
@@ -129,7 +138,9 @@ def type_activity(
 
 
 def _json_objects(records: DataFrame) -> DataFrame:
-    return with_json_map(records, "record_value").where("payload IS NOT NULL")
+    """The records that are JSON objects; plain events are not parsed and have no ``payload``."""
+    parsed = with_json_map(set_plain_aside(records), "unusual")
+    return parsed.where("is_plain OR payload IS NOT NULL")
 
 
 def _traffic(readings: DataFrame) -> DataFrame:

@@ -15,10 +15,13 @@ from dewline.functions import exprs
 from dewline.operators.lookup import Lookup
 from dewline.sources.files import materialize
 
-# The first grid is logarithmic, so it covers all doubles. It gives every hundredth up to 160 a cell
-# of its own, so sensor data needs one pass, and values up to a million fill under 500,000 cells.
-_FIRST_GRID = "floor(signum(_value) * log1p(abs(_value)) * 16384)"
-_FINER_GRID = "floor((_value - _from) / (_to - _from) * 65536)"
+# Up to 1,000 the first grid has a cell for each exact hundredth and one on either side of it, so
+# sensor data takes a single pass. Beyond that it is logarithmic. All doubles fill 2 million cells.
+_FIRST_GRID = """IF(
+    abs(_value) <= 1000,
+    3 * bigint(rint(_value * 100D)) + bigint(signum(_value - rint(_value * 100D) / 100)),
+    bigint(signum(_value)) * (300000 + bigint(ln(abs(_value)) * 1000)))"""
+_FINER_GRID = "bigint((_value - _from) / (_to - _from) * 1000000)"
 
 
 def medians(
@@ -97,7 +100,7 @@ def _select(
 def _locate(
     values: DataFrame, keys: Sequence[str], grid: str, ranks: Mapping[str, str], sums: Sequence[str]
 ) -> DataFrame:
-    """Per group and rank: the least and greatest value of its cell, and its place in that cell."""
+    """Per group and rank: the bounds that its cell sets to its value, and its place in the cell."""
     added = [f"sum({name}) AS {name}" for name in sums]
     cells = values.groupBy(*keys, *exprs(f"{grid} AS _cell")).agg(
         *exprs(
@@ -116,8 +119,11 @@ def _locate(
     picks = []
     for name, rank in ranks.items():
         place = f"({rank}) - _before"
-        picks += [
-            f"max(IF({place} > 0 AND {place} <= _count, {term}, NULL)) AS {name}_{part}"
-            for part, term in (("from", "_least"), ("to", "_greatest"), ("place", place))
-        ]
+        bounds = {
+            "from": f"IF({place} = _count, _greatest, _least)",
+            "to": f"IF({place} = 1, _least, _greatest)",
+            "place": place,
+        }
+        holds_rank = f"{place} > 0 AND {place} <= _count"
+        picks += [f"max(IF({holds_rank}, {bounds[part]}, NULL)) AS {name}_{part}" for part in bounds]
     return counted.groupBy(*keys).agg(*exprs("sum(_count) AS value_count", *added, *picks))

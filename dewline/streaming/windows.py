@@ -23,6 +23,8 @@ from dewline.windowing import BY_MINUTE, Windowing
 _EXACT_MEDIAN = "median(humidity)"
 _APPROXIMATE_MEDIAN = "percentile_approx(humidity, 0.5, 200)"
 
+_BUNDLES_PER_TASK = 16
+
 
 def running_figures(approximate_median: bool = False) -> list[str]:
     """The columns of ``group_figures`` as aggregates that a stream can keep in its state."""
@@ -81,17 +83,20 @@ def start_window_function(
 ) -> StreamingQuery:
     """Append the rows that ``function`` returns for each window, once the window has closed.
 
-    Each waiting reading is a state row of its own, so a busy window is spread over all tasks. Its
-    rows are released in one micro-batch, to which the batch operator is applied.
+    Waiting readings are kept in bundles, each a fraction of what one task read in one micro-batch,
+    so a busy window is spread over all tasks. Its bundles are released together, in a micro-batch
+    to which the batch operator is applied.
     """
+    bundle = f"""struct(
+        current_timestamp(), spark_partition_id(), pmod(hash(reading_id), {_BUNDLES_PER_TASK}))"""
+    reading = f"struct(type_name, {', '.join(function.columns_read)})"
     released = (
         with_watermark(named, windowing.delay)
-        .groupBy(*exprs(windowing.window("event_instant")), "type_name", *function.columns_read)
-        .agg(*exprs("count(*) AS copies"))
-        .selectExpr("*", "explode(sequence(1, copies)) AS copy")
-        .selectExpr(
-            f"{from_instant('window.start')} AS window_start", "type_name", *function.columns_read
-        )
+        .selectExpr("*", f"{bundle} AS bundle")
+        .groupBy(*exprs(windowing.window("event_instant")), "bundle")
+        .agg(*exprs(f"collect_list({reading}) AS readings"))
+        .selectExpr(f"{from_instant('window.start')} AS window_start", "readings")
+        .selectExpr("window_start", "inline(readings)")
     )
 
     def apply(readings: DataFrame, batch_id: int) -> None:
