@@ -1,18 +1,11 @@
-"""Scalar helpers. Each takes and returns Spark SQL text made of built-in functions only.
+"""Scalar helpers made of built-in functions. Like those, they take a column or its name."""
 
-The text fits ``selectExpr``, ``where``, ``F.expr`` and ``spark.sql`` alike, and a whole formula
-reaches the JVM in one call instead of one call per operator.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def exprs(*texts: str) -> list[Column]:
-    """Turn SQL expressions into columns, for ``agg`` and ``groupBy``."""
-    return [F.expr(text) for text in texts]
+type ColumnOrName = Column | str
 
 
-def with_exprs(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Add or replace columns given as SQL expressions."""
-    return rows.withColumns({name: F.expr(text) for name, text in columns.items()})
+def as_column(column: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(column) if isinstance(column, str) else column

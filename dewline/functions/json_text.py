@@ -4,76 +4,78 @@ Fields are first taken as text and typed one by one. A bad field then costs only
 numbers read like bare ones.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-INTEGER = r"-?(?:0|[1-9]\d*)"
-TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,3})?"
-_NUMBER = rf"{INTEGER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
+from dewline.functions import ColumnOrName, as_column
+from dewline.functions.numbers import finite
+
+_INTEGER = r"-?(?:0|[1-9]\d*)"
+_NUMBER = rf"{_INTEGER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,3})?"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def matches(text: str, pattern: str) -> str:
+def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether the whole text matches the regular expression."""
-    return rf"({text} RLIKE r'\A(?:{pattern})\z')"
+    return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
-def parse_int(text: str) -> str:
+def parse_int(text: Column) -> Column:
     """A signed 32-bit integer written without fraction or exponent, else null."""
-    return f"IF({matches(text, INTEGER)}, try_cast({text} AS INT), NULL)"
+    return F.when(matches(text, _INTEGER), text.try_cast("int"))
 
 
-def parse_number(text: str) -> str:
+def parse_number(text: Column) -> Column:
     """A finite number in JSON spelling, else null."""
-    number = f"try_cast({text} AS DOUBLE)"
-    return f"IF(abs({number}) < double('Infinity') AND {matches(text, _NUMBER)}, {number}, NULL)"
+    return F.when(matches(text, _NUMBER), finite(text.try_cast("double")))
 
 
-def parse_time(text: str) -> str:
+def parse_time(text: Column) -> Column:
     """A real time written ``yyyy-MM-dd HH:mm:ss`` with up to three fraction digits, else null."""
-    return f"IF({matches(text, TIME)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
-
+    return F.when(matches(text, _TIME), text.try_cast("timestamp_ntz"))
 
-def json_object(columns: Sequence[str]) -> str:
-    """The columns as one JSON object, in this order, with nulls written out."""
-    return f"to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false'))"
 
+def json_object(*fields: ColumnOrName) -> Column:
+    """The fields as one JSON object, in this order, with nulls written out."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
-def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, str]) -> DataFrame:
-    """Add ``payload``, a struct of the named top-level fields with the given SQL types.
 
-    It is null unless the column ``text`` holds exactly one JSON object, in which bare NaN, Infinity
-    and -Infinity are allowed. Of a repeated field the last counts.
-    """
-    members = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
-    return _with_payload(rows, text, f"STRUCT<{members}, _end: STRING>")
+def json_members(text: ColumnOrName) -> Column:
+    """The top-level ``(key, value)`` pairs of a JSON object as written, repeated keys included."""
+    return F.map_entries(F.from_json(text, "MAP<STRING, STRING>"))
 
 
-def with_json_map(rows: DataFrame, text: str) -> DataFrame:
-    """Like ``with_json_fields``, but ``payload`` maps every top-level name to its text.
+def with_json_fields(rows: DataFrame, text: ColumnOrName, fields: Mapping[str, str]) -> DataFrame:
+    """Add ``payload``, a struct of the named top-level fields with the given SQL types.
 
-    A repeated name has one entry per occurrence, in the order written.
+    It is null unless ``text`` holds exactly one JSON object, in which bare NaN, Infinity and
+    -Infinity are allowed. Of a repeated field the last counts.
     """
-    return _with_payload(rows, text, "MAP<STRING, STRING>")
-
-
-def _with_payload(rows: DataFrame, text: str, payload_type: str) -> DataFrame:
+    text = as_column(text)
+    members = "".join(f"`{name}`: {kind}, " for name, kind in fields.items())
     # from_json ignores whatever follows the first value. Inside an array that ends with a marker,
     # anything after the object either breaks the syntax or displaces the marker.
-    parsed = f"""from_json(
-        concat('{{"_items":[', {text}, ',{{"_end":1}}]}}'),
-        '_items ARRAY<{payload_type}>, _broken STRING',
-        map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '_broken'))"""
-    # Along with NaN and Infinity, from_json lets in +INF, -INF and +Infinity.
-    misspelled_infinity = f"""(
-        (contains({text}, 'INF') OR contains({text}, '+Inf'))
-        AND regexp_replace({text}, r'{_STRING}', '') RLIKE 'INF|[+]Inf')"""
-    is_object = f"""
-        _parsed._broken IS NULL AND size(_parsed._items) = 2
-        AND get(_parsed._items, 1)['_end'] IS NOT NULL AND NOT {misspelled_infinity}"""
-    # Filters cannot be pushed below a generator, so later ones do not repeat the parse.
-    once = rows.selectExpr("*", f"explode(array({parsed})) AS _parsed")
-    return once.selectExpr("*", f"IF({is_object}, get(_parsed._items, 0), NULL) AS payload").drop(
-        "_parsed"
+    parsed = F.from_json(
+        F.concat(F.lit('{"_items":['), text, F.lit(',{"_end":1}]}')),
+        f"_items ARRAY<STRUCT<{members}_end: INT>>, _broken STRING",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_broken"},
+    )
+    items = F.col("_parsed._items")
+    is_one_object = (
+        F.isnull("_parsed._broken")
+        & (F.size(items) == 2)
+        & F.isnotnull(F.get(items, 1)["_end"])
+        & ~_misspells_infinity(text)
     )
+    # Filters cannot be pushed below a generator, so later ones do not repeat the parse.
+    payload = F.explode(F.array(F.when(is_one_object, F.get(items, 0))))
+    return rows.withColumn("_parsed", parsed).withColumn("payload", payload).drop("_parsed")
+
+
+def _misspells_infinity(text: Column) -> Column:
+    """Along with NaN and Infinity, from_json lets in a bare +INF, -INF and +Infinity."""
+    suspect = text.contains("INF") | text.contains("+Inf")
+    return suspect & F.regexp_replace(text, _STRING, "").rlike("INF|[+]Inf")

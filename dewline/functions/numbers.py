@@ -1,23 +1,34 @@
 """Expressions over measurements."""
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from dewline.functions import ColumnOrName, as_column
+
 # From here on doubles lie more than 0.01 apart, so rounding to hundredths changes nothing.
-_COARSER_THAN_HUNDREDTHS = 2**46
+_COARSER_THAN_HUNDREDTHS = 2.0**46
 
 
-def finite(number: str) -> str:
+def finite(number: ColumnOrName) -> Column:
     """The number, or null if it is NaN or infinite."""
-    return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
+    number = as_column(number)
+    return F.when(F.abs(number) < math.inf, number)
 
 
-def clamp(number: str, low: float, high: float) -> str:
+def clamp(number: ColumnOrName, low: float, high: float) -> Column:
     """The number limited to ``low`` through ``high``; null stays null."""
-    return (
-        f"CASE WHEN {number} < {low} THEN {low}D WHEN {number} > {high} THEN {high}D "
-        f"ELSE {number} END"
-    )
+    number = as_column(number)
+    return F.when(number < low, low).when(number > high, high).otherwise(number)
+
 
+def unsigned_zero(number: ColumnOrName) -> Column:
+    """The number, with negative zero turned into zero."""
+    return as_column(number) + 0.0
 
-def round_hundredths(column: str) -> str:
+
+def round_hundredths(number: ColumnOrName) -> Column:
     """Round a double to two decimals by its exact binary value, ties to even.
 
     This is Python's ``round(x, 2)``: 2.675 is stored a little below the tie and gives 2.67, where
@@ -26,17 +37,17 @@ def round_hundredths(column: str) -> str:
     Scaling by 100 can push a value onto a tie. Splitting it into its float part and the rest makes
     both products exact, which reveals the side of the tie that it came from.
     """
-    scaled = f"({column} * 100D)"
-    head = f"double(float({column}))"
-    lost_in_scaling = f"({head} * 100D - {scaled}) + ({column} - {head}) * 100D"
-    return f"""(CASE
-        WHEN abs({column}) >= {_COARSER_THAN_HUNDREDTHS}D THEN {column}
-        WHEN abs({scaled} - rint({scaled})) = 0.5D
-            THEN rint({scaled} + signum({lost_in_scaling}) / 2) / 100
-        ELSE rint({scaled}) / 100
-    END + 0D)"""
-
-
-def without_summation_noise(mean: str) -> str:
+    number = as_column(number)
+    scaled = number * 100
+    head = number.cast("float").cast("double")
+    lost_in_scaling = (head * 100 - scaled) + (number - head) * 100
+    is_tie = F.abs(scaled - F.rint(scaled)) == 0.5
+    untied = F.when(is_tie, scaled + F.signum(lost_in_scaling) / 2).otherwise(scaled)
+    rounded = unsigned_zero(F.rint(untied) / 100)
+    return F.when(F.abs(number) >= _COARSER_THAN_HUNDREDTHS, number).otherwise(rounded)
+
+
+def without_summation_noise(mean: ColumnOrName) -> Column:
     """Snap a mean to ten decimals, so that the order of summation cannot decide a rounding tie."""
-    return f"IF(abs({mean}) < 1e5D, rint({mean} * 1e10D) / 1e10D, {mean})"
+    mean = as_column(mean)
+    return F.when(F.abs(mean) < 1e5, F.rint(mean * 1e10) / 1e10).otherwise(mean)

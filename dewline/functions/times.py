@@ -1,84 +1,93 @@
 """Expressions over TIMESTAMP_NTZ columns that mean UTC.
 
-``date_trunc``, ``date_format`` and ``timestampdiff`` pass such a column through the session's time
+``date_trunc``, ``date_format`` and ``timestamp_diff`` pass such a column through the session's time
 zone and move the times that fall into a daylight-saving gap. Nothing here depends on that zone.
 """
 
 from datetime import timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from dewline.functions import ColumnOrName, as_column
+
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
 
 def duration(span: timedelta) -> str:
     """The span as the text that windows, watermarks and triggers take."""
     return f"{span // MICROSECOND} microseconds"
 
 
-def interval(span: timedelta) -> str:
-    """The span as an interval literal."""
-    return f"INTERVAL {duration(span)}"
+def date_of(time: ColumnOrName) -> Column:
+    """The UTC date."""
+    return as_column(time).cast("date")
 
 
-def floor_time(time: str, length: timedelta) -> str:
+def floor_time(time: ColumnOrName, length: timedelta) -> Column:
     """The start of the tumbling window that holds the time.
 
     As with any use of ``window``, a projection takes only one and loses its rows with a null time.
     """
-    return f"window({time}, '{duration(length)}').start"
+    return F.window(time, duration(length))["start"]
 
 
-def whole_spans(start: str, end: str, span: timedelta) -> str:
+def whole_spans(start: ColumnOrName, end: ColumnOrName, span: timedelta) -> Column:
     """How many whole spans lie between two times, rounded towards zero."""
-    return f"((({end}) - ({start})) DIV {interval(span)})"
+    return F.call_function("div", as_column(end) - as_column(start), F.lit(span))
 
 
-def millis_between(start: str, end: str) -> str:
+def millis_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The milliseconds from ``start`` to ``end``, rounded down also when negative."""
-    return f"unix_millis(timestamp_micros({whole_spans(start, end, MICROSECOND)}))"
+    return F.unix_millis(F.timestamp_micros(whole_spans(start, end, MICROSECOND)))
 
 
-def epoch_micros(time: str) -> str:
+def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970-01-01 00:00 UTC."""
-    return whole_spans(_EPOCH, time, MICROSECOND)
+    return whole_spans(_epoch(), time, MICROSECOND)
 
 
-def epoch_millis(time: str) -> str:
+def epoch_millis(time: ColumnOrName) -> Column:
     """Milliseconds since 1970-01-01 00:00 UTC, rounded down."""
-    return millis_between(_EPOCH, time)
+    return millis_between(_epoch(), time)
 
 
-def from_epoch_micros(micros: str) -> str:
+def from_epoch_micros(micros: ColumnOrName) -> Column:
     """The inverse of ``epoch_micros``."""
-    return f"({_EPOCH} + {interval(MICROSECOND)} * ({micros}))"
+    return _epoch() + as_column(micros) * MICROSECOND
 
 
-def to_instant(time: str) -> str:
+def to_instant(time: ColumnOrName) -> Column:
     """The time as a TIMESTAMP, the only type that watermarks accept."""
-    return f"timestamp_micros({epoch_micros(time)})"
+    return F.timestamp_micros(epoch_micros(time))
 
 
-def from_instant(instant: str) -> str:
+def from_instant(instant: ColumnOrName) -> Column:
     """The inverse of ``to_instant``."""
-    return from_epoch_micros(f"unix_micros({instant})")
+    return from_epoch_micros(F.unix_micros(instant))
 
 
-def utc_now() -> str:
+def utc_now() -> Column:
     """The processing time: one value per query, or per micro-batch of a stream."""
-    return from_instant("current_timestamp()")
+    return from_instant(F.current_timestamp())
 
 
-def clock_label(time: str) -> str:
+def clock_label(time: ColumnOrName) -> Column:
     """The time of day as 24-hour ``HH:mm``."""
-    return f"concat(lpad(string(hour({time})), 2, '0'), ':', lpad(string(minute({time})), 2, '0'))"
+    hour, minute = (F.lpad(part(time).cast("string"), 2, "0") for part in (F.hour, F.minute))
+    return F.concat(hour, F.lit(":"), minute)
 
 
-def wire_time(time: str) -> str:
+def wire_time(time: ColumnOrName) -> Column:
     """The time as ``yyyy-MM-dd HH:mm:ss.SSS``, cut to milliseconds and never rounded."""
-    text = f"string({time})"
-    return f"concat(split_part({text}, '.', 1), '.', rpad(split_part({text}, '.', 2), 3, '0'))"
+    text, dot = as_column(time).cast("string"), F.lit(".")
+    fraction = F.split_part(text, dot, F.lit(2))
+    return F.concat(F.substring_index(text, ".", 1), dot, F.rpad(fraction, 3, "0"))
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

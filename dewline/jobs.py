@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline.dimension_store import DimensionStore
+from dewline.functions.times import date_of
 from dewline.operators.aggregation import published, window_figures
 from dewline.operators.enrichment import name_lookup
 from dewline.operators.events import decode_events, encode_samples
@@ -27,7 +28,7 @@ def backfill(spark: SparkSession, settings: JobSettings, path: str) -> Versioned
     names = name_lookup(settings.dimension.read(spark))
     readings = names.join(decode_events(settings.source.read(spark)))
     results = published(window_figures(readings, settings.windowing))
-    dated = results.selectExpr("*", "date(window_start) AS event_date")
+    dated = results.withColumn("event_date", date_of("window_start"))
     table = VersionedTable(spark, path, BACKFILLED_RESULTS, partition_by=["event_date"])
     table.replace(dated)
     return table

@@ -1,8 +1 @@
 """Small models of the fleet. Each is fitted from sums that Spark aggregates."""
-
-# Readings outside these ranges are sensor glitches, which no model learns from.
-PLAUSIBLE_TEMPERATURE = "temperature BETWEEN -50 AND 80"
-PLAUSIBLE_HUMIDITY = "humidity BETWEEN 0 AND 100"
-
-# With fewer readings than this a type gets no model of its own.
-MIN_TRAINING_ROWS = 10

@@ -6,17 +6,15 @@ from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions import exprs
+from dewline.schemas import FIGURES
 
 # Centers have settled when each is this close to its points' mean, in standard deviations.
 TOLERANCE = 0.005
 MAX_ITERATIONS = 300
 
-_COORDINATES = ("avg_temperature", "median_humidity")
-
 
 class _Pair(NamedTuple):
     temperature: float
@@ -24,15 +22,14 @@ class _Pair(NamedTuple):
 
 
 def climate_regimes(figures: DataFrame, clusters: int = 5) -> DataFrame:
-    """Add to each result with both figures its nearest center; centers count from 0, coldest first.
+    """Add to each result with both figures its nearest center, counted from the coldest.
 
-    Both figures are scaled by their standard deviation. No cluster is empty, so there are fewer only
-    if there are fewer distinct points. ``figures`` is read several times and should be materialized.
+    Both figures are scaled by their standard deviation. No cluster is empty, so there are fewer
+    only with fewer distinct points. ``figures`` is read several times and should be materialized.
     """
-    points = figures.dropna(subset=list(_COORDINATES))
-    size, *deviations = points.selectExpr(
-        "count(*)", *(f"IF(min({c}) < max({c}), stddev_pop({c}), 1D)" for c in _COORDINATES)
-    ).first()
+    points = figures.dropna(subset=list(FIGURES))
+    spreads = (F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(1.0) for x in FIGURES)
+    size, *deviations = points.agg(F.count("*"), *spreads).first()
     scale = _Pair(*deviations)
     if size == 0:
         return _assign(points, [_Pair(0.0, 0.0)], scale)
@@ -41,7 +38,7 @@ def climate_regimes(figures: DataFrame, clusters: int = 5) -> DataFrame:
 
 
 def _fit(points: DataFrame, clusters: int, scale: _Pair) -> list[_Pair]:
-    scaled = F.array(*(F.col(name) / unit for name, unit in zip(_COORDINATES, scale)))
+    scaled = F.array(*(F.col(name) / unit for name, unit in zip(FIGURES, scale)))
     kmeans = KMeans(k=clusters, seed=0, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
     model = kmeans.fit(points.select(array_to_vector(scaled).alias("features")))
     return [_Pair(*(center * scale).tolist()) for center in model.clusterCenters()]
@@ -49,23 +46,16 @@ def _fit(points: DataFrame, clusters: int, scale: _Pair) -> list[_Pair]:
 
 def _settle(points: DataFrame, centers: list[_Pair], clusters: int, scale: _Pair) -> list[_Pair]:
     """Check the fit and mend it: it may leave clusters empty or stop short of the tolerance."""
-    point = f"struct({', '.join(_COORDINATES)})"
+    extent = (
+        F.struct(*map(F.avg, FIGURES)).alias("mean"),
+        F.min(F.struct(*FIGURES)).alias("lowest"),
+        F.max(F.struct(*FIGURES)).alias("highest"),
+    )
     for _ in range(MAX_ITERATIONS):
         centers = sorted(centers)
-        found: list[Row] = (
-            _assign(points, centers, scale)
-            .groupBy("cluster_id")
-            .agg(
-                *exprs(
-                    "struct(avg(avg_temperature), avg(median_humidity)) AS mean",
-                    f"min({point}) AS lowest",
-                    f"max({point}) AS highest",
-                )
-            )
-            .collect()
-        )
+        found = _assign(points, centers, scale).groupBy("cluster_id").agg(*extent).collect()
         widest = max(found, key=lambda cluster: _distance(cluster.lowest, cluster.highest, scale))
-        drift = max(_distance(cluster.mean, centers[cluster.cluster_id], scale) for cluster in found)
+        drift = max(_distance(each.mean, centers[each.cluster_id], scale) for each in found)
         if len(found) < clusters and widest.lowest != widest.highest:
             others = [cluster.mean for cluster in found if cluster is not widest]
             centers = [_Pair(*center) for center in (*others, widest.lowest, widest.highest)]
@@ -81,15 +71,17 @@ def _distance(one: Sequence[float], other: Sequence[float], scale: _Pair) -> flo
 
 
 def _assign(points: DataFrame, centers: Sequence[_Pair], scale: _Pair) -> DataFrame:
-    candidates = ", ".join(
-        f"""struct(
-            hypot(
-                (avg_temperature - {center.temperature}D) / {scale.temperature}D,
-                (median_humidity - {center.humidity}D) / {scale.humidity}D) AS distance,
-            {number} AS cluster_id,
-            {center.temperature}D AS center_temperature,
-            {center.humidity}D AS center_humidity)"""
+    candidates = (
+        F.struct(
+            F.hypot(
+                (F.col("avg_temperature") - center.temperature) / scale.temperature,
+                (F.col("median_humidity") - center.humidity) / scale.humidity,
+            ).alias("distance"),
+            F.lit(number).alias("cluster_id"),
+            F.lit(center.temperature).alias("center_temperature"),
+            F.lit(center.humidity).alias("center_humidity"),
+        )
         for number, center in enumerate(centers)
     )
-    nearest = points.selectExpr("*", f"array_min(array({candidates})) AS nearest")
+    nearest = points.withColumn("nearest", F.array_min(F.array(*candidates)))
     return nearest.select(*points.columns, "nearest.*").drop("distance")

@@ -4,13 +4,14 @@ The model is the type's mean plus a sine wave of one day. The wave is fitted by
 towards the wave of the whole fleet, so a type with few readings borrows the fleet's shape.
 """
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from dewline.functions import exprs
-from dewline.functions.times import HOUR, floor_time, interval
-from dewline.models import MIN_TRAINING_ROWS, PLAUSIBLE_TEMPERATURE
+from dewline.functions.times import HOUR, floor_time
+from dewline.models.training_data import MIN_TRAINING_ROWS, has_plausible_temperature
 from dewline.operators.aggregation import with_window_start
 from dewline.operators.lookup import Lookup
 from dewline.sources.files import materialize
@@ -31,16 +32,15 @@ _PRODUCTS = {
 
 def backtest(readings: DataFrame, names: Lookup, horizon: timedelta = 6 * HOUR) -> DataFrame:
     """Fit on all but the feed's last ``horizon``, and set forecasts beside what happened in it."""
-    cutoff = readings.selectExpr("max(proc_time) AS feed_end").selectExpr(
-        f"{floor_time('feed_end', HOUR)} - {interval(horizon)}"
-    )
-    registered = names.join(readings.where(PLAUSIBLE_TEMPERATURE), "left_semi")
-    hours = materialize(hourly_means(registered).withColumn("cutoff", cutoff.scalar()))
-    cycles = fit_daily_cycles(hours.where("window_start < cutoff"))
-    return forecast(hours.where("window_start >= cutoff"), cycles).selectExpr(
+    feed_end = readings.agg(F.max("proc_time").alias("feed_end"))
+    cutoff = feed_end.select(floor_time("feed_end", HOUR) - horizon).scalar()
+    registered = names.join(readings.where(has_plausible_temperature()), "left_semi")
+    hours = materialize(hourly_means(registered).withColumn("is_past", F.col("window_start") < cutoff))
+    cycles = fit_daily_cycles(hours.where("is_past"))
+    return forecast(hours.where(~F.col("is_past")), cycles).select(
         "type_id",
         "window_start",
-        "temperature AS actual_temperature",
+        F.col("temperature").alias("actual_temperature"),
         "baseline_temperature",
         "forecast_temperature",
     )
@@ -51,65 +51,62 @@ def hourly_means(readings: DataFrame) -> DataFrame:
     return (
         with_window_start(readings, Windowing(HOUR))
         .groupBy("type_id", "window_start")
-        .agg(*exprs("count(*) AS readings", "avg(temperature) AS temperature"))
+        .agg(F.count("*").alias("readings"), F.avg("temperature").alias("temperature"))
     )
 
 
 def fit_daily_cycles(hours: DataFrame) -> DataFrame:
     """One model per type id with enough readings, from its ``hourly_means``."""
-    means = (
-        f"sum(readings * {name}) / sum(readings) AS mean_{name}"
-        for name in ("sine", "cosine", "temperature")
-    )
+    size = _total()
+    means = ((_total(x) / size).alias(f"mean_{x}") for x in ("sine", "cosine", "temperature"))
     products = (
-        f"sum(readings * {a} * {b}) - sum(readings * {a}) * sum(readings * {b}) / sum(readings) "
-        f"AS {name}"
-        for name, (a, b) in _PRODUCTS.items()
-    )
-    per_type = (
-        _with_phase(hours)
-        .groupBy("type_id")
-        .agg(*exprs("sum(readings) AS training_rows", *means, *products))
+        (_total(x, y) - _total(x) * _total(y) / size).alias(name)
+        for name, (x, y) in _PRODUCTS.items()
     )
-    pooled = per_type.selectExpr(*(f"sum({name}) AS {name}" for name in _PRODUCTS))
+    per_type = _with_phase(hours).groupBy("type_id").agg(size.alias("size"), *means, *products)
+    pooled = per_type.agg(*(F.sum(name).alias(name) for name in _PRODUCTS))
     return (
-        per_type.where(f"training_rows >= {MIN_TRAINING_ROWS}")
-        .withColumn("fleet", pooled.selectExpr(_wave("0", "0")).scalar())
-        .selectExpr(
+        per_type.where(F.col("size") >= MIN_TRAINING_ROWS)
+        .withColumn("fleet", pooled.select(_wave(F.lit(0.0), F.lit(0.0))).scalar())
+        .select(
             "type_id",
-            "mean_temperature AS baseline_temperature",
+            F.col("mean_temperature").alias("baseline_temperature"),
             "mean_sine",
             "mean_cosine",
-            f"{_wave('fleet.sine', 'fleet.cosine')} AS wave",
+            _wave(F.col("fleet.sine"), F.col("fleet.cosine")).alias("wave"),
         )
     )
 
 
 def forecast(hours: DataFrame, cycles: DataFrame) -> DataFrame:
-    """Add the baseline and the forecast to each ``type_id`` and ``window_start`` that has a model."""
-    swing = "wave.sine * (sine - mean_sine) + wave.cosine * (cosine - mean_cosine)"
+    """Add baseline and forecast to each ``type_id`` and ``window_start`` that has a model."""
+    expected = F.col("baseline_temperature")
+    for phase in ("sine", "cosine"):
+        expected += F.col("wave")[phase] * (F.col(phase) - F.col(f"mean_{phase}"))
     return (
         _with_phase(hours)
         .join(cycles, "type_id")
-        .selectExpr(
-            *hours.columns,
-            "baseline_temperature",
-            f"baseline_temperature + {swing} AS forecast_temperature",
-        )
+        .select(*hours.columns, "baseline_temperature", expected.alias("forecast_temperature"))
     )
 
 
 def _with_phase(hours: DataFrame) -> DataFrame:
-    angle = "2 * pi() * hour(window_start) / 24"
-    return hours.selectExpr("*", f"sin({angle}) AS sine", f"cos({angle}) AS cosine")
+    angle = F.hour("window_start") * (math.tau / 24)
+    return hours.withColumns({"sine": F.sin(angle), "cosine": F.cos(angle)})
+
+
+def _total(*factors: str) -> Column:
+    """The sum of the factors' product, in which each hour counts once per reading."""
+    return F.sum(math.prod(map(F.col, factors), start=F.col("readings")))
 
 
-def _wave(prior_sine: str, prior_cosine: str) -> str:
+def _wave(prior_sine: Column, prior_cosine: Column) -> Column:
     """Solve the two ridge equations by Cramer's rule."""
-    a, b, d = f"(sine_sine + {SHRINKAGE}D)", "sine_cosine", f"(cosine_cosine + {SHRINKAGE}D)"
-    u = f"(sine_target + {SHRINKAGE}D * {prior_sine})"
-    v = f"(cosine_target + {SHRINKAGE}D * {prior_cosine})"
-    determinant = f"({a} * {d} - {b} * {b})"
-    return f"""struct(
-        ({u} * {d} - {v} * {b}) / {determinant} AS sine,
-        ({v} * {a} - {u} * {b}) / {determinant} AS cosine)"""
+    a = F.col("sine_sine") + SHRINKAGE
+    b = F.col("sine_cosine")
+    d = F.col("cosine_cosine") + SHRINKAGE
+    u = F.col("sine_target") + SHRINKAGE * prior_sine
+    v = F.col("cosine_target") + SHRINKAGE * prior_cosine
+    determinant = a * d - b * b
+    sine, cosine = (u * d - v * b) / determinant, (v * a - u * b) / determinant
+    return F.struct(sine.alias("sine"), cosine.alias("cosine"))

@@ -1,44 +1,51 @@
 """Estimate missing humidities from temperature."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dewline.functions import exprs
 from dewline.functions.numbers import clamp, finite
-from dewline.models import MIN_TRAINING_ROWS, PLAUSIBLE_HUMIDITY, PLAUSIBLE_TEMPERATURE
+from dewline.models.training_data import (
+    MIN_TRAINING_ROWS,
+    has_plausible_humidity,
+    has_plausible_temperature,
+)
 from dewline.operators.lookup import Lookup
-
-_USABLE = f"type_id IS NOT NULL AND {PLAUSIBLE_TEMPERATURE}"
+from dewline.schemas import HUMIDITY_RANGE
 
 
 def fit_humidity_lines(readings: DataFrame) -> DataFrame:
     """Per type id, the least-squares line through its means; flat if the data support no slope."""
-    supported = f"count(*) >= {MIN_TRAINING_ROWS} AND min(temperature) < max(temperature)"
+    supported = (F.count("*") >= MIN_TRAINING_ROWS) & (F.min("temperature") < F.max("temperature"))
     return (
-        readings.where(f"{_USABLE} AND {PLAUSIBLE_HUMIDITY}")
+        _usable(readings)
+        .where(has_plausible_humidity())
         .groupBy("type_id")
         .agg(
-            *exprs(
-                "count(*) AS training_rows",
-                "avg(temperature) AS mean_temperature",
-                "avg(humidity) AS mean_humidity",
-                f"coalesce(IF({supported}, regr_slope(humidity, temperature), 0), 0) AS slope",
-            )
+            F.count("*").alias("training_rows"),
+            F.avg("temperature").alias("mean_temperature"),
+            F.avg("humidity").alias("mean_humidity"),
+            F.zeroifnull(F.when(supported, F.regr_slope("humidity", "temperature"))).alias("slope"),
         )
     )
 
 
 def estimate_humidity(readings: DataFrame, lines: DataFrame) -> DataFrame:
     """An estimate from 0 to 100 for each reading that lacks humidity; null without a line."""
-    lacking = readings.where(f"{_USABLE} AND {finite('humidity')} IS NULL")
-    on_line = "(mean_humidity + slope * (temperature - mean_temperature))"
+    lacking = _usable(readings).where(finite("humidity").isNull())
+    warmer = F.col("temperature") - F.col("mean_temperature")
+    on_line = F.col("mean_humidity") + F.col("slope") * warmer
     return (
         Lookup.of(lines, "type_id")
         .join(lacking)
-        .selectExpr(
+        .select(
             "reading_id",
             "type_id",
             "temperature",
-            "coalesce(training_rows, 0) AS training_rows",
-            f"{clamp(on_line, 0, 100)} AS estimated_humidity",
+            F.zeroifnull("training_rows").alias("training_rows"),
+            clamp(on_line, *HUMIDITY_RANGE).alias("estimated_humidity"),
         )
     )
+
+
+def _usable(readings: DataFrame) -> DataFrame:
+    return readings.where(F.isnotnull("type_id") & has_plausible_temperature())

@@ -8,8 +8,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from dewline.functions import exprs
-from dewline.models import MIN_TRAINING_ROWS, PLAUSIBLE_HUMIDITY, PLAUSIBLE_TEMPERATURE
+from dewline.models.training_data import (
+    MIN_TRAINING_ROWS,
+    has_plausible_humidity,
+    has_plausible_temperature,
+)
 from dewline.operators.lookup import Lookup
 from dewline.sources.files import stage
 
@@ -18,55 +21,59 @@ VARIANCE_FLOOR = 0.01
 # The most classes that one pass sends to the tasks, a few megabytes. More take further passes.
 CLASSES_PER_PASS = 50_000
 
-_USABLE = f"{PLAUSIBLE_TEMPERATURE} AND {PLAUSIBLE_HUMIDITY}"
-
 
 def fit_classes(readings: DataFrame, names: Lookup) -> DataFrame:
     """Per registered id with enough readings: their number, and each measurement's distribution."""
     return (
-        names.join(readings.where(_USABLE), "left_semi")
+        names.join(_usable(readings), "left_semi")
         .groupBy("type_id")
         .agg(
-            *exprs(
-                "count(*) AS readings",
-                "avg(temperature) AS temperature_mean",
-                f"var_pop(temperature) + {VARIANCE_FLOOR}D AS temperature_variance",
-                "avg(humidity) AS humidity_mean",
-                f"var_pop(humidity) + {VARIANCE_FLOOR}D AS humidity_variance",
-            )
+            F.count("*").alias("readings"),
+            F.avg("temperature").alias("temperature_mean"),
+            (F.var_pop("temperature") + VARIANCE_FLOOR).alias("temperature_variance"),
+            F.avg("humidity").alias("humidity_mean"),
+            (F.var_pop("humidity") + VARIANCE_FLOOR).alias("humidity_variance"),
         )
-        .where(f"readings >= {MIN_TRAINING_ROWS}")
+        .where(F.col("readings") >= MIN_TRAINING_ROWS)
     )
 
 
 def suggest_types(
     readings: DataFrame, names: Lookup, classes: DataFrame, classes_per_pass: int = CLASSES_PER_PASS
 ) -> DataFrame:
-    """The likeliest class of each unregistered reading, with its posterior; ties go to the least id."""
-    undecided = "struct(0L AS class_id, double('-Infinity') AS score, 0D AS mass) AS best"
-    scored = names.join(readings.where(_USABLE), "left_anti").selectExpr(
-        "reading_id", "type_id", "temperature", "humidity", undecided
+    """Each unregistered reading's likeliest class, the least id in a tie, with its posterior."""
+    undecided = F.struct(
+        F.lit(0).cast("long").alias("class_id"),
+        F.lit(-np.inf).alias("score"),
+        F.lit(0.0).alias("mass"),
+    )
+    scored = names.join(_usable(readings), "left_anti").select(
+        "reading_id", "type_id", "temperature", "humidity", undecided.alias("best")
     )
     passes = batched(classes.orderBy("type_id").toLocalIterator(), classes_per_pass)
     for done, some_classes in enumerate(passes):
         if done:
             scored = stage(scored, "scored-readings")
         scored = scored.withColumn("best", _best_after(some_classes))
-    predicted = scored.selectExpr(
+    predicted = scored.select(
         "reading_id",
-        "type_id AS own_id",
-        "IF(best.mass > 0, best.class_id, NULL) AS type_id",
-        "try_divide(1, best.mass) AS probability",
+        F.col("type_id").alias("own_id"),
+        F.when(F.col("best.mass") > 0, F.col("best.class_id")).alias("type_id"),
+        F.try_divide(F.lit(1), "best.mass").alias("probability"),
     )
-    return names.join(predicted).selectExpr(
+    return names.join(predicted).select(
         "reading_id",
-        "own_id AS type_id",
-        "type_id AS predicted_type_id",
-        "type_name AS predicted_name",
+        F.col("own_id").alias("type_id"),
+        F.col("type_id").alias("predicted_type_id"),
+        F.col("type_name").alias("predicted_name"),
         "probability",
     )
 
 
+def _usable(readings: DataFrame) -> DataFrame:
+    return readings.where(has_plausible_temperature() & has_plausible_humidity())
+
+
 def _best_after(classes: Sequence[Row]) -> Column:
     """Update ``best``: the leading class, its log score, and all classes' mass relative to it."""
 

@@ -3,49 +3,43 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from dewline.functions import exprs, with_exprs
+from dewline.functions import ColumnOrName, as_column
 from dewline.functions.numbers import finite, round_hundredths, without_summation_noise
-from dewline.functions.times import HOUR, clock_label, floor_time, interval
+from dewline.functions.times import HOUR, clock_label, date_of, floor_time
 from dewline.operators.quantiles import medians
 from dewline.schemas import UNKNOWN
 from dewline.windowing import BY_MINUTE, Windowing
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feed:
-    """Where a feed keeps what the aggregation needs, as SQL expressions over its columns.
+    """Where a feed keeps what the aggregation needs, as column names or expressions.
 
     ``prepare`` may reshape the rows first. The key comes out in the column ``key_name``.
     """
 
-    key: str = "type_name"
-    event_time: str = "event_time"
-    temperature: str = "temperature"
-    humidity: str = "humidity"
+    key: ColumnOrName = "type_name"
+    event_time: ColumnOrName = "event_time"
+    temperature: ColumnOrName = "temperature"
+    humidity: ColumnOrName = "humidity"
     key_name: str = "type_name"
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def readings(self, rows: DataFrame) -> DataFrame:
         """The rows in standard form: a null key is 'UNKNOWN', a non-finite measurement is null."""
-        return (self.prepare(rows) if self.prepare else rows).selectExpr(
-            f"coalesce(string({self.key}), '{UNKNOWN}') AS {self.key_name}",
-            f"{self.event_time} AS event_time",
-            f"{finite(f'double({self.temperature})')} AS temperature",
-            f"{finite(f'double({self.humidity})')} AS humidity",
+        return (self.prepare(rows) if self.prepare else rows).select(
+            F.coalesce(as_column(self.key).cast("string"), F.lit(UNKNOWN)).alias(self.key_name),
+            as_column(self.event_time).alias("event_time"),
+            finite(as_column(self.temperature).cast("double")).alias("temperature"),
+            finite(as_column(self.humidity).cast("double")).alias("humidity"),
         )
 
 
 DEVICE_FEED = Feed()
 
-# What one reading adds to each of the totals from which the figures are made.
-_TOTALS = {
-    "readings": "1",
-    "temperature_sum": "temperature",
-    "temperature_values": "int(temperature IS NOT NULL)",
-}
-
 
 def window_figures(
     rows: DataFrame, windowing: Windowing = BY_MINUTE, feed: Feed = DEVICE_FEED
@@ -53,39 +47,71 @@ def window_figures(
     """The ``group_figures`` of every window and key that has rows; nothing is late in a batch."""
     windowed = with_window_start(feed.readings(rows), windowing)
     figures = group_figures(windowed, ["window_start", feed.key_name])
-    return figures.selectExpr("*", f"window_start + {interval(windowing.length)} AS window_end")
+    return figures.withColumn("window_end", F.col("window_start") + windowing.length)
 
 
 def with_window_start(readings: DataFrame, windowing: Windowing = BY_MINUTE) -> DataFrame:
     """Add ``window_start``. Readings without an event time belong to no window and are left out."""
-    return readings.selectExpr("*", f"{windowing.window('event_time')}.start AS window_start")
+    return readings.withColumn("window_start", windowing.window("event_time")["start"])
+
+
+def counts_and_mean() -> list[Column]:
+    """The aggregates that go with the median: the mean, and how many values went into each."""
+    return [
+        F.count("*").alias("readings"),
+        F.count("temperature").alias("temperature_values"),
+        F.avg("temperature").alias("avg_temperature"),
+        F.count("humidity").alias("humidity_values"),
+    ]
 
 
 def group_figures(named: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: ``readings``, and the unrounded ``avg_temperature`` and ``median_humidity``.
+    """Per group: ``counts_and_mean`` and ``median_humidity``, unrounded and materialized."""
+    figures = medians(named, keys, "humidity", *counts_and_mean())
+    return figures.withColumnRenamed("median", "median_humidity")
+
+
+def humidity_totals() -> list[Column]:
+    """What to keep per group and distinct humidity, so that ``figures_from_totals`` can finish."""
+    return [
+        F.count("*").alias("readings"),
+        F.count("temperature").alias("temperature_values"),
+        F.sum("temperature").alias("temperature_sum"),
+    ]
 
-    ``temperature_values`` and ``humidity_values`` count what went into the two figures.
-    """
-    return _figures(medians(named, keys, "humidity", sums=_TOTALS), keys)
+
+def figures_from_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: ``readings`` and the two figures. Unlike medians, totals can be merged."""
+    mean = F.try_divide(F.sum("temperature_sum"), F.sum("temperature_values"))
+    others = F.sum("readings").alias("readings"), mean.alias("avg_temperature")
+    figures = medians(totals, keys, "humidity", *others, weight="readings")
+    return figures.withColumnRenamed("median", "median_humidity")
 
 
 def rollup_figures(named: DataFrame) -> DataFrame:
     """The figures per hour, day and all time, for each name and, under a null name, for all.
 
-    Medians cannot be merged, but value counts can: readings are counted once per hour, name and
-    humidity, and only those counts are copied to the six levels.
+    Readings are totalled once per hour, name and humidity; only the totals go to the six levels.
     """
-    hourly = named.selectExpr("*", f"{floor_time('event_time', HOUR)} AS hour_start")
-    counts = hourly.groupBy("hour_start", "type_name", "humidity").agg(
-        *exprs(*(f"sum({term}) AS {name}" for name, term in _TOTALS.items()))
+    hourly = (
+        named.withColumn("hour", floor_time("event_time", HOUR))
+        .groupBy("hour", "type_name", "humidity")
+        .agg(*humidity_totals())
+        .withColumn("day", date_of("hour").cast("timestamp_ntz"))
+    )
+    axes = ["hour", "day", "type_name", "humidity"]
+    levels = [
+        [*period, *name, "humidity"]
+        for period in (["hour"], ["day"], [])
+        for name in (["type_name"], [])
+    ]
+    grain = F.when(F.isnotnull("hour"), "hour").when(F.isnotnull("day"), "day").otherwise("all")
+    totals = (
+        hourly.groupingSets(levels, *axes)
+        .agg(*(F.sum(total).alias(total) for total in hourly.drop(*axes).columns))
+        .withColumns({"grain": grain, "period_start": F.coalesce("hour", "day")})
     )
-    periods = """stack(
-        3, 'hour', hour_start, 'day', CAST(date(hour_start) AS TIMESTAMP_NTZ), 'all', NULL
-    ) AS (grain, period_start)"""
-    levels = with_exprs(counts.selectExpr("*", periods), type_name="explode(array(type_name, NULL))")
-    keys = ["grain", "period_start", "type_name"]
-    totals = {name: name for name in _TOTALS}
-    return _figures(medians(levels, keys, "humidity", weight="readings", sums=totals), keys)
+    return figures_from_totals(totals, ["period_start", "type_name", "grain"])
 
 
 def published(figures: DataFrame) -> DataFrame:
@@ -94,21 +120,12 @@ def published(figures: DataFrame) -> DataFrame:
     The sum of three or more values depends on their order in its last bit. That noise is removed
     first, so a stream, a backfill and a rerun publish the same mean.
     """
-    steady = without_summation_noise("avg_temperature")
-    return with_exprs(
-        with_exprs(figures, avg_temperature=f"IF(temperature_values > 2, {steady}, avg_temperature)"),
-        window_time=clock_label("window_start"),
-        avg_temperature=round_hundredths("avg_temperature"),
-        median_humidity=round_hundredths("median_humidity"),
-    )
-
-
-def _figures(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return totals.selectExpr(
-        *keys,
-        "readings",
-        "temperature_values",
-        "try_divide(temperature_sum, temperature_values) AS avg_temperature",
-        "value_count AS humidity_values",
-        "median AS median_humidity",
+    mean = F.col("avg_temperature")
+    steady = F.when(F.col("temperature_values") > 2, without_summation_noise(mean)).otherwise(mean)
+    return figures.withColumn("avg_temperature", steady).withColumns(
+        {
+            "window_time": clock_label("window_start"),
+            "avg_temperature": round_hundredths(mean),
+            "median_humidity": round_hundredths("median_humidity"),
+        }
     )

@@ -2,148 +2,148 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions import exprs
-from dewline.functions.json_text import matches, with_json_map
-from dewline.functions.times import MINUTE, interval
-from dewline.operators.events import parse_events, set_plain_aside, typed_field
-from dewline.schemas import EVENT_FIELDS
+from dewline.functions.json_text import json_members, matches, with_json_fields
+from dewline.functions.times import MINUTE, date_of
+from dewline.operators.events import is_plain_event, parse_events
+from dewline.schemas import EVENT_FIELDS, HUMIDITY_RANGE
 from dewline.sources.files import materialize
 
+_OUTCOMES = ("absent", "null", "valid", "invalid")
+
 
 def field_outcomes(records: DataFrame) -> DataFrame:
     """Per day and event field: in how many JSON objects it is absent, null, valid or invalid."""
-    objects = _json_objects(records).selectExpr(
-        "*",
-        "reverse(map_keys(payload)) AS names",  # of a repeated field the last counts
-        "reverse(map_values(payload)) AS texts",
+    objects = parse_events(records).where(
+        F.isnull("reason") | F.col("reason").isin("missing_event_time", "bad_event_time")
     )
-    outcomes = []
-    for name in EVENT_FIELDS:
-        text = f"get(texts, int(array_position(names, '{name}')) - 1)"
-        outcomes.append(
-            f"""CASE
-                WHEN {typed_field(name, text)} IS NOT NULL THEN 'valid'
-                WHEN is_plain OR {text} IS NOT NULL THEN 'invalid'
-                WHEN array_contains(names, '{name}') THEN 'null'
-                ELSE 'absent'
-            END AS {name}"""
-        )
+    # Only the few objects that lost a field need a second look.
+    lost_a_field = F.greatest(*map(F.isnull, EVENT_FIELDS))
+    members = json_members(F.when(lost_a_field, F.col("record_value")))
     counts = (
-        f"sum(IF(outcome = '{outcome}', records, 0)) AS {outcome}_count"
-        for outcome in ("absent", "null", "valid", "invalid")
+        F.sum(F.when(F.col("outcome") == kind, F.col("count")).otherwise(0)).alias(f"{kind}_count")
+        for kind in _OUTCOMES
     )
     return (
-        objects.selectExpr("date(appended_at) AS append_date", *outcomes)
+        objects.withColumn("members", members)
+        .select(date_of("appended_at").alias("append_date"), *map(_outcome, EVENT_FIELDS))
         .groupBy("append_date", *EVENT_FIELDS)
-        .agg(*exprs("count(*) AS records"))
-        .unpivot(["append_date", "records"], list(EVENT_FIELDS), "field_name", "outcome")
+        .count()
+        .unpivot(["append_date", "count"], list(EVENT_FIELDS), "field_name", "outcome")
         .groupBy("append_date", "field_name")
-        .agg(*exprs(*counts))
+        .agg(*counts)
     )
 
 
 def unexpected_fields(records: DataFrame) -> DataFrame:
     """The top-level fields outside the event schema, and the schema field each one resembles."""
-    known = ", ".join(f"'{name}'" for name in EVENT_FIELDS)
-    similar = (f"WHEN {matches('field_name', f'(?i){name}')} THEN '{name}'" for name in EVENT_FIELDS)
-    extra = f"explode(array_except(map_keys(payload), array({known}))) AS field_name"
+    value = F.col("record_value")
+    unusual = with_json_fields(records.where(~is_plain_event(value)), value, fields={})
+    extra = F.array_except(json_members(value)["key"], F.lit(list(EVENT_FIELDS)))
+    similar = (F.when(matches("field_name", f"(?i){name}"), name) for name in EVENT_FIELDS)
     return (
-        _json_objects(records)
-        .selectExpr("appended_at", extra)
+        unusual.where(F.isnotnull("payload"))
+        .select("appended_at", F.explode(extra).alias("field_name"))
         .groupBy("field_name")
-        .agg(
-            *exprs(
-                "count(*) AS records",
-                "min(appended_at) AS first_seen",
-                "max(appended_at) AS last_seen",
-            )
-        )
-        .selectExpr("*", f"CASE {' '.join(similar)} END AS resembles")
+        .agg(F.count("*").alias("records"), *_first_and_last_seen("appended_at"))
+        .withColumn("resembles", F.coalesce(*similar))
     )
 
 
 def key_load(records: DataFrame) -> DataFrame:
-    """Per record key: its share of the topic, and how often it contradicts the payload's type id."""
-    contradicted = "type_id IS NOT NULL AND record_key IS DISTINCT FROM string(type_id)"
-    per_key = parse_events(records).groupBy("record_key")
-    load = per_key.agg(
-        *exprs(
-            "count(*) AS records",
-            "sum(coalesce(octet_length(record_value), 0)) AS value_bytes",
-            "count(event_time) AS decoded",
-            f"count_if({contradicted} AND event_time IS NOT NULL) AS mismatched",
-        )
+    """Per record key: its share of the topic, and how often it contradicts the payload's id."""
+    contradicted = (
+        F.isnotnull("event_time")
+        & F.isnotnull("type_id")
+        & ~F.equal_null("record_key", F.col("type_id").cast("string"))
     )
-    share = F.col("records") / records.selectExpr("count(*)").scalar()
-    return load.select(
-        "record_key", "records", share.alias("record_share"), "value_bytes", "decoded", "mismatched"
+    return (
+        parse_events(records, ["type_id", "event_time"])
+        .groupBy("record_key")
+        .agg(
+            F.count("*").alias("records"),
+            F.zeroifnull(F.sum(F.octet_length("record_value"))).alias("value_bytes"),
+            F.count("event_time").alias("decoded"),
+            F.count_if(contradicted).alias("mismatched"),
+        )
+        .withColumn("record_share", F.col("records") / records.groupBy().count().scalar())
+        .select("record_key", "records", "record_share", "value_bytes", "decoded", "mismatched")
     )
 
 
 def reading_faults(named: DataFrame) -> DataFrame:
-    """Per day of receipt and name: readings without a time or a value, or with impossible humidity."""
-    possible = "humidity BETWEEN 0 AND 100"
-    return named.groupBy(*exprs("date(proc_time) AS proc_date"), "type_name").agg(
-        *exprs(
-            "count(*) AS readings",
-            "count_if(event_time IS NULL) AS missing_time",
-            "count_if(temperature IS NULL) AS missing_temperature",
-            "count_if(humidity IS NULL) AS missing_humidity",
-            f"count_if(NOT {possible}) AS humidity_out_of_range",
-            f"count_if(event_time IS NOT NULL AND temperature IS NOT NULL AND {possible}) AS clean",
-        )
+    """Per day of receipt and name: readings that lack a time or value, or have no real humidity."""
+    possible = F.col("humidity").between(*HUMIDITY_RANGE)
+    clean = F.isnotnull("event_time") & F.isnotnull("temperature") & possible
+    return named.groupBy(date_of("proc_time").alias("proc_date"), "type_name").agg(
+        F.count("*").alias("readings"),
+        F.count_if(F.isnull("event_time")).alias("missing_time"),
+        F.count_if(F.isnull("temperature")).alias("missing_temperature"),
+        F.count_if(F.isnull("humidity")).alias("missing_humidity"),
+        F.count_if(~possible).alias("humidity_out_of_range"),
+        F.count_if(clean).alias("clean"),
     )
 
 
-def unregistered_types(readings: DataFrame, device_types: DataFrame, pending: DataFrame) -> DataFrame:
+def unregistered_types(
+    readings: DataFrame, device_types: DataFrame, pending: DataFrame
+) -> DataFrame:
     """The ids that the dimension lacks, with the name that ``pending`` would give them."""
-    registered = device_types.selectExpr("id AS type_id")
-    unknown = materialize(_traffic(readings).join(registered, "type_id", "left_anti"))
-    share = F.col("readings") / unknown.selectExpr("sum(readings)").scalar()
-    return unknown.select(
-        "type_id", "readings", share.alias("unknown_share"), "first_seen", "last_seen"
-    ).join(pending.selectExpr("id AS type_id", "type_name AS pending_name"), "type_id", "left")
+    unknown = materialize(_traffic(readings).join(device_types, "id", "left_anti"))
+    return unknown.join(pending, "id", "left").select(
+        F.col("id").alias("type_id"),
+        "readings",
+        (F.col("readings") / unknown.agg(F.sum("readings")).scalar()).alias("unknown_share"),
+        "first_seen",
+        "last_seen",
+        F.col("type_name").alias("pending_name"),
+    )
 
 
 def type_activity(
     readings: DataFrame, device_types: DataFrame, silence: timedelta = 10 * MINUTE
 ) -> DataFrame:
     """Per registered id: whether it is unused, silent or active, and its part in a shared name."""
-    traffic = materialize(_traffic(readings).selectExpr("type_id AS id", "readings", "last_seen"))
+    traffic = materialize(_traffic(readings))
     per_id = device_types.join(traffic, "id", "left").fillna(0, ["readings"])
     per_name = per_id.groupBy("type_name").agg(
-        *exprs("count(*) AS ids_with_name", "sum(readings) AS name_readings")
+        F.count("*").alias("ids_with_name"), F.sum("readings").alias("name_readings")
     )
-    activity = f"""CASE
-        WHEN readings = 0 THEN 'unused'
-        WHEN last_seen < feed_end - {interval(silence)} THEN 'silent'
-        ELSE 'active'
-    END"""
-    return (
-        per_id.join(per_name, "type_name")
-        .withColumn("feed_end", traffic.selectExpr("max(last_seen)").scalar())
-        .selectExpr(
-            "id",
-            "type_name",
-            "readings",
-            "last_seen",
-            f"{activity} AS activity",
-            "ids_with_name",
-            "try_divide(readings, name_readings) AS name_share",
-        )
+    feed_end = traffic.agg(F.max("last_seen")).scalar()
+    activity = (
+        F.when(F.col("readings") == 0, "unused")
+        .when(F.col("last_seen") + silence < feed_end, "silent")
+        .otherwise("active")
+    )
+    return per_id.join(per_name, "type_name").select(
+        "id",
+        "type_name",
+        "readings",
+        "last_seen",
+        activity.alias("activity"),
+        "ids_with_name",
+        F.try_divide("readings", "name_readings").alias("name_share"),
     )
 
 
-def _json_objects(records: DataFrame) -> DataFrame:
-    """The records that are JSON objects; plain events are not parsed and have no ``payload``."""
-    parsed = with_json_map(set_plain_aside(records), "unusual")
-    return parsed.where("is_plain OR payload IS NOT NULL")
+def _outcome(field: str) -> Column:
+    occurrences = F.filter("members", lambda member: member["key"] == field)
+    last = F.try_element_at(occurrences, F.lit(-1))
+    return (
+        F.when(F.isnotnull(field), "valid")
+        .when(last.isNull(), "absent")
+        .when(last["value"].isNull(), "null")
+        .otherwise("invalid")
+        .alias(field)
+    )
 
 
 def _traffic(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("type_id").agg(
-        *exprs("count(*) AS readings", "min(proc_time) AS first_seen", "max(proc_time) AS last_seen")
-    )
+    per_id = readings.groupBy(F.col("type_id").alias("id"))
+    return per_id.agg(F.count("*").alias("readings"), *_first_and_last_seen("proc_time"))
+
+
+def _first_and_last_seen(time: str) -> tuple[Column, Column]:
+    return F.min(time).alias("first_seen"), F.max(time).alias("last_seen")

@@ -5,37 +5,27 @@ Only the affected groups are computed again. They are identified by window start
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dewline.functions import exprs
 from dewline.operators.aggregation import group_figures
 from dewline.operators.enrichment import name_readings
 from dewline.operators.lookup import Lookup
-from dewline.schemas import UNKNOWN
-
-RESULT_KEYS = ["window_start", "type_name"]
+from dewline.schemas import FIGURES, RESULT_KEYS, UNKNOWN
 
 
 def late_corrections(flagged: DataFrame, stored: DataFrame) -> DataFrame:
     """The full figures of each group with an ``is_late`` reading, beside those in ``stored``."""
-    late = flagged.where("is_late").groupBy(*RESULT_KEYS).agg(*exprs("count(*) AS late_readings"))
+    late = flagged.where("is_late").groupBy(*RESULT_KEYS).agg(F.count("*").alias("late_readings"))
     affected = Lookup.of(late, *RESULT_KEYS).join(flagged, "inner")
-    old = stored.selectExpr(
-        *RESULT_KEYS,
-        "avg_temperature AS old_avg_temperature",
-        "median_humidity AS old_median_humidity",
-    )
+    old_names = {figure: f"old_{figure}" for figure in FIGURES}
+    old = stored.select(*RESULT_KEYS, *FIGURES).withColumnsRenamed(old_names)
+    action = F.when(F.col("late_readings") == F.col("readings"), "insert").otherwise("update")
     return (
         group_figures(affected, [*RESULT_KEYS, "late_readings"])
-        .join(old, RESULT_KEYS, "left")
-        .selectExpr(
-            *RESULT_KEYS,
-            "IF(late_readings = readings, 'insert', 'update') AS merge_action",
-            "readings",
-            "late_readings",
-            "avg_temperature",
-            "median_humidity",
-            "old_avg_temperature",
-            "old_median_humidity",
+        .join(old, list(RESULT_KEYS), "left")
+        .withColumn("merge_action", action)
+        .select(
+            *RESULT_KEYS, "merge_action", "readings", "late_readings", *FIGURES, *old_names.values()
         )
     )
 
@@ -45,28 +35,28 @@ def restatements(
 ) -> DataFrame:
     """The inserts, updates and deletes that move ``stored`` from the old names to the new ones.
 
-    A reading of a renamed id leaves one group and enters another; all other groups stay as they are.
+    A reading of a renamed id leaves one group and enters another; all other groups are untouched.
     """
-    old_names = old_types.selectExpr("id AS type_id", "type_name AS old_name")
-    new_names = new_types.selectExpr("id AS type_id", "type_name AS new_name")
-    renames = old_names.join(new_names, "type_id", "full").fillna(UNKNOWN)
-    moves = Lookup.of(renames.where("old_name != new_name"), "type_id").join(windowed, "inner")
-    touched = moves.selectExpr("window_start", "explode(array(old_name, new_name)) AS type_name")
-    affected = Lookup.of(touched.distinct(), *RESULT_KEYS)
+    renames = (
+        old_types.withColumnRenamed("type_name", "old_name")
+        .join(new_types.withColumnRenamed("type_name", "new_name"), "id", "full")
+        .fillna(UNKNOWN)
+        .where(F.col("old_name") != F.col("new_name"))
+        .withColumnRenamed("id", "type_id")
+    )
+    moves = Lookup.of(renames, "type_id").join(windowed, "inner")
+    either_name = F.explode(F.array("old_name", "new_name")).alias("type_name")
+    affected = Lookup.of(moves.select("window_start", either_name).distinct(), *RESULT_KEYS)
     members = affected.join(name_readings(windowed, new_types), "left_semi")
-    action = """CASE
-        WHEN readings IS NULL THEN 'delete'
-        WHEN is_stored THEN 'update'
-        ELSE 'insert'
-    END"""
+    action = (
+        F.when(F.isnull("readings"), "delete")
+        .when(F.col("is_stored"), "update")
+        .otherwise("insert")
+    )
+    keys = list(RESULT_KEYS)
     return (
-        affected.rows.join(group_figures(members, RESULT_KEYS), RESULT_KEYS, "left")
-        .join(stored.selectExpr(*RESULT_KEYS, "true AS is_stored"), RESULT_KEYS, "left")
-        .selectExpr(
-            *RESULT_KEYS,
-            f"{action} AS merge_action",
-            "coalesce(readings, 0) AS readings",
-            "avg_temperature",
-            "median_humidity",
-        )
+        affected.rows.join(group_figures(members, keys), keys, "left")
+        .join(stored.select(*keys, F.lit(True).alias("is_stored")), keys, "left")
+        .select(*keys, action.alias("merge_action"), "readings", *FIGURES)
+        .fillna(0, ["readings"])
     )

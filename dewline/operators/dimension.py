@@ -4,79 +4,71 @@ Spark enforces neither keys nor lengths, so the constraints are queries. Staged
 batches. Like a database statement, a batch is applied whole or refused whole.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from dewline.functions import exprs
 from dewline.operators.lookup import Lookup
-from dewline.operators.ranges import Ranges
+from dewline.operators.ranges import max_before, min_after, position, with_running
 from dewline.schemas import MAX_NAME_LENGTH
 from dewline.sources.files import materialize
 
-_ROW_FAULT = f"""CASE
-    WHEN id IS NULL THEN 'null_id'
-    WHEN type_name IS NULL THEN 'null_name'
-    WHEN char_length(type_name) > {MAX_NAME_LENGTH} THEN 'name_too_long'
-END"""
-
 
 def violations(device_types: DataFrame) -> DataFrame:
     """The ids that break a constraint, each with a reason and its number of rows."""
-    reason = f"coalesce(max({_ROW_FAULT}), IF(count(*) > 1, 'repeated_id', NULL)) AS reason"
-    per_id = device_types.groupBy("id").agg(*exprs(reason, "count(*) AS row_count"))
-    return per_id.where("reason IS NOT NULL")
+    reason = F.coalesce(F.max(_row_fault()), F.when(F.count("*") > 1, "repeated_id"))
+    per_id = device_types.groupBy("id").agg(reason.alias("reason"), F.count("*").alias("row_count"))
+    return per_id.where(F.isnotnull("reason"))
 
 
 def listing(device_types: DataFrame) -> DataFrame:
     """The dimension in id order, numbered from 1."""
-    counted = Ranges(device_types, order=["id"]).preceding(device_types, "sum", "1L", "earlier")
-    return counted.selectExpr("id", "type_name", "earlier + 1 AS list_position").orderBy("id")
+    return with_running(device_types, {"list_position": position()}, order=["id"]).orderBy("id")
 
 
 def accepted_changes(changes: DataFrame) -> DataFrame:
     """The changes of the batches that hold no faulty row."""
-    refused = _faulty_ids(changes).select("batch_id").distinct()
-    return Lookup.of(refused, "batch_id").join(changes, "left_anti")
+    refused_batches = Lookup.of(_faulty_ids(changes).select("batch_id"), "batch_id")
+    return refused_batches.join(changes, "left_anti")
 
 
 def refused_changes(changes: DataFrame) -> DataFrame:
     """The changes of the other batches, each with its own fault or 'batch_refused'."""
-    faulty = materialize(_faulty_ids(changes))
-    batches = Lookup.of_stored(faulty.select("batch_id"), "batch_id")
-    faults = Lookup.of_stored(faulty, "batch_id", "id")
-    reason = f"coalesce({_ROW_FAULT}, IF(repeated, 'repeated_id', 'batch_refused'))"
+    faults = Lookup.of(_faulty_ids(changes), "batch_id", "id")
+    batches = Lookup(faults.rows.select("batch_id"), ("batch_id",), faults.size_bytes)
+    reason = F.coalesce(_row_fault(), F.when(F.col("repeated"), "repeated_id"), F.lit("batch_refused"))
     refused = faults.join(batches.join(changes, "left_semi"))
-    return refused.selectExpr(*changes.columns, f"{reason} AS reason")
+    return refused.select(*changes.columns, reason.alias("reason"))
 
 
 def effective_changes(accepted: DataFrame) -> DataFrame:
     """One change per id and time: of several, the last submitted."""
     return accepted.groupBy("id", "changed_at").agg(
-        *exprs("max_by(type_name, change_id) AS type_name", "max(change_id) AS change_id")
+        F.max_by("type_name", "change_id").alias("type_name"), F.max("change_id").alias("change_id")
     )
 
 
 def final_names(accepted: DataFrame) -> DataFrame:
     """The name that the changes leave each of their ids with."""
-    last = "max_by(type_name, struct(changed_at, change_id)) AS type_name"
-    return accepted.groupBy("id").agg(*exprs(last))
+    last_name = F.max_by("type_name", F.struct("changed_at", "change_id"))
+    return accepted.groupBy("id").agg(last_name.alias("type_name"))
 
 
 def upsert(device_types: DataFrame, accepted: DataFrame) -> DataFrame:
     """The dimension after the changes: new ids inserted, known ids renamed, none deleted."""
     incoming = final_names(accepted).withColumnRenamed("type_name", "new_name")
     merged = device_types.join(incoming, "id", "full")
-    return merged.selectExpr("id", "coalesce(new_name, type_name) AS type_name")
+    return merged.select("id", F.coalesce("new_name", "type_name").alias("type_name"))
 
 
 def upsert_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each id of ``after`` with its previous name and what happened to it."""
-    outcome = """CASE
-        WHEN previous_name IS NULL THEN 'inserted'
-        WHEN previous_name = type_name THEN 'unchanged'
-        ELSE 'updated'
-    END"""
-    compared = after.join(before.selectExpr("id", "type_name AS previous_name"), "id", "left")
-    return compared.selectExpr("*", f"{outcome} AS outcome")
+    outcome = (
+        F.when(F.isnull("previous_name"), "inserted")
+        .when(F.col("previous_name") == F.col("type_name"), "unchanged")
+        .otherwise("updated")
+    )
+    previous = before.withColumnRenamed("type_name", "previous_name")
+    return after.join(previous, "id", "left").withColumn("outcome", outcome)
 
 
 def name_history(device_types: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -86,23 +78,30 @@ def name_history(device_types: DataFrame, accepted: DataFrame) -> DataFrame:
     """
     statements = materialize(
         effective_changes(accepted)
-        .selectExpr("id", "type_name", "changed_at AS valid_from")
+        .select("id", "type_name", F.col("changed_at").alias("valid_from"))
         .unionByName(device_types, allowMissingColumns=True)
     )
-    ranges = Ranges(statements, keys=["id"], order=["valid_from"])
+    previous = {"previous": max_before(F.struct("valid_from", "type_name"))}
     versions = materialize(
-        ranges.preceding(statements, "max", "struct(valid_from, type_name)", "previous")
-        .where("type_name IS DISTINCT FROM previous.type_name")
+        with_running(statements, previous, keys=["id"], order=["valid_from"])
+        .where(~F.equal_null("type_name", "previous.type_name"))
         .drop("previous")
     )
-    numbered = materialize(ranges.preceding(versions, "sum", "1L", "earlier"))
-    return ranges.following(numbered, "min", "valid_from", "valid_to").selectExpr(
-        "id", "earlier + 1 AS version_no", "type_name", "valid_from", "valid_to"
+    periods = {"version_no": position(), "valid_to": min_after("valid_from")}
+    history = with_running(versions, periods, keys=["id"], order=["valid_from"])
+    return history.select("id", "version_no", "type_name", "valid_from", "valid_to")
+
+
+def _row_fault() -> Column:
+    return (
+        F.when(F.isnull("id"), "null_id")
+        .when(F.isnull("type_name"), "null_name")
+        .when(F.char_length("type_name") > MAX_NAME_LENGTH, "name_too_long")
     )
 
 
 def _faulty_ids(changes: DataFrame) -> DataFrame:
     per_id = changes.groupBy("batch_id", "id").agg(
-        *exprs("count(*) > 1 AS repeated", f"count({_ROW_FAULT}) > 0 AS malformed")
+        (F.count("*") > 1).alias("repeated"), (F.count(_row_fault()) > 0).alias("malformed")
     )
-    return per_id.where("repeated OR malformed").drop("malformed")
+    return per_id.where(F.col("repeated") | F.col("malformed")).drop("malformed")

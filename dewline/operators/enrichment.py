@@ -1,15 +1,14 @@
 """Attach device-type names to readings. No reading is ever lost or multiplied."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from dewline.functions import with_exprs
 from dewline.functions.numbers import finite
 from dewline.operators.dimension import effective_changes
 from dewline.operators.lookup import Lookup, total_bytes
 from dewline.operators.ranges import join_as_of
 from dewline.schemas import UNKNOWN
-
-NAME_OR_UNKNOWN = f"coalesce(type_name, '{UNKNOWN}')"
+from dewline.sources.files import materialize
 
 
 class RepeatedIdError(ValueError):
@@ -21,18 +20,18 @@ def name_lookup(device_types: DataFrame) -> Lookup:
 
     Joining readings to the result adds ``type_name``, which is null for a null or unmatched id.
     """
-    names = device_types.selectExpr("id AS type_id", "type_name")
-    surplus, size = names.selectExpr(
-        "count(type_id) - count(DISTINCT type_id)", total_bytes(names)
+    names = device_types.select("id", "type_name").withColumnRenamed("id", "type_id")
+    rows, ids, size = names.agg(
+        F.count("type_id"), F.count_distinct("type_id"), total_bytes(names)
     ).first()
-    if surplus:
-        raise RepeatedIdError(f"the dimension has {surplus} more rows than ids")
+    if rows > ids:
+        raise RepeatedIdError(f"the dimension has {rows} rows for {ids} ids")
     return Lookup(names, ("type_id",), size)
 
 
-def name_readings(readings: DataFrame, device_types: DataFrame) -> DataFrame:
-    """Look up the names of a batch or a stream of readings, and make them ``groupable``."""
-    return groupable(name_lookup(device_types).join(readings))
+def name_or_unknown() -> Column:
+    """The name under which a reading is grouped."""
+    return F.coalesce("type_name", F.lit(UNKNOWN))
 
 
 def groupable(enriched: DataFrame) -> DataFrame:
@@ -40,23 +39,36 @@ def groupable(enriched: DataFrame) -> DataFrame:
 
     Operators with a parameter ``named`` expect readings in this form.
     """
-    return with_exprs(
-        enriched,
-        type_name=NAME_OR_UNKNOWN,
-        temperature=finite("temperature"),
-        humidity=finite("humidity"),
+    return enriched.withColumns(
+        {
+            "type_name": name_or_unknown(),
+            "temperature": finite("temperature"),
+            "humidity": finite("humidity"),
+        }
     )
 
 
+def name_readings(readings: DataFrame, device_types: DataFrame) -> DataFrame:
+    """Look up the names of a batch or a stream of readings, and make them ``groupable``."""
+    return groupable(name_lookup(device_types).join(readings))
+
+
+def rename_history(accepted: DataFrame) -> DataFrame:
+    """The changes as a history for ``as_of_receipt``, with ``type_name`` and ``change_id``."""
+    like_readings = {"id": "type_id", "changed_at": "proc_time"}
+    return materialize(effective_changes(accepted).withColumnsRenamed(like_readings))
+
+
+def as_of_receipt(readings: DataFrame, **histories: DataFrame) -> DataFrame:
+    """Add each history's last entry for the reading's ``type_id`` up to its ``proc_time``."""
+    return join_as_of(readings, histories, key="type_id", time="proc_time", row_id="reading_id")
+
+
 def enrich_as_of(readings: DataFrame, initial: Lookup, accepted: DataFrame) -> DataFrame:
     """Add the ``type_name`` in force at each ``proc_time``, and the ``change_id`` that set it.
 
     Before an id's first change its name comes from ``initial``, and ``change_id`` is null.
     """
-    versions = effective_changes(accepted).selectExpr(
-        "id AS type_id", "changed_at AS proc_time", "type_name AS changed_name", "change_id"
-    )
-    changed = join_as_of(readings, versions, key="type_id", time="proc_time", row_id="reading_id")
-    return initial.join(changed).selectExpr(
-        *readings.columns, "coalesce(changed_name, type_name) AS type_name", "change_id"
-    )
+    changed = as_of_receipt(readings, change=rename_history(accepted))
+    name = F.coalesce("change.type_name", "type_name").alias("type_name")
+    return initial.join(changed).select(*readings.columns, name, "change.change_id")

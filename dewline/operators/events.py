@@ -1,11 +1,11 @@
 """The wire format of the input topic: readings to keyed JSON records and back."""
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from dewline.functions import exprs
 from dewline.functions.json_text import (
-    INTEGER,
-    TIME,
     json_object,
     matches,
     parse_int,
@@ -15,7 +15,10 @@ from dewline.functions.json_text import (
 )
 from dewline.functions.numbers import clamp, finite, round_hundredths
 from dewline.functions.times import wire_time
-from dewline.schemas import EVENT_FIELDS
+from dewline.schemas import EVENT_FIELDS, HUMIDITY_RANGE
+
+# The name under which listeners and stream progress show the counts of ``decode_events``.
+DECODING_METRICS = "decoding"
 
 _PARSERS = {
     "type_id": parse_int,
@@ -24,62 +27,50 @@ _PARSERS = {
     "humidity": parse_number,
 }
 
-# The name under which listeners and stream progress show the counts of ``decode_events``.
-DECODING_METRICS = "decoding"
-
-# Nine records in ten have exactly the four fields, in wire order and plainly spelled. Cutting those
-# apart at their punctuation is four times as fast as parsing them as JSON.
-_DECIMAL = r"-?(?:0|[1-9]\d{0,8})(?:\.\d{1,20})?"
-_IS_PLAIN = matches(
-    "record_value",
-    rf'\{{"type_id": ?{INTEGER}, ?"event_time": ?"{TIME}", ?'
-    rf'"temperature": ?{_DECIMAL}, ?"humidity": ?{_DECIMAL}\}}',
+_DECIMAL = r"-?+(?!0\d)\d{1,9}+\.\d{1,20}+"
+_PLAIN_EVENT = (
+    r'\{"type_id": ?+[1-9]\d{0,8}+'
+    r', ?+"event_time": ?+"[1-9]\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\.\d\d\d"'
+    rf', ?+"temperature": ?+{_DECIMAL}'
+    rf'(?:, ?+"humidity": ?+{_DECIMAL})?+\}}'
 )
+_WIRE_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss.SSS")
 _BLANK = r"[ \t\r\n]*"
 
 
-def _plain_field(kind: str, opener: str, closer: str, closer_no: int) -> str:
-    up_to_end = f"substring_index(record_value, '{closer}', {closer_no})"
-    return f"try_cast(substring_index({up_to_end}, '{opener}', -1) AS {kind})"
-
-
-_PLAIN_FIELDS = {
-    "type_id": _plain_field("INT", ":", ",", closer_no=1),
-    "event_time": _plain_field("TIMESTAMP_NTZ", '"', '"', closer_no=6),
-    "temperature": _plain_field("DOUBLE", ":", ",", closer_no=3),
-    "humidity": _plain_field("DOUBLE", ":", "}", closer_no=1),
-}
-
-
-def set_plain_aside(records: DataFrame) -> DataFrame:
-    """Add ``is_plain``, and ``unusual``: the record's value if it needs the JSON parser."""
-    marked = records.selectExpr("*", f"coalesce({_IS_PLAIN}, false) AS is_plain")
-    return marked.selectExpr("*", "IF(is_plain, NULL, record_value) AS unusual")
-
+def is_plain_event(value: Column) -> Column:
+    """Whether the text is an event just as devices write it: known fields, in order, no surprises.
 
-def typed_field(name: str, text: str) -> str:
-    """The value of an event field, given its ``text`` in a record that is not plain."""
-    return f"IF(is_plain, {_PLAIN_FIELDS[name]}, {_PARSERS[name](text)})"
+    More than nine records in ten are. Cutting them at their commas instead of parsing them as JSON
+    more than doubles the speed of decoding.
+    """
+    return matches(value, _PLAIN_EVENT)
 
 
-def parse_events(records: DataFrame) -> DataFrame:
-    """Add the typed event fields to every record, and ``reason`` if it must be skipped.
+def parse_events(records: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Add the typed ``fields``, event_time among them, and ``reason`` if a record must be skipped.
 
     A bad id or measurement only becomes null; a record is lost only without a usable event time.
     """
-    as_text = dict.fromkeys(EVENT_FIELDS, "STRING")
-    parsed = with_json_fields(set_plain_aside(records), "unusual", as_text)
-    fields = ", ".join(f"{typed_field(name, f'payload.{name}')} AS {name}" for name in EVENT_FIELDS)
-    reason = f"""CASE
-        WHEN event_time IS NOT NULL THEN NULL
-        WHEN is_plain OR payload.event_time IS NOT NULL THEN 'bad_event_time'
-        WHEN payload IS NOT NULL THEN 'missing_event_time'
-        WHEN record_value IS NULL OR {matches("record_value", _BLANK)} THEN 'empty'
-        ELSE 'not_object'
-    END"""
+    value, parts, payload = F.col("record_value"), F.col("_parts"), F.col("payload")
+    at_commas = F.when(is_plain_event(value), F.split(F.substring_index(value, "}", 1), ","))
+    parsed = with_json_fields(
+        records.withColumn("_parts", at_commas),
+        text=F.when(parts.isNull(), value),
+        fields=dict.fromkeys(fields, "STRING"),
+    )
+    from_parts = F.struct(*(_plain_field(parts, name).alias(name) for name in fields))
+    from_payload = F.struct(*(_PARSERS[name](payload[name]).alias(name) for name in fields))
     # Behind a generator, each field is typed once however many filters and joins use it.
-    typed = parsed.selectExpr("*", f"inline(array(struct({fields})))")
-    return typed.selectExpr(*records.columns, *EVENT_FIELDS, f"{reason} AS reason")
+    typed = F.inline(F.array(F.when(parts.isNull(), from_payload).otherwise(from_parts)))
+    reason = (
+        F.when(F.isnotnull("event_time"), None)
+        .when(parts.isNotNull() | F.isnotnull("payload.event_time"), "bad_event_time")
+        .when(payload.isNotNull(), "missing_event_time")
+        .when(value.isNull() | matches(value, _BLANK), "empty")
+        .otherwise("not_object")
+    )
+    return parsed.select("*", typed).withColumn("reason", reason).drop("_parts", "payload")
 
 
 def decode_events(records: DataFrame, counts: Observation | str | None = None) -> DataFrame:
@@ -87,37 +78,49 @@ def decode_events(records: DataFrame, counts: Observation | str | None = None) -
 
     ``counts`` receives the number of ``records`` and of ``skipped`` ones without a second pass.
     """
-    parsed = parse_events(records)
+    parsed = parse_events(records).select("record_offset", *EVENT_FIELDS)
     if counts is not None:
-        tally = exprs("count(*) AS records", "count(*) - count(event_time) AS skipped")
-        parsed = parsed.select("record_offset", *EVENT_FIELDS).observe(counts, *tally)
-    return parsed.where("event_time IS NOT NULL").select("record_offset", *EVENT_FIELDS)
+        skipped = F.count("*") - F.count("event_time")
+        parsed = parsed.observe(counts, F.count("*").alias("records"), skipped.alias("skipped"))
+    return parsed.where(F.isnotnull("event_time"))
 
 
 def rejected_events(records: DataFrame) -> DataFrame:
     """The records that ``decode_events`` skips, unchanged, each with its reason."""
-    rejected = parse_events(records).where("event_time IS NULL")
+    rejected = parse_events(records, ["event_time"]).where(F.isnull("event_time"))
     return rejected.select("record_offset", "record_key", "record_value", "reason")
 
 
-def encode_samples(samples: DataFrame) -> DataFrame:
-    """Raw measurements as records keyed by type id.
+def as_published(samples: DataFrame) -> DataFrame:
+    """Raw measurements with the values that go on the wire.
 
-    Times are cut to milliseconds, humidity is limited to 0 through 100, and both measurements are
-    rounded to two decimals. What JSON cannot hold, NaN and infinities, is sent as null.
+    Humidity is limited to 0 through 100, and both measurements are rounded to two decimals. What
+    JSON cannot hold, NaN and infinities, becomes null.
     """
-    limited = samples.selectExpr(
-        "type_id",
-        "sampled_at",
-        f"{finite('temperature')} AS temperature",
-        f"{clamp(finite('humidity'), 0, 100)} AS humidity",
+    limited = samples.withColumns(
+        {
+            "temperature": finite("temperature"),
+            "humidity": clamp(finite("humidity"), *HUMIDITY_RANGE),
+        }
     )
-    events = limited.selectExpr(
-        "type_id",
-        f"{wire_time('sampled_at')} AS event_time",
-        f"{round_hundredths('temperature')} AS temperature",
-        f"{round_hundredths('humidity')} AS humidity",
+    return limited.withColumns(
+        {"temperature": round_hundredths("temperature"), "humidity": round_hundredths("humidity")}
     )
-    return events.selectExpr(
-        "string(type_id) AS record_key", f"{json_object(EVENT_FIELDS)} AS record_value"
+
+
+def encode_samples(samples: DataFrame) -> DataFrame:
+    """Raw measurements as records keyed by type id, with times cut to milliseconds."""
+    events = as_published(samples).withColumn("event_time", wire_time("sampled_at"))
+    return events.select(
+        F.col("type_id").cast("string").alias("record_key"),
+        json_object(*EVENT_FIELDS).alias("record_value"),
     )
+
+
+def _plain_field(parts: Column, name: str) -> Column:
+    """The value in the field's part of a plain event, which reads ``"name": value``."""
+    part = F.get(parts, EVENT_FIELDS.index(name))
+    if name == "event_time":
+        unquoted = F.substring(part, -_WIRE_TIME_LENGTH - 1, _WIRE_TIME_LENGTH)
+        return unquoted.try_cast("timestamp_ntz")
+    return F.substring_index(part, ":", -1).try_cast("int" if name == "type_id" else "double")

@@ -1,9 +1,6 @@
-"""What a job that takes readings one by one does with late ones, worked out on stored readings.
+"""What the watermark costs a job that takes readings one by one, worked out on stored readings.
 
-A window closes with the first arrival whose event time is at least the delay past its end, and
-every later arrival for it is late. That needs no sorted pass over the readings: the closing
-arrivals follow from a summary whose size depends on the calendar, not on the number of readings,
-and a lookup in that summary tells each reading's fate.
+Readings arrive in ``reading_id`` order, and windows tumble.
 """
 
 import math
@@ -11,64 +8,32 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dewline.functions import exprs
-from dewline.functions.times import HOUR, MICROSECOND, SECOND, floor_time, interval, millis_between
+from dewline.functions.times import HOUR, SECOND, floor_time, millis_between
 from dewline.operators.aggregation import with_window_start
+from dewline.operators.closings import arrivals_per_tick, closings, flag_late
 from dewline.operators.lookup import Lookup
-from dewline.operators.ranges import Ranges
+from dewline.operators.quantiles import nearest_rank, order_statistics
+from dewline.operators.ranges import max_before, with_running
 from dewline.sources.files import materialize
 from dewline.windowing import BY_MINUTE, Windowing
 
 SWEPT_DELAY_SECONDS = (0, 1, 5, 15, 30, 60, 300, 3600)
 
 
-def flag_late(
-    windowed: DataFrame,
-    windowing: Windowing = BY_MINUTE,
-    by: Sequence[str] = (),
-    name: str = "is_late",
-) -> DataFrame:
-    """Add to readings with a ``window_start`` whether their window had closed before they came.
-
-    They arrive in ``reading_id`` order. Each group of the never-null columns ``by`` has a watermark
-    of its own.
-    """
-    closings = _window_closings(windowed, "reading_id", windowing, by)
-    missed = closings.where("last_arrival > closing").select(*by, "window_start", "closing")
-    return (
-        Lookup.of(missed, *by, "window_start")
-        .join(windowed)
-        .selectExpr(*windowed.columns, f"coalesce(reading_id > closing, false) AS {name}")
-    )
-
-
-def publishable(readings: DataFrame, arrival: str, windowing: Windowing = BY_MINUTE) -> DataFrame:
-    """The readings that reach a published result: on time for a window that has closed since."""
-    closings = _window_closings(readings, arrival, windowing).select("window_start", "closing")
-    return (
-        Lookup.of(closings, "window_start")
-        .join(with_window_start(readings, windowing), "inner")
-        .where(f"{arrival} < closing")
-        .select(readings.columns)
-    )
-
-
 def late_arrivals(readings: DataFrame, windowing: Windowing = BY_MINUTE) -> DataFrame:
     """The late readings, with the watermark that each met and by how much it missed."""
-    watermark = f"newest_seen - {interval(windowing.delay)}"
-    window_end = f"window_start + {interval(windowing.length)}"
-    return (
-        _with_newest_seen(readings, windowing)
-        .where("is_late")
-        .selectExpr(
-            "reading_id",
-            "type_id",
-            "event_time",
-            "window_start",
-            f"{watermark} AS watermark_time",
-            f"{millis_between(window_end, watermark)} AS late_by_ms",
-        )
+    watermark = F.col("newest_seen") - windowing.delay
+    window_end = F.col("window_start") + windowing.length
+    late = _with_newest_seen(readings, windowing).where("is_late")
+    return late.select(
+        "reading_id",
+        "type_id",
+        "event_time",
+        "window_start",
+        watermark.alias("watermark_time"),
+        millis_between(window_end, watermark).alias("late_by_ms"),
     )
 
 
@@ -76,49 +41,46 @@ def fast_clocks(
     readings: DataFrame, windowing: Windowing = BY_MINUTE, tolerance: timedelta = 5 * SECOND
 ) -> DataFrame:
     """The readings stamped in the future, and how many were late while each set the watermark."""
-    is_fast = f"event_time > proc_time + {interval(tolerance)}"
+    event_time, newest_seen = F.col("event_time"), F.col("newest_seen")
+    is_fast = event_time > F.col("proc_time") + tolerance
     involved = materialize(
         _with_newest_seen(readings, windowing)
-        .where(f"is_late OR {is_fast}")
+        .where(F.col("is_late") | is_fast)
         .select("reading_id", "type_id", "event_time", "proc_time", "newest_seen", "is_late")
     )
+    followers = involved.where("is_late").groupBy(newest_seen.alias("time_set")).count()
     # Only the first reading with a new greatest event time sets the watermark, so that time
     # identifies it.
-    followers = (
-        involved.where("is_late")
-        .groupBy(*exprs("newest_seen AS event_time", "true AS leads"))
-        .agg(*exprs("count(*) AS late_followers"))
-    )
-    fast = involved.where(is_fast).selectExpr(
-        "*", "coalesce(event_time > newest_seen, true) AS leads"
-    )
+    time_set = F.when(newest_seen.isNull() | (event_time > newest_seen), event_time)
+    fast = involved.where(is_fast).withColumn("time_set", time_set)
     return (
-        Lookup.of(followers, "event_time", "leads")
+        Lookup.of(followers, "time_set")
         .join(fast)
-        .selectExpr(
+        .select(
             "reading_id",
             "type_id",
-            f"{millis_between('proc_time', 'event_time')} AS ahead_ms",
-            "coalesce(late_followers, 0) AS late_followers",
+            millis_between("proc_time", event_time).alias("ahead_ms"),
+            F.zeroifnull("count").alias("late_followers"),
         )
     )
 
 
 def loss_by_type(named: DataFrame, windowing: Windowing = BY_MINUTE) -> DataFrame:
     """Each name's late readings under one shared watermark, and under one per type id."""
-    windowed = with_window_start(named, windowing).selectExpr("*", "struct(type_id) AS sender")
+    sender = {"sender_id": F.zeroifnull("type_id"), "is_anonymous": F.isnull("type_id")}
+    windowed = with_window_start(named, windowing).withColumns(sender)
     flagged = flag_late(windowed, windowing, name="late_shared")
-    flagged = flag_late(flagged, windowing, by=["sender"], name="late_own")
+    flagged = flag_late(flagged, windowing, by=list(sender), name="late_own")
     per_window = flagged.groupBy("type_name", "window_start").agg(
-        *exprs("count(*) AS total", "count_if(late_shared) AS shared", "count_if(late_own) AS own")
+        F.count("*").alias("total"),
+        F.count_if("late_shared").alias("shared"),
+        F.count_if("late_own").alias("own"),
     )
     return per_window.groupBy("type_name").agg(
-        *exprs(
-            "sum(total) AS readings",
-            "sum(shared) AS late_shared",
-            "sum(own) AS late_own",
-            "count_if(shared = total) AS lost_windows",
-        )
+        F.sum("total").alias("readings"),
+        F.sum("shared").alias("late_shared"),
+        F.sum("own").alias("late_own"),
+        F.count_if(F.col("shared") == F.col("total")).alias("lost_windows"),
     )
 
 
@@ -128,60 +90,52 @@ def delay_sweep(
     length: timedelta = BY_MINUTE.length,
 ) -> DataFrame:
     """The loss under each of several delays, all judged in the same two passes."""
-    delays = {seconds: seconds * SECOND for seconds in delay_seconds}
-    ticks = _ticks(readings, "reading_id", [length, *delays.values()])
-    side_by_side = (
-        f"min(IF(delay = {interval(delay)}, closing, NULL)) AS closing_{seconds}"
-        for seconds, delay in delays.items()
-    )
-    closings = (
-        _closings(ticks, length, list(delays.values()))
-        .groupBy("window_start")
-        .agg(*exprs(*side_by_side))
-    )
-    late = (f"count_if(reading_id > closing_{seconds}) AS late_{seconds}" for seconds in delays)
+    delays = {f"delay_{seconds}": seconds * SECOND for seconds in delay_seconds}
+    ticks = arrivals_per_tick(readings, "reading_id", [length, *delays.values()])
+    closing_by_delay = (
+        F.min(F.when(F.col("delay") == delay, F.col("closing"))).alias(name)
+        for name, delay in delays.items()
+    )
+    closed = closings(ticks, length, list(delays.values())).groupBy("window_start")
+    late_by_delay = (F.count_if(F.col("reading_id") > F.col(name)).alias(name) for name in delays)
     per_window = (
-        Lookup.of(closings, "window_start")
+        Lookup.of(closed.agg(*closing_by_delay), "window_start")
         .join(with_window_start(readings, Windowing(length)))
         .groupBy("window_start")
-        .agg(*exprs("count(*) AS total", *late))
-    )
-    outcomes = ", ".join(
-        f"""struct(
-            {seconds} AS delay_seconds,
-            coalesce(sum(total), 0) AS readings,
-            coalesce(sum(late_{seconds}), 0) AS late_readings,
-            sum(late_{seconds}) / sum(total) AS late_share,
-            count_if(late_{seconds} > 0) AS minutes_hit)"""
-        for seconds in delays
+        .agg(F.count("*").alias("total"), *late_by_delay)
+    )
+    outcomes = (
+        F.struct(
+            F.lit(delay // SECOND).alias("delay_seconds"),
+            F.zeroifnull(F.sum("total")).alias("readings"),
+            F.zeroifnull(F.sum(name)).alias("late_readings"),
+            (F.sum(name) / F.sum("total")).alias("late_share"),
+            F.count_if(F.col(name) > 0).alias("minutes_hit"),
+        )
+        for name, delay in delays.items()
     )
-    return per_window.selectExpr(f"array({outcomes}) AS outcomes").selectExpr("inline(outcomes)")
+    return per_window.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def close_latency(readings: DataFrame, windowing: Windowing = BY_MINUTE) -> DataFrame:
     """Per published window: the reading that closed it, and how long after its end that came."""
-    received = "min_by(proc_time, reading_id) AS closed_at"
+    received = F.min_by("proc_time", "reading_id").alias("closed_at")
     spans = [windowing.length, windowing.delay]
-    ticks = materialize(_ticks(readings, "reading_id", spans, more=[received]))
-    closings = (
-        _closings(ticks, windowing.length, [windowing.delay])
-        .join(ticks.selectExpr("first_arrival AS closing", "closed_at"), "closing")
-        .select("window_start", "closing", "closed_at")
+    ticks = materialize(arrivals_per_tick(readings, "reading_id", spans, received))
+    closed = (
+        closings(ticks, windowing.length, [windowing.delay])
+        .join(ticks.select(F.col("first_arrival").alias("closing"), "closed_at"), "closing")
+        .select("window_start", F.col("closing").alias("closing_reading_id"), "closed_at")
     )
-    window_end = f"window_start + {interval(windowing.length)}"
+    latency = millis_between(F.col("window_start") + windowing.length, "closed_at")
     return (
-        Lookup.of(closings, "window_start")
+        Lookup.of(closed, "window_start")
         .join(with_window_start(readings, windowing), "inner")
-        .where("reading_id < closing")
-        .groupBy("window_start", "closing", "closed_at")
-        .agg(*exprs("count(*) AS on_time_readings"))
-        .selectExpr(
-            "window_start",
-            "on_time_readings",
-            "closing AS closing_reading_id",
-            "closed_at",
-            f"{millis_between(window_end, 'closed_at')} AS latency_ms",
-        )
+        .where(F.col("reading_id") < F.col("closing_reading_id"))
+        .groupBy(closed.columns)
+        .agg(F.count("*").alias("on_time_readings"))
+        .select("window_start", "on_time_readings", "closing_reading_id", "closed_at")
+        .withColumn("latency_ms", latency)
     )
 
 
@@ -189,84 +143,55 @@ def open_at_stops(
     named: DataFrame, windowing: Windowing = BY_MINUTE, every: timedelta = HOUR
 ) -> DataFrame:
     """The windows left open, and the readings in them, if the feed stopped at each period's end."""
-    received = with_window_start(named, windowing).selectExpr(
-        "*", f"{Windowing(every).window('proc_time')}.end AS received_by"
-    )
     counts = materialize(
-        received.groupBy("received_by", "window_start", "type_name").agg(
-            *exprs("count(*) AS readings", "max(event_time) AS newest")
-        )
-    )
-    # One row per stop, however many readings there are.
-    stops = counts.groupBy(*exprs("received_by AS stop_time")).agg(*exprs("max(newest) AS newest"))
-    stops = stops.selectExpr("stop_time", "max(newest) OVER (ORDER BY stop_time) AS newest_seen")
-    oldest_open = floor_time(f"newest_seen - {interval(windowing.delay)}", windowing.length)
-    steps = math.ceil(windowing.delay / windowing.length)
-    still_open = stops.selectExpr("*", f"explode(sequence(0, {steps})) AS step").selectExpr(
-        "stop_time", f"{oldest_open} + step * {interval(windowing.length)} AS window_start"
-    )
+        with_window_start(named, windowing)
+        .withColumn("received_by", Windowing(every).window("proc_time")["end"])
+        .groupBy("received_by", "window_start", "type_name")
+        .agg(F.count("*").alias("readings"), F.max("event_time").alias("newest"))
+    )
+    per_stop = counts.groupBy(F.col("received_by").alias("stop_time"))
+    stops = with_running(
+        per_stop.agg(F.max("newest").alias("newest")),
+        {"newest_before": max_before("newest")},
+        order=["stop_time"],
+    )
+    watermark = F.greatest("newest", "newest_before") - windowing.delay
+    # No reading is newer than the delay past the watermark, so only this many more windows are open.
+    further = math.ceil(windowing.delay / windowing.length)
+    step = F.explode(F.sequence(F.lit(0), F.lit(further)))
+    start = floor_time(watermark, windowing.length) + F.col("step") * windowing.length
+    still_open = stops.withColumn("step", step).select("stop_time", start.alias("window_start"))
     return (
         counts.join(still_open, "window_start")
-        .where("received_by <= stop_time")
+        .where(F.col("received_by") <= F.col("stop_time"))
         .groupBy("stop_time", "window_start", "type_name")
-        .agg(*exprs("sum(readings) AS readings"))
+        .agg(F.sum("readings").alias("readings"))
     )
 
 
-def _with_newest_seen(readings: DataFrame, windowing: Windowing) -> DataFrame:
-    """Add the greatest event time among earlier arrivals, for reports that need the exact value."""
-    ranges = Ranges(readings, order=["reading_id"])
-    seen = ranges.preceding(readings, "max", "event_time", "newest_seen")
-    deadline = f"window_start + {interval(windowing.length + windowing.delay)}"
-    return with_window_start(seen, windowing).selectExpr("*", f"newest_seen >= {deadline} AS is_late")
-
-
-def _window_closings(
-    readings: DataFrame, arrival: str, windowing: Windowing, by: Sequence[str] = ()
-) -> DataFrame:
-    ticks = _ticks(readings, arrival, [windowing.length, windowing.delay], by)
-    return _closings(ticks, windowing.length, [windowing.delay], by)
-
-
-def _ticks(
-    readings: DataFrame,
-    arrival: str,
-    spans: Sequence[timedelta],
-    by: Sequence[str] = (),
-    more: Sequence[str] = (),
-) -> DataFrame:
-    """The first and last arrival per tick of event time.
-
-    A tick divides all the spans, so its readings share their window and close the same windows.
-    """
-    tick = math.gcd(*(span // MICROSECOND for span in spans)) * MICROSECOND
+def delay_percentiles(named: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+    """Per name: nearest-rank percentiles of the milliseconds from event time to receipt."""
+    delays = materialize(
+        named.where(F.isnotnull("event_time"))
+        .groupBy("type_name", millis_between("event_time", "proc_time").alias("delay_ms"))
+        .count()
+    )
+    ranks = {f"p{percent}_ms": nearest_rank(percent) for percent in percents}
+    slow = F.when(F.col("delay_ms") > 5000, F.col("count")).otherwise(0)
+    totals = delays.groupBy("type_name").agg(
+        F.sum("count").alias("readings"),
+        F.max("delay_ms").alias("max_ms"),
+        F.sum(slow).alias("over_5_seconds"),
+    )
     return (
-        readings.selectExpr("*", f"{floor_time('event_time', tick)} AS tick")
-        .groupBy(*by, "tick")
-        .agg(*exprs(f"min({arrival}) AS first_arrival", f"max({arrival}) AS last_arrival", *more))
+        order_statistics(delays, ["type_name"], "delay_ms", ranks, weight="count")
+        .join(totals, "type_name")
+        .select("type_name", "readings", *ranks, "max_ms", "over_5_seconds")
     )
 
 
-def _closings(
-    ticks: DataFrame, length: timedelta, delays: Sequence[timedelta], by: Sequence[str] = ()
-) -> DataFrame:
-    """Per delay and window with readings: its last arrival, and its closing one if there is any.
-
-    A tick lies in one window and moves the watermark into another. A window is closed by the
-    earliest arrival that moves the watermark into any later window.
-    """
-    each_delay = f"explode(array({', '.join(map(interval, delays))})) AS delay"
-    both_roles = """stack(
-        2, tick, last_arrival, NULL, tick - delay, NULL, first_arrival
-    ) AS (moment, last_arrival, reached_by)"""
-    later_windows = f"""PARTITION BY {", ".join(["delay", *by])} ORDER BY window_start DESC
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    return (
-        ticks.selectExpr("*", each_delay)
-        .selectExpr(*by, "delay", both_roles)
-        .selectExpr("*", f"{floor_time('moment', length)} AS window_start")
-        .groupBy(*by, "delay", "window_start")
-        .agg(*exprs("max(last_arrival) AS last_arrival", "min(reached_by) AS reached_by"))
-        .selectExpr("*", f"min(reached_by) OVER ({later_windows}) AS closing")
-        .where("last_arrival IS NOT NULL")
-    )
+def _with_newest_seen(readings: DataFrame, windowing: Windowing) -> DataFrame:
+    """Add the greatest event time among earlier arrivals, for reports that need the exact value."""
+    seen = with_running(readings, {"newest_seen": max_before("event_time")}, order=["reading_id"])
+    deadline = F.col("window_start") + (windowing.length + windowing.delay)
+    return with_window_start(seen, windowing).withColumn("is_late", F.col("newest_seen") >= deadline)

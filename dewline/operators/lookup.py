@@ -1,17 +1,19 @@
 """Join a large, skewed table to a smaller one whose size is measured, not assumed."""
 
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from dewline.session import BROADCAST_BYTES
 from dewline.sources.files import materialize
 
-BROADCAST_BYTES_SETTING = "spark.dewline.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 32
 
+_BYTES_PER_FIELD = 16
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -22,14 +24,14 @@ class Lookup:
     size_bytes: int
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> "Lookup":
+    def of(cls, rows: DataFrame, *keys: str) -> Self:
         """Compute ``rows`` once and measure them."""
         return cls.of_stored(materialize(rows), *keys)
 
     @classmethod
-    def of_stored(cls, rows: DataFrame, *keys: str) -> "Lookup":
+    def of_stored(cls, rows: DataFrame, *keys: str) -> Self:
         """Measure rows that are cheap to read again."""
-        return cls(rows, keys, rows.selectExpr(total_bytes(rows)).first()[0])
+        return cls(rows, keys, rows.agg(total_bytes(rows)).first()[0])
 
     @property
     def is_empty(self) -> bool:
@@ -40,31 +42,27 @@ class Lookup:
         """Join ``facts``, as the left side, on the columns named like the keys.
 
         Within the broadcast limit the facts are not shuffled. Beyond it each key is spread over
-        ``SALTS`` tasks, and adaptive execution splits those that are still skewed.
+        ``SALTS`` tasks, and adaptive execution splits those that are still skewed. The salt is the
+        number of the input partition, so a retried task sends its rows to the same places.
         """
-        if self.size_bytes <= broadcast_limit(facts.sparkSession):
+        if self.size_bytes <= BROADCAST_BYTES.of(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), list(self.keys), how)
-        copies = self.rows.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-        salted = facts.selectExpr("*", f"pmod(spark_partition_id(), {SALTS}) AS _salt")
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the library broadcasts."""
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
-def total_bytes(rows: DataFrame) -> str:
+def total_bytes(rows: DataFrame) -> Column:
     """An aggregate for the memory that rows of text, fixed-width values and structs take."""
-    return f"coalesce(sum({_row_bytes(rows.schema)}), 0)"
+    return F.zeroifnull(F.sum(_row_bytes(rows.schema)))
 
 
-def _row_bytes(schema: StructType, parent: str = "") -> str:
-    terms = [f"{16 * len(schema)}L"]
+def _row_bytes(schema: StructType, parent: str = "") -> Column:
+    size = F.lit(_BYTES_PER_FIELD * len(schema))
     for field in schema:
         name = f"{parent}`{field.name}`"
         if isinstance(field.dataType, StringType):
-            terms.append(f"coalesce(octet_length({name}), 0)")
+            size += F.zeroifnull(F.octet_length(name))
         elif isinstance(field.dataType, StructType):
-            terms.append(_row_bytes(field.dataType, f"{name}."))
-    return " + ".join(terms)
+            size += _row_bytes(field.dataType, f"{name}.")
+    return size

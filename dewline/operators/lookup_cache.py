@@ -20,13 +20,13 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dewline.functions.times import MICROSECOND, MINUTE, epoch_micros, from_epoch_micros, interval
-from dewline.operators.enrichment import enrich_as_of
+from dewline.functions.times import MICROSECOND, MINUTE, epoch_micros, from_epoch_micros
+from dewline.operators.enrichment import as_of_receipt, rename_history
 from dewline.operators.lookup import Lookup
 from dewline.operators.sorted_batches import concatenate, group_slices
 from dewline.sources.files import materialize
-from dewline.windowing import Windowing
 
 CACHE_LIFETIME = 10 * MINUTE
 
@@ -40,43 +40,36 @@ def enrich_through_cache(
 ) -> DataFrame:
     """Each reading with the load that served it, that load's name, and whether it was outdated."""
     lookups = readings.select("reading_id", "type_id", "proc_time")
-    loads = materialize(cache_loads(lookups, lifetime)).selectExpr("*", "0L AS reading_id")
-    # A load serves parts of two slots of one lifetime, and a slot is served by at most two loads.
-    slots = Windowing(lifetime).window("proc_time")
-    entries = (
-        enrich_as_of(loads, initial, accepted)
-        .selectExpr("type_id", "proc_time AS loaded_at", "type_name AS cached", f"{slots} AS slots")
-        .selectExpr("type_id", "loaded_at", "cached", "explode(array(slots.start, slots.end)) AS slot")
+    renames = rename_history(accepted)
+    misses = materialize(cache_loads(lookups, lifetime)).withColumn("reading_id", F.lit(0))
+    loads = materialize(
+        as_of_receipt(misses, change=renames).select("type_id", "proc_time", "change.type_name")
     )
-    current = enrich_as_of(lookups, initial, accepted).selectExpr("*", f"{slots}.start AS slot")
-    serves = f"loaded_at <= proc_time AND proc_time < loaded_at + {interval(lifetime)}"
-    return (
-        Lookup.of(entries, "type_id", "slot")
-        .join(current)
-        .where(f"type_id IS NULL OR ({serves})")
-        .selectExpr(
-            "reading_id",
-            "type_id",
-            "loaded_at",
-            "cached AS type_name",
-            "cached IS DISTINCT FROM type_name AS stale",
-        )
+    cached = F.coalesce("load.type_name", "type_name")
+    current = F.coalesce("change.type_name", "type_name")
+    return initial.join(as_of_receipt(lookups, change=renames, load=loads)).select(
+        "reading_id",
+        "type_id",
+        F.col("load.proc_time").alias("loaded_at"),
+        cached.alias("type_name"),
+        (~F.equal_null(cached, current)).alias("stale"),
     )
 
 
 def cache_loads(readings: DataFrame, lifetime: timedelta = CACHE_LIFETIME) -> DataFrame:
     """The ``type_id`` and ``proc_time`` of every lookup that misses the cache."""
     span = lifetime // MICROSECOND
+    segment_length = F.lit(_LIFETIMES_PER_SEGMENT * span)
     instants = (
-        readings.where("type_id IS NOT NULL")
-        .selectExpr("bigint(type_id) AS type_id", f"{epoch_micros('proc_time')} AS instant")
+        readings.where(F.isnotnull("type_id"))
+        .select(F.col("type_id").cast("long"), epoch_micros("proc_time").alias("instant"))
         .distinct()
-        .selectExpr("*", f"instant - pmod(instant, {_LIFETIMES_PER_SEGMENT * span}) AS segment")
+        .withColumn("segment", F.col("instant") - F.pmod("instant", segment_length))
     )
     routes = _per_segment(instants, _SEGMENT, partial(_routes, span), "instant", "last_load")
     carried = _per_segment(routes, ["type_id"], partial(_loads_carried_in, span), "instant")
     loads = _per_segment(instants.unionByName(carried), _SEGMENT, partial(_loads, span), "instant")
-    return loads.selectExpr("type_id", f"{from_epoch_micros('instant')} AS proc_time")
+    return loads.select("type_id", from_epoch_micros("instant").alias("proc_time"))
 
 
 def _routes(span: int, segments: Iterable) -> Iterator[tuple]:

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from dewline.functions import exprs
-from dewline.functions.times import millis_between
+from dewline.functions.times import date_of
 from dewline.operators.lookup import Lookup
-from dewline.operators.quantiles import medians, order_statistics
+from dewline.operators.quantiles import is_coarse, medians
 from dewline.sources.files import materialize
 
 # The modified z-score of Iglewicz and Hoaglin (1993): its scale, and their threshold for outliers.
@@ -17,39 +16,18 @@ _SCORE_SCALE = 0.6745
 OUTLIER_SCORE = 3.5
 
 
-def delay_percentiles(named: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
-    """Per name: nearest-rank percentiles of the milliseconds from event time to receipt."""
-    delays = named.where("event_time IS NOT NULL").selectExpr(
-        "type_name", f"{millis_between('event_time', 'proc_time')} AS delay_ms"
-    )
-    ranks = {f"p{percent}_ms": f"({percent} * value_count + 99) DIV 100" for percent in percents}
-    ranks["max_ms"] = "value_count"
-    slow = {"over_5_seconds": "int(delay_ms > 5000)"}
-    found = order_statistics(delays, ["type_name"], "delay_ms", ranks, sums=slow)
-    return found.selectExpr("type_name", "value_count AS readings", *ranks, *slow)
-
-
 def climate_profiles(named: DataFrame) -> DataFrame:
     """Per name: mean and standard deviation of both measurements, and their correlation."""
-    figures = []
-    for value in ("temperature", "humidity"):
-        # Merging partial moments can leave a trace of variance among equal values.
-        constant = f"count({value}) > 1 AND min({value}) = max({value})"
-        figures += [
-            f"count({value}) AS {value}_values",
-            f"avg({value}) AS {value}_mean",
-            f"IF({constant}, 0D, stddev_samp({value})) AS {value}_sd",
-        ]
-    paired = named.selectExpr(
-        "*",
-        "IF(humidity IS NULL, NULL, temperature) AS x",
-        "IF(temperature IS NULL, NULL, humidity) AS y",
+    x = F.when(F.isnotnull("humidity"), F.col("temperature"))
+    y = F.when(F.isnotnull("temperature"), F.col("humidity"))
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    # corr would fail the job on a constant column, by dividing by zero.
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return named.groupBy("type_name").agg(
+        *_moments("temperature"),
+        *_moments("humidity"),
+        F.when(both_vary, correlation).alias("correlation"),
     )
-    correlation = """IF(
-        min(x) < max(x) AND min(y) < max(y),
-        try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)),
-        NULL)"""
-    return paired.groupBy("type_name").agg(*exprs(*figures, f"{correlation} AS correlation"))
 
 
 def daily_outliers(
@@ -57,27 +35,29 @@ def daily_outliers(
 ) -> DataFrame:
     """The readings far from their name's daily median, measured in median absolute deviations."""
     keys = ["event_date", "type_name"]
-    measured = named.where("event_time IS NOT NULL AND temperature IS NOT NULL").selectExpr(
-        "*", "date(event_time) AS event_date"
+    measured = named.dropna(subset=["event_time", "temperature"]).withColumn(
+        "event_date", date_of("event_time")
     )
     counts = _temperature_counts(measured, keys)
     centers = (
-        medians(counts, keys, "temperature", weight="copies")
-        .where(f"value_count >= {min_readings}")
-        .selectExpr(*keys, "median AS median_temperature")
+        medians(counts, keys, "temperature", F.sum("count").alias("readings"), weight="count")
+        .where(F.col("readings") >= min_readings)
+        .select(*keys, F.col("median").alias("median_temperature"))
     )
-    centered = Lookup.of_stored(centers, *keys).join(counts, "inner")
-    scales = (
-        medians(centered, centers.columns, "abs(temperature - median_temperature)", weight="copies")
-        .where("median > 0")
-        .selectExpr(*centers.columns, "median AS spread")
-    )
-    score = f"{_SCORE_SCALE}D * (temperature - median_temperature) / spread AS score"
+    offset = F.col("temperature") - F.col("median_temperature")
+    spreads = medians(
+        Lookup.of_stored(centers, *keys).join(counts, "inner"),
+        centers.columns,
+        F.abs(offset),
+        weight="count",
+        coarse=is_coarse("temperature"),
+    ).withColumnRenamed("median", "spread")
+    score = (_SCORE_SCALE * offset / F.col("spread")).alias("score")
     return (
-        Lookup.of_stored(scales, *keys)
+        Lookup.of_stored(spreads.where(F.col("spread") > 0), *keys)
         .join(measured, "inner")
-        .selectExpr("reading_id", "type_name", "event_time", "temperature", "median_temperature", score)
-        .where(f"abs(score) > {threshold}D")
+        .select("reading_id", "type_name", "event_time", "temperature", "median_temperature", score)
+        .where(F.abs("score") > threshold)
     )
 
 
@@ -89,67 +69,62 @@ def sigma_clip(named: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """
     if sigmas < 1:
         raise ValueError("below one standard deviation, every value could be removed")
-    counts = _temperature_counts(named.where("temperature IS NOT NULL"), ["type_name"])
+    counts = _temperature_counts(named.where(F.isnotnull("temperature")), ["type_name"])
     # Moments are taken about a central value, which spares the variance from cancellation.
     everything = counts.groupBy("type_name").agg(
-        *exprs(
-            "sum(copies) AS total",
-            "percentile_approx(temperature, 0.5, 100) AS origin",
-            "min(temperature) AS low",
-            "max(temperature) AS high",
-        )
+        F.sum("count").alias("total"),
+        F.percentile_approx("temperature", 0.5, 100).alias("origin"),
+        F.min("temperature").alias("low"),
+        F.max("temperature").alias("high"),
     )
+    low, high = F.col("low"), F.col("high")
+    mean, reach = F.col("temperature_mean"), sigmas * F.col("temperature_sd")
+    narrower = {"low": F.greatest(low, mean - reach), "high": F.least(high, mean + reach)}
+    is_settled = F.isnan(reach) | ((narrower["low"] == low) & (narrower["high"] == high))
+    is_kept, kept_moments = F.col("temperature").between(low, high), _weighted_moments()
+
+    passes = []
     active = Lookup.of(everything, "type_name")
-    finished = []
-    for passes in count():
-        moments = materialize(_kept_moments(active.join(counts, "inner")))
-        reach = f"{sigmas}D * temperature_sd"
-        low, high = f"temperature_mean - {reach}", f"temperature_mean + {reach}"
-        has_outliers = f"(least_kept < {low} OR greatest_kept > {high}) AND NOT isnan({low})"
-        finished.append(
-            moments.where(f"({has_outliers}) IS NOT TRUE").selectExpr(
-                "type_name",
-                "kept",
-                "total - kept AS removed",
-                f"{passes} AS rounds",
-                "temperature_mean",
-                "temperature_sd",
-            )
-        )
-        narrowed = moments.where(has_outliers).selectExpr(
-            "type_name",
-            "total",
-            "origin",
-            f"greatest(least_kept, {low}) AS low",
-            f"least(greatest_kept, {high}) AS high",
-        )
-        active = Lookup.of_stored(narrowed, "type_name")
-        if active.is_empty:
-            return reduce(DataFrame.union, finished)
+    while not passes or not active.is_empty:
+        kept = active.join(counts, "inner").where(is_kept).groupBy("type_name", "total", "origin")
+        moments = materialize(kept.agg(F.lit(len(passes)).alias("rounds"), *kept_moments))
+        passes.append(moments)
+        unsettled = moments.where(~is_settled).withColumns(narrower).select(everything.columns)
+        active = Lookup.of_stored(unsettled, "type_name")
+    removed = (F.col("total") - F.col("kept")).alias("removed")
+    return (
+        reduce(DataFrame.union, passes)
+        .where(is_settled)
+        .select("type_name", "kept", removed, "rounds", "temperature_mean", "temperature_sd")
+    )
+
+
+def _moments(value: str) -> list[Column]:
+    # Merging partial moments can leave a trace of variance among equal values.
+    is_constant = (F.count(value) > 1) & (F.min(value) == F.max(value))
+    return [
+        F.count(value).alias(f"{value}_values"),
+        F.avg(value).alias(f"{value}_mean"),
+        F.when(is_constant, 0.0).otherwise(F.stddev_samp(value)).alias(f"{value}_sd"),
+    ]
 
 
 def _temperature_counts(measured: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return materialize(measured.groupBy(*keys, "temperature").agg(*exprs("count(*) AS copies")))
-
-
-def _kept_moments(bounded: DataFrame) -> DataFrame:
-    sums = (
-        bounded.where("temperature BETWEEN low AND high")
-        .groupBy("type_name", "total", "origin")
-        .agg(
-            *exprs(
-                "sum(copies) AS kept",
-                "sum(copies * (temperature - origin)) AS linear",
-                "sum(copies * (temperature - origin) * (temperature - origin)) AS squares",
-                "min(temperature) AS least_kept",
-                "max(temperature) AS greatest_kept",
-            )
-        )
-    )
-    deviation = """CASE
-        WHEN kept = 1 THEN NULL
-        WHEN least_kept = greatest_kept THEN 0D
-        ELSE sqrt(greatest(squares - linear * linear / kept, 0) / (kept - 1))
-    END"""
-    mean = "IF(least_kept = greatest_kept, least_kept, origin + linear / kept)"
-    return sums.selectExpr("*", f"{mean} AS temperature_mean", f"{deviation} AS temperature_sd")
+    return materialize(measured.groupBy(*keys, "temperature").count())
+
+
+def _weighted_moments() -> list[Column]:
+    """Aggregates over temperature counts: their number, bounds, mean and sample deviation."""
+    copies, offset = F.col("count"), F.col("temperature") - F.col("origin")
+    size, linear, squares = F.sum(copies), F.sum(copies * offset), F.sum(copies * offset * offset)
+    low, high = F.min("temperature"), F.max("temperature")
+    variance = F.try_divide(F.greatest(squares - linear * linear / size, F.lit(0.0)), size - 1)
+    mean = F.when(low == high, low).otherwise(F.col("origin") + linear / size)
+    deviation = F.when(low < high, F.sqrt(variance)).when(size > 1, 0.0)
+    return [
+        size.alias("kept"),
+        low.alias("low"),
+        high.alias("high"),
+        mean.alias("temperature_mean"),
+        deviation.alias("temperature_sd"),
+    ]

@@ -1,129 +1,150 @@
 """Exact medians and percentiles of groups of any size.
 
-Spark's ``percentile`` keeps all distinct values of a group in the memory of one task. Here values
-are first counted in the cells of a fixed grid, which pre-aggregates on the map side and spreads a
-hot group over the cluster. A group's task then sees only its cell counts, and finds the cell that
-holds the wanted rank. If that cell holds a single value, it is the answer. Otherwise the cell's
-values are counted on a finer grid.
+Spark's ``percentile`` pre-aggregates on the map side, but ends with all distinct values of a group
+in the memory of one task. That is safe for sensor values with two decimals, of which there are few,
+and ``medians`` passes it no others. Groups with finer values go to ``order_statistics``, in which
+no task holds more than a histogram.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from dewline.functions import exprs
+from dewline.functions import ColumnOrName, as_column
 from dewline.operators.lookup import Lookup
 from dewline.sources.files import materialize
 
-# Up to 1,000 the first grid has a cell for each exact hundredth and one on either side of it, so
-# sensor data takes a single pass. Beyond that it is logarithmic. All doubles fill 2 million cells.
-_FIRST_GRID = """IF(
-    abs(_value) <= 1000,
-    3 * bigint(rint(_value * 100D)) + bigint(signum(_value - rint(_value * 100D) / 100)),
-    bigint(signum(_value)) * (300000 + bigint(ln(abs(_value)) * 1000)))"""
-_FINER_GRID = "bigint((_value - _from) / (_to - _from) * 1000000)"
+_COARSE_LIMIT = 1000
+
+# In the first histogram a cell spans a thousandth of its values; all doubles fill 3 million cells.
+_CELLS_PER_LOG_UNIT = 1000
+# The logarithm of the least positive double is a little above this.
+_LEAST_LOGARITHM = -746
+# Each further histogram divides one cell into this many.
+_FINER_CELLS = 1_000_000
+
+
+def is_coarse(number: ColumnOrName) -> Column:
+    """Whether the number is one of the 200,001 with two decimals from -1,000 to 1,000."""
+    number = as_column(number)
+    return (F.abs(number) <= _COARSE_LIMIT) & (F.rint(number * 100) / 100 == number)
 
 
 def medians(
     rows: DataFrame,
     keys: Sequence[str],
-    value: str,
-    weight: str = "1",
-    sums: Mapping[str, str] | None = None,
+    value: ColumnOrName,
+    *others: Column,
+    weight: str | None = None,
+    coarse: Column | None = None,
 ) -> DataFrame:
-    """Like ``order_statistics``, with the column ``median``: the mean of the middle two."""
-    middles = {"lower_middle": "(value_count + 1) DIV 2", "upper_middle": "value_count DIV 2 + 1"}
-    median = "IF(lower_middle = upper_middle, lower_middle, lower_middle / 2 + upper_middle / 2)"
-    found = order_statistics(rows, keys, value, middles, weight, sums)
-    return found.selectExpr(*keys, *(sums or ()), "value_count", f"{median} AS median")
+    """Per group: the aggregates ``others``, and ``median``, the mean of the middle two values.
+
+    Runs at once, in one pass if all values are coarse, and returns a materialized result.
+
+    :param value: a finite number; nulls are skipped.
+    :param weight: the column that tells how many values a row stands for.
+    :param coarse: marks the rows whose value is one of few per group; ``is_coarse`` by default.
+    """
+    value = as_column(value)
+    coarse = is_coarse(value) if coarse is None else coarse
+    summary = materialize(
+        rows.groupBy(*keys).agg(
+            *others,
+            F.percentile(F.when(coarse, value), 0.5, _copies(weight)).alias("median"),
+            F.bool_or(~coarse).alias("_has_fine_values"),
+        )
+    )
+    group = F.struct(*keys).alias("_group")  # lets null keys match in the joins
+    unsettled = Lookup.of_stored(summary.where("_has_fine_values").select(group), "_group")
+    summary = summary.drop("_has_fine_values")
+    if unsettled.is_empty:
+        return summary
+
+    members = unsettled.join(rows.select("*", group), "left_semi")
+    middles = {"_lower": nearest_rank(50), "_upper": lambda size: size + 1 - nearest_rank(50)(size)}
+    found = order_statistics(members, ["_group"], value, middles, weight)
+    lower, upper = F.col("_lower"), F.col("_upper")
+    between = F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2)
+    return (
+        summary.select("*", group)
+        .join(found, "_group", "left")
+        .withColumn("median", F.coalesce(between, "median"))
+        .select(summary.columns)
+    )
+
+
+def nearest_rank(percent: int) -> Callable[[Column], Column]:
+    """The rank of a percentile: that share of the group's size, rounded up."""
+    return lambda size: F.call_function("div", size * percent + 99, F.lit(100))
 
 
 def order_statistics(
     rows: DataFrame,
     keys: Sequence[str],
-    value: str,
-    ranks: Mapping[str, str],
-    weight: str = "1",
-    sums: Mapping[str, str] | None = None,
+    value: ColumnOrName,
+    ranks: Mapping[str, Callable[[Column], Column]],
+    weight: str | None = None,
 ) -> DataFrame:
-    """One row per group, with ``value_count`` and one column per entry of ``ranks`` and ``sums``.
+    """Per group with values: one column for each of the ``ranks``, holding the value at that rank.
 
-    Runs at once and returns a materialized result. All strings but the keys are SQL expressions.
+    A rank is a place in ascending order, counted from 1, as a function of the number of values.
 
-    :param value: a finite number; nulls are skipped.
-    :param ranks: places in ascending order, counted from 1, in terms of ``value_count``.
-    :param weight: how many values a row stands for.
-    :param sums: what else to add up over the group's rows in the same pass.
+    Values are counted in the cells of a histogram, which spreads a hot group over the cluster. Each
+    search then moves into the cell that holds its rank, until that leaves a single value. This
+    usually takes two passes over ``rows``.
     """
-    sums = sums or {}
-    values = rows.selectExpr(
-        *keys,
-        f"{value} AS _value",
-        f"{weight} AS _weight",
-        *(f"{term} AS {name}" for name, term in sums.items()),
+    values = rows.select(
+        F.struct(*keys).alias("group"),
+        as_column(value).alias("value"),
+        _copies(weight).alias("copies"),
+    ).dropna(subset="value")
+    value, low, high, size = (F.col(name) for name in ("value", "low", "high", "size"))
+    magnitude = F.floor((F.log(F.abs(value)) - _LEAST_LOGARITHM) * _CELLS_PER_LOG_UNIT)
+    first_cell = F.zeroifnull(F.signum(value) * magnitude).cast("long")
+    finer_cell = F.floor((value - low) / (high - low) * _FINER_CELLS)
+    places = F.map_from_arrays(F.lit(list(ranks)), F.array(*(at(size) for at in ranks.values())))
+
+    searches = _narrowed(
+        _histogram(values, ["group"], first_cell)
+        .withColumn("size", F.sum("copies").over(Window.partitionBy("group")))
+        .select("*", F.explode(places).alias("rank", "place"))
     )
-    return _select(values, keys, _FIRST_GRID, ranks, list(sums))
+    passes = [searches]
+    while not (unsettled := Lookup.of_stored(searches.where(low < high), "group")).is_empty:
+        candidates = unsettled.join(values, "inner").where(value.between(low, high))
+        searches = _narrowed(_histogram(candidates, ["group", "rank", "place"], finer_cell))
+        passes.append(searches)
+    side_by_side = (F.max(F.when(F.col("rank") == name, low)).alias(name) for name in ranks)
+    settled = reduce(DataFrame.union, passes).where(low == high)
+    return settled.groupBy("group").agg(*side_by_side).select("group.*", *ranks)
 
 
-def _select(
-    values: DataFrame, keys: Sequence[str], grid: str, ranks: Mapping[str, str], sums: Sequence[str]
-) -> DataFrame:
-    located = materialize(_locate(values, keys, grid, ranks, sums))
-    totals = [*keys, *sums, "value_count"]
-    group = f"struct({', '.join(keys)})"  # lets null keys match in the joins
-    cells = ", ".join(f"'{name}', {name}_from, {name}_to, {name}_place" for name in ranks)
-    mixed_cells = located.selectExpr(
-        f"{group} AS _group", f"stack({len(ranks)}, {cells}) AS (_rank, _from, _to, _place)"
-    ).where("_from < _to")
-    unsettled = Lookup.of_stored(mixed_cells, "_group")
-    if unsettled.is_empty:
-        return located.selectExpr(*totals, *(f"{name}_from AS {name}" for name in ranks))
-
-    candidates = materialize(
-        unsettled.join(values.selectExpr(f"{group} AS _group", "_value", "_weight"), "inner")
-        .where("_value BETWEEN _from AND _to")
-        .groupBy(*mixed_cells.columns, "_value")
-        .agg(*exprs("sum(_weight) AS _weight"))
-    )
-    settled = (
-        _select(candidates, mixed_cells.columns, _FINER_GRID, {"found": "_place"}, [])
-        .groupBy(*exprs("_group AS _owner"))
-        .agg(*exprs(*(f"max(IF(_rank = '{name}', found, NULL)) AS {name}" for name in ranks)))
-    )
-    return (
-        located.selectExpr("*", f"{group} AS _owner")
-        .join(settled, "_owner", "left")
-        .selectExpr(*totals, *(f"coalesce({name}, {name}_from) AS {name}" for name in ranks))
-    )
+def _copies(weight: str | None) -> Column:
+    return F.col(weight) if weight else F.lit(1)
 
 
-def _locate(
-    values: DataFrame, keys: Sequence[str], grid: str, ranks: Mapping[str, str], sums: Sequence[str]
-) -> DataFrame:
-    """Per group and rank: the bounds that its cell sets to its value, and its place in the cell."""
-    added = [f"sum({name}) AS {name}" for name in sums]
-    cells = values.groupBy(*keys, *exprs(f"{grid} AS _cell")).agg(
-        *exprs(
-            "sum(IF(_value IS NULL, 0, _weight)) AS _count",
-            "min(_value) AS _least",
-            "max(_value) AS _greatest",
-            *added,
-        )
+def _histogram(values: DataFrame, by: Sequence[str], cell: Column) -> DataFrame:
+    """Per cell: its number of values, their bounds, and the number of values ``below`` it."""
+    cells = values.groupBy(*by, cell.alias("cell")).agg(
+        F.sum("copies").alias("copies"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY _cell ROWS BETWEEN UNBOUNDED PRECEDING"
-    counted = cells.selectExpr(
-        "*",
-        f"sum(_count) OVER ({in_order} AND CURRENT ROW) - _count AS _before",
-        f"sum(_count) OVER ({in_order} AND UNBOUNDED FOLLOWING) AS value_count",
+    so_far = F.sum("copies").over(Window.partitionBy(*by).orderBy("cell"))
+    return cells.withColumn("below", so_far - F.col("copies"))
+
+
+def _narrowed(cells: DataFrame) -> DataFrame:
+    """Per search: the bounds that its cell sets to its value, and its place among those."""
+    place, copies = F.col("place") - F.col("below"), F.col("copies")
+    low, high = F.col("low"), F.col("high")
+    return materialize(
+        cells.where(place.between(1, copies)).select(
+            "group",
+            "rank",
+            place.alias("place"),
+            F.when(place == copies, high).otherwise(low).alias("low"),
+            F.when(place == 1, low).otherwise(high).alias("high"),
+        )
     )
-    picks = []
-    for name, rank in ranks.items():
-        place = f"({rank}) - _before"
-        bounds = {
-            "from": f"IF({place} = _count, _greatest, _least)",
-            "to": f"IF({place} = 1, _least, _greatest)",
-            "place": place,
-        }
-        holds_rank = f"{place} > 0 AND {place} <= _count"
-        picks += [f"max(IF({holds_rank}, {bounds[part]}, NULL)) AS {name}_{part}" for part in bounds]
-    return counted.groupBy(*keys).agg(*exprs("sum(_count) AS value_count", *added, *picks))

@@ -1,116 +1,162 @@
-"""Running aggregates and as-of joins that never put a whole key into one task."""
+"""Running aggregates and as-of joins that never put a large key into one task.
 
-from collections.abc import Sequence
+A table's sort order is cut into ranges with about the same number of rows. A running aggregate is
+then a window inside each range, plus one value that is carried across each cut. The cuts come from
+a sample, so a hot key or a busy moment spans many ranges; they steer the balance, never the result.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dewline.functions import ColumnOrName, as_column
+from dewline.session import UNCUT_ROWS
 from dewline.sources.files import materialize
 
 RANGES_PER_PARTITION = 8
 MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 16
 
-# How each aggregate combines the part inside a range with the part outside it.
-_COMBINE = {
-    "max": "greatest({}, {})",
-    "min": "least({}, {})",
-    "sum": "coalesce({}, 0) + coalesce({}, 0)",
-}
 
+class Running(NamedTuple):
+    """An aggregate over the other rows of a key that lie to one side of each row."""
 
-class Ranges:
-    """Cuts the sort order of a table into ranges with about the same number of rows.
+    value: Column
+    aggregate: Callable[[ColumnOrName], Column]
+    combine: Callable[[Column, Column], Column]
+    direction: Callable[[str], Column] = F.asc
 
-    The order is ``keys`` and then ``order``, which together must identify a row. The cuts come
-    from a sample, so a hot key or a busy moment spans many ranges; they steer the balance only,
-    never the result. A running aggregate is then a window inside each range, plus one value that
-    is carried across each cut.
-    """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> None:
-        self._keys = list(keys)
-        self._order = list(order)
-        self._position = f"struct({', '.join([*keys, *order])})"
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._max_cuts = min(RANGES_PER_PARTITION * partitions, MAX_RANGES) - 1
-        share = min(1.0, SAMPLES_PER_RANGE * self._max_cuts / max(rows.count(), 1))
-        sample = rows.select(*keys, *order).sample(share, seed=0)
-        spaced = f"""filter(
-            sort_array(collect_list({self._position})),
-            (position, place) -> (place + 1) % {SAMPLES_PER_RANGE} = 0)"""
-        self._cuts = materialize(sample.selectExpr(f"slice({spaced}, 1, {self._max_cuts}) AS cuts"))
-
-    def preceding(self, rows: DataFrame, aggregate: str, value: str, name: str) -> DataFrame:
-        """Add ``name``: the max, min or sum of ``value`` over the key's earlier rows."""
-        return self._running(rows, aggregate, value, name, forward=True)
-
-    def following(self, rows: DataFrame, aggregate: str, value: str, name: str) -> DataFrame:
-        """Add ``name``: the max, min or sum of ``value`` over the key's later rows."""
-        return self._running(rows, aggregate, value, name, forward=False)
-
-    def numbered(self, rows: DataFrame) -> DataFrame:
-        """Add ``_range``, the number of cuts at or before the row, by binary search."""
-        cuts, position = self._cuts.scalar(), F.expr(self._position)
-        rows = rows.withColumn("_range", F.lit(0))
-        for bit in reversed(range(self._max_cuts.bit_length())):
-            beyond = position >= F.get(cuts, F.expr(f"_range + {2**bit - 1}"))
-            step = F.when(beyond, F.expr(f"_range + {2**bit}")).otherwise(F.expr("_range"))
-            rows = rows.withColumn("_range", step)
-        return rows
-
-    def _running(
-        self, rows: DataFrame, aggregate: str, value: str, name: str, forward: bool
-    ) -> DataFrame:
-        direction = "ASC" if forward else "DESC"
-        numbered = self.numbered(rows)
-        totals = (
-            numbered.where(f"{value} IS NOT NULL")
-            .groupBy(*self._keys, "_range")
-            .agg(F.expr(f"{aggregate}({value}) AS _total"))
-        )
-        # Only the key that a cut falls into has rows on both of its sides.
-        entrances = self._cuts.selectExpr("posexplode(cuts) AS (place, cut)").selectExpr(
-            *(f"cut.{key}" for key in self._keys), f"place + {int(forward)} AS _range"
-        )
-        # A struct lets null keys match in the join.
-        part = f"struct({', '.join([*self._keys, '_range'])}) AS _part"
-        by_key = f"PARTITION BY {', '.join(self._keys)}" if self._keys else ""
-        across_ranges = f"""{aggregate}(_total) OVER (
-            {by_key} ORDER BY _range {direction} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-        carried = (
-            totals.unionByName(entrances, allowMissingColumns=True)
-            .selectExpr(part, "_total", f"{across_ranges} AS _carried")
-            .where("_total IS NULL")
-            .drop("_total")
-        )
-        within_range = f"""{aggregate}({value}) OVER (
-            PARTITION BY {", ".join(["_range", *self._keys])}
-            ORDER BY {", ".join(f"{column} {direction}" for column in self._order)}
-            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-        combined = _COMBINE[aggregate].format("_within", "_carried")
-        return (
-            numbered.selectExpr("*", f"{within_range} AS _within")
-            .selectExpr("*", part)
-            .join(F.broadcast(carried), "_part", "left")  # one row per cut: below MAX_RANGES
-            .selectExpr(*rows.columns, f"{combined} AS {name}")
+def max_before(value: ColumnOrName) -> Running:
+    """The greatest value among the earlier rows."""
+    return Running(as_column(value), F.max, F.greatest)
+
+
+def min_after(value: ColumnOrName) -> Running:
+    """The least value among the later rows."""
+    return Running(as_column(value), F.min, F.least, F.desc)
+
+
+def position() -> Running:
+    """The row's place in its key, counted from 1."""
+    return Running(F.lit(1), F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far) + 1)
+
+
+def with_running(
+    rows: DataFrame, columns: Mapping[str, Running], order: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add running aggregates per ``keys`` in the given ``order``, in which nulls come first.
+
+    Keys and order together must identify a row. ``rows`` is read several times.
+    """
+    size = rows.count()
+    if size <= UNCUT_ROWS.of(rows.sparkSession):
+        return rows.withColumns(
+            {
+                name: running.combine(_within(running, keys, order), F.lit(None))
+                for name, running in columns.items()
+            }
         )
 
+    place = F.struct(*keys, *order)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    max_cuts = min(RANGES_PER_PARTITION * partitions, MAX_RANGES) - 1
+    cuts = _cuts(rows.select(place.alias("place")), size, max_cuts)
+    numbered = _with_range(rows, place, cuts, max_cuts)
+    near = {name: _within(running, ["_range", *keys], order) for name, running in columns.items()}
+    whole = (
+        running.combine(F.col(name), F.col("_far")[name]).alias(name)
+        for name, running in columns.items()
+    )
+    carried = F.broadcast(_carried(numbered, columns, keys, cuts))  # at most two rows per cut
+    return (
+        numbered.withColumns(near)
+        .withColumn("_part", F.struct(*keys, "_range"))
+        .join(carried, "_part", "left")
+        .select(*rows.columns, *whole)
+    )
+
 
-def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, row_id: str) -> DataFrame:
-    """Give each row the other columns of its key's last version at or before its time.
+def join_as_of(
+    rows: DataFrame, histories: Mapping[str, DataFrame], key: str, time: str, row_id: str
+) -> DataFrame:
+    """Add, for each named history, a struct of the key's last version at or before the row's time.
 
-    Both tables have the columns ``key`` and ``time``, which identify a version. ``row_id`` is never
+    All tables have the columns ``key`` and ``time``, which identify a version. ``row_id`` is never
     null and tells apart the rows that share both. Rows and versions are sorted into one timeline,
     so the work is linear however many of each a key has.
     """
-    fields = [column for column in versions.columns if column not in (key, time)]
-    packed = versions.selectExpr(key, time, f"struct({', '.join([time, *fields])}) AS _version")
+    timeline = rows
+    for name, versions in histories.items():
+        version = F.struct(time, *versions.drop(key, time).columns).alias(name)
+        timeline = timeline.unionByName(versions.select(key, time, version), allowMissingColumns=True)
     # A version has a null row_id, which sorts it before the rows of the same time.
-    timeline = rows.unionByName(packed, allowMissingColumns=True)
-    ranges = Ranges(timeline, keys=[key], order=[time, row_id])
+    latest = {f"_{name}": max_before(name) for name in histories}
+    return (
+        with_running(timeline, latest, keys=[key], order=[time, row_id])
+        .where(F.isnotnull(row_id))
+        .select(*rows.columns, *(F.col(f"_{name}").alias(name) for name in histories))
+    )
+
+
+def _within(running: Running, keys: Sequence[str], order: Sequence[str]) -> Column:
+    others = _sorted(running, keys, order).rowsBetween(Window.unboundedPreceding, -1)
+    return running.aggregate(running.value).over(others)
+
+
+def _sorted(running: Running, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*map(running.direction, order))
+
+
+def _cuts(places: DataFrame, size: int, max_cuts: int) -> DataFrame:
+    """One row with the array ``cuts``: evenly spaced places from a sample of bounded size."""
+    sample = places.sample(min(1.0, SAMPLES_PER_RANGE * max_cuts / size), seed=0)
+    spaced = F.filter(
+        F.sort_array(F.collect_list("place")),
+        lambda _, index: (index + 1) % SAMPLES_PER_RANGE == 0,
+    )
+    return materialize(sample.agg(F.slice(spaced, 1, max_cuts).alias("cuts")))
+
+
+def _with_range(rows: DataFrame, place: Column, cuts: DataFrame, max_cuts: int) -> DataFrame:
+    """Add ``_range``, the number of cuts at or before the row, by binary search."""
+    all_cuts, passed = cuts.scalar(), F.col("_range")
+    rows = rows.withColumns({"_place": place, "_range": F.lit(0)})
+    for bit in reversed(range(max_cuts.bit_length())):
+        beyond = F.col("_place") >= F.get(all_cuts, passed + (2**bit - 1))
+        rows = rows.withColumn("_range", F.when(beyond, passed + 2**bit).otherwise(passed))
+    return rows.drop("_place")
+
+
+def _carried(
+    numbered: DataFrame, columns: Mapping[str, Running], keys: Sequence[str], cuts: DataFrame
+) -> DataFrame:
+    """For the ``_part`` of a key on each side of a cut: ``_far``, the aggregates of its others."""
+    totals = (
+        numbered.where(reduce(or_, (running.value.isNotNull() for running in columns.values())))
+        .groupBy(*keys, "_range")
+        .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
+    )
+    # Only the key that a cut falls into has rows on both of its sides.
+    sides = F.explode(F.array("pos", F.col("pos") + 1)).alias("_range")
+    at_cuts = (
+        cuts.select(F.posexplode("cuts").alias("pos", "cut"))
+        .select(*(f"cut.{key}" for key in keys), sides, F.lit(True).alias("_at_cut"))
+        .distinct()
+    )
+    far = (
+        running.aggregate(name)
+        .over(_sorted(running, keys, ["_range"]).rangeBetween(Window.unboundedPreceding, -1))
+        .alias(name)
+        for name, running in columns.items()
+    )
     return (
-        ranges.preceding(timeline, "max", "_version", "_current")
-        .where(f"{row_id} IS NOT NULL")
-        .selectExpr(*rows.columns, *(f"_current.{field}" for field in fields))
+        totals.unionByName(at_cuts, allowMissingColumns=True)
+        .select(*keys, "_range", "_at_cut", *far)
+        .where("_at_cut")
+        .select(F.struct(*keys, "_range").alias("_part"), F.struct(*columns).alias("_far"))
     )

@@ -1,13 +1,15 @@
 """The wire format of the output topic, and the jobs that make sense of what it holds."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dewline.functions import exprs
 from dewline.functions.json_text import json_object, matches, parse_number, with_json_fields
-from dewline.functions.times import MINUTE, clock_label, floor_time, interval
-from dewline.schemas import RESULT_FIELDS
+from dewline.functions.times import MINUTE, clock_label, floor_time
+from dewline.schemas import FIGURES, RESULT_FIELDS, RESULT_KEYS
 
+_MESSAGE = "window_time STRING, type_name STRING, avg_temperature DOUBLE, median_humidity DOUBLE"
 _CLOCK_LABEL = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_KEY_SEPARATOR = "|"
 
 # A live job publishes a minute this many whole minutes after its start.
 _LIVE_AGES = (1, 2)
@@ -19,50 +21,45 @@ def encode_results(results: DataFrame) -> DataFrame:
     The message has no date, so its label and name recur daily. The record key holds the full window
     start and the name, which lets consumers and log compaction recognize a repeated delivery.
     """
-    return results.selectExpr(
-        "concat(string(window_start), '|', type_name) AS record_key",
-        f"{json_object(RESULT_FIELDS)} AS record_value",
+    key = F.concat_ws(_KEY_SEPARATOR, F.col("window_start").cast("string"), "type_name")
+    return results.select(key.alias("record_key"), json_object(*RESULT_FIELDS).alias("record_value"))
+
+
+def decode_keyed_results(records: DataFrame) -> DataFrame:
+    """The inverse of ``encode_results``: the messages with the window start from their keys."""
+    start = F.substring_index("record_key", _KEY_SEPARATOR, 1).try_cast("timestamp_ntz")
+    return (
+        records.select(start.alias("window_start"), F.from_json("record_value", _MESSAGE).alias("sent"))
+        .select("window_start", "sent.*")
+        .select(*RESULT_KEYS, "window_time", *FIGURES)
     )
 
 
 def decode_results(records: DataFrame) -> DataFrame:
-    """The records with a valid label and a name, with the typed result fields added."""
+    """The records of any producer that have a valid label and a name, with typed result fields."""
     # As a variant, the name "5" can be told from the number 5.
     fields = {**dict.fromkeys(RESULT_FIELDS, "STRING"), "type_name": "VARIANT"}
+    payload = F.col("payload")
     return (
         with_json_fields(records, "record_value", fields)
-        .where(matches("payload.window_time", _CLOCK_LABEL))
-        .where("schema_of_variant(payload.type_name) = 'STRING'")
-        .selectExpr(
+        .where(matches(payload["window_time"], _CLOCK_LABEL))
+        .where(F.schema_of_variant(payload["type_name"]) == "STRING")
+        .select(
             *records.columns,
             "payload.window_time",
-            "string(payload.type_name) AS type_name",
-            f"{parse_number('payload.avg_temperature')} AS avg_temperature",
-            f"{parse_number('payload.median_humidity')} AS median_humidity",
+            payload["type_name"].cast("string").alias("type_name"),
+            *(parse_number(payload[figure]).alias(figure) for figure in FIGURES),
         )
     )
 
 
-def decode_keyed_results(records: DataFrame) -> DataFrame:
-    """The inverse of ``encode_results``: the messages with the window start from their keys."""
-    return decode_results(records).selectExpr(
-        "try_cast(substring_index(record_key, '|', 1) AS TIMESTAMP_NTZ) AS window_start",
-        "type_name",
-        "window_time",
-        "avg_temperature",
-        "median_humidity",
-    )
-
-
 def collapse_copies(messages: DataFrame) -> DataFrame:
     """One row per set of messages that agree in all four fields; other figures mean another day."""
     copies = messages.groupBy(*RESULT_FIELDS).agg(
-        *exprs(
-            "min(record_offset) AS first_offset",
-            "count(*) AS copies",
-            "min(appended_at) AS first_appended_at",
-            "max(appended_at) AS last_appended_at",
-        )
+        F.min("record_offset").alias("first_offset"),
+        F.count("*").alias("copies"),
+        F.min("appended_at").alias("first_appended_at"),
+        F.max("appended_at").alias("last_appended_at"),
     )
     return copies.select(
         "first_offset", *RESULT_FIELDS, "copies", "first_appended_at", "last_appended_at"
@@ -70,16 +67,17 @@ def collapse_copies(messages: DataFrame) -> DataFrame:
 
 
 def date_messages(messages: DataFrame) -> DataFrame:
-    """Date each message by when it was appended; null if no live job can have sent it then."""
-    starts = [f"_appended_minute - {interval(age * MINUTE)}" for age in _LIVE_AGES]
-    cases = " ".join(f"WHEN {clock_label(start)} THEN {start}" for start in starts)
-    return messages.selectExpr(
-        "*", f"{floor_time('appended_at', MINUTE)} AS _appended_minute"
-    ).selectExpr(*messages.columns, f"CASE window_time {cases} END AS window_start")
+    """Add ``window_start`` by when a message was appended; null if no live job can have sent it."""
+    starts = (F.col("_appended_minute") - age * MINUTE for age in _LIVE_AGES)
+    labelled_alike = (F.when(clock_label(start) == F.col("window_time"), start) for start in starts)
+    return (
+        messages.withColumn("_appended_minute", floor_time("appended_at", MINUTE))
+        .withColumn("window_start", F.coalesce(*labelled_alike))
+        .drop("_appended_minute")
+    )
 
 
 def first_per_window(dated: DataFrame) -> DataFrame:
     """The earliest message of each window start and name."""
-    first = "min(struct(record_offset, avg_temperature, median_humidity)) AS earliest"
-    keys = ["window_start", "type_name"]
-    return dated.groupBy(*keys).agg(*exprs(first)).select(*keys, "earliest.*")
+    earliest = F.min(F.struct("record_offset", *FIGURES)).alias("earliest")
+    return dated.groupBy(*RESULT_KEYS).agg(earliest).select(*RESULT_KEYS, "earliest.*")

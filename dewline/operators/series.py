@@ -5,20 +5,19 @@ They work on one row per name and minute, so the busiest type weighs no more tha
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from dewline.functions import exprs
 from dewline.functions.times import (
     DAY,
     MICROSECOND,
     MINUTE,
     clock_label,
+    date_of,
     epoch_micros,
-    interval,
     whole_spans,
 )
-
-_SERIES = "(PARTITION BY type_name ORDER BY window_start)"
+from dewline.schemas import FIGURES
 
 # Smoothing works in blocks of this many half-lives, within which weights cannot underflow.
 _BLOCK_HALF_LIVES = 128
@@ -28,62 +27,55 @@ _BLOCKS_UNTIL_ZERO = 8
 
 def gaps(minutes: DataFrame, at_least: int = 10) -> DataFrame:
     """The stretches of ``at_least`` empty minutes between two minutes of a name."""
-    holes = minutes.selectExpr(
-        "type_name",
-        f"window_start + {interval(MINUTE)} AS gap_start",
-        f"lead(window_start) OVER {_SERIES} AS gap_end",
-    )
-    measured = holes.selectExpr(
-        "*", f"{whole_spans('gap_start', 'gap_end', MINUTE)} AS missing_minutes"
+    return (
+        minutes.select(
+            "type_name",
+            (F.col("window_start") + MINUTE).alias("gap_start"),
+            F.lead("window_start").over(_series()).alias("gap_end"),
+        )
+        .withColumn("missing_minutes", whole_spans("gap_start", "gap_end", MINUTE))
+        .where(F.col("missing_minutes") >= at_least)
     )
-    return measured.where(f"missing_minutes >= {at_least}")
 
 
 def fill_short_holes(minutes: DataFrame, at_most: int = 5) -> DataFrame:
     """Carry each result across a following hole of ``at_most`` minutes; longer ones stay empty."""
-    hole = whole_spans("window_start", f"lead(window_start) OVER {_SERIES}", MINUTE)
-    copies = f"explode(sequence(0, IF(hole <= {at_most}, int(hole), 0))) AS minutes_carried"
+    hole = whole_spans("window_start", F.lead("window_start").over(_series()), MINUTE) - 1
+    to_fill = F.when(F.col("hole") <= at_most, F.col("hole").cast("int")).otherwise(0)
     return (
-        minutes.selectExpr("*", f"{hole} - 1 AS hole")
-        .selectExpr("*", copies)
-        .selectExpr(
-            "type_name",
-            f"window_start + minutes_carried * {interval(MINUTE)} AS window_start",
-            "avg_temperature",
-            "median_humidity",
-            "minutes_carried",
-        )
+        minutes.withColumn("hole", hole)
+        .withColumn("minutes_carried", F.explode(F.sequence(F.lit(0), to_fill)))
+        .withColumn("window_start", F.col("window_start") + F.col("minutes_carried") * MINUTE)
+        .select("type_name", "window_start", *FIGURES, "minutes_carried")
     )
 
 
 def beside_previous_day(minutes: DataFrame) -> DataFrame:
     """Each result with the same name's result of exactly 24 hours earlier."""
-    same_label = "(PARTITION BY type_name, window_time ORDER BY window_start)"
-    is_yesterday = f"lag(window_start) OVER {same_label} = window_start - {interval(DAY)}"
-    when_absent = {"readings": "0", "avg_temperature": "NULL", "median_humidity": "NULL"}
-    return minutes.selectExpr("*", f"{clock_label('window_start')} AS window_time").selectExpr(
-        "window_start",
-        "type_name",
-        "window_time",
-        *when_absent,
-        *(
-            f"IF({is_yesterday}, lag({name}) OVER {same_label}, {default}) AS previous_{name}"
-            for name, default in when_absent.items()
-        ),
+    same_label = _series("window_time")
+    is_yesterday = F.lag("window_start").over(same_label) == F.col("window_start") - DAY
+    compared = ("readings", *FIGURES)
+    previous = (
+        F.when(is_yesterday, F.lag(name).over(same_label)).alias(f"previous_{name}")
+        for name in compared
+    )
+    return (
+        minutes.withColumn("window_time", clock_label("window_start"))
+        .select("window_start", "type_name", "window_time", *compared, *previous)
+        .fillna(0, ["previous_readings"])
     )
 
 
 def most_humid(minutes: DataFrame, top: int = 3) -> DataFrame:
     """The ``top`` minutes by median humidity of each day and name; ties go to the earlier one."""
-    rank = """row_number() OVER (
-        PARTITION BY event_date, type_name ORDER BY median_humidity DESC, window_start)"""
+    day = Window.partitionBy("event_date", "type_name")
+    rank = F.row_number().over(day.orderBy(F.desc("median_humidity"), "window_start"))
     return (
-        minutes.where("median_humidity IS NOT NULL")
-        .selectExpr("*", "date(window_start) AS event_date")
-        .selectExpr(
-            "event_date", "type_name", f"{rank} AS humidity_rank", "window_start", "median_humidity"
-        )
-        .where(f"humidity_rank <= {top}")
+        minutes.where(F.isnotnull("median_humidity"))
+        .withColumn("event_date", date_of("window_start"))
+        .withColumn("humidity_rank", rank)
+        .where(F.col("humidity_rank") <= top)
+        .select("event_date", "type_name", "humidity_rank", "window_start", "median_humidity")
     )
 
 
@@ -93,29 +85,34 @@ def smooth_exponentially(minutes: DataFrame, half_life: timedelta = 10 * MINUTE)
     The recurrence unrolls to a sum of contributions that each decay on their own. Within a block
     that is a running sum, and earlier blocks enter through their totals.
     """
-    clock = epoch_micros("window_start")
     half_life_micros = half_life // MICROSECOND
     block_micros = _BLOCK_HALF_LIVES * half_life_micros
-    kept = f"pow(0.5D, (clock - lag(clock) OVER {_SERIES}) / {half_life_micros})"
-    terms = minutes.selectExpr("*", f"{clock} AS clock").selectExpr(
-        "*",
-        f"avg_temperature * (1 - coalesce({kept}, 0)) AS contribution",
-        f"(clock - pmod(clock, {block_micros})) DIV {block_micros} AS block",
-        f"pow(0.5D, ({block_micros} - pmod(clock, {block_micros})) / {half_life_micros}) AS fade",
+    clock, age = F.col("clock"), F.col("age")
+    into_block = F.pmod(clock, F.lit(block_micros))
+    kept = F.pow(0.5, (clock - F.lag(clock).over(_series())) / half_life_micros)
+    terms = minutes.withColumn("clock", epoch_micros("window_start")).withColumns(
+        {
+            "contribution": F.col("avg_temperature") * (1 - F.zeroifnull(kept)),
+            "block": clock - into_block,
+            "fade": F.pow(0.5, (block_micros - into_block) / half_life_micros),
+        }
     )
+    at_block_end = F.sum(F.col("contribution") * F.col("fade"))
     inherited = (
         terms.groupBy("type_name", "block")
-        .agg(*exprs("sum(contribution * fade) AS total"))
-        .selectExpr("*", f"explode(sequence(1, {_BLOCKS_UNTIL_ZERO})) AS age")
-        .groupBy("type_name", *exprs("block + age AS block"))
-        .agg(*exprs(f"sum(total * pow(0.5D, age * {_BLOCK_HALF_LIVES})) AS inherited"))
+        .agg(at_block_end.alias("total"))
+        .withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(_BLOCKS_UNTIL_ZERO))))
+        .groupBy("type_name", (F.col("block") + age.cast("long") * block_micros).alias("block"))
+        .agg(F.sum(F.col("total") * F.pow(0.5, age * _BLOCK_HALF_LIVES)).alias("inherited"))
     )
-    earlier = """sum(contribution * fade) OVER (
-        PARTITION BY type_name, block ORDER BY window_start
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    past = "(coalesce(earlier, 0) + coalesce(inherited, 0)) / fade"
+    earlier = at_block_end.over(_series("block").rowsBetween(Window.unboundedPreceding, -1))
+    past = (F.zeroifnull("earlier") + F.zeroifnull("inherited")) / F.col("fade")
     return (
-        terms.selectExpr("*", f"{earlier} AS earlier")
+        terms.withColumn("earlier", earlier)
         .join(inherited, ["type_name", "block"], "left")
-        .selectExpr(*minutes.columns, f"contribution + {past} AS smoothed_temperature")
+        .select(*minutes.columns, (F.col("contribution") + past).alias("smoothed_temperature"))
     )
+
+
+def _series(*within: str) -> WindowSpec:
+    return Window.partitionBy("type_name", *within).orderBy("window_start")

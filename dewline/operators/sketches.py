@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dewline.functions import exprs
+from dewline.functions.numbers import unsigned_zero
+from dewline.functions.times import date_of
 
 # A KLL sketch of this size holds about 1,500 values and is off by under 0.7 points of rank.
 QUANTILE_SKETCH_SIZE = 512
@@ -15,40 +17,43 @@ DISTINCT_SKETCH_BITS = 14
 def temperature_sketches(windowed: DataFrame) -> DataFrame:
     """One quantile sketch of the temperatures of each window and name."""
     return (
-        windowed.where("temperature IS NOT NULL")
+        windowed.where(F.isnotnull("temperature"))
         .groupBy("window_start", "type_name")
         .agg(
-            *exprs(
-                "count(*) AS temperature_values",
-                f"kll_sketch_agg_double(temperature, {QUANTILE_SKETCH_SIZE}) AS sketch",
-            )
+            F.count("*").alias("temperature_values"),
+            F.kll_sketch_agg_double("temperature", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-        .selectExpr("*", "date(window_start) AS event_date")
+        .withColumn("event_date", date_of("window_start"))
     )
 
 
 def daily_quantiles(sketches: DataFrame, percents: Sequence[int] = (5, 50, 95)) -> DataFrame:
     """Merge the sketches of each day and name, and read one row per percent level from them."""
-    daily = sketches.groupBy("event_date", "type_name").agg(
-        *exprs(
-            "sum(temperature_values) AS temperature_values",
-            f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch",
+    levels = (
+        F.struct(
+            F.lit(percent).alias("percent_level"),
+            F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias("quantile"),
         )
+        for percent in percents
     )
-    levels = ", ".join(
-        f"{percent}, kll_sketch_get_quantile_double(sketch, {percent / 100}D)" for percent in percents
+    return (
+        sketches.groupBy("event_date", "type_name")
+        .agg(
+            F.sum("temperature_values").alias("temperature_values"),
+            F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .select("*", F.inline(F.array(*levels)))
+        .select("event_date", "type_name", "percent_level", "temperature_values", "quantile")
+        .withColumnRenamed("quantile", "approx_temperature")
     )
-    return daily.selectExpr(
-        "*", f"stack({len(percents)}, {levels}) AS (percent_level, approx_temperature)"
-    ).select("event_date", "type_name", "percent_level", "temperature_values", "approx_temperature")
 
 
 def median_state_size(windowed: DataFrame) -> DataFrame:
     """Per window: about how many pairs of name and humidity an exact streaming median must keep."""
-    pair = "xxhash64(type_name, humidity + 0D)"  # adding zero turns negative zero into zero
-    distinct = f"hll_sketch_estimate(hll_sketch_agg({pair}, {DISTINCT_SKETCH_BITS}))"
+    pair = F.xxhash64("type_name", unsigned_zero("humidity"))
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(pair, DISTINCT_SKETCH_BITS))
     return (
-        windowed.where("humidity IS NOT NULL")
+        windowed.where(F.isnotnull("humidity"))
         .groupBy("window_start")
-        .agg(*exprs("count(*) AS humidity_values", f"{distinct} AS approx_distinct_values"))
+        .agg(F.count("*").alias("humidity_values"), distinct.alias("approx_distinct_values"))
     )

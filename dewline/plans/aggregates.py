@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dewline import jobs
 from dewline.functions.json_text import parse_number, with_json_fields
@@ -23,15 +24,6 @@ from dewline.windowing import Windowing
 
 _FIGURES = ("readings", "avg_temperature", "median_humidity")
 
-_APPLICATION_EVENTS = Feed(
-    prepare=partial(with_json_fields, text="props", fields={"k": "STRING"}),
-    key="event_type",
-    key_name="group_key",
-    event_time="ts",
-    temperature="value",
-    humidity=parse_number("payload.k"),
-)
-
 
 def backfill_minute_aggregates(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
@@ -65,7 +57,15 @@ def multi_grain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_feed_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly aggregation over a feed of another shape, here application events."""
     events = spark.read.parquet(table_path(data_dir, "events"))
-    figures = window_figures(events, Windowing(HOUR), _APPLICATION_EVENTS)
+    feed = Feed(
+        prepare=partial(with_json_fields, text="props", fields={"k": "STRING"}),
+        key="event_type",
+        key_name="group_key",
+        event_time="ts",
+        temperature="value",
+        humidity=parse_number(F.col("payload.k")),
+    )
+    figures = window_figures(events, Windowing(HOUR), feed)
     return figures.select("window_start", "group_key", *_FIGURES)
 
 

@@ -1,14 +1,15 @@
 """Queries that repair a stored table of minute results."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dewline.operators import corrections
 from dewline.operators.aggregation import group_figures, with_window_start
-from dewline.operators.corrections import RESULT_KEYS
+from dewline.operators.closings import flag_late
 from dewline.operators.dimension import upsert
 from dewline.operators.enrichment import name_readings
-from dewline.operators.lateness import flag_late
 from dewline.plans.inputs import named_readings, valid_changes
+from dewline.schemas import RESULT_KEYS
 from dewline.sources.files import materialize, work_folder
 from dewline.sources.stored import VersionedTable
 from dewline.sources.tables import read_table
@@ -46,5 +47,5 @@ def restate_aggregates_after_upsert(
     table.replace(group_figures(name_readings(windowed, old_types), RESULT_KEYS))
     new_types = materialize(upsert(old_types, valid_changes(spark, data_dir)))
     changes = materialize(corrections.restatements(windowed, old_types, new_types, table.read()))
-    table.merge(changes, delete_when="merge_action = 'delete'")
+    table.merge(changes, delete_when=F.col("merge_action") == "delete")
     return changes

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dewline.operators import lateness
 from dewline.operators.aggregation import published, window_figures
+from dewline.operators.closings import publishable
 from dewline.operators.events import decode_events
-from dewline.operators.profiles import delay_percentiles
 from dewline.plans.inputs import input_topic, named_readings, type_names
 from dewline.sources.files import stage
 from dewline.sources.tables import read_table
@@ -14,7 +14,7 @@ from dewline.sources.tables import read_table
 def replay_minute_aggregates_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the main job publishes if records arrive one by one and late ones are dropped."""
     readings = stage(decode_events(input_topic(data_dir).read(spark)), "decoded")
-    kept = lateness.publishable(readings, arrival="record_offset")
+    kept = publishable(readings, arrival="record_offset")
     results = published(window_figures(type_names(spark, data_dir).join(kept)))
     return results.select(
         "window_start", "type_name", "window_time", "avg_temperature", "median_humidity", "readings"
@@ -53,4 +53,4 @@ def fast_clock_damage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles per type of the delay between event time and processing time."""
-    return delay_percentiles(named_readings(spark, data_dir))
+    return lateness.delay_percentiles(named_readings(spark, data_dir))

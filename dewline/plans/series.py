@@ -1,8 +1,8 @@
 """Queries over each type's series of minute results."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dewline.functions import exprs
 from dewline.operators import series
 from dewline.operators.aggregation import window_figures, with_window_start
 from dewline.plans.inputs import named_readings
@@ -35,6 +35,6 @@ def smoothed_minute_temperature(spark: SparkSession, data_dir: str) -> DataFrame
         with_window_start(named_readings(spark, data_dir))
         .where("temperature IS NOT NULL")
         .groupBy("type_name", "window_start")
-        .agg(*exprs("avg(temperature) AS avg_temperature"))
+        .agg(F.avg("temperature").alias("avg_temperature"))
     )
     return series.smooth_exponentially(minutes)

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dewline import schemas
 from dewline.dimension_store import DimensionStore
-from dewline.functions.times import MINUTE
+from dewline.functions.times import MINUTE, date_of
 from dewline.operators.events import decode_events
 from dewline.operators.window_library import TIME_WEIGHTED_TEMPERATURE
 from dewline.plans.inputs import input_topic, named_stream, type_names
@@ -52,11 +53,11 @@ def stream_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ingest.RefreshingNames(spark, StoredDimension(store.table.path))
     table = BatchTable(spark, f"{folder}/table", _DELIVERED)
     replay, readings = _daily_readings(spark, data_dir, folder)
-    dated = readings.selectExpr("*", "date(proc_time) AS delivery_date")
+    dated = readings.withColumn("delivery_date", date_of("proc_time"))
     for day in replay.deliveries():
-        is_due = f"changed_at < TIMESTAMP_NTZ '{day}'"
+        is_due = date_of("changed_at") < F.lit(day)
         store.apply(pending.where(is_due))
-        pending = accepted.where(f"NOT {is_due}")
+        pending = accepted.where(~is_due)
         ingest.start_enrichment(dated, names, table, _run_in(folder)).awaitTermination()
     return table.read()
 

@@ -1,6 +1,7 @@
 """Queries that write or replay the two topics."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dewline import schemas
 from dewline.operators import events, results
@@ -38,8 +39,8 @@ def publish_sensor_samples(
     """Publish raw measurements in the input topic's wire format, and show what the topic holds."""
     topic = FolderTopic(folder or work_folder(spark, "published-samples"))
     topic.append(events.encode_samples(read_table(spark, data_dir, "sensor_samples")))
-    fields = f"inline(array(from_json(record_value, '{_WIRE_EVENT}')))"
-    return topic.read(spark).selectExpr("record_key", "record_value", fields)
+    sent = topic.read(spark).withColumn("event", F.from_json("record_value", _WIRE_EVENT))
+    return sent.select("record_key", "record_value", "event.*")
 
 
 def replay_aggregate_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +60,9 @@ def restore_aggregate_dates(
     folder = folder or work_folder(spark, "dated-results")
     dated = results.date_messages(_messages(spark, data_dir))
     undatable = VersionedTable(spark, f"{folder}/undatable", schemas.RECORDS)
-    undatable.replace(dated.where("window_start IS NULL"))
+    undatable.replace(dated.where(F.isnull("window_start")))
     history = VersionedTable(spark, f"{folder}/history", _HISTORY)
-    history.replace(results.first_per_window(dated.where("window_start IS NOT NULL")))
+    history.replace(results.first_per_window(dated.where(F.isnotnull("window_start"))))
     return history.read()
 
 

@@ -28,8 +28,15 @@ TABLES = {
 EVENT_FIELDS = ("type_id", "event_time", "temperature", "humidity")
 RESULT_FIELDS = ("window_time", "type_name", "avg_temperature", "median_humidity")
 
+# What identifies a stored result, and its two figures.
+RESULT_KEYS = ("window_start", "type_name")
+FIGURES = ("avg_temperature", "median_humidity")
+
 # The group that takes the readings whose type has no name.
 UNKNOWN = "UNKNOWN"
 
 # The longest name that the dimension accepts, in code points.
 MAX_NAME_LENGTH = 100
+
+# Relative humidity in percent.
+HUMIDITY_RANGE = (0.0, 100.0)

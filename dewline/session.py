@@ -1,6 +1,7 @@
-"""A Spark session with the settings that suit the library's jobs."""
+"""Spark settings: those that suit the library's jobs, and those that the library adds."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -9,9 +10,31 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark deletes a checkpoint once no DataFrame needs it, which a long-lived job depends on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task of a dense feed sees a few minutes of every type. Beyond this many groups, 128 by
+    # default, it sorts its whole input before it can count values for the medians.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Recording the call site of every column makes building a plan five times as slow.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+class Limit(NamedTuple):
+    """A size up to which an operator takes its cheaper plan. It never changes a result."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The limit that applies in this session."""
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# A larger lookup table is joined with salted keys instead of being broadcast.
+BROADCAST_BYTES = Limit("spark.dewline.broadcastBytes", 64 * 1024 * 1024)
+# A table with more rows is cut into ranges before a running aggregate is taken over it.
+UNCUT_ROWS = Limit("spark.dewline.uncutRows", 100_000)
+
+
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; master and resources come from ``options`` or from spark-submit.
 

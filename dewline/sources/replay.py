@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from dewline.functions.times import date_of
 from dewline.sources.files import matching_paths, move
 
 
@@ -29,7 +30,7 @@ class DailyReplay:
         """
         spark = self.rows.sparkSession
         waiting = f"{self.folder}/waiting"
-        dated = self.rows.selectExpr("*", f"date({self.received}) AS delivery")
+        dated = self.rows.withColumn("delivery", date_of(self.received))
         dated.write.partitionBy("delivery").parquet(waiting)
         for day_folder in matching_paths(spark, f"{waiting}/delivery=*"):
             day = date.fromisoformat(day_folder.rpartition("=")[2])

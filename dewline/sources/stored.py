@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,13 +66,15 @@ class VersionedTable(_Folders):
         """Make ``rows`` the table's whole content."""
         self._write(rows.select(self.columns), self._next_number(), "full", self.partition_by)
 
-    def merge(self, changes: DataFrame, delete_when: str = "false") -> None:
+    def merge(self, changes: DataFrame, delete_when: Column | bool = False) -> None:
         """Insert, update or delete one row per key. Only the changed rows are written."""
         if not self.keys:
             raise ValueError("a merge needs a table with keys")
         number = self._next_number()
-        marked = changes.selectExpr(
-            *self.columns, f"{number}L AS _version", f"{delete_when} AS _deleted"
+        marked = changes.select(
+            *self.columns,
+            F.lit(number).cast("long").alias("_version"),
+            F.lit(delete_when).alias("_deleted"),
         )
         self._write(marked, number, "merge")
         if sum(write.kind == "merge" for write in self._current()) >= MAX_PENDING_MERGES:

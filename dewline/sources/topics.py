@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dewline import schemas
@@ -57,7 +58,7 @@ class FolderTopic:
 
     @staticmethod
     def _stamped(records: DataFrame) -> DataFrame:
-        return records.selectExpr(f"{utc_now()} AS appended_at", "record_key", "record_value")
+        return records.select(utc_now().alias("appended_at"), "record_key", "record_value")
 
 
 @dataclass(frozen=True)
@@ -106,14 +107,17 @@ class KafkaTopic:
 
 def from_kafka(messages: DataFrame) -> DataFrame:
     """Map the Kafka connector's columns to records."""
-    return messages.selectExpr(
-        "`offset` AS record_offset",
-        f"{from_instant('`timestamp`')} AS appended_at",
-        "string(key) AS record_key",
-        "string(value) AS record_value",
+    return messages.select(
+        F.col("offset").alias("record_offset"),
+        from_instant("timestamp").alias("appended_at"),
+        F.col("key").cast("string").alias("record_key"),
+        F.col("value").cast("string").alias("record_value"),
     )
 
 
 def to_kafka(records: DataFrame) -> DataFrame:
     """Map records to the Kafka connector's columns, as UTF-8 bytes."""
-    return records.selectExpr("binary(record_key) AS key", "binary(record_value) AS value")
+    return records.select(
+        F.col("record_key").cast("binary").alias("key"),
+        F.col("record_value").cast("binary").alias("value"),
+    )

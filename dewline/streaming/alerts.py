@@ -1,13 +1,12 @@
 """Alerts on humidity that stays high."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dewline.functions import exprs
 from dewline.functions.times import MINUTE, whole_spans
 from dewline.sources.stored import VersionedTable
-from dewline.streaming.runs import Run
+from dewline.streaming.runs import Run, cached
 from dewline.streaming.windows import closed_window_figures
 
 _SPELLS = (
@@ -30,41 +29,40 @@ class HumidityAlerts:
 
     def start(self, named: DataFrame, run: Run) -> StreamingQuery:
         """Start or resume watching a stream of readings."""
-        damp = closed_window_figures(named).where(f"median_humidity > {self._threshold}D")
-        minutes = damp.selectExpr(
+        damp = closed_window_figures(named).where(F.col("median_humidity") > self._threshold)
+        minutes = damp.select(
             "type_name",
-            "window_start AS alert_start",
-            "window_end AS alert_end",
-            "median_humidity AS peak_humidity",
+            F.col("window_start").alias("alert_start"),
+            F.col("window_end").alias("alert_end"),
+            F.col("median_humidity").alias("peak_humidity"),
         )
         return run.for_each_batch(minutes, self._extend)
 
     def read(self) -> DataFrame:
         """The alerts so far; one that is still going appears as far as it has got."""
-        length = whole_spans("alert_start", "alert_end", MINUTE)
-        spells = self._spells.read().selectExpr(
-            "type_name", "alert_start", "alert_end", f"{length} AS damp_minutes", "peak_humidity"
+        return (
+            self._spells.read()
+            .withColumn("damp_minutes", whole_spans("alert_start", "alert_end", MINUTE))
+            .where(F.col("damp_minutes") >= self._min_minutes)
+            .select("type_name", "alert_start", "alert_end", "damp_minutes", "peak_humidity")
         )
-        return spells.where(f"damp_minutes >= {self._min_minutes}")
 
-    def _extend(self, minutes: DataFrame, batch_id: int) -> None:
-        minutes.persist()
-        try:
+    def _extend(self, minutes: DataFrame, _batch_id: int) -> None:
+        with cached(minutes):
             if minutes.count():
-                earliest = minutes.selectExpr("min(alert_start)").scalar()
+                earliest = minutes.agg(F.min("alert_start")).scalar()
                 recent = self._spells.read().where(F.col("alert_end") >= earliest)
                 self._spells.merge(join_spells(recent.unionByName(minutes)))
-        finally:
-            minutes.unpersist()
 
 
 def join_spells(spells: DataFrame) -> DataFrame:
     """Join a name's spells that touch or overlap, which makes a replayed minute harmless."""
-    in_order = "PARTITION BY type_name ORDER BY alert_start, alert_end"
-    reached = f"max(alert_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    in_order = Window.partitionBy("type_name").orderBy("alert_start", "alert_end")
+    reached = F.max("alert_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    start = F.col("alert_start")
     return (
-        spells.selectExpr("*", f"IF(alert_start <= {reached}, NULL, alert_start) AS opens")
-        .selectExpr("*", f"max(opens) OVER ({in_order}) AS opened")
-        .groupBy("type_name", *exprs("opened AS alert_start"))
-        .agg(*exprs("max(alert_end) AS alert_end", "max(peak_humidity) AS peak_humidity"))
+        spells.withColumn("opens", F.when(start <= reached, None).otherwise(start))
+        .withColumn("alert_start", F.max("opens").over(in_order))
+        .groupBy("type_name", "alert_start")
+        .agg(F.max("alert_end").alias("alert_end"), F.max("peak_humidity").alias("peak_humidity"))
     )

@@ -5,19 +5,19 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline import schemas
-from dewline.functions import exprs, with_exprs
-from dewline.functions.times import DAY, epoch_millis, from_instant, interval, utc_now
+from dewline.functions.numbers import unsigned_zero
+from dewline.functions.times import DAY, date_of, duration, epoch_millis, to_instant, utc_now
 from dewline.operators.aggregation import with_window_start
-from dewline.operators.enrichment import NAME_OR_UNKNOWN, name_lookup
+from dewline.operators.enrichment import name_lookup, name_or_unknown
 from dewline.operators.lookup import Lookup
 from dewline.sources.dimensions import DimensionSource
 from dewline.sources.files import materialize
 from dewline.sources.stored import BatchTable
 from dewline.streaming.runs import Run
-from dewline.streaming.windows import with_watermark
 from dewline.windowing import BY_MINUTE, Windowing
 
 DISTINCT_READINGS = "type_id INT, event_time TIMESTAMP_NTZ, temperature DOUBLE, humidity DOUBLE"
@@ -25,16 +25,16 @@ DISTINCT_READINGS = "type_id INT, event_time TIMESTAMP_NTZ, temperature DOUBLE,
 
 def archive_rows(decoded: DataFrame, names: Lookup) -> DataFrame:
     """Decoded readings with their name, date and epoch time, stamped with the processing time."""
-    return names.join(decoded).selectExpr(
+    return names.join(decoded).select(
         "record_offset",
-        "date(event_time) AS event_date",
+        date_of("event_time").alias("event_date"),
         "event_time",
-        f"{epoch_millis('event_time')} AS event_epoch_ms",
+        epoch_millis("event_time").alias("event_epoch_ms"),
         "type_id",
         "type_name",
         "temperature",
         "humidity",
-        f"{utc_now()} AS proc_time",
+        utc_now().alias("proc_time"),
     )
 
 
@@ -47,18 +47,21 @@ def start_deduplication(
     dropped. Unlike ``dropDuplicates``, an aggregation collapses a storm of retries before the
     shuffle. A reading is new if only one micro-batch, the current one, has seen it.
     """
-    stamped = with_watermark(decoded, memory).selectExpr(
-        "type_id",
-        "event_instant",
-        "temperature + 0D AS temperature",  # adding zero turns negative zero into zero
-        "humidity + 0D AS humidity",
-        "current_timestamp() AS batch_time",
+    # Spark's first watermark is the start of 1970, and would drop the readings of a reset clock.
+    after_first_watermark = F.greatest(to_instant("event_time"), F.timestamp_seconds(F.lit(1)))
+    stamped = decoded.withColumns(
+        {
+            "temperature": unsigned_zero("temperature"),
+            "humidity": unsigned_zero("humidity"),
+            "remembered_from": after_first_watermark,
+            "batch_time": F.current_timestamp(),
+        }
     )
     new_readings = (
-        stamped.groupBy("type_id", "event_instant", "temperature", "humidity")
-        .agg(*exprs("min(batch_time) = max(batch_time) AS is_new"))
+        stamped.withWatermark("remembered_from", duration(memory))
+        .groupBy("remembered_from", *schemas.EVENT_FIELDS)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
-        .selectExpr("*", f"{from_instant('event_instant')} AS event_time")
     )
     return run.for_each_batch(new_readings, table.append, "update")
 
@@ -95,7 +98,8 @@ def start_enrichment(
     """Append each reading with the name that its type has on arrival, else 'UNKNOWN'."""
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        table.append(with_exprs(names.current().join(batch), type_name=NAME_OR_UNKNOWN), batch_id)
+        named = names.current().join(batch).withColumn("type_name", name_or_unknown())
+        table.append(named, batch_id)
 
     return run.for_each_batch(readings, enrich)
 
@@ -119,12 +123,13 @@ class LateSplit:
         return run.for_each_batch(readings, self._split)
 
     def _split(self, batch: DataFrame, batch_id: int) -> None:
-        length, delay = interval(self._windowing.length), interval(self._windowing.delay)
+        windowing = self._windowing
         newest = self._newest.read_batch(batch_id - 1)
-        watermark = newest.selectExpr(f"event_time - {delay}").scalar()
-        judged = with_window_start(batch, self._windowing).withColumn("watermark_time", watermark)
-        is_late = f"coalesce(window_start + {length} <= watermark_time, false)"
+        watermark = newest.select(F.col("event_time") - windowing.delay).scalar()
+        judged = with_window_start(batch, windowing).withColumn("watermark_time", watermark)
+        has_closed = F.col("window_start") + windowing.length <= F.col("watermark_time")
+        is_late = F.coalesce(has_closed, F.lit(False))
         self.late.append(judged.where(is_late), batch_id)
-        self.on_time.append(judged.where(f"NOT {is_late}"), batch_id)
+        self.on_time.append(judged.where(~is_late), batch_id)
         so_far = newest.union(batch.select("event_time"))
-        self._newest.append(so_far.selectExpr("max(event_time) AS event_time"), batch_id)
+        self._newest.append(so_far.agg(F.max("event_time").alias("event_time")), batch_id)

@@ -2,13 +2,13 @@
 
 import json
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dewline.functions import exprs
 from dewline.functions.times import MICROSECOND, epoch_micros
 from dewline.operators.events import DECODING_METRICS
 from dewline.windowing import Windowing
@@ -48,12 +48,13 @@ STEP_SCHEMA = (
 
 
 def tally_arrivals(readings: DataFrame, windowing: Windowing) -> DataFrame:
-    """Have each micro-batch report its readings per window end, from which late ones are counted."""
+    """Have each micro-batch report its readings per window end, to count the late ones from."""
     micros = epoch_micros("event_time")
-    step = (windowing.slide or windowing.length) // MICROSECOND
-    last_end = f"{micros} - pmod({micros}, {step}) + {windowing.length // MICROSECOND}"
-    tally = f"approx_top_k({last_end}, {_TALLIED_WINDOWS}, {_TALLIED_WINDOWS})"
-    return readings.observe(_ARRIVAL_METRICS, *exprs(f"to_json({tally}) AS per_window"))
+    last_start = micros - F.pmod(micros, F.lit(windowing.step // MICROSECOND))
+    last_end = last_start + windowing.length // MICROSECOND
+    capacity = F.lit(_TALLIED_WINDOWS)
+    tally = F.call_function("approx_top_k", last_end, capacity, capacity)
+    return readings.observe(_ARRIVAL_METRICS, F.to_json(tally).alias("per_window"))
 
 
 class StepTracker:
@@ -80,7 +81,7 @@ class StepTracker:
         if state["numRowsDroppedByWatermark"]:
             # Input is late for the windows that the previous micro-batch closed.
             closed_until = (self._last.watermark or _EPOCH) if self._last else watermark
-            late_records = _count_until(metrics[_ARRIVAL_METRICS]["per_window"], closed_until - _EPOCH)
+            late_records = _count_until(metrics[_ARRIVAL_METRICS]["per_window"], closed_until)
         return Step(
             batch_id=report["batchId"],
             started_at=_utc(report["timestamp"]),
@@ -102,11 +103,12 @@ def steps_table(spark: SparkSession, steps: Iterable[Step]) -> DataFrame:
     return spark.createDataFrame(list(map(tuple, steps)), STEP_SCHEMA)
 
 
-def _count_until(tally_json: str, closed_until: timedelta) -> int | None:
+def _count_until(tally_json: str, closed_until: datetime) -> int | None:
     tally = json.loads(tally_json)
     if len(tally) >= _TALLIED_WINDOWS:
         return None
-    return sum(entry["count"] for entry in tally if entry["item"] * MICROSECOND <= closed_until)
+    last_closed_end = (closed_until - _EPOCH) // MICROSECOND
+    return sum(entry["count"] for entry in tally if entry["item"] <= last_closed_end)
 
 
 def _utc(text: str) -> datetime:

@@ -53,6 +53,16 @@ class Run:
         return self.for_each_batch(aggregates, lambda changed, _: table.merge(changed), "update")
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Let a handler read its micro-batch several times without running the stream's plan again."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need not outlast that."""

@@ -5,9 +5,9 @@ Their state is one row per row of the table.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dewline.functions import exprs
-from dewline.functions.times import HOUR, floor_time
+from dewline.functions.times import HOUR, date_of, floor_time
 from dewline.operators.enrichment import groupable
 from dewline.operators.events import parse_events
 from dewline.operators.lookup import Lookup
@@ -16,29 +16,28 @@ from dewline.streaming.windows import running_figures
 
 def ingest_health(records: DataFrame, names: Lookup) -> DataFrame:
     """Per hour of arrival: records received and rejected, and readings unmatched or incomplete."""
-    decoded = "event_time IS NOT NULL"
+    decoded = F.isnotnull("event_time")
+    lacks_a_value = F.isnull("temperature") | F.isnull("humidity")
     return (
         names.join(parse_events(records))
-        .selectExpr("*", f"{floor_time('appended_at', HOUR)} AS hour_start")
+        .withColumn("hour_start", floor_time("appended_at", HOUR))
         .groupBy("hour_start")
         .agg(
-            *exprs(
-                "count(*) AS records",
-                "count_if(event_time IS NULL) AS rejected",
-                f"count_if({decoded} AND type_name IS NULL) AS unmatched",
-                f"count_if({decoded} AND (temperature IS NULL OR humidity IS NULL)) AS incomplete",
-            )
+            F.count("*").alias("records"),
+            F.count_if(~decoded).alias("rejected"),
+            F.count_if(decoded & F.isnull("type_name")).alias("unmatched"),
+            F.count_if(decoded & lacks_a_value).alias("incomplete"),
         )
     )
 
 
 def latest_readings(readings: DataFrame, names: Lookup) -> DataFrame:
     """Per type id: its reading with the greatest event time, ties going to the later arrival."""
-    newest = "max(struct(event_time, reading_id, temperature, humidity)) AS newest"
+    newest = F.max(F.struct("event_time", "reading_id", "temperature", "humidity"))
     latest = (
-        readings.where("type_id IS NOT NULL AND event_time IS NOT NULL")
+        readings.where(F.isnotnull("type_id") & F.isnotnull("event_time"))
         .groupBy("type_id")
-        .agg(*exprs(newest))
+        .agg(newest.alias("newest"))
         .select("type_id", "newest.*")
     )
     return groupable(names.join(latest)).select(
@@ -49,8 +48,8 @@ def latest_readings(readings: DataFrame, names: Lookup) -> DataFrame:
 def daily_figures(named: DataFrame, approximate_median: bool = False) -> DataFrame:
     """Per day and name: the number of readings so far, mean temperature and median humidity."""
     return (
-        named.where("event_time IS NOT NULL")
-        .groupBy(*exprs("date(event_time) AS event_date"), "type_name")
-        .agg(*exprs(*running_figures(approximate_median)))
+        named.where(F.isnotnull("event_time"))
+        .groupBy(date_of("event_time").alias("event_date"), "type_name")
+        .agg(*running_figures(approximate_median))
         .drop("temperature_values", "humidity_values")
     )

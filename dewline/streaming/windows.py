@@ -6,42 +6,43 @@ closed its window. The watermark starts at 1970, which makes all event times bef
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dewline.functions import exprs, with_exprs
 from dewline.functions.times import MINUTE, duration, from_instant, to_instant
-from dewline.operators.aggregation import DEVICE_FEED, Feed
+from dewline.operators.aggregation import DEVICE_FEED, Feed, counts_and_mean
 from dewline.operators.window_functions import WindowFunction, apply_window_function
 from dewline.sources.stored import BatchTable
-from dewline.streaming.runs import Run
+from dewline.streaming.runs import Run, cached
 from dewline.windowing import BY_MINUTE, Windowing
 
-# The exact median's state is a count per distinct value, built on the map side. It does not grow
-# with traffic: the wire format allows 10,001 humidities. Feeds with finer values can opt for a
-# summary of a few hundred values, which is off by at most half a point of rank.
-_EXACT_MEDIAN = "median(humidity)"
-_APPROXIMATE_MEDIAN = "percentile_approx(humidity, 0.5, 200)"
+# The approximate median keeps a few hundred values and is off by at most half a point of rank.
+_APPROXIMATE_ACCURACY = 200
 
 _BUNDLES_PER_TASK = 16
 
 
-def running_figures(approximate_median: bool = False) -> list[str]:
-    """The columns of ``group_figures`` as aggregates that a stream can keep in its state."""
-    return [
-        "count(*) AS readings",
-        "count(temperature) AS temperature_values",
-        "avg(temperature) AS avg_temperature",
-        "count(humidity) AS humidity_values",
-        f"{_APPROXIMATE_MEDIAN if approximate_median else _EXACT_MEDIAN} AS median_humidity",
-    ]
+def running_figures(approximate_median: bool = False) -> list[Column]:
+    """The columns of ``group_figures`` as aggregates that a stream can keep in its state.
+
+    The exact median's state is a count per distinct value, built on the map side. It does not grow
+    with traffic, because devices publish only 10,001 different humidities.
+    """
+    if approximate_median:
+        median = F.percentile_approx("humidity", 0.5, _APPROXIMATE_ACCURACY)
+    else:
+        median = F.median("humidity")
+    return [*counts_and_mean(), median.alias("median_humidity")]
 
 
 def with_watermark(readings: DataFrame, delay: timedelta) -> DataFrame:
     """Add ``event_instant``, which carries a watermark ``delay`` behind the greatest event time."""
-    timed = readings.where("event_time IS NOT NULL")
-    stamped = timed.selectExpr("*", f"{to_instant('event_time')} AS event_instant")
-    return stamped.withWatermark("event_instant", duration(delay))
+    return (
+        readings.where(F.isnotnull("event_time"))
+        .withColumn("event_instant", to_instant("event_time"))
+        .withWatermark("event_instant", duration(delay))
+    )
 
 
 def closed_window_figures(
@@ -53,23 +54,24 @@ def closed_window_figures(
     """The stream form of ``window_figures``."""
     figures = (
         with_watermark(feed.readings(stream), windowing.delay)
-        .groupBy(*exprs(windowing.window("event_instant")), feed.key_name)
-        .agg(*exprs(*running_figures(approximate_median)))
+        .groupBy(windowing.window("event_instant"), feed.key_name)
+        .agg(*running_figures(approximate_median))
     )
-    return with_exprs(
-        figures, window_start=from_instant("window.start"), window_end=from_instant("window.end")
-    ).drop("window")
+    return _with_bounds(figures)
 
 
 def closed_sessions(
     named: DataFrame, gap: timedelta = 5 * MINUTE, delay: timedelta = BY_MINUTE.delay
 ) -> DataFrame:
     """The figures of each spell in which a name's readings are at most ``gap`` apart."""
-    bounds = ["min(event_time) AS session_start", "max(event_time) AS last_event_time"]
     return (
         with_watermark(named, delay)
-        .groupBy("type_name", *exprs(f"session_window(event_instant, '{duration(gap)}')"))
-        .agg(*exprs(*bounds, *running_figures()))
+        .groupBy("type_name", F.session_window("event_instant", duration(gap)))
+        .agg(
+            F.min("event_time").alias("session_start"),
+            F.max("event_time").alias("last_event_time"),
+            *running_figures(),
+        )
         .drop("session_window", "temperature_values", "humidity_values")
     )
 
@@ -87,23 +89,22 @@ def start_window_function(
     so a busy window is spread over all tasks. Its bundles are released together, in a micro-batch
     to which the batch operator is applied.
     """
-    bundle = f"""struct(
-        current_timestamp(), spark_partition_id(), pmod(hash(reading_id), {_BUNDLES_PER_TASK}))"""
-    reading = f"struct(type_name, {', '.join(function.columns_read)})"
-    released = (
+    fraction = F.pmod(F.hash("reading_id"), F.lit(_BUNDLES_PER_TASK))
+    bundles = (
         with_watermark(named, windowing.delay)
-        .selectExpr("*", f"{bundle} AS bundle")
-        .groupBy(*exprs(windowing.window("event_instant")), "bundle")
-        .agg(*exprs(f"collect_list({reading}) AS readings"))
-        .selectExpr(f"{from_instant('window.start')} AS window_start", "readings")
-        .selectExpr("window_start", "inline(readings)")
+        .withColumn("bundle", F.xxhash64(F.current_timestamp(), F.spark_partition_id(), fraction))
+        .groupBy(windowing.window("event_instant"), "bundle")
+        .agg(F.collect_list(F.struct("type_name", *function.columns_read)).alias("readings"))
     )
 
-    def apply(readings: DataFrame, batch_id: int) -> None:
-        readings.persist()  # range partitioning reads them twice
-        try:
+    def apply(released: DataFrame, batch_id: int) -> None:
+        with cached(released):
+            readings = released.select("window_start", F.inline("readings"))
             table.append(apply_window_function(readings, function, windowing.length), batch_id)
-        finally:
-            readings.unpersist()
 
-    return run.for_each_batch(released, apply)
+    return run.for_each_batch(_with_bounds(bundles).select("window_start", "readings"), apply)
+
+
+def _with_bounds(windows: DataFrame) -> DataFrame:
+    bounds = {f"window_{side}": from_instant(f"window.{side}") for side in ("start", "end")}
+    return windows.withColumns(bounds).drop("window")

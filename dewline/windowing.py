@@ -3,6 +3,10 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from dewline.functions import ColumnOrName
 from dewline.functions.times import MINUTE, SECOND, duration
 
 
@@ -26,9 +30,14 @@ class Windowing:
         if self.slide is not None and not timedelta(0) < self.slide <= self.length:
             raise ValueError("the slide must be positive and at most the window length")
 
-    def window(self, time: str) -> str:
-        """The SQL expression for the ``(start, end)`` windows that hold ``time``."""
-        return f"window({time}, '{duration(self.length)}', '{duration(self.slide or self.length)}')"
+    @property
+    def step(self) -> timedelta:
+        """The time from one window's start to the next one's."""
+        return self.slide or self.length
+
+    def window(self, time: ColumnOrName) -> Column:
+        """The ``(start, end)`` of each window that holds the time."""
+        return F.window(time, duration(self.length), duration(self.step))
 
 
 BY_MINUTE = Windowing()
