@@ -1,10 +1,13 @@
 """The stored device-type dimension: loaded and upserted only under its constraints."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dewline import schemas
+from dewline.functions.times import utc_now
 from dewline.operators import dimension
 from dewline.operators.lookup import Lookup
 from dewline.sources.stored import VersionedTable
@@ -18,6 +21,27 @@ COLUMNS = (
     f"at most {schemas.MAX_NAME_LENGTH} characters'"
 )
 
+# The ids and names that a new installation starts with.
+STARTER_DEVICE_TYPES = (
+    (1, "Thermostat"),
+    (2, "Humidity Sensor"),
+    (3, "HVAC Controller"),
+    (4, "Smart Plug"),
+    (5, "Air Quality Monitor"),
+)
+
+
+def starter_device_types(spark: SparkSession) -> DataFrame:
+    """The starter types as rows for ``DimensionStore.load``."""
+    return spark.createDataFrame(list(STARTER_DEVICE_TYPES), schemas.DEVICE_TYPES)
+
+
+def inline_changes(spark: SparkSession, ids_and_names: Iterable[tuple[int, str]]) -> DataFrame:
+    """A few pairs of id and name as one batch for ``DimensionStore.upsert``."""
+    numbered = [(number, *pair) for number, pair in enumerate(ids_and_names)]
+    changes = spark.createDataFrame(numbered, f"change_id BIGINT, {schemas.DEVICE_TYPES}")
+    return changes.withColumns({"batch_id": F.lit(0), "changed_at": utc_now()})
+
 
 class DimensionStore:
     """The dimension in a folder, with the reports of its last load and its last upsert.
@@ -60,13 +84,12 @@ class DimensionStore:
         self.table.replace(dimension.upsert(self.table.read(), accepted))
 
     def register(self, name: str) -> None:
-        """Point the commented catalog table ``name`` at the current content, creating it if needed."""
-        spark = self.table.spark
+        """Point the commented catalog table ``name``, made if need be, at the current content."""
+        catalog = self.table.spark.catalog
         (folder,) = self.table.current_folders()
-        location = "'" + folder.replace("\\", "\\\\").replace("'", "\\'") + "'"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({COLUMNS}) USING parquet "
-            f"COMMENT '{TABLE_COMMENT}' LOCATION {location}"
-        )
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-        spark.catalog.refreshTable(name)
+        if catalog.tableExists(name):
+            statement = "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder"
+            self.table.spark.sql(statement, {"name": name, "folder": folder})
+        else:
+            catalog.createTable(name, folder, "parquet", self.table.fields, TABLE_COMMENT)
+        catalog.refreshTable(name)

@@ -60,7 +60,7 @@ def with_json_fields(rows: DataFrame, text: ColumnOrName, fields: Mapping[str, s
     # anything after the object either breaks the syntax or displaces the marker.
     parsed = F.from_json(
         F.concat(F.lit('{"_items":['), text, F.lit(',{"_end":1}]}')),
-        f"_items ARRAY<STRUCT<{members}_end: INT>>, _broken STRING",
+        f"_items ARRAY<STRUCT<{members}_end: STRING>>, _broken STRING",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_broken"},
     )
     items = F.col("_parsed._items")

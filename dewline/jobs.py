@@ -1,14 +1,15 @@
 """The batch jobs around the main stream job. They take the same settings."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from dewline import schemas
 from dewline.dimension_store import DimensionStore
-from dewline.functions.times import date_of
+from dewline.functions.times import date_of, utc_now
 from dewline.operators.aggregation import published, window_figures
 from dewline.operators.enrichment import name_lookup
 from dewline.operators.events import decode_events, encode_samples
 from dewline.operators.results import decode_results
-from dewline.schemas import RESULT_FIELDS
 from dewline.settings import JobSettings, SettingsError
 from dewline.sources.dimensions import StoredDimension
 from dewline.sources.stored import VersionedTable
@@ -41,6 +42,21 @@ def dimension_store(spark: SparkSession, settings: JobSettings) -> DimensionStor
     return DimensionStore(spark, settings.dimension.path)
 
 
+def register_views(spark: SparkSession, settings: JobSettings) -> None:
+    """Offer the job's inputs and output to SQL as iot_events, device_types and iot_aggregates."""
+    events = decode_events(settings.source.read(spark)).withColumn("proc_time", utc_now())
+    events.createOrReplaceTempView("iot_events")
+    settings.dimension.read(spark).createOrReplaceTempView("device_types")
+    try:
+        messages = settings.sink.read(spark)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        messages = spark.createDataFrame([], schemas.RECORDS)  # the job has not run yet
+    results = decode_results(messages).select(*schemas.RESULT_FIELDS)
+    results.createOrReplaceTempView("iot_aggregates")
+
+
 def run_end_to_end(
     spark: SparkSession,
     settings: JobSettings,
@@ -55,4 +71,4 @@ def run_end_to_end(
     store.upsert(changes)
     settings.source.append(encode_samples(samples))
     MainJob(spark, settings).catch_up()
-    return decode_results(settings.sink.read(spark)).select(*RESULT_FIELDS)
+    return decode_results(settings.sink.read(spark)).select(*schemas.RESULT_FIELDS)

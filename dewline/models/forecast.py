@@ -35,7 +35,8 @@ def backtest(readings: DataFrame, names: Lookup, horizon: timedelta = 6 * HOUR)
     feed_end = readings.agg(F.max("proc_time").alias("feed_end"))
     cutoff = feed_end.select(floor_time("feed_end", HOUR) - horizon).scalar()
     registered = names.join(readings.where(has_plausible_temperature()), "left_semi")
-    hours = materialize(hourly_means(registered).withColumn("is_past", F.col("window_start") < cutoff))
+    is_past = F.col("window_start") < cutoff
+    hours = materialize(hourly_means(registered).withColumn("is_past", is_past))
     cycles = fit_daily_cycles(hours.where("is_past"))
     return forecast(hours.where(~F.col("is_past")), cycles).select(
         "type_id",

@@ -156,7 +156,7 @@ def open_at_stops(
         order=["stop_time"],
     )
     watermark = F.greatest("newest", "newest_before") - windowing.delay
-    # No reading is newer than the delay past the watermark, so only this many more windows are open.
+    # No reading is more than the delay past the watermark, so only this many more can be open.
     further = math.ceil(windowing.delay / windowing.length)
     step = F.explode(F.sequence(F.lit(0), F.lit(further)))
     start = floor_time(watermark, windowing.length) + F.col("step") * windowing.length
@@ -194,4 +194,5 @@ def _with_newest_seen(readings: DataFrame, windowing: Windowing) -> DataFrame:
     """Add the greatest event time among earlier arrivals, for reports that need the exact value."""
     seen = with_running(readings, {"newest_seen": max_before("event_time")}, order=["reading_id"])
     deadline = F.col("window_start") + (windowing.length + windowing.delay)
-    return with_window_start(seen, windowing).withColumn("is_late", F.col("newest_seen") >= deadline)
+    is_late = F.col("newest_seen") >= deadline
+    return with_window_start(seen, windowing).withColumn("is_late", is_late)

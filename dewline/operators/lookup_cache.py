@@ -99,7 +99,7 @@ def _loads_carried_in(span: int, segments: Iterable) -> Iterator[tuple]:
 
 
 def _loads(span: int, segments: Iterable) -> Iterator[tuple]:
-    """Per segment, its loads. Its first instant is the load carried in, or the type's very first."""
+    """Per segment, its loads. Its first instant is the load carried in, or the type's first."""
     for (type_id, start), slices in segments:
         instants = concatenate(slices)["instant"]
         chain = [instants[0]]
@@ -117,7 +117,7 @@ def _per_segment(rows: DataFrame, partition_by: Iterable[str], step, *columns: s
             type_ids, starts, *sequences = zip(*outputs)
             sizes = [len(sequence) for sequence in sequences[0]]
             keys = [np.repeat(type_ids, sizes), np.repeat(starts, sizes)]
-            values = [np.concatenate(parts, dtype=np.int64, casting="unsafe") for parts in sequences]
+            values = [np.concatenate(each, dtype=np.int64, casting="unsafe") for each in sequences]
             yield pa.record_batch(keys + values, names)
 
     in_order = rows.repartition(*partition_by).sortWithinPartitions(*_SEGMENT, "instant")

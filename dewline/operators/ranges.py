@@ -93,7 +93,8 @@ def join_as_of(
     timeline = rows
     for name, versions in histories.items():
         version = F.struct(time, *versions.drop(key, time).columns).alias(name)
-        timeline = timeline.unionByName(versions.select(key, time, version), allowMissingColumns=True)
+        packed = versions.select(key, time, version)
+        timeline = timeline.unionByName(packed, allowMissingColumns=True)
     # A version has a null row_id, which sorts it before the rows of the same time.
     latest = {f"_{name}": max_before(name) for name in histories}
     return (
@@ -124,12 +125,12 @@ def _cuts(places: DataFrame, size: int, max_cuts: int) -> DataFrame:
 
 def _with_range(rows: DataFrame, place: Column, cuts: DataFrame, max_cuts: int) -> DataFrame:
     """Add ``_range``, the number of cuts at or before the row, by binary search."""
-    all_cuts, passed = cuts.scalar(), F.col("_range")
-    rows = rows.withColumns({"_place": place, "_range": F.lit(0)})
+    passed = F.col("_range")
+    rows = rows.withColumns({"_cuts": cuts.scalar(), "_place": place, "_range": F.lit(0)})
     for bit in reversed(range(max_cuts.bit_length())):
-        beyond = F.col("_place") >= F.get(all_cuts, passed + (2**bit - 1))
+        beyond = F.col("_place") >= F.get("_cuts", passed + (2**bit - 1))
         rows = rows.withColumn("_range", F.when(beyond, passed + 2**bit).otherwise(passed))
-    return rows.drop("_place")
+    return rows.drop("_cuts", "_place")
 
 
 def _carried(

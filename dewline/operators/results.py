@@ -22,15 +22,16 @@ def encode_results(results: DataFrame) -> DataFrame:
     start and the name, which lets consumers and log compaction recognize a repeated delivery.
     """
     key = F.concat_ws(_KEY_SEPARATOR, F.col("window_start").cast("string"), "type_name")
-    return results.select(key.alias("record_key"), json_object(*RESULT_FIELDS).alias("record_value"))
+    message = json_object(*RESULT_FIELDS)
+    return results.select(key.alias("record_key"), message.alias("record_value"))
 
 
 def decode_keyed_results(records: DataFrame) -> DataFrame:
     """The inverse of ``encode_results``: the messages with the window start from their keys."""
     start = F.substring_index("record_key", _KEY_SEPARATOR, 1).try_cast("timestamp_ntz")
     return (
-        records.select(start.alias("window_start"), F.from_json("record_value", _MESSAGE).alias("sent"))
-        .select("window_start", "sent.*")
+        records.withColumn("sent", F.from_json("record_value", _MESSAGE))
+        .select(start.alias("window_start"), "sent.*")
         .select(*RESULT_KEYS, "window_time", *FIGURES)
     )
 

@@ -12,12 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterable[pa.RecordBatch]
 Columns = dict[str, np.ndarray]
 
 
-def group_slices(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
-) -> Iterator[tuple[tuple, Iterator[Columns]]]:
+def group_slices(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, Iterator[Columns]]]:
     """Each group of the never-null ``keys`` with its other columns, in slices of bounded size."""
     for key, slices in groupby(_slices(batches, keys), key=itemgetter(0)):
         yield key, map(itemgetter(1), slices)
@@ -31,7 +30,7 @@ def concatenate(slices: Iterable[Columns]) -> Columns:
     return {name: np.concatenate([part[name] for part in (first, *others)]) for name in first}
 
 
-def _slices(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, Columns]]:
+def _slices(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, Columns]]:
     for batch in batches:
         starts_group = np.arange(batch.num_rows) == 0
         for key in keys:

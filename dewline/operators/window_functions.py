@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dewline.operators.sorted_batches import Columns, concatenate, group_slices
+from dewline.operators.sorted_batches import Batches, Columns, concatenate, group_slices
 from dewline.windowing import BY_MINUTE
 
 _KEYS = ("window_start", "type_name")
@@ -71,7 +71,8 @@ def apply_window_function(
     spread = readings.repartitionByRange(*_KEYS, *_ORDER).sortWithinPartitions(*_KEYS, *_ORDER)
     with_outcomes = f"{function.result_schema}, _partition INT, _outcome BINARY"
     sliced = _map(spread, partial(_apply_sliced, function, length), with_outcomes)
-    return _map(sliced.repartition(*_KEYS), partial(_merge_slices, function), function.result_schema)
+    regrouped = sliced.repartition(*_KEYS)
+    return _map(regrouped, partial(_merge_slices, function), function.result_schema)
 
 
 def _map(rows: DataFrame, task: Callable, ddl: str) -> DataFrame:
@@ -80,8 +81,8 @@ def _map(rows: DataFrame, task: Callable, ddl: str) -> DataFrame:
 
 
 def _apply_whole(
-    function: WindowFunction, length: timedelta, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    function: WindowFunction, length: timedelta, schema: pa.Schema, batches: Batches
+) -> Batches:
     def rows() -> Iterator[tuple]:
         for (start, name), slices in group_slices(batches, _KEYS):
             outcome = function.apply(KeyedWindow(name, start, start + length), concatenate(slices))
@@ -91,9 +92,9 @@ def _apply_whole(
 
 
 def _apply_sliced(
-    function: WindowFunction, length: timedelta, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Finish all windows but the first and the last, which may go on in a neighbouring partition."""
+    function: WindowFunction, length: timedelta, schema: pa.Schema, batches: Batches
+) -> Batches:
+    """Finish all windows but the first and the last, which may go on in adjoining partitions."""
     no_figures = [None] * (len(schema) - 4)
 
     def rows() -> Iterator[tuple]:
@@ -111,22 +112,22 @@ def _apply_sliced(
     return _to_batches(rows(), schema)
 
 
-def _merge_slices(
-    function: WindowFunction, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Pass finished rows on, and finish the rest from at most two outcomes per earlier partition."""
+def _merge_slices(function: WindowFunction, schema: pa.Schema, batches: Batches) -> Batches:
+    """Pass finished rows on, and finish the rest, of which each earlier task left at most two."""
     unfinished = defaultdict(dict)
     for batch in batches:
         yield batch.filter(batch["_outcome"].is_null()).select(schema.names)
         for edge in batch.filter(batch["_outcome"].is_valid()).to_pylist():
-            unfinished[edge["window_start"], edge["type_name"]][edge["_partition"]] = edge["_outcome"]
+            key = edge["window_start"], edge["type_name"]
+            unfinished[key][edge["_partition"]] = edge["_outcome"]
     for key, by_partition in unfinished.items():
         outcomes = (cloudpickle.loads(by_partition[number]) for number in sorted(by_partition))
         rows = function.finish(reduce(function.merge, outcomes))
         yield from _to_batches(((*key, *row) for row in rows), schema)
 
 
-def _to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
     for some in batched(rows, _ROWS_PER_BATCH):
         columns = zip(zip(*some, strict=True), schema, strict=True)
-        yield pa.record_batch([pa.array(values, field.type) for values, field in columns], schema=schema)
+        arrays = [pa.array(values, field.type) for values, field in columns]
+        yield pa.record_batch(arrays, schema=schema)

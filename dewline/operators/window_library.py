@@ -32,9 +32,8 @@ def _courses(window: KeyedWindow, readings: Columns) -> dict[str, _Course]:
         elif len(values) > 1:
             ranked = np.sort(values)
             jump = np.abs(values[1:] - values[:-1]).max()
-            courses[metric] = _Course(
-                len(values), [ranked[0], ranked[-1]], ranked[1:-1].sum(), values[0], values[-1], jump
-            )
+            extremes, inner_sum = [ranked[0], ranked[-1]], ranked[1:-1].sum()
+            courses[metric] = _Course(len(values), extremes, inner_sum, values[0], values[-1], jump)
     return courses
 
 
@@ -76,7 +75,7 @@ TRIMMED_MEAN_AND_JUMP = WindowFunction(
 
 
 class _Steps(NamedTuple):
-    """Temperatures that each hold until the next. Times are microseconds before the window's end."""
+    """Temperatures that each hold until the next. Times count microseconds to the window's end."""
 
     size: int
     first_at: int
@@ -102,7 +101,9 @@ def _join_steps(earlier: _Steps | None, later: _Steps | None) -> _Steps | None:
     if earlier is None or later is None:
         return earlier or later
     area = earlier.area_until(later.first_at) + later.area_until_last
-    return _Steps(earlier.size + later.size, earlier.first_at, later.last_at, later.last_value, area)
+    return later._replace(
+        size=earlier.size + later.size, first_at=earlier.first_at, area_until_last=area
+    )
 
 
 def _weighted_rows(steps: _Steps | None) -> Iterator[tuple]:

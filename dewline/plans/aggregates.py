@@ -1,5 +1,6 @@
 """Batch forms and variations of the main aggregation."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,12 @@ from dewline.operators.aggregation import (
     window_figures,
     with_window_start,
 )
+from dewline.operators.samples import publishing_shifts
 from dewline.operators.window_functions import apply_window_function
 from dewline.operators.window_library import TRIMMED_MEAN_AND_JUMP
-from dewline.plans.inputs import job_settings, named_readings
+from dewline.plans.inputs import job_settings, named_readings, type_names
 from dewline.sources.files import work_folder
-from dewline.sources.tables import table_path
+from dewline.sources.tables import read_table, spread, table_path
 from dewline.windowing import Windowing
 
 _FIGURES = ("readings", "avg_temperature", "median_humidity")
@@ -28,7 +30,7 @@ _FIGURES = ("readings", "avg_temperature", "median_humidity")
 def backfill_minute_aggregates(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Reprocess the whole input topic as a batch and store every minute's result, divided by date."""
+    """Reprocess the whole input topic as a batch and store every minute's result by date."""
     folder = folder or work_folder(spark, "backfill")
     table = jobs.backfill(spark, job_settings(data_dir, folder), folder)
     return table.read().drop("event_date")
@@ -42,21 +44,22 @@ def minute_median_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hourly_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main aggregation over typed readings, with windows of one hour."""
-    results = published(window_figures(named_readings(spark, data_dir), Windowing(HOUR)))
+def hourly_aggregates(spark: SparkSession, data_dir: str, *, length: timedelta = HOUR) -> DataFrame:
+    """The main aggregation over typed readings, with windows of an hour or another ``length``."""
+    results = published(window_figures(named_readings(spark, data_dir), Windowing(length)))
     return results.select("window_start", "window_end", "type_name", "window_time", *_FIGURES)
 
 
 def multi_grain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean temperature and exact median humidity per hour, day and all time, by type and overall."""
+    """Mean temperature and median humidity per hour, day and all time, by type and overall."""
     figures = rollup_figures(named_readings(spark, data_dir))
     return figures.select("grain", "period_start", "type_name", *_FIGURES)
 
 
 def custom_feed_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly aggregation over a feed of another shape, here application events."""
-    events = spark.read.parquet(table_path(data_dir, "events"))
+    path = table_path(data_dir, "events")
+    events = spread(spark.read.parquet(path), path)
     feed = Feed(
         prepare=partial(with_json_fields, text="props", fields={"k": "STRING"}),
         key="event_type",
@@ -69,6 +72,12 @@ def custom_feed_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.select("window_start", "group_key", *_FIGURES)
 
 
+def publishing_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly figures of the raw measurements, and how far limiting and rounding move them."""
+    samples = type_names(spark, data_dir).join(read_table(spark, data_dir, "sensor_samples"))
+    return publishing_shifts(samples, Windowing(HOUR))
+
+
 def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user's own function over each minute and type, here a trimmed mean and the largest jump."""
     windowed = with_window_start(named_readings(spark, data_dir))

@@ -6,6 +6,8 @@ from dewline.plans.inputs_sql import (
     LABEL,
     NAMED,
     PUBLISHED_FIGURES,
+    PUBLISHED_SAMPLES,
+    RAW_SAMPLES,
     median,
     number_field,
     object_or_null,
@@ -30,7 +32,8 @@ FROM hourly GROUP BY window_start, type_name"""
 MULTI_GRAIN_ROLLUP = f"""WITH {NAMED},
 periods AS (
     SELECT *, unnest(['hour', 'day', 'all']) AS grain,
-        unnest([date_trunc('hour', event_time), date_trunc('day', event_time), NULL]) AS period_start
+        unnest([date_trunc('hour', event_time), date_trunc('day', event_time), NULL])
+            AS period_start
     FROM timed)
 SELECT grain, period_start, type_name, count(*) AS readings, {FIGURES}
 FROM periods GROUP BY grain, period_start, ROLLUP (type_name)"""
@@ -57,3 +60,17 @@ SELECT window_start, type_name, metric, count(*) AS value_count,
     last(x ORDER BY event_time, reading_id) AS closing,
     max(jump) AS largest_jump
 FROM steps GROUP BY 1, 2, 3 HAVING count(*) >= 3"""
+
+PUBLISHING_DISTORTION = f"""WITH {RAW_SAMPLES}, {PUBLISHED_SAMPLES},
+measured AS (
+    SELECT date_trunc('hour', event_time) AS window_start, type_name, count(*) AS readings,
+        {FIGURES}
+    FROM raw_samples GROUP BY 1, 2),
+sent AS (
+    SELECT date_trunc('hour', event_time) AS window_start,
+        coalesce(type_name, 'UNKNOWN') AS type_name, {FIGURES}
+    FROM published_samples LEFT JOIN device_types ON type_id = id GROUP BY 1, 2)
+SELECT measured.*,
+    sent.avg_temperature - measured.avg_temperature AS avg_temperature_shift,
+    sent.median_humidity - measured.median_humidity AS median_humidity_shift
+FROM measured JOIN sent USING (window_start, type_name)"""

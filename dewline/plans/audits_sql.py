@@ -53,7 +53,8 @@ DEVICE_TYPE_ACTIVITY = """WITH per_id AS (
 SELECT *,
     CASE
         WHEN readings = 0 THEN 'unused'
-        WHEN last_seen + INTERVAL 10 MINUTE < (SELECT max(proc_time) FROM iot_readings) THEN 'silent'
+        WHEN last_seen + INTERVAL 10 MINUTE < (SELECT max(proc_time) FROM iot_readings)
+            THEN 'silent'
         ELSE 'active'
     END AS activity,
     count(*) OVER (PARTITION BY type_name) AS ids_with_name,

@@ -42,6 +42,7 @@ QUERIES = {
         aggregates.multi_grain_rollup,
         aggregates.custom_feed_aggregates,
         aggregates.custom_window_function,
+        aggregates.publishing_distortion,
         corrections.merge_late_corrections,
         corrections.restate_aggregates_after_upsert,
         audits.event_field_audit,
@@ -81,6 +82,7 @@ QUERIES = {
         streams.stream_running_daily_aggregates,
         streams.stream_sliding_aggregates,
         streams.stream_approx_median_humidity,
+        streams.stream_raw_sample_aggregates,
         streams.stream_activity_sessions,
         streams.stream_custom_window_function,
         streams.stream_humidity_alerts,

@@ -9,26 +9,21 @@ from dewline.operators.closings import flag_late
 from dewline.operators.dimension import upsert
 from dewline.operators.enrichment import name_readings
 from dewline.plans.inputs import named_readings, valid_changes
-from dewline.schemas import RESULT_KEYS
+from dewline.schemas import RESULT_KEYS, UNROUNDED_RESULTS
 from dewline.sources.files import materialize, work_folder
 from dewline.sources.stored import VersionedTable
 from dewline.sources.tables import read_table
 
-_RESULTS = (
-    "window_start TIMESTAMP_NTZ, type_name STRING, readings BIGINT, "
-    "avg_temperature DOUBLE, median_humidity DOUBLE"
-)
-
 
 def results_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The table of unrounded minute results that the queries of this module leave in ``folder``."""
-    return VersionedTable(spark, folder, _RESULTS, keys=RESULT_KEYS)
+    return VersionedTable(spark, folder, UNROUNDED_RESULTS, keys=RESULT_KEYS)
 
 
 def merge_late_corrections(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Store the on-time minute results, repair them with the late readings, and show each repair."""
+    """Store the on-time minute results, repair them with late readings, and show each repair."""
     table = results_table(spark, folder or work_folder(spark, "corrected-results"))
     flagged = flag_late(with_window_start(named_readings(spark, data_dir)))
     table.replace(group_figures(flagged.where("NOT is_late"), RESULT_KEYS))

@@ -12,19 +12,24 @@ from dewline.sources.tables import read_table
 CATALOG_TABLE = "dewline_device_types"
 
 _HISTORY = (
-    "id BIGINT, version_no BIGINT, type_name STRING, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ"
+    "id BIGINT, version_no BIGINT, type_name STRING, "
+    "valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ"
 )
 
 
-def load_device_types(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
-    """Load the dimension afresh as a commented table and list it by id; a violation leaves it empty."""
+def load_device_types(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
+    """Load the dimension afresh as a commented table and list it; a violation leaves it empty."""
     store = DimensionStore(spark, folder or work_folder(spark, "dimension"))
     store.load(read_table(spark, data_dir, "device_types"))
     store.register(CATALOG_TABLE)
     return dimension.listing(store.table.read())
 
 
-def upsert_device_types(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+def upsert_device_types(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Merge the staged changes into a stored copy of the dimension, and show each id's outcome."""
     before = read_table(spark, data_dir, "device_types")
     store = DimensionStore(spark, folder or work_folder(spark, "dimension"))

@@ -6,6 +6,7 @@ from dewline.operators.aggregation import published, window_figures
 from dewline.operators.enrichment import enrich_as_of
 from dewline.operators.lookup_cache import enrich_through_cache
 from dewline.plans.inputs import type_names, valid_changes
+from dewline.schemas import FIGURES, RESULT_KEYS
 from dewline.sources.tables import read_table
 
 
@@ -24,15 +25,16 @@ def enrich_as_of_processing_time(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def enrich_with_lookup_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with the name that a ten-minute cache gives it, and whether that was outdated."""
+    """Every reading with the name that a ten-minute cache gives it, and whether it was stale."""
     readings = read_table(spark, data_dir, "iot_readings")
-    return enrich_through_cache(readings, type_names(spark, data_dir), valid_changes(spark, data_dir))
+    initial, changes = type_names(spark, data_dir), valid_changes(spark, data_dir)
+    return enrich_through_cache(readings, initial, changes)
 
 
 def minute_aggregates_across_renames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minute results under a changing dimension, where a rename splits the minute it falls in."""
+    """The minute results under a changing dimension, where a rename splits its minute."""
     results = published(window_figures(_named_on_receipt(spark, data_dir)))
-    return results.select("window_start", "type_name", "readings", "avg_temperature", "median_humidity")
+    return results.select(*RESULT_KEYS, "readings", *FIGURES)
 
 
 def _named_on_receipt(spark: SparkSession, data_dir: str) -> DataFrame:

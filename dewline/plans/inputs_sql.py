@@ -1,6 +1,6 @@
 """DuckDB building blocks for the SQL that restates the queries, plainly and without care for scale.
 
-The tests compare each query with its SQL. The blocks named in capitals are common table expressions.
+The tests compare each query with its SQL. Most blocks are common table expressions.
 """
 
 
@@ -19,13 +19,15 @@ def number_field(name: str) -> str:
     text = f"json_extract_string(body, '$.{name}')"
     number = f"TRY_CAST({text} AS DOUBLE)"
     spelling = r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?"
-    return f"CASE WHEN regexp_full_match({text}, '{spelling}') AND isfinite({number}) THEN {number} END"
+    is_valid = f"regexp_full_match({text}, '{spelling}') AND isfinite({number})"
+    return f"CASE WHEN {is_valid} THEN {number} END"
 
 
 def median(value: str) -> str:
     """The halved sum of the middle two values."""
     ascending = f"list({value} ORDER BY {value}) FILTER ({value} IS NOT NULL)"
-    return f"(({ascending})[(count({value}) + 1) // 2] + ({ascending})[count({value}) // 2 + 1]) / 2"
+    size = f"count({value})"
+    return f"(({ascending})[({size} + 1) // 2] + ({ascending})[{size} // 2 + 1]) / 2"
 
 
 def millis(start: str, end: str) -> str:
@@ -61,7 +63,8 @@ JUDGED = f"""{NAMED},
 seen AS (
     SELECT *, max(event_time) OVER (ORDER BY reading_id {EARLIER_ROWS}) AS newest_seen FROM timed),
 judged AS (
-    SELECT *, coalesce(window_start + INTERVAL 65 SECOND <= newest_seen, false) AS is_late FROM seen)"""
+    SELECT *, coalesce(window_start + INTERVAL 65 SECOND <= newest_seen, false) AS is_late
+    FROM seen)"""
 
 DECODED = rf"""bodies AS (SELECT *, {object_or_null("record_value")} AS body FROM event_records),
 texts AS (
@@ -108,3 +111,10 @@ PUBLISHED_SAMPLES = f"""published_samples AS (
         CASE WHEN isfinite(humidity)
             THEN {rounded("least(greatest(humidity, 0), 100)")} + 0 END AS humidity
     FROM sensor_samples)"""
+
+RAW_SAMPLES = """raw_samples AS (
+    SELECT sampled_at AS event_time, coalesce(type_name, 'UNKNOWN') AS type_name,
+        CASE WHEN isfinite(temperature) THEN temperature END AS temperature,
+        CASE WHEN isfinite(humidity) THEN humidity END AS humidity
+    FROM sensor_samples LEFT JOIN device_types ON type_id = id
+    WHERE sampled_at IS NOT NULL)"""

@@ -36,15 +36,19 @@ FROM own GROUP BY 1"""
 
 WATERMARK_DELAY_SWEEP = f"WITH {JUDGED} " + " UNION ALL ".join(
     f"""SELECT {seconds} AS delay_seconds, count(*) AS readings,
-        count(*) FILTER (missed) AS late_readings, late_readings / nullif(readings, 0) AS late_share,
+        count(*) FILTER (missed) AS late_readings,
+        late_readings / nullif(readings, 0) AS late_share,
         count(DISTINCT window_start) FILTER (missed) AS minutes_hit
-    FROM (SELECT *, window_start + INTERVAL {60 + seconds} SECOND <= newest_seen AS missed FROM seen)"""
+    FROM (
+        SELECT *, window_start + INTERVAL {60 + seconds} SECOND <= newest_seen AS missed
+        FROM seen)"""
     for seconds in (0, 1, 5, 15, 30, 60, 300, 3600)
 )
 
 WINDOW_CLOSE_LATENCY = f"""WITH {JUDGED},
 leaders AS (SELECT * FROM judged WHERE coalesce(event_time > newest_seen, true)),
-filled AS (SELECT window_start, count(*) AS on_time_readings FROM judged WHERE NOT is_late GROUP BY 1)
+filled AS (
+    SELECT window_start, count(*) AS on_time_readings FROM judged WHERE NOT is_late GROUP BY 1)
 SELECT filled.*, reading_id AS closing_reading_id, proc_time AS closed_at,
     {millis("filled.window_start + INTERVAL 1 MINUTE", "proc_time")} AS latency_ms
 FROM filled ASOF JOIN leaders ON filled.window_start + INTERVAL 65 SECOND <= event_time"""
@@ -59,7 +63,8 @@ FROM marks JOIN timed ON proc_time < stop_time AND window_start + INTERVAL 65 SE
 GROUP BY 1, 2, 3"""
 
 FAST_CLOCK_DAMAGE = f"""WITH {JUDGED},
-first_with_time AS (SELECT event_time AS newest_seen, min(reading_id) AS leader FROM timed GROUP BY 1),
+first_with_time AS (
+    SELECT event_time AS newest_seen, min(reading_id) AS leader FROM timed GROUP BY 1),
 followers AS (
     SELECT leader, count(*) AS total FROM judged JOIN first_with_time USING (newest_seen)
     WHERE is_late GROUP BY 1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dewline import jobs
 from dewline.operators.results import decode_keyed_results
-from dewline.plans.inputs import job_settings
+from dewline.plans.inputs import job_settings, raw_samples
 from dewline.settings import JobSettings
 from dewline.sources.dimensions import StoredDimension
 from dewline.sources.files import work_folder
@@ -27,14 +27,14 @@ def stream_minute_aggregates(
 
 
 def stream_restart_minute_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job once per day of records, resuming each time, and return what it published."""
+    """Run the main job once per day of records, resuming each time, and return its output."""
     settings = job_settings(data_dir, work_folder(spark, "main-job"))
     _run_day_by_day(spark, settings)
     return decode_keyed_results(settings.sink.read(spark))
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job's input, watermark, late drops, state and duration at each step of a daily replay."""
+    """The main job's input, watermark, drops, state and duration per step of a daily replay."""
     settings = job_settings(data_dir, work_folder(spark, "main-job"))
     return steps_table(spark, _run_day_by_day(spark, settings))
 
@@ -52,11 +52,12 @@ def samples_to_aggregates_end_to_end(spark: SparkSession, data_dir: str) -> Data
         settings,
         device_types=read_table(spark, data_dir, "device_types"),
         changes=read_table(spark, data_dir, "device_type_changes"),
-        samples=read_table(spark, data_dir, "sensor_samples"),
+        samples=raw_samples(spark, data_dir),
     )
 
 
 def _run_day_by_day(spark: SparkSession, settings: JobSettings) -> list[Step]:
     replay = DailyReplay(settings.source.read(spark), "appended_at", work_folder(spark, "replay"))
     job = MainJob(spark, replace(settings, source=FolderTopic(replay.inbox)))
-    return [step for _ in replay.deliveries() for step in job.catch_up()]
+    steps = [step for _ in replay.deliveries() for step in job.catch_up()]
+    return steps or job.catch_up()  # without any delivery, the job still sets up its output

@@ -17,7 +17,8 @@ FROM decoded WHERE {_CLOSED} GROUP BY 1, 2"""
 
 STREAM_RESTART_MINUTE_AGGREGATES = f"""WITH {DECODED},
 deliveries AS (
-    SELECT CAST(appended_at AS DATE) AS delivery, max(event_time) AS newest FROM decoded GROUP BY 1),
+    SELECT CAST(appended_at AS DATE) AS delivery, max(event_time) AS newest
+    FROM decoded GROUP BY 1),
 marks AS (
     SELECT delivery, max(newest) OVER (ORDER BY delivery {EARLIER_ROWS}) AS newest_seen
     FROM deliveries)

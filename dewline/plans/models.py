@@ -21,15 +21,17 @@ def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_unknown_device_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest registered type for each reading whose own type is not registered."""
     readings, names = read_table(spark, data_dir, "iot_readings"), type_names(spark, data_dir)
-    return type_inference.suggest_types(readings, names, type_inference.fit_classes(readings, names))
+    classes = type_inference.fit_classes(readings, names)
+    return type_inference.suggest_types(readings, names, classes)
 
 
 def impute_missing_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A humidity for each reading that lacks one, from how its type's humidity follows temperature."""
+    """A humidity for each reading that lacks one, from how it follows temperature in its type."""
     readings = read_table(spark, data_dir, "iot_readings")
     return imputation.estimate_humidity(readings, imputation.fit_humidity_lines(readings))
 
 
 def forecast_hourly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each type's last hours of mean temperature, beside a forecast from its earlier daily cycle."""
-    return forecast.backtest(read_table(spark, data_dir, "iot_readings"), type_names(spark, data_dir))
+    """Each type's last hours of mean temperature, beside a forecast from its daily cycle."""
+    readings = read_table(spark, data_dir, "iot_readings")
+    return forecast.backtest(readings, type_names(spark, data_dir))

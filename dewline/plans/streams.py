@@ -1,21 +1,23 @@
 """Queries that run the other stream jobs over stored input and return what they have stored."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline import schemas
 from dewline.dimension_store import DimensionStore
-from dewline.functions.times import MINUTE, date_of
+from dewline.functions.times import DAY, MINUTE, date_of
 from dewline.operators.events import decode_events
+from dewline.operators.samples import SAMPLE_FEED
 from dewline.operators.window_library import TIME_WEIGHTED_TEMPERATURE
 from dewline.plans.inputs import input_topic, named_stream, type_names
 from dewline.sources.dimensions import StoredDimension
 from dewline.sources.files import work_folder
 from dewline.sources.replay import DailyReplay
 from dewline.sources.stored import BatchTable, VersionedTable
-from dewline.sources.tables import read_table, stream_parquet, stream_table
+from dewline.sources.tables import read_table, stream_table
 from dewline.streaming import ingest, views, windows
 from dewline.streaming.alerts import HumidityAlerts
 from dewline.streaming.runs import Run
@@ -30,30 +32,34 @@ def stream_enriched_archive(
     """Land the input topic in a table of decoded, named readings that is divided by date."""
     decoded = decode_events(input_topic(data_dir).read_stream(spark))
     rows = ingest.archive_rows(decoded, type_names(spark, data_dir))
-    return _appended(rows, folder or work_folder(spark, "archive"), ["event_date"]).drop("proc_time")
+    archive = _appended(rows, folder or work_folder(spark, "archive"), ["event_date"])
+    return archive.drop("proc_time")
 
 
 def stream_dedup_event_records(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, memory: timedelta = DAY
 ) -> DataFrame:
     """Pass on each reading of the input topic once, however often its producer retried."""
     folder = folder or work_folder(spark, "distinct-readings")
     table = BatchTable(spark, f"{folder}/table", ingest.DISTINCT_READINGS)
     decoded = decode_events(input_topic(data_dir).read_stream(spark))
-    ingest.start_deduplication(decoded, table, _run_in(folder)).awaitTermination()
+    ingest.start_deduplication(decoded, table, _run_in(folder), memory).awaitTermination()
     return table.read()
 
 
-def stream_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dimension_refresh(
+    spark: SparkSession, data_dir: str, *, reuse_names_for: timedelta = timedelta(0)
+) -> DataFrame:
     """Name daily deliveries of readings while the dimension is upserted between them."""
     folder = work_folder(spark, "dimension-refresh")
     store = DimensionStore(spark, f"{folder}/dimension")
     store.table.replace(read_table(spark, data_dir, "device_types"))
     accepted = pending = store.screen(read_table(spark, data_dir, "device_type_changes"))
-    names = ingest.RefreshingNames(spark, StoredDimension(store.table.path))
+    names = ingest.RefreshingNames(spark, StoredDimension(store.table.path), reuse_names_for)
     table = BatchTable(spark, f"{folder}/table", _DELIVERED)
-    replay, readings = _daily_readings(spark, data_dir, folder)
-    dated = readings.withColumn("delivery_date", date_of("proc_time"))
+    lookups = read_table(spark, data_dir, "iot_readings")["reading_id", "type_id", "proc_time"]
+    replay = DailyReplay(lookups, "proc_time", f"{folder}/replay")
+    dated = replay.stream().withColumn("delivery_date", date_of("proc_time"))
     for day in replay.deliveries():
         is_due = date_of("changed_at") < F.lit(day)
         store.apply(pending.where(is_due))
@@ -66,15 +72,19 @@ def stream_late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert the readings for closed minutes out of daily deliveries, and return them."""
     folder = work_folder(spark, "late-split")
     split = ingest.LateSplit(spark, folder)
-    replay, readings = _daily_readings(spark, data_dir, folder)
+    readings = read_table(spark, data_dir, "iot_readings")
+    replay = DailyReplay(readings, "proc_time", f"{folder}/replay")
     for _ in replay.deliveries():
-        split.start(readings, _run_in(folder)).awaitTermination()
+        split.start(replay.stream(), _run_in(folder)).awaitTermination()
     return split.late.read().drop("proc_time")
 
 
-def stream_ingest_health(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+def stream_ingest_health(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Keep hourly counts of received, rejected, unmatched and incomplete records."""
-    hours = views.ingest_health(input_topic(data_dir).read_stream(spark), type_names(spark, data_dir))
+    records = input_topic(data_dir).read_stream(spark)
+    hours = views.ingest_health(records, type_names(spark, data_dir))
     return _upserted(hours, folder or work_folder(spark, "ingest-health"), ["hour_start"])
 
 
@@ -90,9 +100,10 @@ def stream_latest_reading(
 def stream_running_daily_aggregates(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Keep each day's mean temperature and exact median humidity per type, late readings included."""
+    """Keep each day's mean temperature and median humidity per type, late readings included."""
     days = views.daily_figures(named_stream(spark, data_dir))
-    return _upserted(days, folder or work_folder(spark, "daily-results"), ["event_date", "type_name"])
+    folder = folder or work_folder(spark, "daily-results")
+    return _upserted(days, folder, ["event_date", "type_name"])
 
 
 def stream_sliding_aggregates(
@@ -111,20 +122,26 @@ def stream_approx_median_humidity(
 ) -> DataFrame:
     """Publish minute results with an approximate median, from a small summary per open window."""
     figures = windows.closed_window_figures(named_stream(spark, data_dir), approximate_median=True)
-    results = figures.selectExpr(
-        "window_start",
-        "type_name",
-        "avg_temperature",
-        "humidity_values",
-        "median_humidity AS approx_median_humidity",
-    )
+    median = F.col("median_humidity").alias("approx_median_humidity")
+    results = figures.select(*schemas.RESULT_KEYS, "avg_temperature", "humidity_values", median)
     return _appended(results, folder or work_folder(spark, "approximate-results"))
 
 
+def stream_raw_sample_aggregates(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
+    """Publish exact minute results of unrounded measurements, where no two values need be alike."""
+    folder = folder or work_folder(spark, "raw-results")
+    table = BatchTable(spark, f"{folder}/table", schemas.UNROUNDED_RESULTS)
+    samples = type_names(spark, data_dir).join(stream_table(spark, data_dir, "sensor_samples"))
+    windows.start_fine_figures(samples, table, _run_in(folder), feed=SAMPLE_FEED).awaitTermination()
+    return table.read()
+
+
 def stream_activity_sessions(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Publish the figures of each type's spells of activity, as five minutes of silence end them."""
+    """Publish the figures of each type's spells of activity, once silence has ended them."""
     sessions = windows.closed_sessions(named_stream(spark, data_dir))
     return _appended(sessions, folder or work_folder(spark, "sessions"))
 
@@ -167,8 +184,3 @@ def _upserted(aggregates: DataFrame, folder: str, keys: Sequence[str]) -> DataFr
     table = VersionedTable(aggregates.sparkSession, f"{folder}/table", schema, keys)
     _run_in(folder).upsert(aggregates, table).awaitTermination()
     return table.read()
-
-
-def _daily_readings(spark: SparkSession, data_dir: str, folder: str) -> tuple[DailyReplay, DataFrame]:
-    replay = DailyReplay(read_table(spark, data_dir, "iot_readings"), "proc_time", f"{folder}/replay")
-    return replay, stream_parquet(spark, replay.inbox, schemas.READINGS)

@@ -1,6 +1,15 @@
 """What the other stream jobs have stored in the end, in DuckDB SQL."""
 
-from dewline.plans.inputs_sql import CHANGES, DECODED, EARLIER_ROWS, FIGURES, MINUTES, NAMED, millis
+from dewline.plans.inputs_sql import (
+    CHANGES,
+    DECODED,
+    EARLIER_ROWS,
+    FIGURES,
+    MINUTES,
+    NAMED,
+    RAW_SAMPLES,
+    millis,
+)
 
 _WATERMARK = "(SELECT max(event_time) - INTERVAL 5 SECOND FROM iot_readings)"
 
@@ -56,6 +65,12 @@ SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, type_name,
     count(*) AS readings, {FIGURES}
 FROM copies WHERE window_end <= {_WATERMARK} GROUP BY window_start, type_name"""
 
+STREAM_RAW_SAMPLE_AGGREGATES = f"""WITH {RAW_SAMPLES}
+SELECT date_trunc('minute', event_time) AS window_start, type_name, count(*) AS readings, {FIGURES}
+FROM raw_samples
+WHERE window_start + INTERVAL 65 SECOND <= (SELECT max(event_time) FROM raw_samples)
+GROUP BY 1, 2"""
+
 STREAM_ACTIVITY_SESSIONS = f"""WITH {NAMED},
 pauses AS (
     SELECT *, coalesce(event_time > INTERVAL 5 MINUTE + lag(event_time) OVER (

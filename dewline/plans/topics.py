@@ -1,14 +1,14 @@
 """Queries that write or replay the two topics."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dewline import schemas
 from dewline.operators import events, results
-from dewline.plans.inputs import input_topic
-from dewline.sources.files import work_folder
+from dewline.plans.inputs import input_topic, raw_samples
+from dewline.sources.files import materialize, work_folder
 from dewline.sources.stored import VersionedTable
-from dewline.sources.tables import read_table, table_path
+from dewline.sources.tables import table_path
 from dewline.sources.topics import FolderTopic
 
 _WIRE_EVENT = "type_id BIGINT, event_time STRING, temperature DOUBLE, humidity DOUBLE"
@@ -19,9 +19,11 @@ _HISTORY = (
 )
 
 
-def decode_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The input topic as typed readings; unreadable records are skipped and counted."""
-    return events.decode_events(input_topic(data_dir).read(spark), events.DECODING_METRICS)
+def decode_event_records(
+    spark: SparkSession, data_dir: str, *, counts: Observation | str = events.DECODING_METRICS
+) -> DataFrame:
+    """The input topic as typed readings; unreadable records are skipped and go into ``counts``."""
+    return events.decode_events(input_topic(data_dir).read(spark), counts)
 
 
 def quarantine_event_records(
@@ -38,7 +40,7 @@ def publish_sensor_samples(
 ) -> DataFrame:
     """Publish raw measurements in the input topic's wire format, and show what the topic holds."""
     topic = FolderTopic(folder or work_folder(spark, "published-samples"))
-    topic.append(events.encode_samples(read_table(spark, data_dir, "sensor_samples")))
+    topic.append(events.encode_samples(raw_samples(spark, data_dir)))
     sent = topic.read(spark).withColumn("event", F.from_json("record_value", _WIRE_EVENT))
     return sent.select("record_key", "record_value", "event.*")
 
@@ -56,9 +58,9 @@ def dedup_aggregate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_aggregate_dates(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Store the output topic's dateless messages as a dated history, setting undatable ones aside."""
+    """Store the output topic's dateless messages as a dated history; set undatable ones aside."""
     folder = folder or work_folder(spark, "dated-results")
-    dated = results.date_messages(_messages(spark, data_dir))
+    dated = materialize(results.date_messages(_messages(spark, data_dir)))
     undatable = VersionedTable(spark, f"{folder}/undatable", schemas.RECORDS)
     undatable.replace(dated.where(F.isnull("window_start")))
     history = VersionedTable(spark, f"{folder}/history", _HISTORY)
@@ -67,4 +69,5 @@ def restore_aggregate_dates(
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.decode_results(FolderTopic(table_path(data_dir, "aggregate_records")).read(spark))
+    topic = FolderTopic(table_path(data_dir, "aggregate_records"))
+    return results.decode_results(topic.read(spark))

@@ -1,4 +1,4 @@
-"""The fixed schemas of the library's inputs. Every time is a TIMESTAMP_NTZ that means UTC."""
+"""The library's fixed schemas. Every time is a TIMESTAMP_NTZ that means UTC."""
 
 RECORDS = "record_offset BIGINT, appended_at TIMESTAMP_NTZ, record_key STRING, record_value STRING"
 
@@ -15,6 +15,11 @@ DEVICE_TYPE_CHANGES = (
     "change_id BIGINT, batch_id BIGINT, changed_at TIMESTAMP_NTZ, id BIGINT, type_name STRING"
 )
 
+UNROUNDED_RESULTS = (
+    "window_start TIMESTAMP_NTZ, type_name STRING, readings BIGINT, "
+    "avg_temperature DOUBLE, median_humidity DOUBLE"
+)
+
 TABLES = {
     "event_records": RECORDS,
     "aggregate_records": RECORDS,

@@ -53,7 +53,7 @@ class JobSettings:
 def parse_settings(toml: str, environment: Mapping[str, str] = os.environ) -> JobSettings:
     """Read settings from TOML text.
 
-    ``${NAME}`` in a string stands for an environment variable, which keeps credentials out of files.
+    ``${NAME}`` in a string stands for an environment variable, which keeps secrets out of files.
     A span is given as a number, under its field's name with ``_seconds`` appended.
     """
     try:

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dewline import schemas
 from dewline.sources.stored import VersionedTable
@@ -67,4 +68,4 @@ class JdbcDimension:
 
 
 def _ids_and_names(table: DataFrame) -> DataFrame:
-    return table.selectExpr("bigint(id) AS id", "string(type_name) AS type_name")
+    return table.select(F.col("id").cast("long"), F.col("type_name").cast("string"))

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Parquet options for data that is costly to process: short row groups let tasks share a file.
+SPLITTABLE = {"parquet.block.row.count.limit": "100000"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -37,9 +40,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute a large intermediate once, into Parquet, from which readers take only their columns."""
+    """Compute a large intermediate once, into Parquet, where readers take only their columns."""
     path = work_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**SPLITTABLE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -49,10 +52,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path names a single file."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size in bytes if the path names a single file, else None."""
     file_system, resolved = _resolve(spark, path)
-    return file_system.isFile(resolved)
+    return file_system.getFileStatus(resolved).getLen() if file_system.isFile(resolved) else None
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

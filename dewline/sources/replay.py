@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from dewline.functions.times import date_of
-from dewline.sources.files import matching_paths, move
+from dewline.sources.files import SPLITTABLE, matching_paths, move
+from dewline.sources.tables import stream_parquet
 
 
 @dataclass(frozen=True)
 class DailyReplay:
-    """Replays ``rows`` by the UTC date of the never-null column ``received``, within a new folder."""
+    """Replays ``rows`` by the date of the never-null column ``received``, within a new folder."""
 
     rows: DataFrame
     received: str
@@ -23,6 +24,10 @@ class DailyReplay:
         """The path that the stream job reads."""
         return f"{self.folder}/inbox/*"
 
+    def stream(self) -> DataFrame:
+        """The rows as they arrive in the inbox."""
+        return stream_parquet(self.rows.sparkSession, self.inbox, self.rows.schema.toDDL())
+
     def deliveries(self) -> Iterator[date]:
         """Put one more day into the inbox at each step, oldest first, and yield its date.
 
@@ -31,7 +36,7 @@ class DailyReplay:
         spark = self.rows.sparkSession
         waiting = f"{self.folder}/waiting"
         dated = self.rows.withColumn("delivery", date_of(self.received))
-        dated.write.partitionBy("delivery").parquet(waiting)
+        dated.write.options(**SPLITTABLE).partitionBy("delivery").parquet(waiting)
         for day_folder in matching_paths(spark, f"{waiting}/delivery=*"):
             day = date.fromisoformat(day_folder.rpartition("=")[2])
             move(spark, day_folder, f"{self.folder}/inbox/{day}")

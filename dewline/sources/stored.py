@@ -9,6 +9,7 @@ import posixpath
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,9 +18,6 @@ from pyspark.sql.types import StructType
 
 from dewline.sources.files import matching_paths
 
-# Merges are folded into a new full version once readers would have to apply this many.
-MAX_PENDING_MERGES = 16
-
 
 class _Write(NamedTuple):
     number: int
@@ -33,10 +31,10 @@ class _Folders:
     path: str
     schema: str
 
-    @property
-    def columns(self) -> list[str]:
-        """The table's column names."""
-        return StructType.fromDDL(self.schema).names
+    @cached_property
+    def fields(self) -> StructType:
+        """The table's columns, with their types and comments."""
+        return StructType.fromDDL(self.schema)
 
     def _finished_writes(self, prefix: str = "") -> list[_Write]:
         writes = []
@@ -50,34 +48,34 @@ class _Folders:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*by).parquet(f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex}")
 
-    def _read(self, writes: Sequence[_Write], schema: str | None = None) -> DataFrame:
-        reader = self.spark.read.schema(schema or self.schema)
+    def _read(self, writes: Sequence[_Write], fields: StructType | None = None) -> DataFrame:
+        reader = self.spark.read.schema(fields or self.fields)
         return reader.parquet(*(write.folder for write in writes))
 
 
 @dataclass(frozen=True)
 class VersionedTable(_Folders):
-    """A table that is replaced whole, or changed row by row under its never-null ``keys``."""
+    """A table that is replaced whole, or changed row by row under its never-null ``keys``.
+
+    Merges are folded into a new full version once readers must apply ``max_pending_merges``.
+    """
 
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    max_pending_merges: int = 16
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(rows.select(self.columns), self._next_number(), "full", self.partition_by)
+        self._write(_conformed(rows, self.fields), self._next_number(), "full", self.partition_by)
 
     def merge(self, changes: DataFrame, delete_when: Column | bool = False) -> None:
         """Insert, update or delete one row per key. Only the changed rows are written."""
         if not self.keys:
             raise ValueError("a merge needs a table with keys")
         number = self._next_number()
-        marked = changes.select(
-            *self.columns,
-            F.lit(number).cast("long").alias("_version"),
-            F.lit(delete_when).alias("_deleted"),
-        )
-        self._write(marked, number, "merge")
-        if sum(write.kind == "merge" for write in self._current()) >= MAX_PENDING_MERGES:
+        marked = changes.withColumns({"_version": F.lit(number), "_deleted": F.lit(delete_when)})
+        self._write(_conformed(marked, self._merge_fields), number, "merge")
+        if sum(write.kind == "merge" for write in self._current()) >= self.max_pending_merges:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
@@ -85,17 +83,22 @@ class VersionedTable(_Folders):
         current = self._current()
         rows = self._read([write for write in current if write.kind == "full"])
         if merges := [write for write in current if write.kind == "merge"]:
-            changes = self._read(merges, f"{self.schema}, _version BIGINT, _deleted BOOLEAN")
+            changes = self._read(merges, self._merge_fields)
             newest = F.max("_version").over(Window.partitionBy(*self.keys))
-            latest = changes.withColumn("_newest", newest).where("_version = _newest")
+            is_current = (F.col("_version") == F.col("_newest")) & ~F.col("_deleted")
+            latest = changes.withColumn("_newest", newest).where(is_current)
             untouched = rows.join(changes, list(self.keys), "left_anti")
-            rows = untouched.unionByName(latest.where("NOT _deleted").select(self.columns))
-        return rows.select(self.columns)
+            rows = untouched.unionByName(latest.select(self.fields.names))
+        return rows.select(self.fields.names)
 
     def current_folders(self) -> list[str]:
         """The folders that ``read`` uses. All others may be expired once no job is running."""
         return [write.folder for write in self._current()]
 
+    @cached_property
+    def _merge_fields(self) -> StructType:
+        return StructType.fromDDL(f"{self.schema}, _version BIGINT, _deleted BOOLEAN")
+
     def _current(self) -> list[_Write]:
         writes = self._finished_writes()
         since = max((write.number for write in writes if write.kind == "full"), default=0)
@@ -118,7 +121,7 @@ class BatchTable(_Folders):
             # A stateful stream saves its state only while its output is being consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            self._write(rows.select(self.columns), batch_id, "batch")
+            self._write(_conformed(rows, self.fields), batch_id, "batch")
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
@@ -131,3 +134,12 @@ class BatchTable(_Folders):
 
     def _attempts(self, batch_id: int) -> list[_Write]:
         return self._finished_writes(f"{batch_id:012d}")
+
+
+def _conformed(rows: DataFrame, fields: StructType) -> DataFrame:
+    """The table's columns in its order, with its types and its comments."""
+    columns = (
+        F.col(field.name).cast(field.dataType).alias(field.name, metadata=field.metadata)
+        for field in fields
+    )
+    return rows.select(*columns)

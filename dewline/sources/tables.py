@@ -5,7 +5,11 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline import schemas
-from dewline.sources.files import is_file
+from dewline.sources.files import file_size
+
+# Spark gives a task several megabytes, but this much JSON is already worth a task of its own.
+_JSON_BYTES_PER_TASK = 256 * 1024
+_SMALL_FILE_BYTES = 16 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,8 +29,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """A stream of the Parquet files that are at ``path`` or arrive there."""
-    if is_file(spark, path):
+    if file_size(spark, path) is not None:
         # The file source takes folders and glob patterns only.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
     return spark.readStream.schema(schema).options(**options).parquet(path)
+
+
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Share the rows of a single small file among idle cores before their JSON is worked on.
+
+    Folders and larger files are split by the scan, and are never shuffled here.
+    """
+    spark = rows.sparkSession
+    size = file_size(spark, path)
+    if size is None or size > _SMALL_FILE_BYTES:
+        return rows
+    tasks = min(size // _JSON_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 2 else rows

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dewline import schemas
 from dewline.functions.times import from_instant, utc_now
-from dewline.sources.tables import stream_parquet
+from dewline.sources.files import SPLITTABLE
+from dewline.sources.tables import spread, stream_parquet
 
 
 class Topic(Protocol):
@@ -45,13 +46,13 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(schemas.RECORDS).parquet(self.path)
+        return spread(spark.read.schema(schemas.RECORDS).parquet(self.path), self.path)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, schemas.RECORDS, **self.options)
+        return spread(stream_parquet(spark, self.path, schemas.RECORDS, **self.options), self.path)
 
     def append(self, records: DataFrame) -> None:
-        self._stamped(records).write.mode("append").parquet(self.path)
+        self._stamped(records).write.options(**SPLITTABLE).mode("append").parquet(self.path)
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         return self._stamped(records).writeStream.format("parquet").option("path", self.path)

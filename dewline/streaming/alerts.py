@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dewline.functions.times import MINUTE, whole_spans
 from dewline.sources.stored import VersionedTable
-from dewline.streaming.runs import Run, cached
+from dewline.streaming.runs import Run
 from dewline.streaming.windows import closed_window_figures
 
 _SPELLS = (
@@ -36,7 +36,7 @@ class HumidityAlerts:
             F.col("window_end").alias("alert_end"),
             F.col("median_humidity").alias("peak_humidity"),
         )
-        return run.for_each_batch(minutes, self._extend)
+        return run.for_each_release(minutes, self._extend)
 
     def read(self) -> DataFrame:
         """The alerts so far; one that is still going appears as far as it has got."""
@@ -48,11 +48,9 @@ class HumidityAlerts:
         )
 
     def _extend(self, minutes: DataFrame, _batch_id: int) -> None:
-        with cached(minutes):
-            if minutes.count():
-                earliest = minutes.agg(F.min("alert_start")).scalar()
-                recent = self._spells.read().where(F.col("alert_end") >= earliest)
-                self._spells.merge(join_spells(recent.unionByName(minutes)))
+        earliest = minutes.agg(F.min("alert_start")).scalar()
+        recent = self._spells.read().where(F.col("alert_end") >= earliest)
+        self._spells.merge(join_spells(recent.unionByName(minutes)))
 
 
 def join_spells(spells: DataFrame) -> DataFrame:

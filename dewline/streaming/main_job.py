@@ -30,6 +30,8 @@ class MainJob:
         self._spark = spark
         self._settings = settings
         self._tracker = StepTracker()
+        decoded = decode_events(settings.source.read_stream(spark), DECODING_METRICS)
+        self._readings = tally_arrivals(decoded, settings.windowing)
 
     def catch_up(self) -> list[Step]:
         """Handle the records that are waiting and stop. Open windows stay in the checkpoint."""
@@ -42,8 +44,8 @@ class MainJob:
     def follow(self) -> Iterator[list[Step]]:
         """Run until the iterator is closed, yielding the finished steps every few seconds.
 
-        A query works with one checked copy of the dimension. When a refresh finds that the dimension
-        has changed, the query is restarted from its checkpoint with the new copy.
+        A query works with one checked copy of the dimension. When a refresh finds a change, the
+        query is restarted from its checkpoint with the new copy.
         """
         run = Run(self._settings.checkpoint, self._settings.trigger)
         names = self._current_names()
@@ -75,13 +77,13 @@ class MainJob:
 
     def _start(self, names: Lookup, run: Run) -> StreamingQuery:
         settings = self._settings
-        readings = decode_events(settings.source.read_stream(self._spark), DECODING_METRICS)
         figures = closed_window_figures(
-            names.join(tally_arrivals(readings, settings.windowing)),
+            names.join(self._readings),
             settings.windowing,
             approximate_median=settings.approximate_median,
         )
-        return run.start(self._spark, settings.sink.stream_writer(encode_results(published(figures))))
+        messages = encode_results(published(figures))
+        return run.start(self._spark, settings.sink.stream_writer(messages))
 
     def _new_steps(self, query: StreamingQuery) -> list[Step]:
         steps = self._tracker.new_steps(query)

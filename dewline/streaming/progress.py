@@ -5,8 +5,10 @@ from collections.abc import Iterable
 from datetime import datetime
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.functions.times import MICROSECOND, epoch_micros
@@ -22,8 +24,8 @@ _EPOCH = datetime(1970, 1, 1)
 class Step(NamedTuple):
     """One micro-batch. Times are UTC; ``watermark`` is null until the job has seen an event time.
 
-    Spark drops late input after pre-aggregation, so its own metric, ``late_groups``, counts pairs of
-    window and name. ``late_records`` counts the records in them, or is null if that is unknown.
+    Spark drops late input after pre-aggregation, so its own metric, ``late_groups``, counts pairs
+    of window and name. ``late_records`` counts the records in them, or is null if that is unknown.
     """
 
     batch_id: int
@@ -40,11 +42,12 @@ class Step(NamedTuple):
     duration_ms: int
 
 
-STEP_SCHEMA = (
-    "batch_id BIGINT, started_at TIMESTAMP_NTZ, input_records BIGINT, skipped_records BIGINT, "
-    "records_per_second DOUBLE, watermark TIMESTAMP_NTZ, late_records BIGINT, late_groups BIGINT, "
-    "closed_groups BIGINT, state_rows BIGINT, state_bytes BIGINT, duration_ms BIGINT"
-)
+_NON_INTEGER_FIELDS = {
+    "started_at": pa.timestamp("us"),
+    "records_per_second": pa.float64(),
+    "watermark": pa.timestamp("us"),
+}
+_STEP_SCHEMA = pa.schema((name, _NON_INTEGER_FIELDS.get(name, pa.int64())) for name in Step._fields)
 
 
 def tally_arrivals(readings: DataFrame, windowing: Windowing) -> DataFrame:
@@ -100,7 +103,8 @@ class StepTracker:
 
 def steps_table(spark: SparkSession, steps: Iterable[Step]) -> DataFrame:
     """The steps as a DataFrame."""
-    return spark.createDataFrame(list(map(tuple, steps)), STEP_SCHEMA)
+    table = pa.Table.from_pylist([step._asdict() for step in steps], _STEP_SCHEMA)
+    return spark.createDataFrame(table, from_arrow_schema(_STEP_SCHEMA, prefer_timestamp_ntz=True))
 
 
 def _count_until(tally_json: str, closed_until: datetime) -> int | None:

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from dewline.functions.times import duration
 from dewline.sources.stored import VersionedTable
 
+type Handler = Callable[[DataFrame, int], None]
+
 # Used where the session sets nothing else. RocksDB keeps state off the heap and spills it to disk.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,25 +44,28 @@ class Run:
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self, stream: DataFrame, handle: Handler, mode: str = "append"
     ) -> StreamingQuery:
-        """Pass each micro-batch and its id to ``handle``, which may get it again after a failure."""
+        """Pass each micro-batch and its id to ``handle``, again if an attempt has failed."""
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
         return self.start(stream.sparkSession, writer)
 
-    def upsert(self, aggregates: DataFrame, table: VersionedTable) -> StreamingQuery:
-        """Merge the rows that each micro-batch changed. They are totals, so a replay is harmless."""
-        return self.for_each_batch(aggregates, lambda changed, _: table.merge(changed), "update")
+    def for_each_release(self, closed_windows: DataFrame, handle: Handler) -> StreamingQuery:
+        """Pass on the micro-batches that close windows, cached so that they can be read again."""
 
+        def if_any(released: DataFrame, batch_id: int) -> None:
+            released.persist()
+            try:
+                if released.count():
+                    handle(released, batch_id)
+            finally:
+                released.unpersist()
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
-    """Let a handler read its micro-batch several times without running the stream's plan again."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()
+        return self.for_each_batch(closed_windows, if_any)
+
+    def upsert(self, aggregates: DataFrame, table: VersionedTable) -> StreamingQuery:
+        """Merge the rows that each micro-batch changed. As totals, they survive a replay."""
+        return self.for_each_batch(aggregates, lambda changed, _: table.merge(changed), "update")
 
 
 @contextmanager

@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.functions.times import MINUTE, duration, from_instant, to_instant
-from dewline.operators.aggregation import DEVICE_FEED, Feed, counts_and_mean
+from dewline.operators.aggregation import (
+    DEVICE_FEED,
+    Feed,
+    counts_and_mean,
+    figures_from_totals,
+    humidity_totals,
+)
 from dewline.operators.window_functions import WindowFunction, apply_window_function
 from dewline.sources.stored import BatchTable
-from dewline.streaming.runs import Run, cached
+from dewline.streaming.runs import Run
 from dewline.windowing import BY_MINUTE, Windowing
 
 # The approximate median keeps a few hundred values and is off by at most half a point of rank.
@@ -27,7 +33,8 @@ def running_figures(approximate_median: bool = False) -> list[Column]:
     """The columns of ``group_figures`` as aggregates that a stream can keep in its state.
 
     The exact median's state is a count per distinct value, built on the map side. It does not grow
-    with traffic, because devices publish only 10,001 different humidities.
+    with traffic, because devices publish only 10,001 different humidities. For feeds with finer
+    values there are the approximate median and ``start_fine_figures``.
     """
     if approximate_median:
         median = F.percentile_approx("humidity", 0.5, _APPROXIMATE_ACCURACY)
@@ -60,6 +67,30 @@ def closed_window_figures(
     return _with_bounds(figures)
 
 
+def start_fine_figures(
+    stream: DataFrame,
+    table: BatchTable,
+    run: Run,
+    windowing: Windowing = BY_MINUTE,
+    feed: Feed = DEVICE_FEED,
+) -> StreamingQuery:
+    """Append the exact figures of each closed window, however many distinct humidities it has.
+
+    The state has a row per distinct humidity, which spreads a busy window over all tasks. These
+    rows are released together, in a micro-batch to which the batch operator is applied.
+    """
+    totals = (
+        with_watermark(feed.readings(stream), windowing.delay)
+        .groupBy(windowing.window("event_instant"), feed.key_name, "humidity")
+        .agg(*humidity_totals())
+    )
+
+    def finish(released: DataFrame, batch_id: int) -> None:
+        table.append(figures_from_totals(released, ["window_start", feed.key_name]), batch_id)
+
+    return run.for_each_release(_with_bounds(totals), finish)
+
+
 def closed_sessions(
     named: DataFrame, gap: timedelta = 5 * MINUTE, delay: timedelta = BY_MINUTE.delay
 ) -> DataFrame:
@@ -98,11 +129,10 @@ def start_window_function(
     )
 
     def apply(released: DataFrame, batch_id: int) -> None:
-        with cached(released):
-            readings = released.select("window_start", F.inline("readings"))
-            table.append(apply_window_function(readings, function, windowing.length), batch_id)
+        readings = released.select("window_start", F.inline("readings"))
+        table.append(apply_window_function(readings, function, windowing.length), batch_id)
 
-    return run.for_each_batch(_with_bounds(bundles).select("window_start", "readings"), apply)
+    return run.for_each_release(_with_bounds(bundles).select("window_start", "readings"), apply)
 
 
 def _with_bounds(windows: DataFrame) -> DataFrame:
