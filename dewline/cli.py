@@ -1,5 +1,6 @@
 """Enrich and aggregate device telemetry on Apache Spark."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -110,7 +111,13 @@ def _upsert_types(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    _deliver(QUERIES[args.name](spark, args.data), args)
+    query = QUERIES[args.name]
+    if args.folder is None:
+        _deliver(query(spark, args.data), args)
+    elif "folder" in inspect.signature(query).parameters:
+        _deliver(query(spark, args.data, folder=args.folder), args)
+    else:
+        raise CommandError(f"{args.name} keeps nothing between runs, so it takes no folder")
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -167,4 +174,5 @@ def _parser() -> ArgumentParser:
     query = add("query", _query, output)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     query.add_argument("data", help="the folder that holds the tables")
+    query.add_argument("--folder", help="where to keep tables and progress for the next run")
     return parser

@@ -81,10 +81,12 @@ def humidity_totals() -> list[Column]:
 
 
 def figures_from_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: ``readings`` and the two figures. Unlike medians, totals can be merged."""
+    """Per group: the counts and the two figures. Unlike medians, totals can be merged."""
+    counts = (F.sum(count).alias(count) for count in ("readings", "temperature_values"))
     mean = F.try_divide(F.sum("temperature_sum"), F.sum("temperature_values"))
-    others = F.sum("readings").alias("readings"), mean.alias("avg_temperature")
-    figures = medians(totals, keys, "humidity", *others, weight="readings")
+    figures = medians(
+        totals, keys, "humidity", *counts, mean.alias("avg_temperature"), weight="readings"
+    )
     return figures.withColumnRenamed("median", "median_humidity")
 
 
@@ -105,13 +107,15 @@ def rollup_figures(named: DataFrame) -> DataFrame:
         for period in (["hour"], ["day"], [])
         for name in (["type_name"], [])
     ]
+    totals = hourly.groupingSets(levels, *axes).agg(
+        *(F.sum(total).alias(total) for total in hourly.drop(*axes).columns)
+    )
     grain = F.when(F.isnotnull("hour"), "hour").when(F.isnotnull("day"), "day").otherwise("all")
-    totals = (
-        hourly.groupingSets(levels, *axes)
-        .agg(*(F.sum(total).alias(total) for total in hourly.drop(*axes).columns))
+    return (
+        figures_from_totals(totals, ["type_name", "hour", "day"])
         .withColumns({"grain": grain, "period_start": F.coalesce("hour", "day")})
+        .drop("hour", "day")
     )
-    return figures_from_totals(totals, ["period_start", "type_name", "grain"])
 
 
 def published(figures: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def accepted_changes(changes: DataFrame) -> DataFrame:
 def refused_changes(changes: DataFrame) -> DataFrame:
     """The changes of the other batches, each with its own fault or 'batch_refused'."""
     faults = Lookup.of(_faulty_ids(changes), "batch_id", "id")
-    batches = Lookup(faults.rows.select("batch_id"), ("batch_id",), faults.size_bytes)
+    batches = faults.part(faults.rows.select("batch_id"), "batch_id")
     reason = _row_fault().when(F.col("repeated"), "repeated_id").otherwise("batch_refused")
     refused = faults.join(batches.join(changes, "left_semi"))
     return refused.select(*changes.columns, reason.alias("reason"))

@@ -52,25 +52,28 @@ def parse_events(records: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> Da
 
     A bad id or measurement only becomes null; a record is lost only without a usable event time.
     """
-    value, parts, payload = F.col("record_value"), F.col("_parts"), F.col("payload")
-    at_commas = F.when(is_plain_event(value), F.split(F.substring_index(value, "}", 1), ","))
-    parsed = with_json_fields(
-        records.withColumn("_parts", at_commas),
-        text=F.when(parts.isNull(), value),
-        fields=dict.fromkeys(fields, "STRING"),
+    value, plain, unusual = F.col("record_value"), F.col("_plain"), F.col("_unusual")
+    from_parts = F.struct(*(_plain_field(F.col("_parts"), name).alias(name) for name in fields))
+    sorted_out = records.withColumn("_parts", F.when(is_plain_event(value), F.split(value, ",")))
+    sorted_out = sorted_out.withColumns(
+        {
+            "_plain": F.when(F.isnotnull("_parts"), from_parts),
+            "_unusual": F.when(F.isnull("_parts"), value),
+        }
     )
-    from_parts = F.struct(*(_plain_field(parts, name).alias(name) for name in fields))
+    parsed = with_json_fields(sorted_out, unusual, dict.fromkeys(fields, "STRING"))
+    payload = F.col("payload")
     from_payload = F.struct(*(_PARSERS[name](payload[name]).alias(name) for name in fields))
     # Behind a generator, each field is typed once however many filters and joins use it.
-    typed = F.inline(F.array(F.when(parts.isNull(), from_payload).otherwise(from_parts)))
+    typed = parsed.select("*", F.inline(F.array(F.coalesce(plain, from_payload))))
     reason = (
         F.when(F.isnotnull("event_time"), None)
-        .when(parts.isNotNull() | F.isnotnull("payload.event_time"), "bad_event_time")
+        .when(plain.isNotNull() | payload["event_time"].isNotNull(), "bad_event_time")
         .when(payload.isNotNull(), "missing_event_time")
-        .when(value.isNull() | matches(value, _BLANK), "empty")
+        .when(unusual.isNull() | matches(unusual, _BLANK), "empty")
         .otherwise("not_object")
     )
-    return parsed.select("*", typed).withColumn("reason", reason).drop("_parts", "payload")
+    return typed.select(*records.columns, *fields, reason.alias("reason"))
 
 
 def decode_events(records: DataFrame, counts: Observation | str | None = None) -> DataFrame:
@@ -123,4 +126,5 @@ def _plain_field(parts: Column, name: str) -> Column:
     if name == "event_time":
         unquoted = F.substring(part, -_WIRE_TIME_LENGTH - 1, _WIRE_TIME_LENGTH)
         return unquoted.try_cast("timestamp_ntz")
-    return F.substring_index(part, ":", -1).try_cast("int" if name == "type_id" else "double")
+    number = F.substring_index(F.substring_index(part, ":", -1), "}", 1)
+    return number.try_cast("int" if name == "type_id" else "double")

@@ -1,6 +1,6 @@
 """Join a large, skewed table to a smaller one whose size is measured, not assumed."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ _BYTES_PER_FIELD = 16
 
 @dataclass(frozen=True)
 class Lookup:
-    """The smaller side of an equi-join, with its size."""
+    """The smaller side of an equi-join, with a bound on its size."""
 
     rows: DataFrame
     keys: tuple[str, ...]
@@ -33,9 +33,13 @@ class Lookup:
         """Measure rows that are cheap to read again."""
         return cls(rows, keys, rows.agg(total_bytes(rows)).first()[0])
 
+    def part(self, rows: DataFrame, *keys: str) -> Self:
+        """A lookup of ``rows`` that are known to be no larger than these, without measuring."""
+        return replace(self, rows=rows, keys=keys)
+
     @property
     def is_empty(self) -> bool:
-        """Whether there are no rows."""
+        """Whether there were no rows to measure."""
         return self.size_bytes == 0
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:

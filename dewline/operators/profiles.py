@@ -85,12 +85,12 @@ def sigma_clip(named: DataFrame, sigmas: float = 3.0) -> DataFrame:
 
     passes = []
     active = Lookup.of(everything, "type_name")
-    while not passes or not active.is_empty:
+    while not passes or not active.rows.isEmpty():
         kept = active.join(counts, "inner").where(is_kept).groupBy("type_name", "total", "origin")
         moments = materialize(kept.agg(F.lit(len(passes)).alias("rounds"), *kept_moments))
         passes.append(moments)
         unsettled = moments.where(~is_settled).withColumns(narrower).select(everything.columns)
-        active = Lookup.of_stored(unsettled, "type_name")
+        active = active.part(unsettled, "type_name")
     removed = (F.col("total") - F.col("kept")).alias("removed")
     return (
         reduce(DataFrame.union, passes)

@@ -134,7 +134,8 @@ def stream_raw_sample_aggregates(
     folder = folder or work_folder(spark, "raw-results")
     table = BatchTable(spark, f"{folder}/table", schemas.UNROUNDED_RESULTS)
     samples = type_names(spark, data_dir).join(stream_table(spark, data_dir, "sensor_samples"))
-    windows.start_fine_figures(samples, table, _run_in(folder), feed=SAMPLE_FEED).awaitTermination()
+    query = windows.start_fine_figures(samples, table.append, _run_in(folder), feed=SAMPLE_FEED)
+    query.awaitTermination()
     return table.read()
 
 

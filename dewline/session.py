@@ -10,9 +10,6 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark deletes a checkpoint once no DataFrame needs it, which a long-lived job depends on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A task of a dense feed sees a few minutes of every type. Beyond this many groups, 128 by
-    # default, it sorts its whole input before it can count values for the medians.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording the call site of every column makes building a plan several times as slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With a class loader of its own, every restarted stream would compile its code again.

@@ -5,6 +5,7 @@ import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from enum import StrEnum
 from string import Template
 from typing import Any
 
@@ -32,6 +33,17 @@ class SettingsError(ValueError):
     """The settings are incomplete or name something unknown."""
 
 
+class Median(StrEnum):
+    """What the stream job keeps per open window for the median. A checkpoint fixes the choice."""
+
+    # Exact, from one state row with a count per distinct value. Suits two-decimal humidities.
+    COUNTED = "counted"
+    # Exact, from a state row per distinct value. Suits any precision; publishes at least once.
+    FINE = "fine"
+    # Within a quarter point of rank, from a small summary.
+    APPROXIMATE = "approximate"
+
+
 @dataclass(frozen=True)
 class JobSettings:
     """Where the main job reads and writes, and how it aggregates.
@@ -45,7 +57,7 @@ class JobSettings:
     sink: Topic
     checkpoint: str
     windowing: Windowing = BY_MINUTE
-    approximate_median: bool = False
+    median: Median = Median.COUNTED
     trigger: timedelta = SECOND
     dimension_refresh: timedelta = 10 * MINUTE
 
@@ -63,6 +75,7 @@ def parse_settings(toml: str, environment: Mapping[str, str] = os.environ) -> Jo
             dimension=_one_of(_DIMENSIONS, fields.pop("dimension")),
             sink=_one_of(_TOPICS, fields.pop("sink")),
             windowing=Windowing(**_with_spans(fields.pop("windowing", {}))),
+            median=Median(fields.pop("median", Median.COUNTED)),
             **_with_spans(fields),
         )
     except KeyError as error:

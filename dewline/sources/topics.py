@@ -74,12 +74,13 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def reader_options(self) -> dict[str, str]:
-        """The connector options of batch and stream reads."""
+    def reader_options(self, tasks: int) -> dict[str, str]:
+        """The connector options of reads, which use ``tasks`` tasks even on a single partition."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "minPartitions": str(tasks),
             **self.options,
         }
 
@@ -94,10 +95,12 @@ class KafkaTopic:
         }
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.read.format("kafka").options(**self.reader_options()).load())
+        options = self.reader_options(spark.sparkContext.defaultParallelism)
+        return from_kafka(spark.read.format("kafka").options(**options).load())
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.readStream.format("kafka").options(**self.reader_options()).load())
+        options = self.reader_options(spark.sparkContext.defaultParallelism)
+        return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
     def append(self, records: DataFrame) -> None:
         to_kafka(records).write.format("kafka").options(**self.writer_options()).save()

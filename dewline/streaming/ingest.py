@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from dewline.windowing import BY_MINUTE, Windowing
 
 DISTINCT_READINGS = "type_id INT, event_time TIMESTAMP_NTZ, temperature DOUBLE, humidity DOUBLE"
 
+# Counting state rows for the progress report costs one more lookup for each row written.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 
 def archive_rows(decoded: DataFrame, names: Lookup) -> DataFrame:
     """Decoded readings with their name, date and epoch time, stamped with the processing time."""
@@ -63,6 +67,7 @@ def start_deduplication(
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
     )
+    run = replace(run, tuning={**_UNCOUNTED_STATE, **run.tuning})
     return run.for_each_batch(new_readings, table.append, "update")
 
 

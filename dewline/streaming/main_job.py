@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,11 +12,11 @@ from dewline.operators.enrichment import name_lookup
 from dewline.operators.events import DECODING_METRICS, decode_events
 from dewline.operators.lookup import Lookup
 from dewline.operators.results import encode_results
-from dewline.settings import JobSettings
+from dewline.settings import JobSettings, Median
 from dewline.sources.files import materialize
 from dewline.streaming.progress import Step, StepTracker, tally_arrivals
 from dewline.streaming.runs import Run
-from dewline.streaming.windows import closed_window_figures
+from dewline.streaming.windows import closed_window_figures, start_fine_figures
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,9 @@ class MainJob:
             log.info("the dimension has changed; restarting with the new names")
             yield self._new_steps(query)
 
-    def _watch_until_renamed(self, query: StreamingQuery, names: Lookup):
+    def _watch_until_renamed(
+        self, query: StreamingQuery, names: Lookup
+    ) -> Generator[list[Step], None, Lookup]:
         lifetime = self._settings.dimension_refresh.total_seconds()
         due = time.monotonic() + lifetime
         while not query.awaitTermination(_POLL_SECONDS):
@@ -76,15 +78,17 @@ class MainJob:
         return name_lookup(materialize(self._settings.dimension.read(self._spark)))
 
     def _start(self, names: Lookup, run: Run) -> StreamingQuery:
-        settings = self._settings
-        figures = closed_window_figures(
-            names.join(self._readings),
-            settings.windowing,
-            approximate_median=settings.approximate_median,
-        )
+        settings, named = self._settings, names.join(self._readings)
+        if settings.median == Median.FINE:
+            return start_fine_figures(named, self._publish, run, settings.windowing)
+        approximate = settings.median == Median.APPROXIMATE
+        figures = closed_window_figures(named, settings.windowing, approximate_median=approximate)
         messages = encode_results(published(figures))
         return run.start(self._spark, settings.sink.stream_writer(messages))
 
+    def _publish(self, figures: DataFrame, _batch_id: int) -> None:
+        self._settings.sink.append(encode_results(published(figures)))
+
     def _new_steps(self, query: StreamingQuery) -> list[Step]:
         steps = self._tracker.new_steps(query)
         for step in steps:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +28,13 @@ STREAM_DEFAULTS = {
 class Run:
     """Where a query keeps its progress, and how often it looks for input.
 
-    Without an ``interval`` it handles what is waiting and stops.
+    Without an ``interval`` it handles what is waiting and stops. ``tuning`` adds to the
+    ``STREAM_DEFAULTS``.
     """
 
     checkpoint: str
     interval: timedelta | None = None
+    tuning: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start the writer, resuming from the checkpoint if there is one."""
@@ -40,7 +42,7 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=duration(self.interval))
-        with _unless_set(spark, STREAM_DEFAULTS):
+        with _unless_set(spark, {**STREAM_DEFAULTS, **self.tuning}):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def for_each_batch(

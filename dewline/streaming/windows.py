@@ -20,11 +20,11 @@ from dewline.operators.aggregation import (
 )
 from dewline.operators.window_functions import WindowFunction, apply_window_function
 from dewline.sources.stored import BatchTable
-from dewline.streaming.runs import Run
+from dewline.streaming.runs import Handler, Run
 from dewline.windowing import BY_MINUTE, Windowing
 
-# The approximate median keeps a few hundred values and is off by at most half a point of rank.
-_APPROXIMATE_ACCURACY = 200
+# The approximate median keeps a few hundred values and is off by at most 0.25 points of rank.
+_APPROXIMATE_ACCURACY = 400
 
 _BUNDLES_PER_TASK = 16
 
@@ -69,12 +69,12 @@ def closed_window_figures(
 
 def start_fine_figures(
     stream: DataFrame,
-    table: BatchTable,
+    store: Handler,
     run: Run,
     windowing: Windowing = BY_MINUTE,
     feed: Feed = DEVICE_FEED,
 ) -> StreamingQuery:
-    """Append the exact figures of each closed window, however many distinct humidities it has.
+    """Store the exact figures of each closed window, however many distinct humidities it has.
 
     The state has a row per distinct humidity, which spreads a busy window over all tasks. These
     rows are released together, in a micro-batch to which the batch operator is applied.
@@ -86,7 +86,7 @@ def start_fine_figures(
     )
 
     def finish(released: DataFrame, batch_id: int) -> None:
-        table.append(figures_from_totals(released, ["window_start", feed.key_name]), batch_id)
+        store(figures_from_totals(released, ["window_start", feed.key_name]), batch_id)
 
     return run.for_each_release(_with_bounds(totals), finish)
 

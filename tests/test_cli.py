@@ -43,9 +43,12 @@ def test_a_refused_upsert_is_an_error():
     assert main(["upsert-types", SETTINGS, "--set", "1=a", "1=b"]) == 1
 
 
-def test_a_ready_made_query_runs_by_name(data_root, capsys):
-    assert main(["query", "enrich_readings", str(data_root / "sf0.001"), "--show", "1"]) == 0
-    assert "type_name" in capsys.readouterr().out
+def test_a_ready_made_query_runs_by_name_and_stores_where_it_is_told(data_root, tmp_path, capsys):
+    arguments = [str(data_root / "sf0.001"), "--folder", str(tmp_path / "kept")]
+    assert main(["query", "quarantine_event_records", *arguments]) == 0
+    assert "not_object" in capsys.readouterr().out
+    assert list(tmp_path.glob("kept/*/*.parquet"))
+    assert main(["query", "enrich_readings", *arguments]) == 1
 
 
 def test_an_unset_variable_is_reported_before_anything_runs(monkeypatch, capsys):

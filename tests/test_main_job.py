@@ -13,7 +13,7 @@ from dewline.dimension_store import inline_changes
 from dewline.operators.enrichment import RepeatedIdError
 from dewline.operators.results import decode_keyed_results
 from dewline.plans.main_job import stream_progress_report
-from dewline.settings import JobSettings
+from dewline.settings import JobSettings, Median
 from dewline.sources.dimensions import StoredDimension
 from dewline.sources.topics import FolderTopic
 from dewline.streaming.main_job import MainJob
@@ -93,6 +93,13 @@ def test_a_running_job_picks_up_a_rename_and_keeps_its_open_windows(spark, setti
     assert output(spark, settings) == [("00:00", "Cellar", 1.0, 1.0), ("00:00", "Vault", 2.0, 2.0)]
 
 
+@pytest.mark.parametrize(("median", "expected"), [(Median.FINE, 2.62), (Median.APPROXIMATE, 2.12)])
+def test_other_kinds_of_median_are_a_setting(spark, settings, median, expected):
+    send(settings, *(event(1, at(n), 1.0, n + 0.1234) for n in (1, 2, 3, 9, 65)))
+    MainJob(spark, replace(settings, median=median)).catch_up()
+    assert output(spark, settings) == [("00:00", "Cellar", 1.0, expected)]
+
+
 def test_the_job_refuses_a_dimension_with_a_repeated_id(spark, settings):
     set_types(spark, settings, [(1, "Cellar"), (1, "Roof")])
     with pytest.raises(RepeatedIdError):

@@ -18,10 +18,11 @@ PAIRS = "id INT, text STRING"
 
 def test_kafka_is_read_from_the_earliest_record_and_written_with_all_acks():
     topic = KafkaTopic("broker.invalid:9092", "iot-events", {"kafka.ssl.key.password": "made-up"})
-    assert topic.reader_options() == {
+    assert topic.reader_options(tasks=4) == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "iot-events",
         "startingOffsets": "earliest",
+        "minPartitions": "4",
         "kafka.ssl.key.password": "made-up",
     }
     assert topic.writer_options().items() >= {"topic": "iot-events", "kafka.acks": "all"}.items()

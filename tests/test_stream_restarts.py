@@ -5,7 +5,7 @@ import pytest
 from dewline.plans import streams
 from tests import odd_fleet
 from tests.comparison import assert_same_rows, run_sql, sql_twin
-from tests.rows import at
+from tests.rows import at, tuples
 from tests.sessions import forget_last_commit
 
 FEEDS = ("iot_readings", "event_records")
@@ -53,3 +53,15 @@ def test_open_windows_survive_a_stop_in_mid_minute(spark, tmp_path, query, table
     first = [row for row in rows if (row[time_column] or stop) < stop]
     second = [row for row in rows if (row[time_column] or stop) >= stop]
     assert_resumes(spark, tmp_path, query, {table: first}, {table: second})
+
+
+def test_a_pause_of_exactly_five_minutes_does_not_end_a_session(spark, tmp_path):
+    def restart_with(*seconds):
+        rows = [(0, 1, at(second), 1.0, 1.0, at()) for second in seconds]
+        data_dir = odd_fleet.write(tmp_path / "data", {"iot_readings": rows})
+        sessions = streams.stream_activity_sessions(spark, data_dir, folder=str(tmp_path / "job"))
+        return tuples(sessions, "session_start", "last_event_time", "readings")
+
+    odd_fleet.write(tmp_path / "data", {"device_types": odd_fleet.DEVICE_TYPES})
+    assert restart_with(0, 300) == []
+    assert restart_with(600, 900.001, 905) == [(at(0), at(600), 3)]
