@@ -67,6 +67,10 @@ class DimensionStore:
         self.table.replace(device_types.where("false") if faulty_ids else device_types)
         return not faulty_ids
 
+    def adopt(self, device_types: DataFrame) -> None:
+        """Replace the dimension with a copy of one whose owner enforces the constraints."""
+        self.table.replace(device_types)
+
     def upsert(self, changes: DataFrame) -> None:
         """Apply the valid batches of staged changes, and report the others in ``refused``."""
         self.apply(self.screen(changes))

@@ -66,8 +66,7 @@ def run_end_to_end(
 ) -> DataFrame:
     """Set up the dimension, publish the samples, run the main job and read its output topic."""
     store = dimension_store(spark, settings)
-    if not store.load(device_types):
-        raise ValueError(f"the device types break their constraints; see {store.violations.path}")
+    store.adopt(device_types)
     store.upsert(changes)
     settings.source.append(encode_samples(samples))
     MainJob(spark, settings).catch_up()

@@ -16,7 +16,9 @@ Batches = Iterable[pa.RecordBatch]
 Columns = dict[str, np.ndarray]
 
 
-def group_slices(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, Iterator[Columns]]]:
+def group_slices(
+    batches: Batches, keys: Sequence[str]
+) -> Iterator[tuple[tuple, Iterator[Columns]]]:
     """Each group of the never-null ``keys`` with its other columns, in slices of bounded size."""
     for key, slices in groupby(_slices(batches, keys), key=itemgetter(0)):
         yield key, map(itemgetter(1), slices)

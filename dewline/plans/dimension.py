@@ -33,7 +33,7 @@ def upsert_device_types(
     """Merge the staged changes into a stored copy of the dimension, and show each id's outcome."""
     before = read_table(spark, data_dir, "device_types")
     store = DimensionStore(spark, folder or work_folder(spark, "dimension"))
-    store.table.replace(before)
+    store.adopt(before)
     store.upsert(read_table(spark, data_dir, "device_type_changes"))
     return dimension.upsert_outcomes(before, store.table.read())
 

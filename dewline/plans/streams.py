@@ -53,7 +53,7 @@ def stream_dimension_refresh(
     """Name daily deliveries of readings while the dimension is upserted between them."""
     folder = work_folder(spark, "dimension-refresh")
     store = DimensionStore(spark, f"{folder}/dimension")
-    store.table.replace(read_table(spark, data_dir, "device_types"))
+    store.adopt(read_table(spark, data_dir, "device_types"))
     accepted = pending = store.screen(read_table(spark, data_dir, "device_type_changes"))
     names = ingest.RefreshingNames(spark, StoredDimension(store.table.path), reuse_names_for)
     table = BatchTable(spark, f"{folder}/table", _DELIVERED)

@@ -31,7 +31,7 @@ class Limit(NamedTuple):
 # A larger lookup table is joined with salted keys instead of being broadcast.
 BROADCAST_BYTES = Limit("spark.dewline.broadcastBytes", 64 * 1024 * 1024)
 # A table with more rows is cut into ranges before a running aggregate is taken over it.
-UNCUT_ROWS = Limit("spark.dewline.uncutRows", 100_000)
+UNCUT_ROWS = Limit("spark.dewline.uncutRows", 10_000)
 
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:

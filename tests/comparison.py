@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def sql_twin(query) -> str | None:
@@ -33,9 +34,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         ours, theirs = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
             same = np.isclose(ours.to_numpy(), theirs.to_numpy(), 1e-9, 1e-9, equal_nan=True)
-            same &= ours.is_null().to_numpy() == theirs.is_null().to_numpy()
         else:
-            same = np.array([a == b for a, b in zip(ours.to_pylist(), theirs.to_pylist())], bool)
+            same = pc.equal(ours, theirs).fill_null(True).to_numpy()
+        same = same & (ours.is_null().to_numpy() == theirs.is_null().to_numpy())
         wrong = np.flatnonzero(~same)
         assert len(wrong) == 0, (
             f"{len(wrong)} rows differ in {field.name}, first "

@@ -35,7 +35,7 @@ def settings(spark, tmp_path):
 
 
 def set_types(spark, settings, rows):
-    jobs.dimension_store(spark, settings).table.replace(frame(spark, schemas.DEVICE_TYPES, rows))
+    jobs.dimension_store(spark, settings).adopt(frame(spark, schemas.DEVICE_TYPES, rows))
 
 
 def send(settings, *values):
