@@ -60,7 +60,7 @@ def cache_loads(readings: DataFrame, lifetime: timedelta = CACHE_LIFETIME) -> Da
     """The ``type_id`` and ``proc_time`` of every lookup that misses the cache."""
     span = lifetime // MICROSECOND
     segment_length = F.lit(_LIFETIMES_PER_SEGMENT * span)
-    instants = (
+    instants = materialize(
         readings.where(F.isnotnull("type_id"))
         .select(F.col("type_id").cast("long"), epoch_micros("proc_time").alias("instant"))
         .distinct()

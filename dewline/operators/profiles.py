@@ -1,8 +1,5 @@
 """Exact statistics that describe what is normal for each type."""
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +35,7 @@ def daily_outliers(
     measured = named.dropna(subset=["event_time", "temperature"]).withColumn(
         "event_date", date_of("event_time")
     )
-    counts = _temperature_counts(measured, keys)
+    counts = materialize(measured.groupBy(*keys, "temperature").count())
     centers = (
         medians(counts, keys, "temperature", F.sum("count").alias("readings"), weight="count")
         .where(F.col("readings") >= min_readings)
@@ -61,44 +58,6 @@ def daily_outliers(
     )
 
 
-def sigma_clip(named: DataFrame, sigmas: float = 3.0) -> DataFrame:
-    """Per name: the temperatures left after removing outliers until there are none.
-
-    What is kept is always an interval, so each pass only sums value counts between two bounds. A
-    name leaves the loop as soon as its least and greatest kept value are no outliers.
-    """
-    if sigmas < 1:
-        raise ValueError("below one standard deviation, every value could be removed")
-    counts = _temperature_counts(named.where(F.isnotnull("temperature")), ["type_name"])
-    # Moments are taken about a central value, which spares the variance from cancellation.
-    everything = counts.groupBy("type_name").agg(
-        F.sum("count").alias("total"),
-        F.percentile_approx("temperature", 0.5, 100).alias("origin"),
-        F.min("temperature").alias("low"),
-        F.max("temperature").alias("high"),
-    )
-    low, high = F.col("low"), F.col("high")
-    mean, reach = F.col("temperature_mean"), sigmas * F.col("temperature_sd")
-    narrower = {"low": F.greatest(low, mean - reach), "high": F.least(high, mean + reach)}
-    is_settled = F.isnan(reach) | ((narrower["low"] == low) & (narrower["high"] == high))
-    is_kept, kept_moments = F.col("temperature").between(low, high), _weighted_moments()
-
-    passes = []
-    active = Lookup.of(everything, "type_name")
-    while not passes or not active.rows.isEmpty():
-        kept = active.join(counts, "inner").where(is_kept).groupBy("type_name", "total", "origin")
-        moments = materialize(kept.agg(F.lit(len(passes)).alias("rounds"), *kept_moments))
-        passes.append(moments)
-        unsettled = moments.where(~is_settled).withColumns(narrower).select(everything.columns)
-        active = active.part(unsettled, "type_name")
-    removed = (F.col("total") - F.col("kept")).alias("removed")
-    return (
-        reduce(DataFrame.union, passes)
-        .where(is_settled)
-        .select("type_name", "kept", removed, "rounds", "temperature_mean", "temperature_sd")
-    )
-
-
 def _moments(value: str) -> list[Column]:
     # Merging partial moments can leave a trace of variance among equal values.
     is_constant = (F.count(value) > 1) & (F.min(value) == F.max(value))
@@ -107,24 +66,3 @@ def _moments(value: str) -> list[Column]:
         F.avg(value).alias(f"{value}_mean"),
         F.when(is_constant, 0.0).otherwise(F.stddev_samp(value)).alias(f"{value}_sd"),
     ]
-
-
-def _temperature_counts(measured: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return materialize(measured.groupBy(*keys, "temperature").count())
-
-
-def _weighted_moments() -> list[Column]:
-    """Aggregates over temperature counts: their number, bounds, mean and sample deviation."""
-    copies, offset = F.col("count"), F.col("temperature") - F.col("origin")
-    size, linear, squares = F.sum(copies), F.sum(copies * offset), F.sum(copies * offset * offset)
-    low, high = F.min("temperature"), F.max("temperature")
-    variance = F.try_divide(F.greatest(squares - linear * linear / size, F.lit(0.0)), size - 1)
-    mean = F.when(low == high, low).otherwise(F.col("origin") + linear / size)
-    deviation = F.when(low < high, F.sqrt(variance)).when(size > 1, 0.0)
-    return [
-        size.alias("kept"),
-        low.alias("low"),
-        high.alias("high"),
-        mean.alias("temperature_mean"),
-        deviation.alias("temperature_sd"),
-    ]

@@ -16,7 +16,8 @@ from dewline.functions import ColumnOrName, as_column
 from dewline.operators.lookup import Lookup
 from dewline.sources.files import materialize
 
-_COARSE_LIMIT = 1000
+# Sensor values have two decimals and lie within this distance of zero.
+COARSE_LIMIT = 1000.0
 
 # In the first histogram a cell spans a thousandth of its values; all doubles fill 3 million cells.
 _CELLS_PER_LOG_UNIT = 1000
@@ -29,7 +30,7 @@ _FINER_CELLS = 1_000_000
 def is_coarse(number: ColumnOrName) -> Column:
     """Whether the number is one of the 200,001 with two decimals from -1,000 to 1,000."""
     number = as_column(number)
-    return (F.abs(number) <= _COARSE_LIMIT) & (F.rint(number * 100) / 100 == number)
+    return (F.abs(number) <= COARSE_LIMIT) & (F.rint(number * 100) / 100 == number)
 
 
 def medians(
@@ -62,16 +63,11 @@ def medians(
     summary = summary.drop("_has_fine_values")
     if unsettled.is_empty:
         return summary
-
     members = unsettled.join(rows.select("*", group), "left_semi")
-    middles = {"_lower": nearest_rank(50), "_upper": lambda size: size + 1 - nearest_rank(50)(size)}
-    found = order_statistics(members, ["_group"], value, middles, weight)
-    lower, upper = F.col("_lower"), F.col("_upper")
-    between = F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2)
     return (
         summary.select("*", group)
-        .join(found, "_group", "left")
-        .withColumn("median", F.coalesce(between, "median"))
+        .join(_searched_medians(members, value, weight), "_group", "left")
+        .withColumn("median", F.coalesce("_searched", "median"))
         .select(summary.columns)
     )
 
@@ -122,6 +118,15 @@ def order_statistics(
     return settled.groupBy("group").agg(*side_by_side).select("group.*", *ranks)
 
 
+def _searched_medians(members: DataFrame, value: Column, weight: str | None) -> DataFrame:
+    lower_rank = nearest_rank(50)
+    ranks = {"lower": lower_rank, "upper": lambda size: size + 1 - lower_rank(size)}
+    lower, upper = F.col("lower"), F.col("upper")
+    between = F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2)
+    middles = order_statistics(members, ["_group"], value, ranks, weight)
+    return middles.select("_group", between.alias("_searched"))
+
+
 def _copies(weight: str | None) -> Column:
     return F.col(weight) if weight else F.lit(1)
 

@@ -65,16 +65,20 @@ def apply_window_function(
     """The rows that ``function`` returns for each ``window_start`` and ``type_name``."""
     readings = windowed.select(*_KEYS, *function.columns_read)
     if function.merge is None:
-        whole = readings.repartition(*_KEYS).sortWithinPartitions(*_KEYS, *_ORDER)
+        whole = _sorted_inputs(readings.repartition(*_KEYS), function)
         return _map(whole, partial(_apply_whole, function, length), function.result_schema)
 
-    spread = readings.repartitionByRange(*_KEYS, *_ORDER).sortWithinPartitions(*_KEYS, *_ORDER)
+    spread = _sorted_inputs(readings.repartitionByRange(*_KEYS, *_ORDER), function)
     with_outcomes = f"{function.result_schema}, _partition INT, _outcome BINARY"
     sliced = _map(spread, partial(_apply_sliced, function, length), with_outcomes)
     regrouped = sliced.repartition(*_KEYS)
     return _map(regrouped, partial(_merge_slices, function), function.result_schema)
 
 
+def _sorted_inputs(readings: DataFrame, function: WindowFunction) -> DataFrame:
+    return readings.sortWithinPartitions(*_KEYS, *_ORDER).select(*_KEYS, *function.inputs)
+
+
 def _map(rows: DataFrame, task: Callable, ddl: str) -> DataFrame:
     schema = StructType.fromDDL(ddl)
     return rows.mapInArrow(partial(task, to_arrow_schema(schema)), schema)

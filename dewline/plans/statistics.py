@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dewline.functions.times import HOUR
 from dewline.operators import profiles, sketches
 from dewline.operators.aggregation import with_window_start
+from dewline.operators.sigma_clipping import sigma_clip
 from dewline.plans.inputs import named_readings
 from dewline.sources.files import work_folder
 from dewline.sources.stored import VersionedTable
@@ -28,7 +29,7 @@ def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sigma_clipped_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each type's normal temperature, after removing outliers until none is left."""
-    return profiles.sigma_clip(named_readings(spark, data_dir))
+    return sigma_clip(named_readings(spark, data_dir))
 
 
 def approx_daily_quantiles(
