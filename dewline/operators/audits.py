@@ -22,16 +22,18 @@ def field_outcomes(records: DataFrame) -> DataFrame:
     # Only the few objects that lost a field need a second look.
     lost_a_field = F.greatest(*map(F.isnull, EVENT_FIELDS))
     members = json_members(F.when(lost_a_field, F.col("record_value")))
+    outcomes = F.when(lost_a_field, F.array(*map(_outcome, EVENT_FIELDS)))
+    or_all_valid = F.coalesce("outcomes", F.lit(["valid"] * len(EVENT_FIELDS)))
+    per_field = F.explode(F.map_from_arrays(F.lit(list(EVENT_FIELDS)), or_all_valid))
     counts = (
         F.sum(F.when(F.col("outcome") == kind, F.col("count")).otherwise(0)).alias(f"{kind}_count")
         for kind in _OUTCOMES
     )
     return (
         objects.withColumn("members", members)
-        .select(date_of("appended_at").alias("append_date"), *map(_outcome, EVENT_FIELDS))
-        .groupBy("append_date", *EVENT_FIELDS)
+        .groupBy(date_of("appended_at").alias("append_date"), outcomes.alias("outcomes"))
         .count()
-        .unpivot(["append_date", "count"], list(EVENT_FIELDS), "field_name", "outcome")
+        .select("append_date", "count", per_field.alias("field_name", "outcome"))
         .groupBy("append_date", "field_name")
         .agg(*counts)
     )
@@ -136,7 +138,6 @@ def _outcome(field: str) -> Column:
         .when(last.isNull(), "absent")
         .when(last["value"].isNull(), "null")
         .otherwise("invalid")
-        .alias(field)
     )
 
 

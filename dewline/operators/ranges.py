@@ -1,8 +1,9 @@
 """Running aggregates and as-of joins that never put a large key into one task.
 
-A table's sort order is cut into ranges with about the same number of rows. A running aggregate is
-then a window inside each range, plus one value that is carried across each cut. The cuts come from
-a sample, so a hot key or a busy moment spans many ranges; they steer the balance, never the result.
+If a key holds more than one task's share of a table, the table's sort order is cut into ranges with
+about the same number of rows. A running aggregate is then a window inside each range, plus one
+value that is carried across each cut. The cuts come from a sample, so a hot key or a busy moment
+spans many ranges; they steer the balance, never the result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -53,17 +54,17 @@ def with_running(
 
     Keys and order together must identify a row. ``rows`` is read several times.
     """
-    size = rows.count()
-    if size <= UNCUT_ROWS.of(rows.sparkSession):
-        return rows.withColumns(
-            {
-                name: running.combine(_within(running, keys, order), F.lit(None))
-                for name, running in columns.items()
-            }
-        )
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size, largest_key = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    if not size or largest_key <= max(UNCUT_ROWS.of(spark), size / partitions):
+        uncut = {
+            name: running.combine(_within(running, keys, order), F.lit(None))
+            for name, running in columns.items()
+        }
+        return rows.withColumns(uncut)
 
     place = F.struct(*keys, *order)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     max_cuts = min(RANGES_PER_PARTITION * partitions, MAX_RANGES) - 1
     cuts = _cuts(rows.select(place.alias("place")), size, max_cuts)
     numbered = _with_range(rows, place, cuts, max_cuts)

@@ -30,10 +30,15 @@ class Limit(NamedTuple):
 
 # A larger lookup table is joined with salted keys instead of being broadcast.
 BROADCAST_BYTES = Limit("spark.dewline.broadcastBytes", 64 * 1024 * 1024)
-# A table with more rows is cut into ranges before a running aggregate is taken over it.
+# A key with at most this many rows is never cut into ranges for a running aggregate.
 UNCUT_ROWS = Limit("spark.dewline.uncutRows", 10_000)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; master and resources come from ``options`` or from spark-submit.
 

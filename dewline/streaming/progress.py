@@ -41,6 +41,9 @@ class Step(NamedTuple):
     state_bytes: int
     duration_ms: int
 
+    def __str__(self) -> str:
+        return ", ".join(f"{name}={value}" for name, value in self._asdict().items())
+
 
 _NON_INTEGER_FIELDS = {
     "started_at": pa.timestamp("us"),

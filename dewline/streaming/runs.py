@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dewline.functions.times import duration
+from dewline.session import is_local
 from dewline.sources.stored import VersionedTable
 
 type Handler = Callable[[DataFrame, int], None]
@@ -42,7 +43,11 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=duration(self.interval))
-        with _unless_set(spark, {**STREAM_DEFAULTS, **self.tuning}):
+        defaults = dict(STREAM_DEFAULTS)
+        if is_local(spark):
+            # Spark's 200 state stores would keep one machine busy with nothing but their upkeep.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with _unless_set(spark, {**defaults, **self.tuning}):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def for_each_batch(

@@ -4,18 +4,19 @@ import statistics
 import pytest
 
 from dewline.operators.sigma_clipping import sigma_clip
-from tests.rows import frame
+from tests.rows import frame, tuples
+
+NAMED = "type_name STRING, temperature DOUBLE"
 
 
 def clipped_by_a_loop(values):
     kept, steps = values, 0
-    while len(kept) > 1:
+    while True:
         mean, deviation = statistics.mean(kept), statistics.stdev(kept)
         survivors = [value for value in kept if abs(value - mean) <= 3 * deviation]
         if survivors == kept:
             return len(kept), len(values) - len(kept), steps, mean, deviation
         kept, steps = survivors, steps + 1
-    return 1, len(values) - 1, steps, kept[0], None
 
 
 def test_steps_on_histograms_equal_steps_on_the_values(spark):
@@ -25,10 +26,13 @@ def test_steps_on_histograms_equal_steps_on_the_values(spark):
         "all in one cell": [20 + chance.gauss(0, 1e-4) for _ in range(1000)] + [20.004],
         "beyond the grid": [5000.0 + n for n in range(50)] + [1e9],
         "stuck but for a glitch": [0.1] * 300 + [85.0],
-        "single": [4.5],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    found = sigma_clip(frame(spark, "type_name STRING, temperature DOUBLE", rows)).collect()
+    found = sigma_clip(frame(spark, NAMED, rows)).collect()
     assert {row.type_name: row[1:] for row in found} == {
         name: pytest.approx(clipped_by_a_loop(values), rel=1e-9) for name, values in groups.items()
     }
+
+
+def test_a_single_value_is_kept_and_has_no_deviation(spark):
+    assert tuples(sigma_clip(frame(spark, NAMED, [("A", 4.5)]))) == [("A", 1, 0, 0, 4.5, None)]
