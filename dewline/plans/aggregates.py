@@ -30,14 +30,22 @@ _FIGURES = ("readings", "avg_temperature", "median_humidity")
 def backfill_minute_aggregates(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Reprocess the whole input topic as a batch and store every minute's result by date."""
+    """Reprocess the whole input topic as a batch and store every minute's result by date.
+
+    Run it after a fix or an outage. Unlike the stream job it includes late records and the newest
+    minutes.
+    """
     folder = folder or work_folder(spark, "backfill")
     table = jobs.backfill(spark, job_settings(data_dir, folder), folder)
     return table.read().drop("event_date")
 
 
 def minute_median_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median humidity per minute and type, rounded as the main job publishes it."""
+    """The exact median humidity per minute and type, rounded as the main job publishes it.
+
+    It checks published medians against stored readings. ``humidity_values`` tells how many values
+    each one rests on.
+    """
     results = published(window_figures(named_readings(spark, data_dir)))
     return results.select(
         "window_start", "type_name", "window_time", "humidity_values", "median_humidity"
@@ -45,19 +53,31 @@ def minute_median_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_aggregates(spark: SparkSession, data_dir: str, *, length: timedelta = HOUR) -> DataFrame:
-    """The main aggregation over typed readings, with windows of an hour or another ``length``."""
+    """The main aggregation over typed readings, with windows of an hour or another ``length``.
+
+    Medians of minutes cannot be combined into that of an hour, so longer windows are computed from
+    the readings.
+    """
     results = published(window_figures(named_readings(spark, data_dir), Windowing(length)))
     return results.select("window_start", "window_end", "type_name", "window_time", *_FIGURES)
 
 
 def multi_grain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean temperature and median humidity per hour, day and all time, by type and overall."""
+    """Mean temperature and median humidity per hour, day and all time, by type and overall.
+
+    It serves every zoom level of a dashboard from one pass over the readings. A null ``type_name``
+    stands for the whole fleet, and a null ``period_start`` for all time.
+    """
     figures = rollup_figures(named_readings(spark, data_dir))
     return figures.select("grain", "period_start", "type_name", *_FIGURES)
 
 
 def custom_feed_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly aggregation over a feed of another shape, here application events."""
+    """The hourly aggregation over a feed of another shape, here application events.
+
+    It is the pattern for connecting a new source: only the ``Feed`` differs. The event type is the
+    key, ``value`` is averaged, and the median is that of the JSON field ``k`` of ``props``.
+    """
     path = table_path(data_dir, "events")
     events = spread(spark.read.parquet(path), path)
     feed = Feed(
@@ -73,12 +93,20 @@ def custom_feed_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publishing_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly figures of the raw measurements, and how far limiting and rounding move them."""
+    """Hourly figures of the raw measurements, and how far limiting and rounding move them.
+
+    A large shift points to a type whose sensors read outside 0 to 100, which nothing downstream of
+    publishing can see.
+    """
     samples = type_names(spark, data_dir).join(read_table(spark, data_dir, "sensor_samples"))
     return publishing_shifts(samples, Windowing(HOUR))
 
 
 def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A user's own function over each minute and type, here a trimmed mean and the largest jump."""
+    """A user's own function over each minute and type, here a trimmed mean and the largest jump.
+
+    It is the pattern for figures that SQL cannot express. Temperature and humidity each give a row
+    where the minute has at least three of their values.
+    """
     windowed = with_window_start(named_readings(spark, data_dir))
     return apply_window_function(windowed, TRIMMED_MEAN_AND_JUMP)

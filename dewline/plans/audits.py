@@ -9,27 +9,46 @@ from dewline.sources.tables import read_table
 
 
 def event_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how often tolerant decoding loses each field, and why."""
+    """Per day, how often tolerant decoding loses each field, and why.
+
+    A firmware fault that garbles one field fails no job, but shows here. Each JSON object counts
+    once per field, as absent, null, valid or invalid.
+    """
     return audits.field_outcomes(input_topic(data_dir).read(spark))
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that devices send but the fixed schema ignores, and since when."""
+    """The fields that devices send but the fixed schema ignores, and since when.
+
+    They are candidates for the schema, or mistakes: ``resembles`` names the schema field that
+    differs only in case.
+    """
     return audits.unexpected_fields(input_topic(data_dir).read(spark))
 
 
 def record_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The input topic's load per key, and the keys that disagree with their payloads."""
+    """The input topic's load per key, and the keys that disagree with their payloads.
+
+    Keys decide a record's partition, so a large share means a hot partition and a wrong key a
+    misrouted record.
+    """
     return audits.key_load(input_topic(data_dir).read(spark))
 
 
 def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and type, the readings with missing times, missing values or impossible humidity."""
+    """Per day and type, the readings with missing times, missing values or impossible humidity.
+
+    It points to the types whose sensors need attention. A reading may have several faults;
+    ``clean`` counts those with none.
+    """
     return audits.reading_faults(named_readings(spark, data_dir))
 
 
 def unknown_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unregistered ids behind 'UNKNOWN', and whether a staged change would register them."""
+    """The unregistered ids behind 'UNKNOWN', and whether a staged change would register them.
+
+    It tells which ids to register first. Readings without an id share one row.
+    """
     return audits.unregistered_types(
         read_table(spark, data_dir, "iot_readings"),
         read_table(spark, data_dir, "device_types"),
@@ -38,6 +57,10 @@ def unknown_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_type_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which registered types are unused or silent, and which are merged by a shared name."""
+    """Which registered types are unused or silent, and which are merged by a shared name.
+
+    It finds entries to retire and names to tell apart. A type is silent if it sent nothing in the
+    feed's last ten minutes.
+    """
     readings = read_table(spark, data_dir, "iot_readings")
     return audits.type_activity(readings, read_table(spark, data_dir, "device_types"))

@@ -23,7 +23,11 @@ def results_table(spark: SparkSession, folder: str) -> VersionedTable:
 def merge_late_corrections(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Store the on-time minute results, repair them with late readings, and show each repair."""
+    """Store the on-time minute results, repair them with late readings, and show each repair.
+
+    A stream trades completeness for speed, and this wins it back. Only minutes with a late reading
+    are computed again; those that had no other reading are inserts.
+    """
     table = results_table(spark, folder or work_folder(spark, "corrected-results"))
     flagged = flag_late(with_window_start(named_readings(spark, data_dir)))
     table.replace(group_figures(flagged.where("NOT is_late"), RESULT_KEYS))
@@ -35,7 +39,11 @@ def merge_late_corrections(
 def restate_aggregates_after_upsert(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Store the minute results, move them to the upserted names, and show the rows that changed."""
+    """Store the minute results, move them to the upserted names, and show the rows that changed.
+
+    After types are registered or renamed, groups split and merge, so relabelling stored rows is not
+    enough. Only the groups that gain or lose readings are computed again.
+    """
     table = results_table(spark, folder or work_folder(spark, "restated-results"))
     windowed = with_window_start(read_table(spark, data_dir, "iot_readings"))
     old_types = read_table(spark, data_dir, "device_types")

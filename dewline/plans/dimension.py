@@ -20,7 +20,11 @@ _HISTORY = (
 def load_device_types(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Load the dimension afresh as a commented table and list it; a violation leaves it empty."""
+    """Load the dimension afresh as a commented table and list it; a violation leaves it empty.
+
+    Ids must be unique and names present and short enough, or every later lookup would be wrong.
+    What breaks these rules is reported in the store's ``violations``.
+    """
     store = DimensionStore(spark, folder or work_folder(spark, "dimension"))
     store.load(read_table(spark, data_dir, "device_types"))
     store.register(CATALOG_TABLE)
@@ -30,7 +34,11 @@ def load_device_types(
 def upsert_device_types(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Merge the staged changes into a stored copy of the dimension, and show each id's outcome."""
+    """Merge the staged changes into a stored copy of the dimension, and show each id's outcome.
+
+    This is how types are registered and renamed. A batch with a faulty row is refused whole and
+    reported in the store's ``refused``; of the other changes, an id's latest wins.
+    """
     before = read_table(spark, data_dir, "device_types")
     store = DimensionStore(spark, folder or work_folder(spark, "dimension"))
     store.adopt(before)
@@ -39,7 +47,11 @@ def upsert_device_types(
 
 
 def validate_device_type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged changes that an upsert would refuse, each with its reason."""
+    """The staged changes that an upsert would refuse, each with its reason.
+
+    Run it before an upsert, to tell submitters what to fix. Sound rows that share a batch with a
+    faulty one have the reason 'batch_refused'.
+    """
     changes = read_table(spark, data_dir, "device_type_changes")
     return dimension.refused_changes(changes).drop("changed_at")
 
@@ -47,7 +59,11 @@ def validate_device_type_changes(spark: SparkSession, data_dir: str) -> DataFram
 def device_type_name_history(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Store every name that each type has had, with the period in which it was valid."""
+    """Store every name that each type has had, with the period in which it was valid.
+
+    An upsert overwrites names, while published results keep the old ones. The history tells which
+    types stood behind a name at a given time.
+    """
     initial = read_table(spark, data_dir, "device_types")
     table = VersionedTable(spark, folder or work_folder(spark, "name-history"), _HISTORY)
     table.replace(dimension.name_history(initial, valid_changes(spark, data_dir)))

@@ -11,7 +11,11 @@ from dewline.sources.tables import read_table
 
 
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every typed reading with its type's name, which is null for an unknown type."""
+    """Every typed reading with its type's name, which is null for an unknown type.
+
+    This is the main job's lookup on its own, for analyses of single readings. No reading is
+    dropped, repeated or cleaned.
+    """
     enriched = type_names(spark, data_dir).join(read_table(spark, data_dir, "iot_readings"))
     return enriched.select(
         "reading_id", "event_time", "type_id", "type_name", "temperature", "humidity"
@@ -19,20 +23,32 @@ def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_as_of_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with the name that the changing dimension held when it was received."""
+    """Every reading with the name that the changing dimension held when it was received.
+
+    Unlike a join with today's dimension, this gives the same answer after later renames.
+    ``change_id`` points to the change that set the name.
+    """
     enriched = _named_on_receipt(spark, data_dir)
     return enriched.select("reading_id", "type_id", "proc_time", "type_name", "change_id")
 
 
 def enrich_with_lookup_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with the name that a ten-minute cache gives it, and whether it was stale."""
+    """Every reading with the name that a ten-minute cache gives it, and whether it was stale.
+
+    It measures what caching lookups costs in accuracy. A type's entry, even an empty one, serves
+    for ten minutes from its load, however often it is used.
+    """
     readings = read_table(spark, data_dir, "iot_readings")
     initial, changes = type_names(spark, data_dir), valid_changes(spark, data_dir)
     return enrich_through_cache(readings, initial, changes)
 
 
 def minute_aggregates_across_renames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minute results under a changing dimension, where a rename splits its minute."""
+    """The minute results under a changing dimension, where a rename splits its minute.
+
+    It explains results that a live job published under names that have changed since. Each reading
+    goes by the name in force when it was received.
+    """
     results = published(window_figures(_named_on_receipt(spark, data_dir)))
     return results.select(*RESULT_KEYS, "readings", *FIGURES)
 

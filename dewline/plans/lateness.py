@@ -12,7 +12,11 @@ from dewline.sources.tables import read_table
 
 
 def replay_minute_aggregates_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the main job publishes if records arrive one by one and late ones are dropped."""
+    """What the main job publishes if records arrive one by one and late ones are dropped.
+
+    Micro-batches are more lenient than that, so this is the most that the watermark can lose. It
+    also reproduces the output of a job that works record by record.
+    """
     readings = stage(decode_events(input_topic(data_dir).read(spark)), "decoded")
     kept = publishable(readings, arrival="record_offset")
     results = published(window_figures(type_names(spark, data_dir).join(kept)))
@@ -22,35 +26,62 @@ def replay_minute_aggregates_in_order(spark: SparkSession, data_dir: str) -> Dat
 
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that a live job drops because their minute had already closed."""
+    """The readings that a live job drops because their minute had already closed.
+
+    A stream keeps no trace of them. Each comes with the watermark that it met, and how far that was
+    past the end of its minute.
+    """
     return lateness.late_arrivals(read_table(spark, data_dir, "iot_readings"))
 
 
 def late_loss_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each type's loss to lateness under one shared watermark, and under one per type id."""
+    """Each type's loss to lateness under one shared watermark, and under one per type id.
+
+    A large difference means that a slow type is overtaken by faster ones and would gain from a job
+    of its own. ``lost_windows`` counts the minutes that lost all their readings.
+    """
     return lateness.loss_by_type(named_readings(spark, data_dir))
 
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many readings and minutes each of several watermark delays would lose."""
+    """How many readings and minutes each of several watermark delays would lose.
+
+    A longer delay loses less and publishes later; this shows where to set it.
+    """
     return lateness.delay_sweep(read_table(spark, data_dir, "iot_readings"))
 
 
 def window_close_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reading that closes each minute, and how long the minute's result had to wait for it."""
+    """The reading that closes each minute, and how long the minute's result had to wait for it.
+
+    Only new readings move the watermark, so quiet spells delay results. A fast clock closes a
+    minute early, which makes its latency negative.
+    """
     return lateness.close_latency(read_table(spark, data_dir, "iot_readings"))
 
 
 def open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that would stay unpublished if the feed stopped at each full hour."""
+    """The windows that would stay unpublished if the feed stopped at each full hour.
+
+    It shows how many readings a stalled feed leaves waiting in the job's state, out of consumers'
+    sight.
+    """
     return lateness.open_at_stops(named_readings(spark, data_dir))
 
 
 def fast_clock_damage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings stamped in the future, and how many others each of them made late."""
+    """The readings stamped in the future, and how many others each of them made late.
+
+    One wrong clock moves the watermark of the whole fleet. A late reading is blamed on the first
+    reading that brought the greatest event time before it.
+    """
     return lateness.fast_clocks(read_table(spark, data_dir, "iot_readings"))
 
 
 def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles per type of the delay between event time and processing time."""
+    """Exact percentiles per type of the delay between event time and processing time.
+
+    They show which types have links too slow for a watermark delay of five seconds. Delays from
+    wrong clocks count as they are.
+    """
     return lateness.delay_percentiles(named_readings(spark, data_dir))

@@ -20,27 +20,44 @@ from dewline.streaming.progress import Step, steps_table
 def stream_minute_aggregates(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Run the main job over the waiting records, and return what it has published."""
+    """Run the main job over the waiting records, and return what it has published.
+
+    Records that wait together go into one micro-batch, so none of them is late. The newest minutes
+    stay open until a later run on the same ``folder`` closes them.
+    """
     settings = job_settings(data_dir, folder or work_folder(spark, "main-job"))
     MainJob(spark, settings).catch_up()
     return decode_keyed_results(settings.sink.read(spark))
 
 
 def stream_restart_minute_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job once per day of records, resuming each time, and return its output."""
+    """Run the main job once per day of records, resuming each time, and return its output.
+
+    This rehearses scheduled runs or redeployments on stored history: open minutes carry over,
+    records for minutes that an earlier day closed are dropped, and nothing is published twice.
+    """
     settings = job_settings(data_dir, work_folder(spark, "main-job"))
     _run_day_by_day(spark, settings)
     return decode_keyed_results(settings.sink.read(spark))
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job's input, watermark, drops, state and duration per step of a daily replay."""
+    """The main job's input, watermark, drops, state and duration per step of a daily replay.
+
+    Use it to size a deployment, and to see how much state and how many drops to expect. There is
+    one row per micro-batch; a day usually takes one to read its records and one to close its
+    minutes.
+    """
     settings = job_settings(data_dir, work_folder(spark, "main-job"))
     return steps_table(spark, _run_day_by_day(spark, settings))
 
 
 def samples_to_aggregates_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up the dimension, publish the samples, run the main job and read its output topic."""
+    """Set up the dimension, publish the samples, run the main job and read its output topic.
+
+    Every part works through its real interface, so this shows whether they fit together. The result
+    is the messages as a consumer sees them, without dates.
+    """
     folder = work_folder(spark, "end-to-end")
     settings = replace(
         job_settings(data_dir, folder),

@@ -11,7 +11,11 @@ from dewline.windowing import Windowing
 
 
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly results of all types, grouped into five climate regimes."""
+    """The hourly results of all types, grouped into five climate regimes.
+
+    It shows which types live in similar conditions, and when one leaves its usual regime. Regimes
+    are k-means clusters of mean temperature and median humidity, numbered from the coldest.
+    """
     hours = window_figures(named_readings(spark, data_dir), Windowing(HOUR))
     return clustering.climate_regimes(
         hours.select("window_start", "type_name", "avg_temperature", "median_humidity")
@@ -19,19 +23,31 @@ def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_unknown_device_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likeliest registered type for each reading whose own type is not registered."""
+    """The likeliest registered type for each reading whose own type is not registered.
+
+    It is a hint for whoever has to identify such devices. Each registered type is modelled by its
+    usual temperature and humidity, and glitch readings are left out.
+    """
     readings, names = read_table(spark, data_dir, "iot_readings"), type_names(spark, data_dir)
     classes = type_inference.fit_classes(readings, names)
     return type_inference.suggest_types(readings, names, classes)
 
 
 def impute_missing_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A humidity for each reading that lacks one, from how it follows temperature in its type."""
+    """A humidity for each reading that lacks one, from how it follows temperature in its type.
+
+    It completes the data for consumers that cannot handle holes. ``training_rows`` tells how far to
+    trust an estimate; a type that never sends humidity gets none.
+    """
     readings = read_table(spark, data_dir, "iot_readings")
     return imputation.estimate_humidity(readings, imputation.fit_humidity_lines(readings))
 
 
 def forecast_hourly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each type's last hours of mean temperature, beside a forecast from its daily cycle."""
+    """Each type's last hours of mean temperature, beside a forecast from its daily cycle.
+
+    The last six hours are held out from training, so the result shows whether the forecast can be
+    trusted. The baseline to beat is the type's earlier mean.
+    """
     readings = read_table(spark, data_dir, "iot_readings")
     return forecast.backtest(readings, type_names(spark, data_dir))

@@ -9,28 +9,48 @@ from dewline.plans.inputs import named_readings
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outages: stretches of ten or more minutes in which a type has no reading."""
+    """Outages: stretches of ten or more minutes in which a type has no reading.
+
+    An empty minute has no result, so outages are otherwise easy to miss. Only stretches between two
+    readings count.
+    """
     windowed = with_window_start(named_readings(spark, data_dir))
     return series.gaps(windowed.select("type_name", "window_start").distinct())
 
 
 def gap_filled_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each type's minute results for charts, carried across holes of up to five minutes."""
+    """Each type's minute results for charts, carried across holes of up to five minutes.
+
+    ``minutes_carried`` is zero for a real result. Longer holes stay wholly empty, so that outages
+    remain visible.
+    """
     return series.fill_short_holes(window_figures(named_readings(spark, data_dir)))
 
 
 def day_over_day_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each minute's result beside the one with the same label and type a day earlier."""
+    """Each minute's result beside the one with the same label and type a day earlier.
+
+    That takes the daily cycle out of the comparison. Where the earlier minute had no readings,
+    nothing stands in for it.
+    """
     return series.beside_previous_day(window_figures(named_readings(spark, data_dir)))
 
 
 def most_humid_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most humid minutes of each day and type."""
+    """The three most humid minutes of each day and type.
+
+    They are the first places to look for condensation. Minutes rank by their median, so a single
+    glitch does not decide.
+    """
     return series.most_humid(window_figures(named_readings(spark, data_dir)))
 
 
 def smoothed_minute_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each type's minute temperatures, smoothed with a half-life of ten minutes."""
+    """Each type's minute temperatures, smoothed with a half-life of ten minutes.
+
+    It shows the trend where few readings make single minutes noisy. The weights go by elapsed time,
+    so little survives a long gap.
+    """
     minutes = (
         with_window_start(named_readings(spark, data_dir))
         .where("temperature IS NOT NULL")

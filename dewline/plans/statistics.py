@@ -18,24 +18,40 @@ _SKETCHES = (
 
 
 def type_climate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each type's mean and deviation of temperature and humidity, and their correlation."""
+    """Each type's mean and deviation of temperature and humidity, and their correlation.
+
+    They are a first description of what each type measures. Glitches count;
+    ``sigma_clipped_profiles`` leaves them out.
+    """
     return profiles.climate_profiles(named_readings(spark, data_dir))
 
 
 def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The glitch readings, found by their distance from their type's daily median."""
+    """The glitch readings, found by their distance from their type's daily median.
+
+    A single glitch can ruin a minute's mean. The score is the modified z-score, which glitches
+    themselves barely affect. Days with under ten readings or no spread are not judged.
+    """
     return profiles.daily_outliers(named_readings(spark, data_dir))
 
 
 def sigma_clipped_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each type's normal temperature, after removing outliers until none is left."""
+    """Each type's normal temperature, after removing outliers until none is left.
+
+    It is a baseline for thresholds that glitches cannot distort. An outlier lies more than three
+    standard deviations from the mean of the values still kept.
+    """
     return sigma_clip(named_readings(spark, data_dir))
 
 
 def approx_daily_quantiles(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Store hourly temperature sketches per type, and answer daily quantiles from them alone."""
+    """Store hourly temperature sketches per type, and answer daily quantiles from them alone.
+
+    The sketches stay small however busy the feed is, and can outlive the readings. The 5th, 50th
+    and 95th percentile are each within two points of rank.
+    """
     folder = folder or work_folder(spark, "temperature-sketches")
     table = VersionedTable(spark, folder, _SKETCHES, partition_by=["event_date"])
     table.replace(sketches.temperature_sketches(_by_hour(spark, data_dir)))
@@ -43,7 +59,10 @@ def approx_daily_quantiles(
 
 
 def approx_window_state_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct values an exact streaming median must remember per hourly window."""
+    """About how many distinct values an exact streaming median must remember per hourly window.
+
+    It helps to choose the main job's ``median`` setting before state becomes a problem.
+    """
     return sketches.median_state_size(_by_hour(spark, data_dir))
 
 

@@ -29,7 +29,11 @@ _DELIVERED = "reading_id BIGINT, delivery_date DATE, type_id BIGINT, type_name S
 def stream_enriched_archive(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Land the input topic in a table of decoded, named readings that is divided by date."""
+    """Land the input topic in a table of decoded, named readings that is divided by date.
+
+    A topic's retention is short and its JSON slow to read; the archive is what later analyses use.
+    It keeps late readings and retries, and stores each row's processing time.
+    """
     decoded = decode_events(input_topic(data_dir).read_stream(spark))
     rows = ingest.archive_rows(decoded, type_names(spark, data_dir))
     archive = _appended(rows, folder or work_folder(spark, "archive"), ["event_date"])
@@ -39,7 +43,11 @@ def stream_enriched_archive(
 def stream_dedup_event_records(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, memory: timedelta = DAY
 ) -> DataFrame:
-    """Pass on each reading of the input topic once, however often its producer retried."""
+    """Pass on each reading of the input topic once, however often its producer retried.
+
+    Retries would otherwise weigh double in the figures. Readings are equal if their four decoded
+    fields are, and are remembered for ``memory`` of event time, also across restarts.
+    """
     folder = folder or work_folder(spark, "distinct-readings")
     table = BatchTable(spark, f"{folder}/table", ingest.DISTINCT_READINGS)
     decoded = decode_events(input_topic(data_dir).read_stream(spark))
@@ -50,7 +58,11 @@ def stream_dedup_event_records(
 def stream_dimension_refresh(
     spark: SparkSession, data_dir: str, *, reuse_names_for: timedelta = timedelta(0)
 ) -> DataFrame:
-    """Name daily deliveries of readings while the dimension is upserted between them."""
+    """Name daily deliveries of readings while the dimension is upserted between them.
+
+    New readings get new names, while earlier output stays as it was. A day's readings see the
+    changes made before that day. Reusing names, say for ten minutes, spares the dimension's source.
+    """
     folder = work_folder(spark, "dimension-refresh")
     store = DimensionStore(spark, f"{folder}/dimension")
     store.adopt(read_table(spark, data_dir, "device_types"))
@@ -69,7 +81,11 @@ def stream_dimension_refresh(
 
 
 def stream_late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divert the readings for closed minutes out of daily deliveries, and return them."""
+    """Divert the readings for closed minutes out of daily deliveries, and return them.
+
+    They can then be corrected for instead of being lost. A delivery is judged by the watermark that
+    the earlier ones left, and its other readings go to a second table.
+    """
     folder = work_folder(spark, "late-split")
     split = ingest.LateSplit(spark, folder)
     readings = read_table(spark, data_dir, "iot_readings")
@@ -82,7 +98,11 @@ def stream_late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_health(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Keep hourly counts of received, rejected, unmatched and incomplete records."""
+    """Keep hourly counts of received, rejected, unmatched and incomplete records.
+
+    It is the table to watch for trouble at the senders. Hours go by time of arrival, which even an
+    unreadable record has.
+    """
     records = input_topic(data_dir).read_stream(spark)
     hours = views.ingest_health(records, type_names(spark, data_dir))
     return _upserted(hours, folder or work_folder(spark, "ingest-health"), ["hour_start"])
@@ -91,7 +111,10 @@ def stream_ingest_health(
 def stream_latest_reading(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Keep the newest reading of every type id; late arrivals never set it back."""
+    """Keep the newest reading of every type id; late arrivals never set it back.
+
+    It answers what each type reports right now without a look at the history.
+    """
     readings = stream_table(spark, data_dir, "iot_readings")
     latest = views.latest_readings(readings, type_names(spark, data_dir))
     return _upserted(latest, folder or work_folder(spark, "latest-readings"), ["type_id"])
@@ -100,7 +123,11 @@ def stream_latest_reading(
 def stream_running_daily_aggregates(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Keep each day's mean temperature and median humidity per type, late readings included."""
+    """Keep each day's mean temperature and median humidity per type, late readings included.
+
+    Today's figures are available before the day ends, and each delivery writes only the rows that
+    it changed.
+    """
     days = views.daily_figures(named_stream(spark, data_dir))
     folder = folder or work_folder(spark, "daily-results")
     return _upserted(days, folder, ["event_date", "type_name"])
@@ -109,7 +136,10 @@ def stream_running_daily_aggregates(
 def stream_sliding_aggregates(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Publish, every minute, each type's figures over the last five minutes."""
+    """Publish, every minute, each type's figures over the last five minutes.
+
+    They are steadier than single minutes and just as fresh.
+    """
     sliding = Windowing(length=5 * MINUTE, slide=MINUTE)
     figures = windows.closed_window_figures(named_stream(spark, data_dir), sliding).select(
         "window_start", "window_end", "type_name", "readings", "avg_temperature", "median_humidity"
@@ -120,7 +150,11 @@ def stream_sliding_aggregates(
 def stream_approx_median_humidity(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Publish minute results with an approximate median, from a small summary per open window."""
+    """Publish minute results with an approximate median, from a small summary per open window.
+
+    Choose it where state must stay small whatever the values are. The median is within one point of
+    rank.
+    """
     figures = windows.closed_window_figures(named_stream(spark, data_dir), approximate_median=True)
     median = F.col("median_humidity").alias("approx_median_humidity")
     results = figures.select(*schemas.RESULT_KEYS, "avg_temperature", "humidity_values", median)
@@ -130,7 +164,11 @@ def stream_approx_median_humidity(
 def stream_raw_sample_aggregates(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Publish exact minute results of unrounded measurements, where no two values need be alike."""
+    """Publish exact minute results of unrounded measurements, where no two values need be alike.
+
+    The main job relies on two-decimal values to keep a window's state small. This job needs no such
+    promise, at the price of a state row per distinct value.
+    """
     folder = folder or work_folder(spark, "raw-results")
     table = BatchTable(spark, f"{folder}/table", schemas.UNROUNDED_RESULTS)
     samples = type_names(spark, data_dir).join(stream_table(spark, data_dir, "sensor_samples"))
@@ -142,7 +180,11 @@ def stream_raw_sample_aggregates(
 def stream_activity_sessions(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Publish the figures of each type's spells of activity, once silence has ended them."""
+    """Publish the figures of each type's spells of activity, once silence has ended them.
+
+    Sessions suit devices that report in bursts better than fixed minutes do. A pause of more than
+    five minutes starts a new one.
+    """
     sessions = windows.closed_sessions(named_stream(spark, data_dir))
     return _appended(sessions, folder or work_folder(spark, "sessions"))
 
@@ -150,7 +192,11 @@ def stream_activity_sessions(
 def stream_custom_window_function(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Run a user's own function once per closed minute, here a time-weighted temperature."""
+    """Run a user's own function once per closed minute, here a time-weighted temperature.
+
+    The function sees the whole minute even if its readings came in several deliveries. Weighting by
+    time keeps a burst of readings from outvoting a long quiet stretch.
+    """
     folder = folder or work_folder(spark, "weighted-temperatures")
     function = TIME_WEIGHTED_TEMPERATURE
     table = BatchTable(spark, f"{folder}/table", function.result_schema)
@@ -162,7 +208,11 @@ def stream_custom_window_function(
 def stream_humidity_alerts(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Raise an alert while a type's median humidity stays above 70 for three minutes or more."""
+    """Raise an alert while a type's median humidity stays above 70 for three minutes or more.
+
+    Lasting damp matters where a single humid minute does not. An alert is one row that grows while
+    it lasts; a dry or an empty minute ends it.
+    """
     folder = folder or work_folder(spark, "humidity-alerts")
     alerts = HumidityAlerts(spark, f"{folder}/table")
     alerts.start(named_stream(spark, data_dir), _run_in(folder)).awaitTermination()

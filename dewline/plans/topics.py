@@ -22,14 +22,22 @@ _HISTORY = (
 def decode_event_records(
     spark: SparkSession, data_dir: str, *, counts: Observation | str = events.DECODING_METRICS
 ) -> DataFrame:
-    """The input topic as typed readings; unreadable records are skipped and go into ``counts``."""
+    """The input topic as typed readings; unreadable records are skipped and go into ``counts``.
+
+    This is what the main job sees, and the place to start when a result looks wrong. Retries stay
+    in, and a bad id or measurement is null.
+    """
     return events.decode_events(input_topic(data_dir).read(spark), counts)
 
 
 def quarantine_event_records(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Store the records that decoding skips, with reasons, so that their senders can be fixed."""
+    """Store the records that decoding skips, with reasons, so that their senders can be fixed.
+
+    Keys and values are kept unchanged for a later replay. The reason is 'empty', 'not_object',
+    'missing_event_time' or 'bad_event_time'.
+    """
     table = VersionedTable(spark, folder or work_folder(spark, "quarantine"), _QUARANTINE)
     table.replace(events.rejected_events(input_topic(data_dir).read(spark)))
     return table.read()
@@ -38,7 +46,11 @@ def quarantine_event_records(
 def publish_sensor_samples(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Publish raw measurements in the input topic's wire format, and show what the topic holds."""
+    """Publish raw measurements in the input topic's wire format, and show what the topic holds.
+
+    This feeds the main job from stored data. Every sample becomes a record, keyed by its type id; a
+    second run on the same ``folder`` appends them again.
+    """
     topic = FolderTopic(folder or work_folder(spark, "published-samples"))
     topic.append(events.encode_samples(raw_samples(spark, data_dir)))
     sent = topic.read(spark).withColumn("event", F.from_json("record_value", _WIRE_EVENT))
@@ -46,19 +58,31 @@ def publish_sensor_samples(
 
 
 def replay_aggregate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The output topic from its beginning as typed results, repeated messages included."""
+    """The output topic from its beginning as typed results, repeated messages included.
+
+    This is what consumers have received. Messages without a real ``HH:mm`` label or a name are
+    skipped.
+    """
     return _messages(spark, data_dir).select("record_offset", "appended_at", *schemas.RESULT_FIELDS)
 
 
 def dedup_aggregate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The output topic without the copies that resubmitted jobs left on it."""
+    """The output topic without the copies that resubmitted jobs left on it.
+
+    A job that is started again without its checkpoint republishes its history. Messages count as
+    copies only if all four fields agree, since a label and name alone recur every day.
+    """
     return results.collapse_copies(_messages(spark, data_dir))
 
 
 def restore_aggregate_dates(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Store the output topic's dateless messages as a dated history; set undatable ones aside."""
+    """Store the output topic's dateless messages as a dated history; set undatable ones aside.
+
+    A live job sends a minute's result one to three minutes after the minute starts, so the time of
+    appending reveals the date. The first such message of each minute and name counts.
+    """
     folder = folder or work_folder(spark, "dated-results")
     dated = materialize(results.date_messages(_messages(spark, data_dir)))
     undatable = VersionedTable(spark, f"{folder}/undatable", schemas.RECORDS)

@@ -28,4 +28,4 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
 def test_the_documentation_describes_every_query():
     documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     for name, query in QUERIES.items():
-        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in documentation
+        assert f"### {name}\n\n{query.__doc__.splitlines()[0]}" in documentation
