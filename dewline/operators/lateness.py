@@ -16,7 +16,7 @@ from dewline.operators.closings import arrivals_per_tick, closings, flag_late
 from dewline.operators.lookup import Lookup
 from dewline.operators.quantiles import nearest_rank, order_statistics
 from dewline.operators.ranges import max_before, with_running
-from dewline.sources.files import materialize
+from dewline.sources.files import materialize, stage
 from dewline.windowing import BY_MINUTE, Windowing
 
 SWEPT_DELAY_SECONDS = (0, 1, 5, 15, 30, 60, 300, 3600)
@@ -43,19 +43,19 @@ def fast_clocks(
     """The readings stamped in the future, and how many were late while each set the watermark."""
     event_time, newest_seen = F.col("event_time"), F.col("newest_seen")
     is_fast = event_time > F.col("proc_time") + tolerance
-    involved = materialize(
-        _with_newest_seen(readings, windowing)
-        .where(F.col("is_late") | is_fast)
-        .select("reading_id", "type_id", "event_time", "proc_time", "newest_seen", "is_late")
+    judged = _with_newest_seen(readings, windowing).select(
+        "reading_id", "type_id", "event_time", "proc_time", "newest_seen", "is_late"
     )
-    followers = involved.where("is_late").groupBy(newest_seen.alias("time_set")).count()
+    involved = stage(judged.where(F.col("is_late") | is_fast), "late-or-fast")
+    followers = involved.where("is_late").groupBy(newest_seen.alias("event_time")).count()
     # Only the first reading with a new greatest event time sets the watermark, so that time
-    # identifies it.
-    time_set = F.when(newest_seen.isNull() | (event_time > newest_seen), event_time)
-    fast = involved.where(is_fast).withColumn("time_set", time_set)
+    # identifies it, and the join has no repeated keys.
+    sets_watermark = newest_seen.isNull() | (event_time > newest_seen)
+    fast = involved.where(is_fast)
     return (
-        Lookup.of(followers, "time_set")
-        .join(fast)
+        fast.where(sets_watermark)
+        .join(followers, "event_time", "left")
+        .unionByName(fast.where(~sets_watermark), allowMissingColumns=True)
         .select(
             "reading_id",
             "type_id",

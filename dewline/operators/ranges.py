@@ -131,7 +131,9 @@ def _with_range(rows: DataFrame, place: Column, cuts: DataFrame, max_cuts: int)
     for bit in reversed(range(max_cuts.bit_length())):
         beyond = F.col("_place") >= F.get("_cuts", passed + (2**bit - 1))
         rows = rows.withColumn("_range", F.when(beyond, passed + 2**bit).otherwise(passed))
-    return rows.drop("_cuts", "_place")
+    # The optimizer traces a join key back by substituting each step into the next, which takes
+    # exponential time. It does not look below a generator.
+    return rows.drop("_cuts", "_place").withColumn("_range", F.explode(F.array(passed)))
 
 
 def _carried(

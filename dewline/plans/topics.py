@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dewline import schemas
 from dewline.operators import events, results
 from dewline.plans.inputs import input_topic, raw_samples
-from dewline.sources.files import materialize, work_folder
+from dewline.sources.files import stage, work_folder
 from dewline.sources.stored import VersionedTable
 from dewline.sources.tables import table_path
 from dewline.sources.topics import FolderTopic
@@ -84,7 +84,7 @@ def restore_aggregate_dates(
     appending reveals the date. The first such message of each minute and name counts.
     """
     folder = folder or work_folder(spark, "dated-results")
-    dated = materialize(results.date_messages(_messages(spark, data_dir)))
+    dated = stage(results.date_messages(_messages(spark, data_dir)), "dated-messages")
     undatable = VersionedTable(spark, f"{folder}/undatable", schemas.RECORDS)
     undatable.replace(dated.where(F.isnull("window_start")))
     history = VersionedTable(spark, f"{folder}/history", _HISTORY)

@@ -3,6 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from dewline.operators.ranges import join_as_of, max_before, min_after, position, with_running
+from dewline.sources.tables import read_table
 from tests.rows import frame, tuples
 from tests.sessions import settings_in
 
@@ -37,6 +38,13 @@ def test_a_single_key_is_shared_among_all_tasks(spark, large_scale):
         assert max(size for _, size in per_task.collect()) < 20_000 / 3
 
 
+def test_the_cuts_of_a_large_cluster_can_be_planned(spark, data_root, large_scale):
+    readings = read_table(spark, str(data_root / "sf0.001"), "iot_readings").select("reading_id")
+    with settings_in(spark, {"spark.sql.shuffle.partitions": "10000"}):
+        numbered = tuples(with_running(readings, {"place": position()}, order=["reading_id"]))
+    assert [place for _, place in numbered] == list(range(1, readings.count() + 1))
+
+
 def test_as_of_join_takes_the_last_version_at_or_before_each_row(spark, any_scale):
     chance = random.Random(6)
     times = [chance.choice([50, chance.randrange(100)]) for _ in range(1500)]
