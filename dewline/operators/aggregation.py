@@ -18,7 +18,8 @@ from dewline.windowing import BY_MINUTE, Windowing
 class Feed:
     """Where a feed keeps what the aggregation needs, as column names or expressions.
 
-    ``prepare`` may reshape the rows first. The key comes out in the column ``key_name``.
+    ``prepare`` may reshape the rows first. The key comes out in the column ``key_name``, and the
+    event time is a TIMESTAMP_NTZ that means UTC.
     """
 
     key: ColumnOrName = "type_name"

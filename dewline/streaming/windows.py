@@ -1,7 +1,7 @@
 """Event-time windows and sessions over a stream. In append mode each is emitted once, on closing.
 
 Spark moves the watermark between micro-batches, so a reading is late only if an earlier micro-batch
-closed its window. The watermark starts at 1970, which makes all event times before that late.
+closed its window. The watermark starts at 1970, so windows that end before that count as closed.
 """
 
 from datetime import timedelta
@@ -92,7 +92,10 @@ def start_fine_figures(
 
 
 def closed_sessions(
-    named: DataFrame, gap: timedelta = 5 * MINUTE, delay: timedelta = BY_MINUTE.delay
+    named: DataFrame,
+    gap: timedelta = 5 * MINUTE,
+    delay: timedelta = BY_MINUTE.delay,
+    approximate_median: bool = False,
 ) -> DataFrame:
     """The figures of each spell in which a name's readings are at most ``gap`` apart."""
     return (
@@ -101,7 +104,7 @@ def closed_sessions(
         .agg(
             F.min("event_time").alias("session_start"),
             F.max("event_time").alias("last_event_time"),
-            *running_figures(),
+            *running_figures(approximate_median),
         )
         .drop("session_window", "temperature_values", "humidity_values")
     )

@@ -8,6 +8,10 @@ import numpy as np
 import pytest
 
 from dewline.plans import statistics, streams
+from dewline.plans.inputs import named_stream
+from dewline.sources.stored import BatchTable
+from dewline.streaming.runs import Run
+from dewline.streaming.windows import closed_sessions
 from tests import odd_fleet
 from tests.rows import at
 
@@ -70,6 +74,18 @@ def test_the_approximate_streaming_median_is_within_one_point(spark, data_dir, r
         assert_near_rank(values, row.approx_median_humidity, 0.5, tolerance=0.01)
 
 
+def test_sessions_can_take_the_approximate_median_too(spark, data_dir, readings, tmp_path):
+    groups = finite_values(readings, key=lambda time: time.replace(second=0))
+    sessions = closed_sessions(named_stream(spark, data_dir), approximate_median=True)
+    table = BatchTable(spark, str(tmp_path / "table"), sessions.schema.toDDL())
+    Run(str(tmp_path / "checkpoint")).for_each_batch(sessions, table.append).awaitTermination()
+    rows = table.read().collect()
+    assert len(rows) == len(groups)
+    for row in rows:
+        values = groups[row.session_start.replace(second=0), row.type_name]
+        assert_near_rank(values, row.median_humidity, 0.5, tolerance=0.01)
+
+
 def test_the_state_size_is_within_five_percent(spark, data_dir, readings):
     exact = defaultdict(int)
     for (hour, _), values in finite_values(readings, lambda time: time.replace(second=0)).items():
