@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from dewline import jobs, schemas
 from dewline.dimension_store import inline_changes, starter_device_types
 from dewline.operators.dimension import listing
+from dewline.operators.enrichment import RepeatedIdError
 from dewline.operators.events import decode_events, encode_samples
 from dewline.operators.results import decode_results
 from dewline.plans.catalog import QUERIES
@@ -35,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("dewline").setLevel(logging.INFO)
     try:
         args.command(build_session(), args)
-    except (CommandError, SettingsError) as error:
+    except (CommandError, FileNotFoundError, RepeatedIdError, SettingsError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -4,7 +4,7 @@ import pytest
 
 from dewline import schemas
 from dewline.cli import main
-from tests.rows import at, deliver, tuples
+from tests.rows import at, deliver, event, tuples
 
 SETTINGS = str(Path(__file__).parents[1] / "examples" / "folders.toml")
 
@@ -39,6 +39,21 @@ def test_from_an_empty_folder_to_published_results(spark, tmp_path, capsys, capl
     assert "Air Quality Monitor" in capsys.readouterr().out
 
 
+def test_batch_commands_need_a_dimension_but_no_earlier_run(spark, tmp_path, caplog):
+    deliver(tmp_path / "iot-events", schemas.RECORDS, [(0, at(), "1", event(1, at()))])
+    backfill = ["backfill", SETTINGS, str(tmp_path / "results")]
+    assert main(backfill) == 1
+    assert "no dimension has been loaded" in caplog.text
+
+    assert main(["load-types", SETTINGS, "--register", "starter_types"]) == 0
+    assert main(backfill) == 0
+    (results,) = (tmp_path / "results").iterdir()
+    assert tuples(spark.read.parquet(str(results)), "type_name", "readings") == [("Thermostat", 1)]
+    counts = "SELECT (SELECT count(*) FROM starter_types) AS types, count(*) FROM iot_aggregates"
+    assert main(["sql", SETTINGS, counts, "--output", str(tmp_path / "counts")]) == 0
+    assert tuple(spark.read.parquet(str(tmp_path / "counts")).first()) == (5, 0)
+
+
 def test_a_refused_upsert_is_an_error():
     assert main(["upsert-types", SETTINGS, "--set", "1=a", "1=b"]) == 1
 
