@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from dewline.session import BROADCAST_BYTES, UNCUT_ROWS
-from tests.sessions import local_session, settings_in
+from dewline.session import BROADCAST_BYTES, UNCUT_ROWS, settings_in
+from tests.sessions import local_session
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

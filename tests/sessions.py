@@ -1,7 +1,5 @@
 """The Spark session of the tests, and ways to disturb it."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -27,22 +25,6 @@ def local_session(folder: Path) -> SparkSession:
     return spark
 
 
-@contextmanager
-def settings_in(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change some settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def forget_last_commit(checkpoint: Path) -> None:
     """Leave a stream's checkpoint as if it had died just after storing its last micro-batch."""
     commits = checkpoint / "commits"

@@ -7,8 +7,8 @@ from dewline import schemas
 from dewline.operators.enrichment import name_lookup
 from dewline.operators.lookup import Lookup
 from dewline.operators.lookup_cache import CACHE_LIFETIME, cache_loads, enrich_through_cache
+from dewline.session import settings_in
 from tests.rows import at, frame, tuples
-from tests.sessions import settings_in
 
 LOOKUPS = "reading_id BIGINT, type_id BIGINT, proc_time TIMESTAMP_NTZ"
 

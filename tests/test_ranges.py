@@ -3,9 +3,9 @@ import random
 from pyspark.sql import functions as F
 
 from dewline.operators.ranges import join_as_of, max_before, min_after, position, with_running
+from dewline.session import settings_in
 from dewline.sources.tables import read_table
 from tests.rows import frame, tuples
-from tests.sessions import settings_in
 
 KEYS = ["hot"] * 5 + ["a", "b", "z", None]
 

@@ -6,8 +6,8 @@ import pytest
 from dewline.operators.aggregation import with_window_start
 from dewline.operators.window_functions import WindowFunction, apply_window_function
 from dewline.operators.window_library import TIME_WEIGHTED_TEMPERATURE, TRIMMED_MEAN_AND_JUMP
+from dewline.session import settings_in
 from tests.rows import at, frame, tuples
-from tests.sessions import settings_in
 
 NAMED = (
     "reading_id BIGINT, type_name STRING, event_time TIMESTAMP_NTZ, "
