@@ -51,7 +51,8 @@ def route_passages(texts: DataFrame, window: int, shard_words: int, task_words:
     passages = map_slices(
         suspects.join(by_document, "doc_id").select("key", "text", "routes"),
         partial(_cut_passages, window),
-        f"key {KEY_TYPE}, shard BIGINT, lanes BIGINT, is_reference BOOLEAN, start INT, words BINARY",
+        f"key {KEY_TYPE}, shard BIGINT, lanes BIGINT, is_reference BOOLEAN, start INT, "
+        "words BINARY, n_words BIGINT, n_bytes BIGINT",
     )
     return step(passages.withColumn("lane", bucket_of(F.col("lanes"), "key", "start")), "passages")
 
@@ -121,7 +122,8 @@ def _cut_passages(window: int, batch: pa.RecordBatch) -> list[tuple]:
     for row in batch.to_pylist():
         words = row["text"].encode().split()
         for route in row["routes"]:
-            shard, lanes, is_reference, first, last = route.values()
-            passage = b" ".join(words[first : last + window])
-            passages.append((row["key"], shard, lanes, is_reference, first, passage))
+            *destination, first, last = route.values()
+            part = words[first : last + window]
+            passage = b" ".join(part)
+            passages.append((row["key"], *destination, first, passage, len(part), len(passage)))
     return passages

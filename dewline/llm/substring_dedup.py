@@ -5,8 +5,9 @@ suffix automaton of each. Later passages stream through the automata for their m
 and every maximal match of at least the threshold's length is cut out. The automata compare the
 words themselves, so nothing is ever removed because two hashes agree.
 
-The automata are broadcast if their measured size is within ``spark.dewline.broadcastBytes``. Beyond
-that, each is copied only to the tasks whose passages are routed to it.
+The automata are broadcast if their size is sure to be within ``spark.dewline.broadcastBytes``. Beyond
+that, each shard is copied only to the tasks whose passages are routed to it. It then travels as its
+words, which take a sixth of the room, and the receiving task builds the automaton.
 """
 
 import re
@@ -34,7 +35,7 @@ from dewline.llm.frames import (
     whole_text,
 )
 from dewline.llm.passage_routes import route_passages
-from dewline.llm.suffix_automaton import SuffixAutomaton
+from dewline.llm.suffix_automaton import MAX_BYTES_PER_WORD, SuffixAutomaton
 from dewline.session import BROADCAST_BYTES
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -84,43 +85,50 @@ def _repeated_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
         raise ValueError("min_words must be positive")
     texts = keyed_texts(docs.where(F.col("doc_id").isNotNull()))
     passages = route_passages(texts, min_words, shard_words, task_words)
-    reference = passages.where("is_reference").select("shard", "key.doc_id", "words").distinct()
-    automata = step(map_groups(reference, ["shard"], _index, "shard BIGINT, packed BINARY"), "index")
-    matches = _stream_passages(passages.where(~F.col("is_reference")), automata, min_words)
+    matches = _stream_passages(passages, min_words)
     spans = matches.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return step(spans, "spans")
 
 
-def _stream_passages(passages: DataFrame, automata: DataFrame, min_words: int) -> DataFrame:
+def _stream_passages(passages: DataFrame, min_words: int) -> DataFrame:
     spark = passages.sparkSession
-    size = automata.agg(F.zeroifnull(F.sum(F.octet_length("packed")))).first()[0]
-    if size <= BROADCAST_BYTES.of(spark):
+    reference, streamed = passages.where("is_reference"), passages.where("NOT is_reference")
+    most_bytes = F.sum(MAX_BYTES_PER_WORD * (F.col("n_words") + 1) + F.col("n_bytes"))
+    fits = reference.agg(F.zeroifnull(most_bytes)).first()[0] <= BROADCAST_BYTES.of(spark)
+    shards = reference.select("shard", "lanes", "key.doc_id", "words").distinct()
+    if fits:
+        automata = map_groups(shards, ["shard"], _packed_automaton, "shard BIGINT, packed BINARY")
         shared = spark.sparkContext.broadcast(dict(automata.collect()))
-        by_shard = passages.sortWithinPartitions("shard")
+        by_shard = streamed.sortWithinPartitions("shard")
         return map_slices(by_shard, partial(_match_any_shard, shared, min_words), _MATCHES)
 
-    def match(automaton: pa.RecordBatch, lane: pa.RecordBatch) -> list[tuple]:
-        return _maximal_matches(automaton["packed"][0].as_py(), lane, min_words)
+    def match(shard: pa.RecordBatch, lane: pa.RecordBatch) -> list[tuple]:
+        return _maximal_matches(_automaton(shard), lane, min_words)
 
-    copies = automata.join(passages.select("shard", "lane").distinct(), "shard")
-    return map_group_pairs(copies, passages, ["shard", "lane"], match, _MATCHES)
+    copies = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    return map_group_pairs(copies, streamed, ["shard", "lane"], match, _MATCHES)
 
 
-def _index(shard: pa.RecordBatch) -> list[tuple]:
-    passages = zip(shard["doc_id"].to_pylist(), shard["words"].to_pylist(), strict=True)
-    return [(shard["shard"][0].as_py(), SuffixAutomaton.build(passages).pack())]
+def _automaton(shard: pa.RecordBatch) -> SuffixAutomaton:
+    owners, passages = shard["doc_id"].to_pylist(), shard["words"].to_pylist()
+    return SuffixAutomaton.build(zip(owners, passages, strict=True))
+
+
+def _packed_automaton(shard: pa.RecordBatch) -> list[tuple]:
+    return [(shard["shard"][0].as_py(), _automaton(shard).pack())]
 
 
 def _match_any_shard(automata: Broadcast, min_words: int, passages: pa.RecordBatch) -> list[tuple]:
     matches = []
     for shard in pc.unique(passages["shard"]).to_pylist():
         routed = passages.filter(pc.equal(passages["shard"], shard))
-        matches += _maximal_matches(automata.value[shard], routed, min_words)
+        matches += _maximal_matches(SuffixAutomaton.unpack(automata.value[shard]), routed, min_words)
     return matches
 
 
-def _maximal_matches(packed: bytes, passages: pa.RecordBatch, min_words: int) -> list[tuple]:
-    automaton = SuffixAutomaton.unpack(packed)
+def _maximal_matches(
+    automaton: SuffixAutomaton, passages: pa.RecordBatch, min_words: int
+) -> list[tuple]:
     matches = []
     for row in passages.select(["key", "start", "words"]).to_pylist():
         key, start, words = row.values()
