@@ -2,15 +2,13 @@
 
 import io
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from dewline.llm.arrays import to_numpy
-
 SPACE_MARK = "▁"
 
 # Field numbers and values of SentencePiece's ModelProto message.
@@ -18,14 +16,14 @@ _PIECES, _TRAINER_SPEC, _MODEL_TYPE, _PIECE_TYPE = 1, 2, 3, 3
 _UNIGRAM, _BPE = 1, 2
 _USER_DEFINED, _UNUSED = 4, 5
 
-_REMEMBERED_PAIRS = 500_000
+_CACHE_SLOTS = 1_048_573  # a prime
 
 
 class PieceModel:
-    """The pieces of a unigram or BPE model, and what it gains by putting one after another."""
+    """The pieces of a unigram or BPE model, with their kinds and scores."""
 
-    def __init__(self, proto: bytes, is_bpe: bool) -> None:
-        self.is_bpe = is_bpe
+    def __init__(self, proto: bytes) -> None:
+        self.is_bpe = _is_bpe(proto)
         self.processor = processor = SentencePieceProcessor(model_proto=proto)
         every_id = list(range(processor.vocab_size()))
         self.pieces: list[str] = processor.id_to_piece(every_id)
@@ -35,38 +33,87 @@ class PieceModel:
         self.text_ids = np.setdiff1d(np.flatnonzero(~self.is_byte & ~self.is_control), self.unknown)
         self.scores = np.array(processor.get_score(every_id))
         self.scores[self.unknown] = self.scores[self.text_ids].min() - 10
-        self._merge_scores = {self.pieces[at]: float(self.scores[at]) for at in self.text_ids}
-        self._stable_pairs: dict[int, bool] = {}
-
-    def gains(self, previous: np.ndarray, following: np.ndarray) -> np.ndarray:
-        """What each piece adds to a path that ends in ``previous``, which is unknown at the start.
-
-        A unigram model adds the piece's score. Under BPE exactly one path through a text has
-        neighbours that BPE would all leave as they are (Berglund and van der Merwe, 2023), and that
-        is the encoding, so every other step is forbidden.
-        """
-        if not self.is_bpe:
-            return self.scores[following]
-        pairs = pa.array(previous * len(self.pieces) + following).dictionary_encode()
-        distinct, known = to_numpy(pairs.dictionary).tolist(), self._stable_pairs
-        if len(known) > _REMEMBERED_PAIRS:
-            known.clear()
-        known.update((pair, self._is_stable(pair)) for pair in distinct if pair not in known)
-        stable = np.fromiter(map(known.get, distinct), bool, len(distinct))
-        return np.where(stable, 0, -math.inf)[to_numpy(pairs.indices)]
-
-    def _is_stable(self, pair: int) -> bool:
-        pieces = [self.pieces[at] for at in divmod(pair, len(self.pieces)) if at != self.unknown]
-        parts, score = list("".join(pieces)), self._merge_scores.get
-        while True:
-            merges = [score(left + right, -math.inf) for left, right in pairwise(parts)]
-            if (best := max(merges, default=-math.inf)) == -math.inf:
-                return parts == pieces
-            at = merges.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-
-
-def is_bpe_model(proto: bytes) -> bool:
+
+    def gains(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """What pieces add to paths that end in given pieces; a path starts after the unknown one."""
+        scores = self.scores
+        return _StablePairs(self) if self.is_bpe else lambda _, following: scores[following]
+
+
+class _StablePairs:
+    """The gains under BPE: nothing for a pair that BPE would leave as it is, else minus infinity.
+
+    Exactly one path through a text consists of such pairs alone (Berglund and van der Merwe, 2023),
+    and that path is its encoding.
+    """
+
+    def __init__(self, model: PieceModel) -> None:
+        ids = {model.pieces[at]: at for at in model.text_ids.tolist()}
+        scores = {piece: model.scores[at].item() for piece, at in ids.items()}
+        self.size = len(model.pieces)
+        # How each piece forms: the score of its next merge, and its outer parts until then.
+        shape = (self.size, max(map(len, ids)))
+        self.next_merge = np.full(shape, -math.inf, np.float32)
+        self.first_part, self.last_part = np.full((2, *shape), model.unknown, np.int32)
+        self.can_form = np.ones(self.size, bool)
+        joins = {self.size**2: -math.inf}
+        for piece, at in ids.items():
+            for step, (parts, score) in enumerate(_merges(piece, scores)):
+                self.next_merge[at, step] = score
+                self.first_part[at, step] = ids.get(parts[0], model.unknown)
+                self.last_part[at, step] = ids.get(parts[-1], model.unknown)
+            self.can_form[at] = len(parts) == 1
+            for left, right in ((piece[:cut], piece[cut:]) for cut in range(1, len(piece))):
+                if left in ids and right in ids:
+                    joins[ids[left] * self.size + ids[right]] = scores[piece]
+        self.joined_pairs, self.join_scores = map(np.array, zip(*sorted(joins.items()), strict=True))
+
+    @cached_property
+    def _cache(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.full(_CACHE_SLOTS, -1), np.zeros(_CACHE_SLOTS, bool)
+
+    def __call__(self, previous: np.ndarray, following: np.ndarray) -> np.ndarray:
+        cached_pairs, cached_answers = self._cache
+        pairs = previous * self.size + following
+        slots = pairs % _CACHE_SLOTS
+        stable, missed = cached_answers[slots], np.flatnonzero(cached_pairs[slots] != pairs)
+        if len(missed):
+            new, places = np.unique(pairs[missed], return_inverse=True)
+            answers = self._are_stable(*np.divmod(new, self.size))
+            cached_pairs[new % _CACHE_SLOTS], cached_answers[new % _CACHE_SLOTS] = new, answers
+            stable[missed] = answers[places]
+        return np.where(stable, 0, -math.inf)
+
+    def _are_stable(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Replay the merges of both pieces, best first, and see if one across them ever wins."""
+        stable, open_pairs = self.can_form[right], np.arange(len(left))
+        left, right = left * self.next_merge.shape[1], right * self.next_merge.shape[1]
+        while len(open_pairs):
+            in_left, in_right = self.next_merge.take(left), self.next_merge.take(right)
+            facing = self.last_part.take(left).astype(int) * self.size + self.first_part.take(right)
+            at = self.joined_pairs.searchsorted(facing)
+            across = np.where(self.joined_pairs[at] == facing, self.join_scores[at], -math.inf)
+            wins = (across > in_left) & (across >= in_right)  # a tie goes to the leftmost merge
+            stable[open_pairs[wins]] = False
+            going = ~wins & (np.maximum(in_left, in_right) > -math.inf)
+            left, right = (left + (in_left >= in_right))[going], (right + (in_left < in_right))[going]
+            open_pairs = open_pairs[going]
+        return stable
+
+
+def _merges(piece: str, scores: dict[str, float]) -> Iterator[tuple[list[str], float]]:
+    """The parts of a piece at each step of BPE, with the score of the merge that comes next."""
+    parts = list(piece)
+    while True:
+        merges = [scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
+        yield parts, (best := max(merges, default=-math.inf))
+        if best == -math.inf:
+            return
+        at = merges.index(best)
+        parts = [*parts[:at], parts[at] + parts[at + 1], *parts[at + 2 :]]
+
+
+def _is_bpe(proto: bytes) -> bool:
     """Whether a model is BPE or else unigram. Models that a lattice cannot encode are refused."""
     model_type = _UNIGRAM
     for number, value in _fields(proto):

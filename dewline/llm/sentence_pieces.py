@@ -7,12 +7,14 @@ the model's normaliser is borrowed from the SentencePiece package. Nothing is sh
 """
 
 import math
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +29,14 @@ from dewline.llm.arrays import (
     utf8_bytes,
 )
 from dewline.llm.frames import computed, slices, whole_text
-from dewline.llm.piece_model import SPACE_MARK, PieceModel, is_bpe_model
+from dewline.llm.piece_model import SPACE_MARK, PieceModel
 from dewline.llm.suffix_array import suffix_array
 
-MAX_MODEL_BYTES = 64 * 1024 * 1024
+MAX_MODEL_BYTES = 256 * 1024 * 1024
 
 # The fragments under one suffix array, unless a single one is longer.
-_LATTICE_BYTES = 1024 * 1024
+_LATTICE_BYTES = 512 * 1024
+_DECODED_ID_BYTES = 1024 * 1024
 _LAST_CHARACTER = chr(0x10FFFF)
 
 
@@ -46,9 +49,8 @@ def encode_pieces(
     A null or empty text gives no ids. Rows are encoded one by one, so repeated rows, null ids and
     empty tables need no care. A column named ``into`` is replaced.
     """
-    load = _model_loader(rows, model_file)
-    ids = computed(lambda: _Encoder(load()), whole_text(text), "ids ARRAY<INT>")["ids"]
-    return rows.withColumn(into, ids)
+    encoder = _broadcast(rows, _Encoder(PieceModel(Path(model_file).read_bytes())))
+    return rows.withColumn(into, computed(encoder, whole_text(text), "ids ARRAY<INT>")["ids"])
 
 
 def decode_pieces(
@@ -60,23 +62,23 @@ def decode_pieces(
     outside the vocabulary counts as unknown, and bytes that are no UTF-8 become U+FFFD. As in
     SentencePiece, the character U+2581 comes back as a space.
     """
-    load = _model_loader(rows, model_file)
-    data = computed(lambda: _Decoder(load()), F.col(ids), "data BINARY")["data"]
+    decoder = _broadcast(rows, _Decoder(PieceModel(Path(model_file).read_bytes())))
+    data = computed(decoder, F.col(ids), "data BINARY", _DECODED_ID_BYTES)["data"]
     return rows.withColumn(into, F.make_valid_utf8(data.cast("string")))
 
 
-def _model_loader(rows: DataFrame, model_file: str):
-    """A function that gives a task the model. Only the submitting process needs the file."""
-    proto = Path(model_file).read_bytes()
-    if len(proto) > MAX_MODEL_BYTES:
-        raise ValueError(f"{model_file} is too large to broadcast")
-    is_bpe, shared = is_bpe_model(proto), rows.sparkSession.sparkContext.broadcast(proto)
-    return lambda: PieceModel(shared.value, is_bpe)
+def _broadcast(rows: DataFrame, coder: Callable) -> Callable[[], Callable]:
+    """A function that gives a task its own copy. Only the submitting process needs the model file."""
+    packed = cloudpickle.dumps(coder)
+    if len(packed) > MAX_MODEL_BYTES:
+        raise ValueError("the model is too large to broadcast")
+    shared = rows.sparkSession.sparkContext.broadcast(packed)
+    return lambda: cloudpickle.loads(shared.value)
 
 
 class _Encoder:
     def __init__(self, model: PieceModel) -> None:
-        self.model = model
+        self.model, self.gains = model, model.gains()
         pieces = [model.pieces[at] for at in model.text_ids]
         self.depth = max(map(len, pieces))
         # The suffixes that begin with a piece lie between these two strings.
@@ -160,9 +162,9 @@ class _Encoder:
             inside = end < limits[start]
             start, piece, end = start[inside], piece[inside], end[inside]
             if offset:
-                score = scores[start - 1] + self.model.gains(last_ids[start - 1], piece)
+                score = scores[start - 1] + self.gains(last_ids[start - 1], piece)
             else:
-                score = self.model.gains(np.full_like(piece, self.model.unknown), piece)
+                score = self.gains(np.full_like(piece, self.model.unknown), piece)
             better = np.flatnonzero(score > scores[end])
             scores[end[better]], last_ids[end[better]] = score[better], piece[better]
 
