@@ -71,14 +71,15 @@ def train_toxicity_model(
     Repeated rows, copies and most near copies count once. Without any example the base rate is 0.
     """
     examples = step(_examples(docs, labels, training.max_examples), "examples")
-    sizes = np.zeros((_FOLDS, 2))
-    for fold, label, count in examples.groupBy("fold", "label").count().collect():
-        sizes[fold, label] = count
+    sizes, forms = np.zeros((2, _FOLDS, 2))
+    totals = examples.groupBy("fold", "label").agg(F.count("*"), F.sum("forms"))
+    for fold, label, *counts in totals.collect():
+        sizes[fold, label], forms[fold, label] = counts
     base_rate = float(sizes[:, 1].sum() / max(sizes.sum(), 1))
     if not 0 < base_rate < 1:
         return ToxicityModel(base_rate)
 
-    lexicon, *fold_lexicons = _learn_lexicons(examples, sizes, training)
+    lexicon, *fold_lexicons = _learn_lexicons(examples, forms, training)
     schema = "fold BIGINT, label INT, features ARRAY<DOUBLE>"
     described = map_slices(examples, partial(_describe_examples, fold_lexicons), schema)
     # The sample is bounded and its rows are small, so more tasks would only add overhead.
@@ -120,7 +121,7 @@ def _uncalibrated(described: DataFrame, trees: GBTClassificationModel) -> DataFr
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """A ``text``, ``label`` and ``fold`` for each family of near copies in the sample."""
+    """A ``text`` with its ``forms``, ``label`` and ``fold`` for each family of near copies in the sample."""
     valid = labels.where(F.isnotnull("doc_id") & F.col("toxic").cast("long").isin(0, 1))
     sample = (
         valid.groupBy("doc_id")
@@ -129,12 +130,12 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .limit(max_examples)
     )
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
-    family = computed(lambda: _families, F.col("text"), "family BIGINT")
-    firsts = texts.withColumns(family).groupBy("family", "label").agg(F.min("text").alias("text"))
-    return firsts.select("text", "label", bucket_of(_FOLDS, "family").alias("fold"))
+    families = texts.withColumns(computed(lambda: _families, F.col("text"), "family LONG, forms LONG"))
+    firsts = families.groupBy("family", "label").agg(F.min(F.struct("forms", "text")).alias("first"))
+    return firsts.select("first.*", "label", bucket_of(_FOLDS, "family").alias("fold"))
 
 
-def _learn_lexicons(examples: DataFrame, sizes: np.ndarray, training: Training) -> list[Lexicon]:
+def _learn_lexicons(examples: DataFrame, forms: np.ndarray, training: Training) -> list[Lexicon]:
     """The lexicon of all examples, followed by the lexicon without each fold."""
     cells = [f"fold{fold}_label{label}" for fold in range(_FOLDS) for label in (0, 1)]
     schema = ", ".join(["term STRING", *(f"{cell} BIGINT" for cell in cells)])
@@ -144,7 +145,7 @@ def _learn_lexicons(examples: DataFrame, sizes: np.ndarray, training: Training)
     def evidence(left_out: int | None) -> Column:
         folds = [fold for fold in range(_FOLDS) if fold != left_out]
         clean, toxic = (sum(F.col(cells[2 * fold + label]) for fold in folds) for label in (0, 1))
-        return _evidence(clean, toxic, *np.maximum(sizes[folds].sum(axis=0), 1).tolist(), training)
+        return _evidence(clean, toxic, *np.maximum(forms[folds].sum(axis=0), 1).tolist(), training)
 
     evidences = F.array(*map(evidence, [None, *range(_FOLDS)])).alias("evidences")
     best = (
@@ -161,7 +162,7 @@ def _learn_lexicons(examples: DataFrame, sizes: np.ndarray, training: Training)
 def _evidence(
     clean: Column, toxic: Column, all_clean: float, all_toxic: float, training: Training
 ) -> Column:
-    """The G statistic of the labels of a term's examples, or 0 if the term does not qualify."""
+    """The G statistic of the labels of a term's sightings, or 0 if the term does not qualify."""
     share = (clean + toxic) / (all_clean + all_toxic)
     statistic = sum(
         F.when(count > 0, 2 * count * F.log(count / (share * size))).otherwise(0)
@@ -172,26 +173,33 @@ def _evidence(
 
 
 def _families(texts: pa.Array) -> dict:
-    """The smallest n-gram hash of each text, which near copies mostly share."""
+    """The smallest n-gram hash of each text, which near copies mostly share, and its word forms."""
     words = Words.split(texts)
     hashes = words.hashes()
     grams = words.grams(_FAMILY_GRAM_WORDS, hashes)
     counts = np.bincount(grams.rows, minlength=len(texts))
     smallest = row_totals(grams.values, bounds_of(counts), np.minimum)
     families = np.where(counts > 0, smallest, row_totals(hashes, words.bounds))
-    return {"family": families.view(np.int64)}
+    forms = np.bincount(_word_forms(words)[1], minlength=len(texts))
+    return {"family": families.view(np.int64), "forms": forms}
+
+
+def _word_forms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The code and the text of each word, once per text."""
+    pairs = np.sort(words.codes.astype(np.int64) * len(words.counts) + row_numbers(words.counts))
+    return np.divmod(pairs[run_starts(pairs)], len(words.counts))
 
 
 def _count_terms(cells: list[str], examples: pa.RecordBatch) -> dict:
-    """For each term, how many examples of each fold and label have it."""
+    """For each term, how many word forms of the examples of each fold and label have it."""
     words = Words.split(examples["text"])
+    code, row = _word_forms(words)
     kinds = terms_of(words.vocabulary)
     terms = pa.concat_arrays(kinds).dictionary_encode()
-    codes = to_numpy(terms.indices.fill_null(-1)).reshape(len(kinds), -1).astype(np.int64)
-    sightings = np.sort(codes[:, words.codes] * len(examples) + row_numbers(words.counts), None)
-    term, row = np.divmod(sightings[run_starts(sightings) & (sightings >= 0)], len(examples))
+    term = to_numpy(terms.indices.fill_null(-1)).reshape(len(kinds), -1)[:, code]
     cell = (2 * to_numpy(examples["fold"]) + to_numpy(examples["label"]))[row]
-    counts = np.bincount(term * len(cells) + cell, minlength=len(terms.dictionary) * len(cells))
+    sightings = (term.astype(np.int64) * len(cells) + cell)[term >= 0]
+    counts = np.bincount(sightings, minlength=len(terms.dictionary) * len(cells))
     columns = zip(cells, counts.reshape(-1, len(cells)).T, strict=True)
     return {"term": terms.dictionary, **dict(columns)}
 

@@ -74,7 +74,6 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
     disguised = matching(_DISGUISED)
     return {
         "learned_density": rate(evidence > 0),
-        "learned_words": words.totals(evidence > 0),
         "strong_density": rate(evidence >= _STRONG_EVIDENCE),
         "evidence_density": rate(np.sqrt(evidence)),
         "highest_evidence": row_totals(evidence[words.codes], words.bounds, np.maximum),
