@@ -56,23 +56,31 @@ def with_json_fields(rows: DataFrame, text: ColumnOrName, fields: Mapping[str, s
     """
     text = as_column(text)
     members = "".join(f"`{name}`: {kind}, " for name, kind in fields.items())
-    # from_json ignores whatever follows the first value. Inside an array that ends with a marker,
-    # anything after the object either breaks the syntax or displaces the marker.
+    # from_json ignores whatever follows the first value. Inside an array between two seals,
+    # anything beside the object breaks the syntax or displaces a seal. No text can hold its own
+    # digest.
+    seal = F.concat(F.lit('{"_seal":"'), F.col("_digest"), F.lit('"}'))
     parsed = F.from_json(
-        F.concat(F.lit('{"_items":['), text, F.lit(',{"_end":1}]}')),
-        f"_items ARRAY<STRUCT<{members}_end: STRING>>, _broken STRING",
+        F.concat(F.lit('{"_items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}")),
+        f"_items ARRAY<STRUCT<{members}_seal: STRING>>, _broken STRING",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_broken"},
     )
     items = F.col("_parsed._items")
     is_one_object = (
         F.isnull("_parsed._broken")
-        & (F.size(items) == 2)
-        & F.isnotnull(F.get(items, 1)["_end"])
+        & (F.size(items) == 3)
+        & (F.get(items, 0)["_seal"] == F.col("_digest"))
+        & (F.get(items, 2)["_seal"] == F.col("_digest"))
         & ~_misspells_infinity(text)
     )
     # Filters cannot be pushed below a generator, so later ones do not repeat the parse.
-    payload = F.explode(F.array(F.when(is_one_object, F.get(items, 0))))
-    return rows.withColumn("_parsed", parsed).withColumn("payload", payload).drop("_parsed")
+    payload = F.explode(F.array(F.when(is_one_object, F.get(items, 1))))
+    return (
+        rows.withColumn("_digest", F.md5(text))
+        .withColumn("_parsed", parsed)
+        .withColumn("payload", payload)
+        .drop("_digest", "_parsed")
+    )
 
 
 def _misspells_infinity(text: Column) -> Column:

@@ -35,7 +35,7 @@ DECODED = {
     f'{{"humidity": 3, {STAMP}, "TYPE_ID": 2}}': (None, TIME, None, 3.0),
     sent()[:-1] + ', "type_id": 2, "humidity": null}': (2, TIME, 20.5, None),
     f'{{"type\\u005fid": 4, {STAMP}}}': (4, TIME, None, None),
-    sent(board='{"type_id": 9}', note='"+INF"', _end='"x"'): (1, TIME, 20.5, 45.25),
+    sent(board='{"type_id": 9}', note='"+INF"', _seal='"x"'): (1, TIME, 20.5, 45.25),
     sent(log=json.dumps('INFO "quoted" \\ ' * 4000)): (1, TIME, 20.5, 45.25),
     sent(type_id='"2"', temperature='"-1.5e1"'): (2, TIME, -15.0, 45.25),
     sent(type_id="-2147483648"): (-(2**31), TIME, 20.5, 45.25),
@@ -58,6 +58,10 @@ REJECTED = {
     "hello": "not_object",
     "null": "not_object",
     "12": "not_object",
+    sent() + ',{"_end":1}]}': "not_object",
+    sent() + ',{"_end":"x"}]} junk': "not_object",
+    sent() + ',{"_seal":"x"}]}': "not_object",
+    '{}],"_items":[{"_seal":"x"},' + sent(): "not_object",
     sent()[:-1]: "not_object",
     sent() + "}": "not_object",
     sent() + " and more": "not_object",

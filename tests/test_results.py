@@ -70,3 +70,8 @@ def test_only_messages_one_to_three_minutes_old_can_be_dated(spark):
     messages = decoded(spark, *((at(age - 60), message()) for age in (59.9, 60, 179.9, 180)))
     dated = tuples(results.date_messages(messages), "record_offset", "window_start")
     assert dated == [(0, None), (1, at(-60)), (2, at(-60)), (3, None)]
+
+
+def test_a_message_with_more_behind_it_gives_no_row(spark):
+    tails = (',{"_end":1}]}', ',{"_seal":"x"}]} junk', " {}")
+    assert decoded(spark, *((at(), message() + tail) for tail in tails)).collect() == []
