@@ -42,6 +42,11 @@ class Lookup:
         """Whether there were no rows to measure."""
         return self.size_bytes == 0
 
+    @property
+    def fits(self) -> bool:
+        """Whether the rows are small enough to be broadcast."""
+        return self.size_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
+
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join ``facts``, as the left side, on the columns named like the keys.
 
@@ -49,7 +54,7 @@ class Lookup:
         ``SALTS`` tasks, and adaptive execution splits those that are still skewed. The salt is the
         number of the input partition, so a retried task sends its rows to the same places.
         """
-        if self.size_bytes <= BROADCAST_BYTES.of(facts.sparkSession):
+        if self.fits:
             return facts.join(F.broadcast(self.rows), list(self.keys), how)
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)

@@ -63,10 +63,13 @@ def medians(
     summary = summary.drop("_has_fine_values")
     if unsettled.is_empty:
         return summary
+    # The search takes several passes, so the rows are reduced to a count per value first.
     members = unsettled.join(rows.select("*", group), "left_semi")
+    counted = members.groupBy("_group", value.alias("value"))
+    counted = materialize(counted.agg(F.sum(_copies(weight)).alias("copies")))
     return (
         summary.select("*", group)
-        .join(_searched_medians(members, value, weight), "_group", "left")
+        .join(_searched_medians(counted), "_group", "left")
         .withColumn("median", F.coalesce("_searched", "median"))
         .select(summary.columns)
     )
@@ -118,12 +121,12 @@ def order_statistics(
     return settled.groupBy("group").agg(*side_by_side).select("group.*", *ranks)
 
 
-def _searched_medians(members: DataFrame, value: Column, weight: str | None) -> DataFrame:
+def _searched_medians(counted: DataFrame) -> DataFrame:
     lower_rank = nearest_rank(50)
     ranks = {"lower": lower_rank, "upper": lambda size: size + 1 - lower_rank(size)}
     lower, upper = F.col("lower"), F.col("upper")
     between = F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2)
-    middles = order_statistics(members, ["_group"], value, ranks, weight)
+    middles = order_statistics(counted, ["_group"], "value", ranks, "copies")
     return middles.select("_group", between.alias("_searched"))
 
 

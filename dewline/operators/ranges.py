@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dewline.functions import ColumnOrName, as_column
-from dewline.session import UNCUT_ROWS
+from dewline.operators.lookup import total_bytes
+from dewline.session import BROADCAST_BYTES, UNCUT_ROWS
 from dewline.sources.files import materialize
 
 RANGES_PER_PARTITION = 8
@@ -88,9 +89,32 @@ def join_as_of(
     """Add, for each named history, a struct of the key's last version at or before the row's time.
 
     All tables have the columns ``key`` and ``time``, which identify a version. ``row_id`` is never
-    null and tells apart the rows that share both. Rows and versions are sorted into one timeline,
-    so the work is linear however many of each a key has.
+    null and tells apart the rows that share both. The histories must be cheap to read again.
+
+    A history that measures small enough is broadcast as a sorted array per key, in which each row
+    finds its version by bisection, so the rows are neither shuffled nor read twice. The others are
+    sorted into one timeline with the rows, which is linear however many of each a key has.
     """
+    large = {}
+    for name, versions in histories.items():
+        per_key = versions.groupBy(key).agg(
+            total_bytes(versions).alias("size"), F.count("*").alias("n")
+        )
+        size, most = per_key.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("n"))).first()
+        if size > BROADCAST_BYTES.of(rows.sparkSession):
+            large[name] = versions
+            continue
+        version = F.struct(time, *versions.drop(key, time).columns)
+        arrays = versions.groupBy(key).agg(F.sort_array(F.collect_list(version)).alias("_versions"))
+        joined = rows.join(F.broadcast(arrays), key, "left")
+        searched = _bisected(joined, lambda at: F.get("_versions", at)[time] <= F.col(time), most)
+        rows = searched.select(*rows.columns, F.get("_versions", F.col("_passed") - 1).alias(name))
+    return _join_in_timeline(rows, large, key, time, row_id) if large else rows
+
+
+def _join_in_timeline(
+    rows: DataFrame, histories: Mapping[str, DataFrame], key: str, time: str, row_id: str
+) -> DataFrame:
     timeline = rows
     for name, versions in histories.items():
         version = F.struct(time, *versions.drop(key, time).columns).alias(name)
@@ -126,14 +150,22 @@ def _cuts(places: DataFrame, size: int, max_cuts: int) -> DataFrame:
 
 def _with_range(rows: DataFrame, place: Column, cuts: DataFrame, max_cuts: int) -> DataFrame:
     """Add ``_range``, the number of cuts at or before the row, by binary search."""
-    passed = F.col("_range")
-    rows = rows.withColumns({"_cuts": cuts.scalar(), "_place": place, "_range": F.lit(0)})
-    for bit in reversed(range(max_cuts.bit_length())):
-        beyond = F.col("_place") >= F.get("_cuts", passed + (2**bit - 1))
-        rows = rows.withColumn("_range", F.when(beyond, passed + 2**bit).otherwise(passed))
+    rows = rows.withColumns({"_cuts": cuts.scalar(), "_place": place})
+    rows = _bisected(rows, lambda at: F.get("_cuts", at) <= F.col("_place"), max_cuts)
     # The optimizer traces a join key back by substituting each step into the next, which takes
     # exponential time. It does not look below a generator.
-    return rows.drop("_cuts", "_place").withColumn("_range", F.explode(F.array(passed)))
+    numbered = rows.drop("_cuts", "_place").withColumn("_range", F.explode(F.array("_passed")))
+    return numbered.drop("_passed")
+
+
+def _bisected(rows: DataFrame, is_passed: Callable[[Column], Column], most: int) -> DataFrame:
+    """Add ``_passed``: for how many leading indexes, ``most`` at most, ``is_passed`` holds."""
+    passed = F.col("_passed")
+    rows = rows.withColumn("_passed", F.lit(0))
+    for bit in reversed(range(most.bit_length())):
+        further = F.when(is_passed(passed + (2**bit - 1)), passed + 2**bit)
+        rows = rows.withColumn("_passed", further.otherwise(passed))
+    return rows
 
 
 def _carried(

@@ -1,24 +1,28 @@
 """Run a caller's own Python function over the readings of each window and name."""
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial, reduce
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dewline.operators.lookup import Lookup
 from dewline.operators.sorted_batches import Batches, Columns, concatenate, group_slices
+from dewline.session import UNCUT_ROWS
 from dewline.windowing import BY_MINUTE
 
 _KEYS = ("window_start", "type_name")
 _ORDER = ("event_time", "reading_id")
+_OUTCOMES = "window_start TIMESTAMP_NTZ, type_name STRING, part INT, outcome BINARY"
 _ROWS_PER_BATCH = 10_000
 
 
@@ -62,17 +66,39 @@ class WindowFunction:
 def apply_window_function(
     windowed: DataFrame, function: WindowFunction, length: timedelta = BY_MINUTE.length
 ) -> DataFrame:
-    """The rows that ``function`` returns for each ``window_start`` and ``type_name``."""
-    readings = windowed.select(*_KEYS, *function.columns_read)
-    if function.merge is None:
-        whole = _sorted_inputs(readings.repartition(*_KEYS), function)
-        return _map(whole, partial(_apply_whole, function, length), function.result_schema)
+    """The rows that ``function`` returns for each ``window_start`` and ``type_name``.
 
-    spread = _sorted_inputs(readings.repartitionByRange(*_KEYS, *_ORDER), function)
-    with_outcomes = f"{function.result_schema}, _partition INT, _outcome BINARY"
-    sliced = _map(spread, partial(_apply_sliced, function, length), with_outcomes)
-    regrouped = sliced.repartition(*_KEYS)
-    return _map(regrouped, partial(_merge_slices, function), function.result_schema)
+    Readings are shuffled once. If the function can merge, windows above one task's share are
+    measured first and cut into ranges, and only their outcomes are brought together.
+    """
+    readings = windowed.select(*_KEYS, *function.columns_read)
+    oversized = function.merge and _oversized_windows(readings)
+    if not oversized or oversized.is_empty:
+        return _by_whole_windows(readings, function, length)
+
+    ranges = oversized.join(readings, "semi").repartitionByRange(*_KEYS, *_ORDER)
+    outcomes = _map(
+        _sorted_inputs(ranges, function), partial(_outcomes, function, length), _OUTCOMES
+    )
+    in_order = outcomes.repartition(*_KEYS).sortWithinPartitions(*_KEYS, "part")
+    merged = _map(in_order, partial(_merge_outcomes, function), function.result_schema)
+    return _by_whole_windows(oversized.join(readings, "anti"), function, length).union(merged)
+
+
+def _oversized_windows(readings: DataFrame) -> Lookup:
+    """The windows above one task's share, of which there are fewer than tasks."""
+    spark = readings.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = readings.agg(F.count("*") / tasks).scalar()
+    limit = F.greatest(share, F.lit(UNCUT_ROWS.of(spark)))
+    return Lookup.of(readings.groupBy(*_KEYS).count().where(F.col("count") > limit), *_KEYS)
+
+
+def _by_whole_windows(
+    readings: DataFrame, function: WindowFunction, length: timedelta
+) -> DataFrame:
+    inputs = _sorted_inputs(readings.repartition(*_KEYS), function)
+    return _map(inputs, partial(_finish_windows, function, length), function.result_schema)
 
 
 def _sorted_inputs(readings: DataFrame, function: WindowFunction) -> DataFrame:
@@ -84,50 +110,35 @@ def _map(rows: DataFrame, task: Callable, ddl: str) -> DataFrame:
     return rows.mapInArrow(partial(task, to_arrow_schema(schema)), schema)
 
 
-def _apply_whole(
+def _applied(function: WindowFunction, length: timedelta, batches: Batches) -> Iterator[tuple]:
+    """The key and the outcome of each window, as far as this task has its readings."""
+    for (start, name), slices in group_slices(batches, _KEYS):
+        window = KeyedWindow(name, start, start + length)
+        parts = slices if function.merge else [concatenate(slices)]
+        outcomes = (function.apply(window, part) for part in parts)
+        yield (start, name), reduce(function.merge, outcomes)
+
+
+def _finish_windows(
     function: WindowFunction, length: timedelta, schema: pa.Schema, batches: Batches
 ) -> Batches:
-    def rows() -> Iterator[tuple]:
-        for (start, name), slices in group_slices(batches, _KEYS):
-            outcome = function.apply(KeyedWindow(name, start, start + length), concatenate(slices))
-            yield from ((start, name, *row) for row in function.finish(outcome))
-
-    return _to_batches(rows(), schema)
+    outcomes = _applied(function, length, batches)
+    rows = ((*key, *row) for key, outcome in outcomes for row in function.finish(outcome))
+    return _to_batches(rows, schema)
 
 
-def _apply_sliced(
+def _outcomes(
     function: WindowFunction, length: timedelta, schema: pa.Schema, batches: Batches
 ) -> Batches:
-    """Finish all windows but the first and the last, which may go on in adjoining partitions."""
-    no_figures = [None] * (len(schema) - 4)
-
-    def rows() -> Iterator[tuple]:
-        edges = []
-        for (start, name), slices in group_slices(batches, _KEYS):
-            if len(edges) == 2:
-                key, outcome = edges.pop()
-                yield from ((*key, *row, None, None) for row in function.finish(outcome))
-            window = KeyedWindow(name, start, start + length)
-            outcomes = (function.apply(window, readings) for readings in slices)
-            edges.append(((start, name), reduce(function.merge, outcomes)))
-        for key, outcome in edges:
-            yield *key, *no_figures, TaskContext.get().partitionId(), cloudpickle.dumps(outcome)
-
-    return _to_batches(rows(), schema)
-
-
-def _merge_slices(function: WindowFunction, schema: pa.Schema, batches: Batches) -> Batches:
-    """Pass finished rows on, and finish the rest, of which each earlier task left at most two."""
-    unfinished = defaultdict(dict)
-    for batch in batches:
-        yield batch.filter(batch["_outcome"].is_null()).select(schema.names)
-        for edge in batch.filter(batch["_outcome"].is_valid()).to_pylist():
-            key = edge["window_start"], edge["type_name"]
-            unfinished[key][edge["_partition"]] = edge["_outcome"]
-    for key, by_partition in unfinished.items():
-        outcomes = (cloudpickle.loads(by_partition[number]) for number in sorted(by_partition))
-        rows = function.finish(reduce(function.merge, outcomes))
-        yield from _to_batches(((*key, *row) for row in rows), schema)
+    part, outcomes = TaskContext.get().partitionId(), _applied(function, length, batches)
+    return _to_batches(((*key, part, cloudpickle.dumps(found)) for key, found in outcomes), schema)
+
+
+def _merge_outcomes(function: WindowFunction, schema: pa.Schema, batches: Batches) -> Batches:
+    parts = (part for batch in batches for part in batch.to_pylist())
+    for key, in_order in groupby(parts, itemgetter(*_KEYS)):
+        outcome = reduce(function.merge, (cloudpickle.loads(part["outcome"]) for part in in_order))
+        yield from _to_batches(((*key, *row) for row in function.finish(outcome)), schema)
 
 
 def _to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:

@@ -22,8 +22,8 @@ def short_batches(spark):
 
 
 @pytest.fixture
-def busy_minute(spark):
-    """One window that fills every partition, its times in milliseconds, and its temperatures."""
+def busy_minute(spark, any_scale):
+    """One window that may fill every partition, its times in milliseconds, and its temperatures."""
     chance = random.Random(9)
     millis = np.sort([chance.choice([30_000, chance.randrange(60_000)]) for _ in range(3000)])
     values = np.array([chance.gauss(20, 5) for _ in millis])
