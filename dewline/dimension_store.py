@@ -1,6 +1,7 @@
 """The stored device-type dimension: loaded and upserted only under its constraints."""
 
 import logging
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,9 +72,17 @@ class DimensionStore:
         """Replace the dimension with a copy of one whose owner enforces the constraints."""
         self.table.replace(device_types)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Apply the valid batches of staged changes, and report the others in ``refused``."""
-        self.apply(self.screen(changes))
+    def upsert(self, changes: DataFrame, seed: DataFrame | None = None) -> None:
+        """Apply the valid batches of staged changes, and report the others in ``refused``.
+
+        A store that was never loaded starts from the ``seed``, in one step with the changes.
+        """
+        if seed is None or self.table.current_folders():
+            self.apply(self.screen(changes))
+        elif fault := dimension.violations(seed).first():
+            raise ValueError(f"the seed breaks a constraint at id {fault['id']}: {fault['reason']}")
+        else:
+            self.table.replace(dimension.upsert(seed, self.screen(changes)))
 
     def screen(self, changes: DataFrame) -> DataFrame:
         """Report the batches that break a constraint in ``refused``, and return the others."""
@@ -88,12 +97,18 @@ class DimensionStore:
         self.table.replace(dimension.upsert(self.table.read(), accepted))
 
     def register(self, name: str) -> None:
-        """Point the commented catalog table ``name``, made if need be, at the current content."""
-        catalog = self.table.spark.catalog
+        """Make ``name`` a commented catalog table of the current content, whatever it was before.
+
+        Dropping a managed table would delete its files, so such a table is renamed instead.
+        """
+        spark = self.table.spark
         (folder,) = self.table.current_folders()
-        if catalog.tableExists(name):
-            statement = "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder"
-            self.table.spark.sql(statement, {"name": name, "folder": folder})
-        else:
-            catalog.createTable(name, folder, "parquet", self.table.fields, TABLE_COMMENT)
-        catalog.refreshTable(name)
+        kind = spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            names = {"name": name, "aside": f"{name}_replaced_{uuid.uuid4().hex[:8]}"}
+            spark.sql("ALTER TABLE IDENTIFIER(:name) RENAME TO IDENTIFIER(:aside)", names)
+            log.warning("the earlier table %(name)s is now %(aside)s", names)
+        elif kind:
+            entry = "TABLE" if kind == "EXTERNAL" else "VIEW"
+            spark.sql(f"DROP {entry} IDENTIFIER(:name)", {"name": name})
+        spark.catalog.createTable(name, folder, "parquet", self.table.fields, TABLE_COMMENT)

@@ -37,12 +37,12 @@ def upsert_device_types(
     """Merge the staged changes into a stored copy of the dimension, and show each id's outcome.
 
     This is how types are registered and renamed. A batch with a faulty row is refused whole and
-    reported in the store's ``refused``; of the other changes, an id's latest wins.
+    reported in the store's ``refused``; of the other changes, an id's latest wins. A later run on
+    the same ``folder`` builds on what is stored there.
     """
     before = read_table(spark, data_dir, "device_types")
     store = DimensionStore(spark, folder or work_folder(spark, "dimension"))
-    store.adopt(before)
-    store.upsert(read_table(spark, data_dir, "device_type_changes"))
+    store.upsert(read_table(spark, data_dir, "device_type_changes"), seed=before)
     return dimension.upsert_outcomes(before, store.table.read())
 
 

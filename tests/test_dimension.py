@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from dewline import schemas
 from dewline.dimension_store import TABLE_COMMENT, DimensionStore
 from dewline.operators import dimension
+from dewline.plans.dimension import upsert_device_types
+from tests import odd_fleet
 from tests.rows import at, frame, tuples
 
 INITIAL = [(1, "a"), (2, "b")]
@@ -72,6 +74,37 @@ def test_the_catalog_table_has_comments_and_follows_the_store(spark, store):
     assert all(field.metadata["comment"] for field in in_files)
 
 
+def test_a_failed_second_run_keeps_the_upserts_of_the_first(spark, tmp_path):
+    tables = {"device_types": INITIAL, "device_type_changes": [(1, 1, at(), 3, "c")]}
+    data_dir, folder = odd_fleet.write(tmp_path / "data", tables), str(tmp_path / "store")
+    upsert_device_types(spark, data_dir, folder=folder)
+    # A file that is corrupted on purpose.
+    (tmp_path / "data" / "device_type_changes.parquet" / "more.parquet").write_text("no Parquet")
+    with pytest.raises(Exception, match="more.parquet"):
+        upsert_device_types(spark, data_dir, folder=folder)
+    assert tuples(DimensionStore(spark, folder).table.read()) == [*INITIAL, (3, "c")]
+
+
+def test_a_seed_must_keep_the_constraints(spark, tmp_path):
+    seed = frame(spark, schemas.DEVICE_TYPES, [(1, "a"), (1, "b")])
+    with pytest.raises(ValueError, match="constraint"):
+        DimensionStore(spark, str(tmp_path)).upsert(staged(spark, (1, 0, 3, "c")), seed)
+
+
+@pytest.mark.parametrize("kind", ["managed", "external"])
+def test_a_catalog_table_of_another_shape_is_replaced_and_its_rows_survive(
+    spark, store, tmp_path, kind
+):
+    name, place = f"{kind}_types", {"path": str(tmp_path / "old")} if kind == "external" else {}
+    frame(spark, "id INT, old STRING", [(1, "kept")]).write.saveAsTable(name, **place)
+    store.register(name)
+    assert tuples(spark.table(name), "id", "type_name") == INITIAL
+    assert spark.catalog.getTable(name).description == TABLE_COMMENT
+    assert all(column.description for column in spark.catalog.listColumns(name))
+    aside = [table.name for table in spark.catalog.listTables(pattern=f"{name}_replaced_*")]
+    assert tuples(spark.read.load(**place) if place else spark.table(*aside)) == [(1, "kept")]
+
+
 def test_only_a_different_name_starts_a_version(spark):
     changes = staged(
         spark, (1, 1, 1, "a"), (2, 2, 1, "lost"), (3, 2, 1, "A"), (4, 3, 1, "a"), (5, 4, 3, "c")
