@@ -4,21 +4,29 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from contextlib import closing
+from contextlib import closing, suppress
 from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from dewline import jobs, schemas
 from dewline.dimension_store import inline_changes, starter_device_types
 from dewline.operators.dimension import listing
 from dewline.operators.enrichment import RepeatedIdError
 from dewline.operators.events import decode_events, encode_samples
+from dewline.operators.partitions import ArrivalOrderError, require_single_log
 from dewline.operators.results import decode_results
 from dewline.plans.catalog import QUERIES
+from dewline.quarantine import Quarantine
 from dewline.session import build_session
 from dewline.settings import JobSettings, SettingsError, parse_settings
+from dewline.sources.topics import Topic
+from dewline.streaming.follow import follow_topic
+from dewline.streaming.live_sql import JsonSink, SinkMismatchError, register_live_views
 from dewline.streaming.main_job import MainJob
+from dewline.streaming.runs import ForeignOutputError, Run
+from dewline.streaming.submissions import Submissions
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +37,18 @@ class CommandError(Exception):
     """A command could not do all that it was asked to."""
 
 
+# Mistakes in a command, its settings or its data, for which a message is better than a traceback.
+_USER_ERRORS = (
+    ArrivalOrderError,
+    CommandError,
+    FileNotFoundError,
+    ForeignOutputError,
+    RepeatedIdError,
+    SettingsError,
+    SinkMismatchError,
+)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
@@ -36,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("dewline").setLevel(logging.INFO)
     try:
         args.command(build_session(), args)
-    except (CommandError, FileNotFoundError, RepeatedIdError, SettingsError) as error:
+    except _USER_ERRORS as error:
         log.error("%s", error)
         return 1
     return 0
@@ -45,6 +65,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run the main stream job, resuming from its checkpoint."""
     job = MainJob(spark, args.settings)
+    if args.resubmit:
+        job.resubmit()
     if args.once:
         job.catch_up()
         return
@@ -67,6 +89,9 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _events(spark: SparkSession, args: Namespace) -> None:
     """Read the input topic from its beginning as typed readings."""
+    if args.follow:
+        _follow(spark, args.settings.source)
+        return
     counts = Observation() if args.output else None
     _deliver(decode_events(args.settings.source.read(spark), counts), args)
     if counts:
@@ -74,8 +99,20 @@ def _events(spark: SparkSession, args: Namespace) -> None:
 
 
 def _aggregates(spark: SparkSession, args: Namespace) -> None:
-    """Read the output topic from its beginning as typed results."""
-    _deliver(decode_results(args.settings.sink.read(spark)).drop("record_value"), args)
+    """Read the output topic from its beginning as typed results, with the run that sent each."""
+    if args.follow:
+        _follow(spark, args.settings.sink)
+        return
+    messages = Submissions(spark, args.settings).messages(args.newest_run)
+    _deliver(decode_results(messages).drop("record_value", "headers"), args)
+
+
+def _follow(spark: SparkSession, topic: Topic) -> None:
+    def show(records: DataFrame) -> None:
+        for offset, value in records.select("record_offset", "record_value").toLocalIterator():
+            print(offset, value, sep="\t", flush=True)
+
+    _await(follow_topic(spark, topic, show))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -84,6 +121,31 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+def _insert(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL over the live iot_events, and append its rows to the sink as JSON."""
+    settings = args.settings
+    register_live_views(spark, settings)
+    run = Run(settings.checkpoint, None if args.once else settings.trigger)
+    _await(JsonSink(settings.sink, args.columns).insert(spark.sql(args.statement), run))
+
+
+def _redrive(spark: SparkSession, args: Namespace) -> None:
+    """Quarantine the input topic's unreadable records, and send it those that can be repaired."""
+    records = args.settings.source.read(spark)
+    require_single_log(records)
+    quarantine = Quarantine(spark, args.quarantine)
+    quarantine.admit(records)
+    _deliver(quarantine.redrive(args.settings.source), args)
+
+
+def _await(query: StreamingQuery) -> None:
+    try:
+        with suppress(KeyboardInterrupt):
+            query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def _types(spark: SparkSession, args: Namespace) -> None:
     """List the dimension in id order."""
     _deliver(listing(args.settings.dimension.read(spark)), args)
@@ -146,6 +208,10 @@ def _parser() -> ArgumentParser:
     output = ArgumentParser(add_help=False)
     output.add_argument("--output", metavar="PATH", help="write all rows to a new Parquet folder")
     output.add_argument("--show", type=int, default=20, metavar="N", help="else print N rows")
+    once = ArgumentParser(add_help=False)
+    once.add_argument("--once", action="store_true", help="handle what is waiting, then stop")
+    follow = ArgumentParser(add_help=False)
+    follow.add_argument("--follow", action="store_true", help="print raw records until stopped")
     catalog = ArgumentParser(add_help=False)
     catalog.add_argument("--register", metavar="TABLE", help="also point a catalog table at it")
 
@@ -158,13 +224,22 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    run = add("run", _run, job)
-    run.add_argument("--once", action="store_true", help="handle what is waiting, then stop")
+    add("run", _run, job, once).add_argument(
+        "--resubmit", action="store_true", help="first publish everything again, as a new run"
+    )
     add("backfill", _backfill, job).add_argument("table", help="the result table's folder")
     add("publish", _publish, job).add_argument("samples", help="the Parquet table to send")
-    add("events", _events, job, output)
-    add("aggregates", _aggregates, job, output)
+    add("events", _events, job, output, follow)
+    add("aggregates", _aggregates, job, output, follow).add_argument(
+        "--newest-run", action="store_true", help="leave out what earlier runs have sent"
+    )
     add("sql", _sql, job, output).add_argument("statement")
+    insert = add("insert", _insert, job, once)
+    insert.add_argument("statement")
+    insert.add_argument(
+        "--columns", required=True, help='the sink\'s columns, as in "n BIGINT, ..."'
+    )
+    add("redrive", _redrive, job, output).add_argument("quarantine", help="the table's folder")
     add("types", _types, job, output)
     add("load-types", _load_types, job, catalog).add_argument("table", nargs="?")
     changes = add("upsert-types", _upsert_types, job, catalog).add_mutually_exclusive_group(

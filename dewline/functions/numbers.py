@@ -50,4 +50,5 @@ def round_hundredths(number: ColumnOrName) -> Column:
 def without_summation_noise(mean: ColumnOrName) -> Column:
     """Snap a mean to ten decimals, so that the order of summation cannot decide a rounding tie."""
     mean = as_column(mean)
-    return F.when(F.abs(mean) < 1e5, F.rint(mean * 1e10) / 1e10).otherwise(mean)
+    fraction = F.nanvl(mean % 1, F.lit(0.0))
+    return (mean - fraction) + F.rint(fraction * 1e10) / 1e10

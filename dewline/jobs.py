@@ -1,6 +1,5 @@
 """The batch jobs around the main stream job. They take the same settings."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline import schemas
@@ -13,6 +12,7 @@ from dewline.operators.results import decode_results
 from dewline.settings import JobSettings, SettingsError
 from dewline.sources.dimensions import StoredDimension
 from dewline.sources.stored import VersionedTable
+from dewline.sources.topics import read_or_empty
 from dewline.streaming.main_job import MainJob
 
 BACKFILLED_RESULTS = (
@@ -47,13 +47,7 @@ def register_views(spark: SparkSession, settings: JobSettings) -> None:
     events = decode_events(settings.source.read(spark)).withColumn("proc_time", utc_now())
     events.createOrReplaceTempView("iot_events")
     settings.dimension.read(spark).createOrReplaceTempView("device_types")
-    try:
-        messages = settings.sink.read(spark)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        messages = spark.createDataFrame([], schemas.RECORDS)  # the job has not run yet
-    results = decode_results(messages).select(*schemas.RESULT_FIELDS)
+    results = decode_results(read_or_empty(settings.sink, spark)).select(*schemas.RESULT_FIELDS)
     results.createOrReplaceTempView("iot_aggregates")
 
 
@@ -65,9 +59,7 @@ def run_end_to_end(
     samples: DataFrame,
 ) -> DataFrame:
     """Set up the dimension, publish the samples, run the main job and read its output topic."""
-    store = dimension_store(spark, settings)
-    store.adopt(device_types)
-    store.upsert(changes)
+    dimension_store(spark, settings).upsert(changes, seed=device_types)
     settings.source.append(encode_samples(samples))
     MainJob(spark, settings).catch_up()
     return decode_results(settings.sink.read(spark)).select(*schemas.RESULT_FIELDS)

@@ -10,7 +10,7 @@ from dewline.functions import ColumnOrName, as_column
 from dewline.functions.numbers import finite, round_hundredths, without_summation_noise
 from dewline.functions.times import HOUR, clock_label, date_of, floor_time
 from dewline.operators.quantiles import medians
-from dewline.schemas import UNKNOWN
+from dewline.schemas import RESULT_KEYS, UNKNOWN
 from dewline.windowing import BY_MINUTE, Windowing
 
 
@@ -51,6 +51,13 @@ def window_figures(
     return figures.withColumn("window_end", F.col("window_start") + windowing.length)
 
 
+def window_medians(named: DataFrame, windowing: Windowing = BY_MINUTE) -> DataFrame:
+    """Only ``humidity_values`` and ``median_humidity`` of ``window_figures``, at less cost."""
+    values = F.count("humidity").alias("humidity_values")
+    found = medians(with_window_start(named, windowing), RESULT_KEYS, "humidity", values)
+    return found.withColumnRenamed("median", "median_humidity")
+
+
 def with_window_start(readings: DataFrame, windowing: Windowing = BY_MINUTE) -> DataFrame:
     """Add ``window_start``. Readings without an event time belong to no window and are left out."""
     return readings.withColumn("window_start", windowing.window("event_time")["start"])
@@ -81,12 +88,12 @@ def humidity_totals() -> list[Column]:
     ]
 
 
-def figures_from_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: the counts and the two figures. Unlike medians, totals can be merged."""
+def figures_from_totals(totals: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    """Per group: the counts, the two figures and any ``others``. Unlike medians, totals add up."""
     counts = (F.sum(count).alias(count) for count in ("readings", "temperature_values"))
     mean = F.try_divide(F.sum("temperature_sum"), F.sum("temperature_values"))
     figures = medians(
-        totals, keys, "humidity", *counts, mean.alias("avg_temperature"), weight="readings"
+        totals, keys, "humidity", *counts, mean.alias("avg_temperature"), *others, weight="readings"
     )
     return figures.withColumnRenamed("median", "median_humidity")
 
@@ -122,12 +129,11 @@ def rollup_figures(named: DataFrame) -> DataFrame:
 def published(figures: DataFrame) -> DataFrame:
     """Window figures as consumers get them: rounded to two decimals, with an ``HH:mm`` label.
 
-    The sum of three or more values depends on their order in its last bit. That noise is removed
-    first, so a stream, a backfill and a rerun publish the same mean.
+    A sum depends on the order of its terms in its last bit. That noise is removed from every mean
+    first, so a stream, a backfill and a rerun publish the same.
     """
     mean = F.col("avg_temperature")
-    steady = F.when(F.col("temperature_values") > 2, without_summation_noise(mean)).otherwise(mean)
-    return figures.withColumn("avg_temperature", steady).withColumns(
+    return figures.withColumn("avg_temperature", without_summation_noise(mean)).withColumns(
         {
             "window_time": clock_label("window_start"),
             "avg_temperature": round_hundredths(mean),

@@ -1,27 +1,42 @@
 """Changes that bring a stored table of window results up to date.
 
-Only the affected groups are computed again. They are identified by window start and name: the
-``HH:mm`` label recurs daily and is no key.
+They work on ``minute_totals``, so the readings are not read again, and compute only the affected
+groups. These are identified by window start and name: the ``HH:mm`` label recurs daily.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.operators.aggregation import group_figures
-from dewline.operators.enrichment import name_readings
+from dewline.functions.numbers import finite
+from dewline.operators.aggregation import figures_from_totals, humidity_totals
+from dewline.operators.enrichment import name_lookup, name_or_unknown
 from dewline.operators.lookup import Lookup
 from dewline.schemas import FIGURES, RESULT_KEYS, UNKNOWN
+from dewline.sources.files import stage
 
 
-def late_corrections(flagged: DataFrame, stored: DataFrame) -> DataFrame:
-    """The full figures of each group with an ``is_late`` reading, beside those in ``stored``."""
-    late = flagged.where("is_late").groupBy(*RESULT_KEYS).agg(F.count("*").alias("late_readings"))
-    affected = Lookup.of(late, *RESULT_KEYS).join(flagged, "inner")
+def minute_totals(windowed: DataFrame, *keys: str) -> DataFrame:
+    """Store the ``humidity_totals`` per window start, further ``keys`` and distinct humidity."""
+    measured = windowed.withColumns({name: finite(name) for name in ("temperature", "humidity")})
+    totals = measured.groupBy("window_start", *keys, "humidity").agg(*humidity_totals())
+    return stage(totals, "totals")
+
+
+def named_totals(totals: DataFrame, device_types: DataFrame) -> DataFrame:
+    """Add the name under which totals per ``type_id`` are grouped."""
+    return name_lookup(device_types).join(totals).withColumn("type_name", name_or_unknown())
+
+
+def late_corrections(totals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The full figures of each group with ``is_late`` totals, beside those in ``stored``."""
+    late_readings = F.sum("readings").alias("late_readings")
+    late = totals.where("is_late").groupBy(*RESULT_KEYS).agg(late_readings)
+    affected = Lookup.of(late, *RESULT_KEYS).join(totals, "inner")
     old_names = {figure: f"old_{figure}" for figure in FIGURES}
     old = stored.select(*RESULT_KEYS, *FIGURES).withColumnsRenamed(old_names)
     action = F.when(F.col("late_readings") == F.col("readings"), "insert").otherwise("update")
     return (
-        group_figures(affected, [*RESULT_KEYS, "late_readings"])
+        figures_from_totals(affected, [*RESULT_KEYS, "late_readings"])
         .join(old, list(RESULT_KEYS), "left")
         .withColumn("merge_action", action)
         .select(
@@ -31,7 +46,7 @@ def late_corrections(flagged: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def restatements(
-    windowed: DataFrame, old_types: DataFrame, new_types: DataFrame, stored: DataFrame
+    totals: DataFrame, old_types: DataFrame, new_types: DataFrame, stored: DataFrame
 ) -> DataFrame:
     """The inserts, updates and deletes that move ``stored`` from the old names to the new ones.
 
@@ -44,10 +59,10 @@ def restatements(
         .where(F.col("old_name") != F.col("new_name"))
         .withColumnRenamed("id", "type_id")
     )
-    moves = Lookup.of(renames, "type_id").join(windowed, "inner")
+    moves = Lookup.of(renames, "type_id").join(totals, "inner")
     either_name = F.explode(F.array("old_name", "new_name")).alias("type_name")
     affected = Lookup.of(moves.select("window_start", either_name).distinct(), *RESULT_KEYS)
-    members = affected.join(name_readings(windowed, new_types), "left_semi")
+    members = affected.join(named_totals(totals, new_types), "left_semi")
     action = (
         F.when(F.isnull("readings"), "delete")
         .when(F.col("is_stored"), "update")
@@ -55,7 +70,7 @@ def restatements(
     )
     keys = list(RESULT_KEYS)
     return (
-        affected.rows.join(group_figures(members, keys), keys, "left")
+        affected.rows.join(figures_from_totals(members, keys), keys, "left")
         .join(stored.select(*keys, F.lit(True).alias("is_stored")), keys, "left")
         .select(*keys, action.alias("merge_action"), "readings", *FIGURES)
         .fillna(0, ["readings"])

@@ -26,13 +26,13 @@ def encode_results(results: DataFrame) -> DataFrame:
     return results.select(key.alias("record_key"), message.alias("record_value"))
 
 
-def decode_keyed_results(records: DataFrame) -> DataFrame:
+def decode_keyed_results(records: DataFrame, *kept: str) -> DataFrame:
     """The inverse of ``encode_results``: the messages with the window start from their keys."""
     start = F.substring_index("record_key", _KEY_SEPARATOR, 1).try_cast("timestamp_ntz")
     return (
         records.withColumn("sent", F.from_json("record_value", _MESSAGE))
-        .select(start.alias("window_start"), "sent.*")
-        .select(*RESULT_KEYS, "window_time", *FIGURES)
+        .select(*kept, start.alias("window_start"), "sent.*")
+        .select(*kept, *RESULT_KEYS, "window_time", *FIGURES)
     )
 
 

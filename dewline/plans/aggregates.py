@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from dewline import jobs
 from dewline.functions.json_text import parse_number, with_json_fields
-from dewline.functions.times import HOUR
+from dewline.functions.numbers import round_hundredths
+from dewline.functions.times import HOUR, clock_label
 from dewline.operators.aggregation import (
     Feed,
     published,
     rollup_figures,
     window_figures,
+    window_medians,
     with_window_start,
 )
 from dewline.operators.samples import publishing_shifts
@@ -21,7 +23,7 @@ from dewline.operators.window_functions import apply_window_function
 from dewline.operators.window_library import TRIMMED_MEAN_AND_JUMP
 from dewline.plans.inputs import job_settings, named_readings, type_names
 from dewline.sources.files import work_folder
-from dewline.sources.tables import read_table, spread, table_path
+from dewline.sources.tables import read_table, table_path
 from dewline.windowing import Windowing
 
 _FIGURES = ("readings", "avg_temperature", "median_humidity")
@@ -46,9 +48,12 @@ def minute_median_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
     It checks published medians against stored readings. ``humidity_values`` tells how many values
     each one rests on.
     """
-    results = published(window_figures(named_readings(spark, data_dir)))
-    return results.select(
-        "window_start", "type_name", "window_time", "humidity_values", "median_humidity"
+    return window_medians(named_readings(spark, data_dir)).select(
+        "window_start",
+        "type_name",
+        clock_label("window_start").alias("window_time"),
+        "humidity_values",
+        round_hundredths("median_humidity").alias("median_humidity"),
     )
 
 
@@ -79,7 +84,7 @@ def custom_feed_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     key, ``value`` is averaged, and the median is that of the JSON field ``k`` of ``props``.
     """
     path = table_path(data_dir, "events")
-    events = spread(spark.read.parquet(path), path)
+    events = spark.read.parquet(path)
     feed = Feed(
         prepare=partial(with_json_fields, text="props", fields={"k": "STRING"}),
         key="event_type",

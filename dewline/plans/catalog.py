@@ -20,10 +20,14 @@ QUERIES = {
     for query in (
         main_job.stream_minute_aggregates,
         main_job.stream_restart_minute_aggregates,
+        main_job.stream_resubmit_minute_aggregates,
+        main_job.stream_sql_insert,
         main_job.stream_progress_report,
         main_job.samples_to_aggregates_end_to_end,
         topics.decode_event_records,
         topics.quarantine_event_records,
+        topics.redrive_quarantined_records,
+        topics.stream_follow_topics,
         topics.publish_sensor_samples,
         topics.replay_aggregate_records,
         topics.dedup_aggregate_records,
@@ -52,6 +56,7 @@ QUERIES = {
         audits.unknown_type_report,
         audits.device_type_activity,
         lateness.replay_minute_aggregates_in_order,
+        lateness.replay_partitioned_topic,
         lateness.late_readings,
         lateness.late_loss_by_type,
         lateness.watermark_delay_sweep,

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.operators import corrections
-from dewline.operators.aggregation import group_figures, with_window_start
+from dewline.operators.aggregation import figures_from_totals, with_window_start
 from dewline.operators.closings import flag_late
 from dewline.operators.dimension import upsert
-from dewline.operators.enrichment import name_readings
 from dewline.plans.inputs import named_readings, valid_changes
 from dewline.schemas import RESULT_KEYS, UNROUNDED_RESULTS
 from dewline.sources.files import materialize, work_folder
@@ -26,13 +25,15 @@ def merge_late_corrections(
     """Store the on-time minute results, repair them with late readings, and show each repair.
 
     A stream trades completeness for speed, and this wins it back. Only minutes with a late reading
-    are computed again; those that had no other reading are inserts.
+    are computed again; those that had no other reading are inserts. Readers of the table never
+    see the results without their repairs.
     """
     table = results_table(spark, folder or work_folder(spark, "corrected-results"))
     flagged = flag_late(with_window_start(named_readings(spark, data_dir)))
-    table.replace(group_figures(flagged.where("NOT is_late"), RESULT_KEYS))
-    repairs = materialize(corrections.late_corrections(flagged, table.read()))
-    table.merge(repairs)
+    totals = corrections.minute_totals(flagged, "type_name", "is_late")
+    on_time = figures_from_totals(totals.where("NOT is_late"), RESULT_KEYS)
+    repairs = materialize(corrections.late_corrections(totals, on_time))
+    table.merge(repairs, onto=table.draft(on_time))
     return repairs
 
 
@@ -47,8 +48,9 @@ def restate_aggregates_after_upsert(
     table = results_table(spark, folder or work_folder(spark, "restated-results"))
     windowed = with_window_start(read_table(spark, data_dir, "iot_readings"))
     old_types = read_table(spark, data_dir, "device_types")
-    table.replace(group_figures(name_readings(windowed, old_types), RESULT_KEYS))
+    totals = corrections.minute_totals(windowed, "type_id")
+    before = figures_from_totals(corrections.named_totals(totals, old_types), RESULT_KEYS)
     new_types = materialize(upsert(old_types, valid_changes(spark, data_dir)))
-    changes = materialize(corrections.restatements(windowed, old_types, new_types, table.read()))
-    table.merge(changes, delete_when=F.col("merge_action") == "delete")
+    changes = materialize(corrections.restatements(totals, old_types, new_types, before))
+    table.merge(changes, F.col("merge_action") == "delete", onto=table.draft(before))
     return changes

@@ -7,7 +7,7 @@ from dewline.operators.enrichment import name_lookup, name_readings
 from dewline.operators.lookup import Lookup
 from dewline.settings import JobSettings
 from dewline.sources.dimensions import ParquetDimension
-from dewline.sources.tables import read_table, spread, stream_table, table_path
+from dewline.sources.tables import read_table, stream_table, table_path
 from dewline.sources.topics import FolderTopic
 
 
@@ -35,8 +35,7 @@ def named_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements that are yet to be published."""
-    name = "sensor_samples"
-    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
+    return read_table(spark, data_dir, "sensor_samples")
 
 
 def input_topic(data_dir: str) -> FolderTopic:

@@ -37,8 +37,8 @@ def millis(start: str, end: str) -> str:
 
 FIGURES = f"avg(temperature) AS avg_temperature, {median('humidity')} AS median_humidity"
 
-_STEADY_MEAN = """CASE WHEN count(temperature) > 2 AND abs(avg(temperature)) < 1e5
-    THEN round(avg(temperature) * 1e10) / 1e10 ELSE avg(temperature) END"""
+_STEADY_MEAN = """(avg(temperature) - avg(temperature) % 1)
+    + round(avg(temperature) % 1 * 1e10) / 1e10"""
 PUBLISHED_FIGURES = f"""{rounded(_STEADY_MEAN)} AS avg_temperature,
     {rounded(median("humidity"))} AS median_humidity"""
 

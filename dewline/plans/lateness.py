@@ -6,8 +6,11 @@ from dewline.operators import lateness
 from dewline.operators.aggregation import published, window_figures
 from dewline.operators.closings import publishable
 from dewline.operators.events import decode_events
+from dewline.operators.partitions import partition_by_key, replay_partitions, require_single_log
 from dewline.plans.inputs import input_topic, named_readings, type_names
-from dewline.sources.files import stage
+from dewline.schemas import RECORDS
+from dewline.sources.files import stage, work_folder
+from dewline.sources.stored import VersionedTable
 from dewline.sources.tables import read_table
 
 
@@ -17,7 +20,9 @@ def replay_minute_aggregates_in_order(spark: SparkSession, data_dir: str) -> Dat
     Micro-batches are more lenient than that, so this is the most that the watermark can lose. It
     also reproduces the output of a job that works record by record.
     """
-    readings = stage(decode_events(input_topic(data_dir).read(spark)), "decoded")
+    records = input_topic(data_dir).read(spark)
+    require_single_log(records)
+    readings = stage(decode_events(records), "decoded")
     kept = publishable(readings, arrival="record_offset")
     results = published(window_figures(type_names(spark, data_dir).join(kept)))
     return results.select(
@@ -25,6 +30,22 @@ def replay_minute_aggregates_in_order(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
+def replay_partitioned_topic(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, partitions: int = 4
+) -> DataFrame:
+    """Copy the input topic into partitions by key, and show which records would be late there.
+
+    With several partitions the slowest one decides when a minute closes, so fewer records are late
+    and results come later. Run it before scaling a topic out.
+    """
+    columns = f"topic_partition INT, partition_offset BIGINT, {RECORDS}"
+    copy = VersionedTable(spark, folder or work_folder(spark, "partitioned-topic"), columns)
+    records = input_topic(data_dir).read(spark)
+    require_single_log(records)
+    copy.replace(partition_by_key(records, partitions))
+    return replay_partitions(copy.read(), partitions)
+
+
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that a live job drops because their minute had already closed.
 

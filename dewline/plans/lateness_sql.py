@@ -85,3 +85,31 @@ SELECT type_name, readings,
     delays[-1] AS max_ms,
     len([delay FOR delay IN delays IF delay > 5000]) AS over_5_seconds
 FROM per_name"""
+
+_CRC32_OF_KEY = """xor(4294967295, list_reduce(
+    list_transform(range(8 * strlen(key)), lambda bit: CAST(
+        (CAST('0x' || substr(hex(key), 2 * (bit // 8) + 1, 2) AS INTEGER) >> bit % 8) & 1
+        AS BIGINT)),
+    lambda crc, bit: xor(crc >> 1, (xor(crc, bit) & 1) * 3988292384), 4294967295))"""
+
+_NEWEST_PER_PARTITION = ", ".join(
+    f"max(event_time) FILTER (topic_partition = {number}) OVER earlier" for number in range(4)
+)
+
+REPLAY_PARTITIONED_TOPIC = f"""WITH {DECODED},
+keys AS (SELECT DISTINCT coalesce(record_key, '') AS key FROM parsed),
+dealt AS (SELECT key, CAST({_CRC32_OF_KEY} % 4 AS INTEGER) AS topic_partition FROM keys),
+placed AS (
+    SELECT *, row_number() OVER log - 1 AS partition_offset, max(appended_at) OVER log AS arrival
+    FROM parsed JOIN dealt ON coalesce(record_key, '') = key
+    WINDOW log AS (PARTITION BY topic_partition ORDER BY record_offset)),
+seen AS (
+    SELECT *, [{_NEWEST_PER_PARTITION}] AS newest FROM placed
+    WINDOW earlier AS (ORDER BY arrival, topic_partition, partition_offset {EARLIER_ROWS}))
+SELECT topic_partition, partition_offset, record_offset,
+    CASE WHEN list_count(newest) = 4 THEN list_min(newest) - INTERVAL 5 SECOND
+        END AS watermark_time,
+    CASE WHEN event_time IS NULL THEN 'skipped'
+        WHEN date_trunc('minute', event_time) + INTERVAL 1 MINUTE <= watermark_time THEN 'late'
+        ELSE 'on_time' END AS outcome
+FROM seen"""

@@ -3,18 +3,37 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dewline import jobs
+from dewline.functions.times import date_of
 from dewline.operators.results import decode_keyed_results
 from dewline.plans.inputs import job_settings, raw_samples
 from dewline.settings import JobSettings
 from dewline.sources.dimensions import StoredDimension
-from dewline.sources.files import work_folder
+from dewline.sources.files import SPLITTABLE, work_folder
 from dewline.sources.replay import DailyReplay
+from dewline.sources.stored import NumberedFolders
 from dewline.sources.tables import read_table
 from dewline.sources.topics import FolderTopic
+from dewline.streaming.live_sql import JsonSink, register_live_views
 from dewline.streaming.main_job import MainJob
 from dewline.streaming.progress import Step, steps_table
+from dewline.streaming.runs import Run
+from dewline.streaming.submissions import Submissions
+
+MINUTE_EXTREMES = """
+SELECT event_time_of(window.start) AS window_start, * EXCEPT (window) FROM (
+    SELECT window, coalesce(type_name, 'UNKNOWN') AS type_name, count(*) AS readings,
+        min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+        min(humidity) AS min_humidity, max(humidity) AS max_humidity
+    FROM iot_events LEFT JOIN device_types ON type_id = id
+    GROUP BY window(event_instant, '1 minute'), coalesce(type_name, 'UNKNOWN'))
+"""
+MINUTE_EXTREMES_COLUMNS = (
+    "window_start TIMESTAMP_NTZ, type_name STRING, readings BIGINT, min_temperature DOUBLE, "
+    "max_temperature DOUBLE, min_humidity DOUBLE, max_humidity DOUBLE"
+)
 
 
 def stream_minute_aggregates(
@@ -41,6 +60,45 @@ def stream_restart_minute_aggregates(spark: SparkSession, data_dir: str) -> Data
     return decode_keyed_results(settings.sink.read(spark))
 
 
+def stream_resubmit_minute_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job on all but the last day, resubmit it on everything, and return both runs.
+
+    A resubmit is the way to publish again after a fix or with other settings. Earlier messages stay
+    in the sink, and ``run_no`` tells the runs apart.
+    """
+    settings = job_settings(data_dir, work_folder(spark, "main-job"))
+    records = settings.source.read(spark)
+    day = date_of("appended_at")
+    is_early = day < F.lit(records.agg(F.max(day)).first()[0])
+    log = NumberedFolders(spark, work_folder(spark, "topic"))
+    settings = replace(settings, source=FolderTopic(log.path))
+    log.add(1, records.where(is_early).write.options(**SPLITTABLE))
+    MainJob(spark, settings).catch_up()
+    log.add(2, records.where(~is_early).write.options(**SPLITTABLE))
+    MainJob(spark, settings).resubmit()
+    return decode_keyed_results(Submissions(spark, settings).messages(), "run_no")
+
+
+def stream_sql_insert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    statement: str = MINUTE_EXTREMES,
+    columns: str = MINUTE_EXTREMES_COLUMNS,
+) -> DataFrame:
+    """Run SQL over the live input, insert its results into a sink, and return what that holds.
+
+    It lets an analyst add a stream job without code. The default ``statement`` gives the extremes
+    of each closed minute and type, and ``columns`` declares what the sink takes.
+    """
+    settings = job_settings(data_dir, folder or work_folder(spark, "sql-job"))
+    register_live_views(spark, settings)
+    sink = JsonSink(settings.sink, columns)
+    sink.insert(spark.sql(statement), Run(settings.checkpoint)).awaitTermination()
+    return sink.read(spark)
+
+
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's input, watermark, drops, state and duration per step of a daily replay.
 

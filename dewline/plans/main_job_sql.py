@@ -34,3 +34,20 @@ decoded AS (
     FROM published_samples LEFT JOIN upserted ON TRY_CAST(type_id AS INTEGER) = id)
 SELECT {LABEL}, type_name, {PUBLISHED_FIGURES}
 FROM decoded WHERE {_CLOSED} GROUP BY window_start, type_name"""
+
+STREAM_RESUBMIT_MINUTE_AGGREGATES = f"""WITH {DECODED},
+runs AS (
+    SELECT 1 AS run_no, * FROM decoded
+    WHERE appended_at < (SELECT CAST(max(appended_at) AS DATE) FROM event_records)
+    UNION ALL
+    SELECT 2, * FROM decoded),
+closed AS (
+    SELECT * FROM runs
+    QUALIFY window_start + INTERVAL 65 SECOND <= max(event_time) OVER (PARTITION BY run_no))
+SELECT run_no, window_start, type_name, {LABEL}, {PUBLISHED_FIGURES} FROM closed GROUP BY 1, 2, 3"""
+
+STREAM_SQL_INSERT = f"""WITH {DECODED}
+SELECT window_start, type_name, count(*) AS readings,
+    min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+    min(humidity) AS min_humidity, max(humidity) AS max_humidity
+FROM decoded WHERE {_CLOSED} GROUP BY 1, 2"""

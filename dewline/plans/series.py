@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.operators import series
-from dewline.operators.aggregation import window_figures, with_window_start
+from dewline.operators.aggregation import window_figures, window_medians, with_window_start
 from dewline.plans.inputs import named_readings
 
 
@@ -42,7 +42,7 @@ def most_humid_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     They are the first places to look for condensation. Minutes rank by their median, so a single
     glitch does not decide.
     """
-    return series.most_humid(window_figures(named_readings(spark, data_dir)))
+    return series.most_humid(window_medians(named_readings(spark, data_dir)))
 
 
 def smoothed_minute_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

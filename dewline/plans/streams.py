@@ -1,10 +1,12 @@
 """Queries that run the other stream jobs over stored input and return what they have stored."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dewline import schemas
 from dewline.dimension_store import DimensionStore
@@ -20,10 +22,19 @@ from dewline.sources.stored import BatchTable, VersionedTable
 from dewline.sources.tables import read_table, stream_table
 from dewline.streaming import ingest, views, windows
 from dewline.streaming.alerts import HumidityAlerts
-from dewline.streaming.runs import Run
+from dewline.streaming.runs import Handler, Run
+from dewline.streaming.sessions import ActivitySessions
 from dewline.windowing import Windowing
 
 _DELIVERED = "reading_id BIGINT, delivery_date DATE, type_id BIGINT, type_name STRING"
+_SLIDING = (
+    "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, type_name STRING, readings BIGINT, "
+    "avg_temperature DOUBLE, median_humidity DOUBLE"
+)
+_APPROXIMATE = (
+    "window_start TIMESTAMP_NTZ, type_name STRING, avg_temperature DOUBLE, "
+    "humidity_values BIGINT, median_humidity DOUBLE"
+)
 
 
 def stream_enriched_archive(
@@ -36,8 +47,12 @@ def stream_enriched_archive(
     """
     decoded = decode_events(input_topic(data_dir).read_stream(spark))
     rows = ingest.archive_rows(decoded, type_names(spark, data_dir))
-    archive = _appended(rows, folder or work_folder(spark, "archive"), ["event_date"])
-    return archive.drop("proc_time")
+    folder = folder or work_folder(spark, "archive")
+    run, path = _run_in(folder), f"{folder}/table"
+    run.claim(spark, path)
+    writer = rows.writeStream.format("parquet").partitionBy("event_date").option("path", path)
+    run.start(spark, writer).awaitTermination()
+    return spark.read.schema(rows.schema).parquet(path).select(rows.drop("proc_time").columns)
 
 
 def stream_dedup_event_records(
@@ -46,13 +61,14 @@ def stream_dedup_event_records(
     """Pass on each reading of the input topic once, however often its producer retried.
 
     Retries would otherwise weigh double in the figures. Readings are equal if their four decoded
-    fields are, and are remembered for ``memory`` of event time, also across restarts.
+    fields are, and are remembered for ``memory`` of event time, also across restarts. Readings
+    that arrive too late to be judged are kept in the table ``too_old`` beside the result.
     """
     folder = folder or work_folder(spark, "distinct-readings")
-    table = BatchTable(spark, f"{folder}/table", ingest.DISTINCT_READINGS)
+    job = ingest.Deduplication(spark, folder, memory)
     decoded = decode_events(input_topic(data_dir).read_stream(spark))
-    ingest.start_deduplication(decoded, table, _run_in(folder), memory).awaitTermination()
-    return table.read()
+    job.start(decoded, _run_in(folder)).awaitTermination()
+    return job.table.read()
 
 
 def stream_dimension_refresh(
@@ -128,9 +144,10 @@ def stream_running_daily_aggregates(
     Today's figures are available before the day ends, and each delivery writes only the rows that
     it changed.
     """
-    days = views.daily_figures(named_stream(spark, data_dir))
     folder = folder or work_folder(spark, "daily-results")
-    return _upserted(days, folder, ["event_date", "type_name"])
+    days = views.DailyFigures(spark, folder)
+    days.start(named_stream(spark, data_dir), _run_in(folder)).awaitTermination()
+    return days.table.read()
 
 
 def stream_sliding_aggregates(
@@ -141,10 +158,8 @@ def stream_sliding_aggregates(
     They are steadier than single minutes and just as fresh.
     """
     sliding = Windowing(length=5 * MINUTE, slide=MINUTE)
-    figures = windows.closed_window_figures(named_stream(spark, data_dir), sliding).select(
-        "window_start", "window_end", "type_name", "readings", "avg_temperature", "median_humidity"
-    )
-    return _appended(figures, folder or work_folder(spark, "sliding-results"))
+    start = partial(windows.start_exact_figures, named_stream(spark, data_dir), windowing=sliding)
+    return _appended(spark, start, folder or work_folder(spark, "sliding-results"), _SLIDING)
 
 
 def stream_approx_median_humidity(
@@ -155,10 +170,9 @@ def stream_approx_median_humidity(
     Choose it where state must stay small whatever the values are. The median is within one point of
     rank.
     """
-    figures = windows.closed_window_figures(named_stream(spark, data_dir), approximate_median=True)
-    median = F.col("median_humidity").alias("approx_median_humidity")
-    results = figures.select(*schemas.RESULT_KEYS, "avg_temperature", "humidity_values", median)
-    return _appended(results, folder or work_folder(spark, "approximate-results"))
+    start = partial(windows.start_approximate_figures, named_stream(spark, data_dir))
+    results = _appended(spark, start, folder or work_folder(spark, "approximate"), _APPROXIMATE)
+    return results.withColumnRenamed("median_humidity", "approx_median_humidity")
 
 
 def stream_raw_sample_aggregates(
@@ -166,15 +180,12 @@ def stream_raw_sample_aggregates(
 ) -> DataFrame:
     """Publish exact minute results of unrounded measurements, where no two values need be alike.
 
-    The main job relies on two-decimal values to keep a window's state small. This job needs no such
-    promise, at the price of a state row per distinct value.
+    It shows what the devices measured before their values were limited and rounded for the wire.
     """
-    folder = folder or work_folder(spark, "raw-results")
-    table = BatchTable(spark, f"{folder}/table", schemas.UNROUNDED_RESULTS)
     samples = type_names(spark, data_dir).join(stream_table(spark, data_dir, "sensor_samples"))
-    query = windows.start_fine_figures(samples, table.append, _run_in(folder), feed=SAMPLE_FEED)
-    query.awaitTermination()
-    return table.read()
+    start = partial(windows.start_exact_figures, samples, feed=SAMPLE_FEED)
+    folder = folder or work_folder(spark, "raw-results")
+    return _appended(spark, start, folder, schemas.UNROUNDED_RESULTS)
 
 
 def stream_activity_sessions(
@@ -185,8 +196,10 @@ def stream_activity_sessions(
     Sessions suit devices that report in bursts better than fixed minutes do. A pause of more than
     five minutes starts a new one.
     """
-    sessions = windows.closed_sessions(named_stream(spark, data_dir))
-    return _appended(sessions, folder or work_folder(spark, "sessions"))
+    folder = folder or work_folder(spark, "sessions")
+    sessions = ActivitySessions(spark, folder)
+    sessions.start(named_stream(spark, data_dir), _run_in(folder)).awaitTermination()
+    return sessions.table.read()
 
 
 def stream_custom_window_function(
@@ -223,11 +236,13 @@ def _run_in(folder: str) -> Run:
     return Run(f"{folder}/checkpoint")
 
 
-def _appended(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    spark, path = stream.sparkSession, f"{folder}/table"
-    writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
-    _run_in(folder).start(spark, writer).awaitTermination()
-    return spark.read.schema(stream.schema).parquet(path).select(stream.columns)
+def _appended(
+    spark: SparkSession, start: Callable[[Handler, Run], StreamingQuery], folder: str, schema: str
+) -> DataFrame:
+    table, run = BatchTable(spark, f"{folder}/table", schema), _run_in(folder)
+    run.claim(spark, table.path)
+    start(table.append, run).awaitTermination()
+    return table.read()
 
 
 def _upserted(aggregates: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:

@@ -1,18 +1,27 @@
 """Queries that write or replay the two topics."""
 
+from datetime import timedelta
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dewline import schemas
+from dewline.functions.times import date_of
 from dewline.operators import events, results
 from dewline.plans.inputs import input_topic, raw_samples
+from dewline.quarantine import Quarantine
 from dewline.sources.files import stage, work_folder
-from dewline.sources.stored import VersionedTable
+from dewline.sources.stored import BatchTable, NumberedFolders, VersionedTable
 from dewline.sources.tables import table_path
 from dewline.sources.topics import FolderTopic
+from dewline.streaming.follow import follow_topic
 
 _WIRE_EVENT = "type_id BIGINT, event_time STRING, temperature DOUBLE, humidity DOUBLE"
-_QUARANTINE = "record_offset BIGINT, record_key STRING, record_value STRING, reason STRING"
+_SHOWN = (
+    "topic STRING, record_offset BIGINT, appended_at TIMESTAMP_NTZ, record_value STRING, "
+    "phase STRING, shown_position BIGINT"
+)
 _HISTORY = (
     "window_start TIMESTAMP_NTZ, type_name STRING, record_offset BIGINT, "
     "avg_temperature DOUBLE, median_humidity DOUBLE"
@@ -38,9 +47,33 @@ def quarantine_event_records(
     Keys and values are kept unchanged for a later replay. The reason is 'empty', 'not_object',
     'missing_event_time' or 'bad_event_time'.
     """
-    table = VersionedTable(spark, folder or work_folder(spark, "quarantine"), _QUARANTINE)
-    table.replace(events.rejected_events(input_topic(data_dir).read(spark)))
-    return table.read()
+    quarantine = Quarantine(spark, folder or work_folder(spark, "quarantine"))
+    quarantine.admit(input_topic(data_dir).read(spark))
+    return quarantine.table.read().drop("resent")
+
+
+def redrive_quarantined_records(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
+    """Repair skipped records whose event time is only spelled differently, and send them again.
+
+    ISO times, longer fractions, epoch milliseconds and a wrongly cased field name can be repaired.
+    The records go to the topic ``repaired`` in ``folder``, once; all others stay in quarantine.
+    """
+    folder = folder or work_folder(spark, "redrive")
+    quarantine = Quarantine(spark, f"{folder}/quarantine")
+    quarantine.admit(input_topic(data_dir).read(spark))
+    return quarantine.redrive(FolderTopic(f"{folder}/repaired"))
+
+
+def stream_follow_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow both topics while their last day is being appended, and return all that was shown.
+
+    It rehearses ``events --follow`` and ``aggregates --follow``: first the backlog, then the live
+    records, each once and in log order.
+    """
+    events = _followed(input_topic(data_dir).read(spark), "events")
+    return events.union(_followed(_output_topic(data_dir).read(spark), "aggregates"))
 
 
 def publish_sensor_samples(
@@ -92,6 +125,33 @@ def restore_aggregate_dates(
     return history.read()
 
 
+def _output_topic(data_dir: str) -> FolderTopic:
+    return FolderTopic(table_path(data_dir, "aggregate_records"))
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    topic = FolderTopic(table_path(data_dir, "aggregate_records"))
-    return results.decode_results(topic.read(spark))
+    return results.decode_results(_output_topic(data_dir).read(spark))
+
+
+def _followed(records: DataFrame, topic_name: str) -> DataFrame:
+    spark, folder = records.sparkSession, work_folder(records.sparkSession, "followed")
+    days = records.groupBy(date_of("appended_at").alias("day"))
+    cut = days.agg(F.min("record_offset").alias("first")).agg(F.max_by("first", "day")).first()[0]
+    is_backlog = F.col("record_offset") < F.lit(cut)
+    log = NumberedFolders(spark, f"{folder}/topic")
+    shown, deliveries, phase = BatchTable(spark, f"{folder}/shown", _SHOWN), count(), "backlog"
+
+    def keep(handed_over: DataFrame) -> None:
+        labels = {"topic": F.lit(topic_name), "phase": F.lit(phase)}
+        shown.append(handed_over.withColumns(labels), next(deliveries))
+
+    log.add(1, records.where(is_backlog).write)
+    follower = follow_topic(spark, FolderTopic(log.path), keep, timedelta(0))
+    try:
+        follower.processAllAvailable()
+        phase = "live"
+        log.add(2, records.where(~is_backlog).write)
+        follower.processAllAvailable()
+    finally:
+        follower.stop()
+    return shown.read()

@@ -50,3 +50,34 @@ FROM candidates
 WHERE window_start + INTERVAL 1 MINUTE <= appended_at
     AND window_start + INTERVAL 3 MINUTE > appended_at
 QUALIFY record_offset = min(record_offset) OVER (PARTITION BY window_start, type_name)"""
+
+REDRIVE_QUARANTINED_RECORDS = rf"""WITH {DECODED},
+quarantined AS ({QUARANTINE_EVENT_RECORDS}),
+written AS (
+    SELECT record_offset, arg_max(member.value, (member.key = 'event_time', member.id)) AS time_json
+    FROM parsed, json_each(body) member WHERE lower(member.key) = 'event_time' GROUP BY 1),
+repaired AS (
+    SELECT record_offset, time_json ->> '$' AS spelled, CASE
+        WHEN regexp_full_match(time_json, '\d{{13}}') THEN epoch_ms(TRY_CAST(spelled AS BIGINT))
+        WHEN regexp_full_match(spelled,
+                '\d{{4}}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,9}})?Z?')
+            THEN TRY_CAST(left(rtrim(spelled, 'Z'), 23) AS TIMESTAMP)
+    END AS usable_time
+    FROM written),
+resent AS (
+    SELECT record_offset, type_id, usable_time AS event_time, temperature, humidity
+    FROM repaired JOIN parsed USING (record_offset) WHERE usable_time IS NOT NULL)
+SELECT record_offset, reason, if(event_time IS NULL, 'kept', 'resent') AS outcome,
+    type_id, event_time, temperature, humidity
+FROM quarantined LEFT JOIN resent USING (record_offset)"""
+
+STREAM_FOLLOW_TOPICS = """WITH records AS (
+    SELECT 'events' AS topic, record_offset, appended_at, record_value FROM event_records
+    UNION ALL
+    SELECT 'aggregates', record_offset, appended_at, record_value FROM aggregate_records),
+cuts AS (
+    SELECT topic, first(record_offset ORDER BY CAST(appended_at AS DATE) DESC, record_offset) AS cut
+    FROM records GROUP BY topic)
+SELECT records.*, if(record_offset < cut, 'backlog', 'live') AS phase,
+    row_number() OVER (PARTITION BY topic ORDER BY record_offset) AS shown_position
+FROM records JOIN cuts USING (topic)"""

@@ -2,6 +2,10 @@
 
 RECORDS = "record_offset BIGINT, appended_at TIMESTAMP_NTZ, record_key STRING, record_value STRING"
 
+# What a topic adds to a record. Both are null in a plain dump of a topic with one partition.
+HEADERS_TYPE = "ARRAY<STRUCT<key: STRING, value: STRING>>"
+TOPIC_RECORDS = f"{RECORDS}, topic_partition INT, headers {HEADERS_TYPE}"
+
 READINGS = (
     "reading_id BIGINT, type_id BIGINT, event_time TIMESTAMP_NTZ, "
     "temperature DOUBLE, humidity DOUBLE, proc_time TIMESTAMP_NTZ"

@@ -11,6 +11,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark deletes a checkpoint once no DataFrame needs it, which a long-lived job depends on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Scans give a task at least this much, and half a megabyte of packed JSON is already worth one.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the call site of every column makes building a plan several times as slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With a class loader of its own, every restarted stream would compile its code again.

@@ -34,12 +34,10 @@ class SettingsError(ValueError):
 
 
 class Median(StrEnum):
-    """What the stream job keeps per open window for the median. A checkpoint fixes the choice."""
+    """What the stream job keeps per open window for the median. Changing it takes a resubmit."""
 
-    # Exact, from one state row with a count per distinct value. Suits two-decimal humidities.
-    COUNTED = "counted"
-    # Exact, from a state row per distinct value. Suits any precision; publishes at least once.
-    FINE = "fine"
+    # From a state row per distinct value, so a busy window is spread over all tasks.
+    EXACT = "exact"
     # Within a quarter point of rank, from a small summary.
     APPROXIMATE = "approximate"
 
@@ -57,7 +55,7 @@ class JobSettings:
     sink: Topic
     checkpoint: str
     windowing: Windowing = BY_MINUTE
-    median: Median = Median.COUNTED
+    median: Median = Median.EXACT
     trigger: timedelta = SECOND
     dimension_refresh: timedelta = 10 * MINUTE
 
@@ -75,7 +73,7 @@ def parse_settings(toml: str, environment: Mapping[str, str] = os.environ) -> Jo
             dimension=_one_of(_DIMENSIONS, fields.pop("dimension")),
             sink=_one_of(_TOPICS, fields.pop("sink")),
             windowing=Windowing(**_with_spans(fields.pop("windowing", {}))),
-            median=Median(fields.pop("median", Median.COUNTED)),
+            median=Median(fields.pop("median", Median.EXACT)),
             **_with_spans(fields),
         )
     except KeyError as error:

@@ -3,8 +3,12 @@
 Paths go through Hadoop's file system layer, so they may name any store that Spark can read.
 """
 
+import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,16 +52,53 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand for a while. Their lineage stays, in case an executor is lost."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order of their names."""
     file_system, path = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size in bytes if the path names a single file, else None."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.exists(resolved)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.isFile(resolved)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, resolved = _resolve(spark, path)
-    return file_system.getFileStatus(resolved).getLen() if file_system.isFile(resolved) else None
+    with closing(file_system.open(resolved)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value that ``write_note`` has left at the path, or None."""
+    return json.loads(read_text(spark, path)) if exists(spark, path) else None
+
+
+def write_note(spark: SparkSession, path: str, value: Any) -> None:
+    """Store a small value as a new JSON file, which appears whole or not at all."""
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    file_system, resolved = _resolve(spark, unfinished)
+    with closing(file_system.create(resolved, False)) as stream:
+        stream.write(json.dumps(value).encode())
+    move(spark, unfinished, path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -1,34 +1,64 @@
 """Result tables in plain Parquet that a failed or repeated job cannot damage.
 
-Every write goes to a folder of its own and counts only once Spark has left its ``_SUCCESS`` marker
-there. Nothing is overwritten or deleted, so a DataFrame read earlier stays valid. Each table takes
-one writer at a time.
+Every write is made out of sight and then renamed to a numbered folder, so the store must rename
+atomically, as stream checkpoints also require. Nothing is overwritten or deleted, so a DataFrame
+read earlier stays valid. No write lists the earlier ones. Each table takes one writer at a time.
 """
 
-import posixpath
 import uuid
+from bisect import bisect
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dewline.sources.files import matching_paths
+from dewline.sources.files import exists, move, read_note, write_note
 
-
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    folder: str
+_FOLDERS_PER_SHELF = 1000
+_NOTE = "_note.json"
 
 
 @dataclass(frozen=True)
-class _Folders:
+class NumberedFolders:
+    """Folders of Parquet files, each with a small note, that appear whole or not at all."""
+
     spark: SparkSession
     path: str
+
+    def folder(self, number: int) -> str:
+        """Where the folder with this number is, or would be."""
+        return f"{self.path}/{number // _FOLDERS_PER_SHELF:09d}/{number:012d}"
+
+    def has(self, number: int) -> bool:
+        """Whether that folder has been added."""
+        return exists(self.spark, self.folder(number))
+
+    def note(self, number: int) -> Any:
+        """The note of a folder, or None if there is no such folder."""
+        return read_note(self.spark, f"{self.folder(number)}/{_NOTE}")
+
+    def last(self) -> int:
+        """The last of folders that count from 1 without gaps, found by bisection; 0 without any."""
+        beyond = 1
+        while self.has(beyond):
+            beyond *= 2
+        return bisect(range(beyond), False, beyond // 2 + 1, key=lambda at: not self.has(at)) - 1
+
+    def add(self, number: int, writer: DataFrameWriter, note: Any = None) -> None:
+        """Write a new folder. It is an error if the number is taken."""
+        unfinished = f"{self.path}/_unfinished/{uuid.uuid4().hex}"
+        writer.parquet(unfinished)
+        if note is not None:
+            write_note(self.spark, f"{unfinished}/{_NOTE}", note)
+        move(self.spark, unfinished, self.folder(number))
+
+
+@dataclass(frozen=True)
+class _Table(NumberedFolders):
     schema: str
 
     @cached_property
@@ -36,28 +66,17 @@ class _Folders:
         """The table's columns, with their types and comments."""
         return StructType.fromDDL(self.schema)
 
-    def _finished_writes(self, prefix: str = "") -> list[_Write]:
-        writes = []
-        for marker in matching_paths(self.spark, f"{self.path}/{prefix}*-*-*/_SUCCESS"):
-            folder = posixpath.dirname(marker)
-            number, kind, _ = posixpath.basename(folder).split("-")
-            writes.append(_Write(int(number), kind, folder))
-        return writes
-
-    def _write(self, rows: DataFrame, number: int, kind: str, by: Sequence[str] = ()) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*by).parquet(f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex}")
-
-    def _read(self, writes: Sequence[_Write], fields: StructType | None = None) -> DataFrame:
-        reader = self.spark.read.schema(fields or self.fields)
-        return reader.parquet(*(write.folder for write in writes))
+    def _read(self, numbers: Sequence[int], fields: StructType | None = None) -> DataFrame:
+        return self.spark.read.schema(fields or self.fields).parquet(*map(self.folder, numbers))
 
 
 @dataclass(frozen=True)
-class VersionedTable(_Folders):
-    """A table that is replaced whole, or changed row by row under its never-null ``keys``.
+class VersionedTable(_Table):
+    """A table that is replaced whole, or changed row by row under its ``keys``.
 
-    Merges are folded into a new full version once readers must apply ``max_pending_merges``.
+    The note of each version names its ``base`` and the ``merges`` on top of it, in tiers. When a
+    tier reaches ``max_pending_merges``, they are folded into one merge of the next tier. Readers
+    thus open few folders, and rows that no merge has touched are never written again.
     """
 
     keys: Sequence[str] = ()
@@ -66,74 +85,98 @@ class VersionedTable(_Folders):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(_conformed(rows, self.fields), self._next_number(), "full", self.partition_by)
-
-    def merge(self, changes: DataFrame, delete_when: Column | bool = False) -> None:
-        """Insert, update or delete one row per key. Only the changed rows are written."""
+        number = self.last() + 1
+        self.add(number, self._base_writer(rows), {"base": [number], "merges": []})
+
+    def draft(self, rows: DataFrame) -> int:
+        """Store rows that replace the content only together with a merge ``onto`` them."""
+        number = self.last() + 1
+        self.add(number, self._base_writer(rows), self._version(number - 1))
+        return number
+
+    def merge(
+        self, changes: DataFrame, delete_when: Column | bool = False, onto: int | None = None
+    ) -> None:
+        """Insert, update or delete one row per key, in the table or in a draft."""
         if not self.keys:
             raise ValueError("a merge needs a table with keys")
-        number = self._next_number()
+        number = self.last() + 1
+        version = self._version(number - 1) if onto is None else {"base": [onto], "merges": []}
         marked = changes.withColumns({"_version": F.lit(number), "_deleted": F.lit(delete_when)})
-        self._write(_conformed(marked, self._merge_fields), number, "merge")
-        if sum(write.kind == "merge" for write in self._current()) >= self.max_pending_merges:
-            self.replace(self.read())
+        rows, folded = _conformed(marked, self._merge_fields), []
+        for tier in version["merges"]:
+            if len(tier) + 1 < self.max_pending_merges:
+                tier.append(number)
+                break
+            folded += tier
+            tier.clear()
+        else:
+            version["merges"].append([number])
+        if folded:
+            rows = self._latest(rows.union(self._read(folded, self._merge_fields)))
+        self.add(number, rows.write, version)
 
     def read(self) -> DataFrame:
         """The content as of now; empty before the first write."""
-        current = self._current()
-        rows = self._read([write for write in current if write.kind == "full"])
-        if merges := [write for write in current if write.kind == "merge"]:
-            changes = self._read(merges, self._merge_fields)
-            newest = F.max("_version").over(Window.partitionBy(*self.keys))
-            is_current = (F.col("_version") == F.col("_newest")) & ~F.col("_deleted")
-            latest = changes.withColumn("_newest", newest).where(is_current)
-            untouched = rows.join(changes, list(self.keys), "left_anti")
-            rows = untouched.unionByName(latest.select(self.fields.names))
-        return rows.select(self.fields.names)
+        base, merges = self._current()
+        rows = self._read(base).select(self.fields.names)
+        if not merges:
+            return rows
+        changes = self._read(merges, self._merge_fields)
+        changed = self._latest(changes).where(~F.col("_deleted")).select(self.fields.names)
+        if not base:
+            return changed
+        same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
+        return rows.join(changes, same_key, "left_anti").union(changed)
 
     def current_folders(self) -> list[str]:
-        """The folders that ``read`` uses. All others may be expired once no job is running."""
-        return [write.folder for write in self._current()]
+        """The folders that ``read`` uses. The Parquet files of all others may be expired."""
+        return [self.folder(number) for numbers in self._current() for number in numbers]
 
     @cached_property
     def _merge_fields(self) -> StructType:
         return StructType.fromDDL(f"{self.schema}, _version BIGINT, _deleted BOOLEAN")
 
-    def _current(self) -> list[_Write]:
-        writes = self._finished_writes()
-        since = max((write.number for write in writes if write.kind == "full"), default=0)
-        return [write for write in writes if write.number >= since]
+    def _base_writer(self, rows: DataFrame) -> DataFrameWriter:
+        return _conformed(rows, self.fields).write.partitionBy(*self.partition_by)
 
-    def _next_number(self) -> int:
-        return max((write.number for write in self._finished_writes()), default=0) + 1
+    def _version(self, number: int) -> dict[str, list]:
+        return self.note(number) or {"base": [], "merges": []}
+
+    def _current(self) -> tuple[list[int], list[int]]:
+        version = self._version(self.last())
+        return version["base"], [number for tier in version["merges"] for number in tier]
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        newest = F.max("_version").over(Window.partitionBy(*self.keys))
+        marked = changes.withColumn("_newest", newest)
+        return marked.where(F.col("_version") == F.col("_newest")).drop("_newest")
 
 
 @dataclass(frozen=True)
-class BatchTable(_Folders):
+class BatchTable(_Table):
     """An append-only table that takes each micro-batch of one stream exactly once.
 
-    Batch ids belong to the stream's checkpoint, so a new checkpoint needs a new table.
+    Batch ids belong to the stream's checkpoint, so a stream claims the table before it starts.
     """
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int, note: Any = None) -> None:
         """Store a micro-batch, unless an earlier attempt already did."""
-        if self._attempts(batch_id):
+        if self.has(batch_id):
             # A stateful stream saves its state only while its output is being consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            self._write(_conformed(rows, self.fields), batch_id, "batch")
+            self.add(batch_id, _conformed(rows, self.fields).write, note)
 
     def read(self) -> DataFrame:
-        """All rows appended so far."""
-        once = {write.number: write for write in self._finished_writes()}
-        return self._read(list(once.values()))
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one micro-batch; empty if it is not stored."""
-        return self._read(self._attempts(batch_id)[-1:])
-
-    def _attempts(self, batch_id: int) -> list[_Write]:
-        return self._finished_writes(f"{batch_id:012d}")
+        """All rows appended so far. Spark's executors list the folders if there are many."""
+        if not exists(self.spark, self.path):
+            return self._read([])
+        return self.spark.read.schema(self.fields).parquet(self.path, recursiveFileLookup=True)
+
+    def read_batches(self, first: int, last: int) -> DataFrame:
+        """The rows of those of the micro-batches from ``first`` to ``last`` that are stored."""
+        return self._read([number for number in range(first, last + 1) if self.has(number)])
 
 
 def _conformed(rows: DataFrame, fields: StructType) -> DataFrame:

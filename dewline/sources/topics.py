@@ -1,85 +1,120 @@
 """Topics: append-only logs of keyed text records, in Kafka or in a folder.
 
-Both kinds are read as ``schemas.RECORDS`` and written from ``record_key`` and ``record_value``, so
-a job does not know which kind it has.
+Both kinds are read as ``schemas.TOPIC_RECORDS`` and written from ``record_key``, ``record_value``
+and optional ``headers``, so a job does not know which kind it has.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from dewline import schemas
 from dewline.functions.times import from_instant, utc_now
-from dewline.sources.files import SPLITTABLE
-from dewline.sources.tables import spread, stream_parquet
+from dewline.sources.files import SPLITTABLE, cached, exists
+from dewline.sources.stored import NumberedFolders
+from dewline.sources.tables import stream_parquet
+
+# The name of a stream and the id of one of its micro-batches.
+type Delivery = tuple[str, int]
+
+# monotonically_increasing_id holds a row's place in its task in this many low bits.
+_ROW_BITS = 33
 
 
 class Topic(Protocol):
     """What jobs need from a topic."""
 
+    @property
+    def notes_folder(self) -> str | None:
+        """Where writers may keep notes beside the records, if anywhere."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All records from the first to the last."""
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """All records from the first, and those still to come."""
 
-    def append(self, records: DataFrame) -> None:
-        """Add a batch of records."""
-
-    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
-        """A writer, not yet started, that adds a stream of records."""
+    def append(self, records: DataFrame, delivery: Delivery | None = None) -> None:
+        """Add a batch of records. A topic that can recognize a repeated ``delivery`` skips it."""
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Records in Parquet files. A stream writes to it exactly once.
+    """One partition in Parquet files, for one writer at a time. Each delivery is added once.
 
-    Records written here get no ``record_offset``: only a broker, or a dump of one, has offsets.
-    ``options`` go to the stream reader, for example ``maxFilesPerTrigger``.
+    Appended records get consecutive offsets in the order of their DataFrame. ``options`` go to the
+    stream reader, for example ``maxFilesPerTrigger``.
     """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def notes_folder(self) -> str:
+        return self.path
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spread(spark.read.schema(schemas.RECORDS).parquet(self.path), self.path)
+        return spark.read.schema(schemas.TOPIC_RECORDS).parquet(self.path, recursiveFileLookup=True)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return spread(stream_parquet(spark, self.path, schemas.RECORDS, **self.options), self.path)
-
-    def append(self, records: DataFrame) -> None:
-        self._stamped(records).write.options(**SPLITTABLE).mode("append").parquet(self.path)
-
-    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
-        return self._stamped(records).writeStream.format("parquet").option("path", self.path)
-
-    @staticmethod
-    def _stamped(records: DataFrame) -> DataFrame:
-        return records.select(utc_now().alias("appended_at"), "record_key", "record_value")
+        options = {"recursiveFileLookup": "true", **self.options}
+        return stream_parquet(spark, self.path, schemas.TOPIC_RECORDS, **options)
+
+    def append(self, records: DataFrame, delivery: Delivery | None = None) -> None:
+        folders = NumberedFolders(records.sparkSession, self.path)
+        last = folders.last()
+        note = folders.note(last) or self._first_note(records.sparkSession)
+        if delivery:
+            stream, batch_id = delivery
+            if batch_id <= note["delivered"].get(stream, -1):
+                return
+            note["delivered"][stream] = batch_id
+        with cached(_with_headers(records)) as held:
+            sizes = dict(held.groupBy(F.spark_partition_id()).count().collect())
+            per_task = (sizes.get(task, 0) for task in range(max(sizes, default=0) + 1))
+            *starts, note["next_offset"] = accumulate(per_task, initial=note["next_offset"])
+            start = F.get(F.from_json(F.lit(str(starts)), "ARRAY<BIGINT>"), F.spark_partition_id())
+            offset = start + F.monotonically_increasing_id() % 2**_ROW_BITS
+            stamped = held.select(
+                offset.alias("record_offset"), utc_now().alias("appended_at"), "*"
+            )
+            folders.add(last + 1, stamped.write.options(**SPLITTABLE), note)
+
+    def _first_note(self, spark: SparkSession) -> dict:
+        """The state of a topic that is new, or that began as a dump from elsewhere."""
+        if exists(spark, f"{self.path}/_spark_metadata"):
+            raise ValueError(f"{self.path} belongs to a file sink, which would hide new records")
+        newest = read_or_empty(self, spark).agg(F.max("record_offset")).first()[0]
+        return {"next_offset": 0 if newest is None else newest + 1, "delivered": {}}
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic; needs the ``spark-sql-kafka-0-10`` package. Writes are at least once.
 
-    Offsets count per partition, so jobs that replay arrival order need a topic with one partition.
-    ``options`` go to the connector and may hold secrets, so they are never printed.
+    Offsets count per ``topic_partition``. ``options`` go to the connector and may hold secrets, so
+    they are never printed.
     """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @property
+    def notes_folder(self) -> None:
+        return None
+
     def reader_options(self, tasks: int) -> dict[str, str]:
         """The connector options of reads, which use ``tasks`` tasks even on a single partition."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "includeHeaders": "true",
             "minPartitions": str(tasks),
             **self.options,
         }
@@ -102,11 +137,27 @@ class KafkaTopic:
         options = self.reader_options(spark.sparkContext.defaultParallelism)
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
-    def append(self, records: DataFrame) -> None:
+    def append(self, records: DataFrame, delivery: Delivery | None = None) -> None:
         to_kafka(records).write.format("kafka").options(**self.writer_options()).save()
 
-    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
-        return to_kafka(records).writeStream.format("kafka").options(**self.writer_options())
+
+def read_or_empty(topic: Topic, spark: SparkSession) -> DataFrame:
+    """A topic's records, or none if it is a folder to which nothing has been written yet."""
+    if topic.notes_folder and not exists(spark, topic.notes_folder):
+        return spark.read.schema(schemas.TOPIC_RECORDS).parquet()
+    return topic.read(spark)
+
+
+def headers(values: Mapping[str, Column]) -> Column:
+    """The column ``headers`` of records that are to be written."""
+    pairs = (F.struct(F.lit(name), value.cast("string")) for name, value in values.items())
+    return F.array(*pairs).cast(schemas.HEADERS_TYPE).alias("headers")
+
+
+def header(name: str) -> Column:
+    """The value of a record's last header of that name, or null."""
+    named = F.filter("headers", lambda pair: pair["key"] == name)
+    return F.try_element_at(named, F.lit(-1))["value"]
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
@@ -116,12 +167,21 @@ def from_kafka(messages: DataFrame) -> DataFrame:
         from_instant("timestamp").alias("appended_at"),
         F.col("key").cast("string").alias("record_key"),
         F.col("value").cast("string").alias("record_value"),
+        F.col("partition").alias("topic_partition"),
+        F.col("headers").cast(schemas.HEADERS_TYPE),
     )
 
 
 def to_kafka(records: DataFrame) -> DataFrame:
     """Map records to the Kafka connector's columns, as UTF-8 bytes."""
-    return records.select(
+    return _with_headers(records).select(
         F.col("record_key").cast("binary").alias("key"),
         F.col("record_value").cast("binary").alias("value"),
+        F.col("headers").cast("ARRAY<STRUCT<key: STRING, value: BINARY>>"),
     )
+
+
+def _with_headers(records: DataFrame) -> DataFrame:
+    given = F.col("headers") if "headers" in records.columns else F.lit(None)
+    typed = given.cast(schemas.HEADERS_TYPE).alias("headers")
+    return records.select("record_key", "record_value", typed)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dewline.functions.times import MINUTE, whole_spans
 from dewline.sources.stored import VersionedTable
 from dewline.streaming.runs import Run
-from dewline.streaming.windows import closed_window_figures
+from dewline.streaming.windows import start_exact_figures
 
 _SPELLS = (
     "type_name STRING, alert_start TIMESTAMP_NTZ, alert_end TIMESTAMP_NTZ, peak_humidity DOUBLE"
@@ -29,14 +29,8 @@ class HumidityAlerts:
 
     def start(self, named: DataFrame, run: Run) -> StreamingQuery:
         """Start or resume watching a stream of readings."""
-        damp = closed_window_figures(named).where(F.col("median_humidity") > self._threshold)
-        minutes = damp.select(
-            "type_name",
-            F.col("window_start").alias("alert_start"),
-            F.col("window_end").alias("alert_end"),
-            F.col("median_humidity").alias("peak_humidity"),
-        )
-        return run.for_each_release(minutes, self._extend)
+        run.claim(self._spells.spark, self._spells.path)
+        return start_exact_figures(named, self._extend, run)
 
     def read(self) -> DataFrame:
         """The alerts so far; one that is still going appears as far as it has got."""
@@ -47,7 +41,15 @@ class HumidityAlerts:
             .select("type_name", "alert_start", "alert_end", "damp_minutes", "peak_humidity")
         )
 
-    def _extend(self, minutes: DataFrame, _batch_id: int) -> None:
+    def _extend(self, figures: DataFrame, _batch_id: int) -> None:
+        minutes = figures.where(F.col("median_humidity") > self._threshold).select(
+            "type_name",
+            F.col("window_start").alias("alert_start"),
+            F.col("window_end").alias("alert_end"),
+            F.col("median_humidity").alias("peak_humidity"),
+        )
+        if minutes.isEmpty():
+            return
         earliest = minutes.agg(F.min("alert_start")).scalar()
         recent = self._spells.read().where(F.col("alert_end") >= earliest)
         self._spells.merge(join_spells(recent.unionByName(minutes)))

@@ -1,5 +1,6 @@
 """Stream jobs that pass readings on one by one: archive, enrich, deduplicate, divert."""
 
+import logging
 import time
 from collections.abc import Callable
 from dataclasses import replace
@@ -11,17 +12,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dewline import schemas
 from dewline.functions.numbers import unsigned_zero
-from dewline.functions.times import DAY, date_of, duration, epoch_millis, to_instant, utc_now
+from dewline.functions.times import DAY, date_of, epoch_millis, utc_now
 from dewline.operators.aggregation import with_window_start
 from dewline.operators.enrichment import name_lookup, name_or_unknown
 from dewline.operators.lookup import Lookup
 from dewline.sources.dimensions import DimensionSource
 from dewline.sources.files import materialize
 from dewline.sources.stored import BatchTable
-from dewline.streaming.runs import Run
+from dewline.streaming.runs import LateRows, Run
+from dewline.streaming.watermarks import stream_instant, with_watermark
 from dewline.windowing import BY_MINUTE, Windowing
 
-DISTINCT_READINGS = "type_id INT, event_time TIMESTAMP_NTZ, temperature DOUBLE, humidity DOUBLE"
+log = logging.getLogger(__name__)
+
+_EVENTS = "type_id INT, event_time TIMESTAMP_NTZ, temperature DOUBLE, humidity DOUBLE"
 
 # Counting state rows for the progress report costs one more lookup for each row written.
 _UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
@@ -42,33 +46,43 @@ def archive_rows(decoded: DataFrame, names: Lookup) -> DataFrame:
     )
 
 
-def start_deduplication(
-    decoded: DataFrame, table: BatchTable, run: Run, memory: timedelta = DAY
-) -> StreamingQuery:
-    """Append each distinct reading once, as soon as it first arrives.
+class Deduplication:
+    """Appends each distinct reading to ``table`` once, as soon as it first arrives.
 
-    Readings are remembered for ``memory`` of event time; older arrivals cannot be judged and are
-    dropped. Unlike ``dropDuplicates``, an aggregation collapses a storm of retries before the
-    shuffle. A reading is new if only one micro-batch, the current one, has seen it.
+    Readings are remembered for ``memory`` of event time. Older arrivals cannot be judged, so they
+    go to the table ``too_old``, copies included, and their number is logged.
     """
-    # Spark's first watermark is the start of 1970, and would drop the readings of a reset clock.
-    after_first_watermark = F.greatest(to_instant("event_time"), F.timestamp_seconds(F.lit(1)))
-    stamped = decoded.withColumns(
-        {
-            "temperature": unsigned_zero("temperature"),
-            "humidity": unsigned_zero("humidity"),
-            "remembered_from": after_first_watermark,
-            "batch_time": F.current_timestamp(),
-        }
-    )
-    new_readings = (
-        stamped.withWatermark("remembered_from", duration(memory))
-        .groupBy("remembered_from", *schemas.EVENT_FIELDS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-    )
-    run = replace(run, tuning={**_UNCOUNTED_STATE, **run.tuning})
-    return run.for_each_batch(new_readings, table.append, "update")
+
+    def __init__(self, spark: SparkSession, folder: str, memory: timedelta = DAY) -> None:
+        self.table = BatchTable(spark, f"{folder}/table", _EVENTS)
+        self.too_old = BatchTable(spark, f"{folder}/too_old", f"record_offset BIGINT, {_EVENTS}")
+        self._memory = memory
+
+    def start(self, decoded: DataFrame, run: Run) -> StreamingQuery:
+        """Start or resume. Unlike ``dropDuplicates``, this collapses retries before the shuffle."""
+        run.claim(self.table.spark, self.table.path)
+        stamped = decoded.withColumns(
+            {
+                "temperature": unsigned_zero("temperature"),
+                "humidity": unsigned_zero("humidity"),
+                "batch_time": F.current_timestamp(),
+            }
+        )
+        # A reading is new if only one micro-batch, the current one, has seen it.
+        new_readings = (
+            with_watermark(stamped, self._memory)
+            .groupBy("event_instant", *schemas.EVENT_FIELDS)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+            .select(*schemas.EVENT_FIELDS)
+        )
+        late = LateRows(decoded.withColumn("deadline", stream_instant("event_time")), self._divert)
+        run = replace(run, tuning={**_UNCOUNTED_STATE, **run.tuning})
+        return run.for_each_release(new_readings, self.table.append, "update", late)
+
+    def _divert(self, readings: DataFrame, batch_id: int) -> None:
+        self.too_old.append(readings, batch_id)
+        log.warning("%d readings are too old to judge; see %s", readings.count(), self.too_old.path)
 
 
 class RefreshingNames:
@@ -106,6 +120,7 @@ def start_enrichment(
         named = names.current().join(batch).withColumn("type_name", name_or_unknown())
         table.append(named, batch_id)
 
+    run.claim(table.spark, table.path)
     return run.for_each_batch(readings, enrich)
 
 
@@ -125,11 +140,12 @@ class LateSplit:
 
     def start(self, readings: DataFrame, run: Run) -> StreamingQuery:
         """Start or resume the split."""
+        run.claim(self.late.spark, self.late.path)
         return run.for_each_batch(readings, self._split)
 
     def _split(self, batch: DataFrame, batch_id: int) -> None:
         windowing = self._windowing
-        newest = self._newest.read_batch(batch_id - 1)
+        newest = self._newest.read_batches(batch_id - 1, batch_id - 1)
         watermark = newest.select(F.col("event_time") - windowing.delay).scalar()
         judged = with_window_start(batch, windowing).withColumn("watermark_time", watermark)
         has_closed = F.col("window_start") + windowing.length <= F.col("watermark_time")

@@ -3,20 +3,26 @@
 import logging
 import time
 from collections.abc import Generator, Iterator
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.operators.aggregation import published
 from dewline.operators.enrichment import name_lookup
-from dewline.operators.events import DECODING_METRICS, decode_events
+from dewline.operators.events import DECODING_METRICS, decode_events, parse_events
 from dewline.operators.lookup import Lookup
 from dewline.operators.results import encode_results
 from dewline.settings import JobSettings, Median
 from dewline.sources.files import materialize
-from dewline.streaming.progress import Step, StepTracker, tally_arrivals
-from dewline.streaming.runs import Run
-from dewline.streaming.windows import closed_window_figures, start_fine_figures
+from dewline.sources.topics import headers
+from dewline.streaming.progress import Step, StepTracker
+from dewline.streaming.runs import LateRows, Run
+from dewline.streaming.submissions import RUN_HEADER, Submissions
+from dewline.streaming.watermarks import stream_instant
+from dewline.streaming.windows import start_approximate_figures, start_exact_figures
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +36,25 @@ class MainJob:
         self._spark = spark
         self._settings = settings
         self._tracker = StepTracker()
-        decoded = decode_events(settings.source.read_stream(spark), DECODING_METRICS)
-        self._readings = tally_arrivals(decoded, settings.windowing)
+        self._submissions = Submissions(spark, settings)
+        records = settings.source.read_stream(spark)
+        self._readings = decode_events(records, DECODING_METRICS)
+        deadline = stream_instant(settings.windowing.last_end("event_time")).alias("deadline")
+        self._arrivals = parse_events(records, ["event_time"]).select(deadline)
+
+    def resubmit(self) -> list[Step]:
+        """Publish everything again from the topic's beginning, as a new run to the same sink.
+
+        The settings may differ from the last run's. Later starts continue the new run.
+        """
+        run_no, self._tracker = self._submissions.begin(), StepTracker()
+        steps = self.catch_up()
+        self._submissions.finish(run_no)
+        return steps
 
     def catch_up(self) -> list[Step]:
         """Handle the records that are waiting and stop. Open windows stay in the checkpoint."""
-        query = self._start(self._current_names(), Run(self._settings.checkpoint))
+        query = self._start(self._current_names())
         steps = []
         while not query.awaitTermination(_POLL_SECONDS):
             steps += self._new_steps(query)
@@ -47,10 +66,9 @@ class MainJob:
         A query works with one checked copy of the dimension. When a refresh finds a change, the
         query is restarted from its checkpoint with the new copy.
         """
-        run = Run(self._settings.checkpoint, self._settings.trigger)
         names = self._current_names()
         while True:
-            query = self._start(names, run)
+            query = self._start(names, self._settings.trigger)
             try:
                 names = yield from self._watch_until_renamed(query, names)
             finally:
@@ -77,17 +95,22 @@ class MainJob:
         # A database would be read anew, and unchecked, in every micro-batch.
         return name_lookup(materialize(self._settings.dimension.read(self._spark)))
 
-    def _start(self, names: Lookup, run: Run) -> StreamingQuery:
-        settings, named = self._settings, names.join(self._readings)
-        if settings.median == Median.FINE:
-            return start_fine_figures(named, self._publish, run, settings.windowing)
-        approximate = settings.median == Median.APPROXIMATE
-        figures = closed_window_figures(named, settings.windowing, approximate_median=approximate)
-        messages = encode_results(published(figures))
-        return run.start(self._spark, settings.sink.stream_writer(messages))
-
-    def _publish(self, figures: DataFrame, _batch_id: int) -> None:
-        self._settings.sink.append(encode_results(published(figures)))
+    def _start(self, names: Lookup, interval: timedelta | None = None) -> StreamingQuery:
+        run_no = self._submissions.resume()
+        is_exact = self._settings.median == Median.EXACT
+        start = start_exact_figures if is_exact else start_approximate_figures
+        return start(
+            names.join(self._readings),
+            partial(self._publish, run_no),
+            Run(self._submissions.checkpoint(run_no), interval),
+            self._settings.windowing,
+            late=LateRows(self._arrivals, self._tracker.count_late),
+        )
+
+    def _publish(self, run_no: int, figures: DataFrame, batch_id: int) -> None:
+        of_this_run = headers({RUN_HEADER: F.lit(run_no)})
+        records = encode_results(published(figures)).select("*", of_this_run)
+        self._settings.sink.append(records, (f"run {run_no}", batch_id))
 
     def _new_steps(self, query: StreamingQuery) -> list[Step]:
         steps = self._tracker.new_steps(query)

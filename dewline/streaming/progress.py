@@ -7,25 +7,18 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
-from dewline.functions.times import MICROSECOND, epoch_micros
 from dewline.operators.events import DECODING_METRICS
-from dewline.windowing import Windowing
-
-_ARRIVAL_METRICS = "arrivals"
-# The tally of records per window is exact up to this many windows in one micro-batch.
-_TALLIED_WINDOWS = 100_000
-_EPOCH = datetime(1970, 1, 1)
+from dewline.streaming.watermarks import reported_watermark
 
 
 class Step(NamedTuple):
     """One micro-batch. Times are UTC; ``watermark`` is null until the job has seen an event time.
 
-    Spark drops late input after pre-aggregation, so its own metric, ``late_groups``, counts pairs
-    of window and name. ``late_records`` counts the records in them, or is null if that is unknown.
+    ``late_records`` counts the records that came after their last window had closed. The groups are
+    those of Spark's state: a window and a name, and for the exact median also a humidity.
     """
 
     batch_id: int
@@ -34,7 +27,7 @@ class Step(NamedTuple):
     skipped_records: int
     records_per_second: float
     watermark: datetime | None
-    late_records: int | None
+    late_records: int
     late_groups: int
     closed_groups: int
     state_rows: int
@@ -53,21 +46,16 @@ _NON_INTEGER_FIELDS = {
 _STEP_SCHEMA = pa.schema((name, _NON_INTEGER_FIELDS.get(name, pa.int64())) for name in Step._fields)
 
 
-def tally_arrivals(readings: DataFrame, windowing: Windowing) -> DataFrame:
-    """Have each micro-batch report its readings per window end, to count the late ones from."""
-    micros = epoch_micros("event_time")
-    last_start = micros - F.pmod(micros, F.lit(windowing.step // MICROSECOND))
-    last_end = last_start + windowing.length // MICROSECOND
-    capacity = F.lit(_TALLIED_WINDOWS)
-    tally = F.call_function("approx_top_k", last_end, capacity, capacity)
-    return readings.observe(_ARRIVAL_METRICS, F.to_json(tally).alias("per_window"))
-
-
 class StepTracker:
     """Turns a job's progress reports into steps, each once, also across restarts of its query."""
 
     def __init__(self) -> None:
         self._last: Step | None = None
+        self._late_records: dict[int, int] = {}
+
+    def count_late(self, records: DataFrame, batch_id: int) -> None:
+        """Count the late records of a micro-batch that is still running."""
+        self._late_records[batch_id] = records.count()
 
     def new_steps(self, query: StreamingQuery) -> list[Step]:
         """The micro-batches that have finished since the last call."""
@@ -81,26 +69,21 @@ class StepTracker:
 
     def _step(self, report: dict) -> Step:
         (state,) = report["stateOperators"]
-        metrics = report.get("observedMetrics", {})
-        watermark = _utc(report["eventTime"]["watermark"])
-        late_records = 0
-        if state["numRowsDroppedByWatermark"]:
-            # Input is late for the windows that the previous micro-batch closed.
-            closed_until = (self._last.watermark or _EPOCH) if self._last else watermark
-            late_records = _count_until(metrics[_ARRIVAL_METRICS]["per_window"], closed_until)
+        duration_ms = report["durationMs"]["triggerExecution"]
+        decoding = report.get("observedMetrics", {}).get(DECODING_METRICS, {})
         return Step(
             batch_id=report["batchId"],
-            started_at=_utc(report["timestamp"]),
-            input_records=report["numInputRows"],
-            skipped_records=metrics.get(DECODING_METRICS, {}).get("skipped", 0),
-            records_per_second=float(report.get("processedRowsPerSecond", 0)),
-            watermark=watermark if watermark > _EPOCH else None,
-            late_records=late_records,
+            started_at=datetime.fromisoformat(report["timestamp"]).replace(tzinfo=None),
+            input_records=decoding.get("records", 0),
+            skipped_records=decoding.get("skipped", 0),
+            records_per_second=1000 * decoding.get("records", 0) / max(duration_ms, 1),
+            watermark=reported_watermark(report["eventTime"]["watermark"]),
+            late_records=self._late_records.pop(report["batchId"], 0),
             late_groups=state["numRowsDroppedByWatermark"],
             closed_groups=state["numRowsRemoved"],
             state_rows=state["numRowsTotal"],
             state_bytes=state["memoryUsedBytes"],
-            duration_ms=report["durationMs"]["triggerExecution"],
+            duration_ms=duration_ms,
         )
 
 
@@ -108,15 +91,3 @@ def steps_table(spark: SparkSession, steps: Iterable[Step]) -> DataFrame:
     """The steps as a DataFrame."""
     table = pa.Table.from_pylist([step._asdict() for step in steps], _STEP_SCHEMA)
     return spark.createDataFrame(table, from_arrow_schema(_STEP_SCHEMA, prefer_timestamp_ntz=True))
-
-
-def _count_until(tally_json: str, closed_until: datetime) -> int | None:
-    tally = json.loads(tally_json)
-    if len(tally) >= _TALLIED_WINDOWS:
-        return None
-    last_closed_end = (closed_until - _EPOCH) // MICROSECOND
-    return sum(entry["count"] for entry in tally if entry["item"] <= last_closed_end)
-
-
-def _utc(text: str) -> datetime:
-    return datetime.fromisoformat(text).replace(tzinfo=None)

@@ -1,15 +1,18 @@
 """Start stream queries and connect them to stored tables."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import json
+import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dewline.functions.times import duration
-from dewline.session import is_local
+from dewline.session import is_local, settings_in
+from dewline.sources.files import cached, matching_paths, read_note, read_text, write_note
 from dewline.sources.stored import VersionedTable
 
 type Handler = Callable[[DataFrame, int], None]
@@ -22,8 +25,28 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Without this, all readings of a key are shuffled to one task before sessions are formed.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Otherwise input is judged by an older watermark, and a closed window takes one more batch.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 
+_OWNER_NOTE = "_stream.json"
+
+
+class ForeignOutputError(ValueError):
+    """A checkpoint and an output do not belong together, so results would be lost or doubled."""
+
+
+@dataclass(frozen=True)
+class LateRows:
+    """Where a query's late input goes. A row is late if the watermark has reached its ``deadline``.
+
+    Spark's stateful operators drop such rows without showing them, so ``arrivals`` is a second
+    branch from the same source that leads around the operator.
+    """
+
+    arrivals: DataFrame
+    handle: Handler
+
 
 @dataclass(frozen=True)
 class Run:
@@ -37,19 +60,41 @@ class Run:
     interval: timedelta | None = None
     tuning: Mapping[str, str] = field(default_factory=dict)
 
+    def claim(self, spark: SparkSession, output: str) -> None:
+        """Tie an output folder to this checkpoint at the first start, and check the tie later."""
+        own_note, output_note = f"{self.checkpoint}/{_OWNER_NOTE}", f"{output}/{_OWNER_NOTE}"
+        own, owner = read_note(spark, own_note), read_note(spark, output_note)
+        if owner is None and not matching_paths(spark, f"{self.checkpoint}/offsets/[0-9]*"):
+            if own is None:
+                write_note(spark, own_note, own := uuid.uuid4().hex)
+            write_note(spark, output_note, own)
+        elif owner is None or owner != own:
+            raise ForeignOutputError(
+                f"the checkpoint {self.checkpoint} does not belong to {output}: "
+                "use the two that were started together, or start both afresh"
+            )
+
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start the writer, resuming from the checkpoint if there is one."""
         if self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=duration(self.interval))
-        defaults = dict(STREAM_DEFAULTS)
+        defaults = {**STREAM_DEFAULTS, **self.tuning}
         if is_local(spark):
             # Spark's 200 state stores would keep one machine busy with nothing but their upkeep.
-            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        with _unless_set(spark, {**defaults, **self.tuning}):
+            tasks = str(spark.sparkContext.defaultParallelism)
+            defaults.setdefault("spark.sql.shuffle.partitions", tasks)
+        missing = {name: defaults[name] for name in defaults if spark.conf.get(name, None) is None}
+        # A query copies the session's settings as it starts, so they need not outlast that.
+        with settings_in(spark, missing):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
+    def watermark_millis(self, spark: SparkSession, batch_id: int) -> int:
+        """The watermark under which a running micro-batch was planned; 0 if there is none yet."""
+        _, plan, *_ = read_text(spark, f"{self.checkpoint}/offsets/{batch_id}").splitlines()
+        return json.loads(plan)["batchWatermarkMs"]
+
     def for_each_batch(
         self, stream: DataFrame, handle: Handler, mode: str = "append"
     ) -> StreamingQuery:
@@ -57,32 +102,37 @@ class Run:
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
         return self.start(stream.sparkSession, writer)
 
-    def for_each_release(self, closed_windows: DataFrame, handle: Handler) -> StreamingQuery:
-        """Pass on the micro-batches that close windows, cached so that they can be read again."""
-
-        def if_any(released: DataFrame, batch_id: int) -> None:
-            released.persist()
-            try:
-                if released.count():
-                    handle(released, batch_id)
-            finally:
-                released.unpersist()
-
-        return self.for_each_batch(closed_windows, if_any)
+    def for_each_release(
+        self,
+        results: DataFrame,
+        handle: Handler,
+        mode: str = "append",
+        late: LateRows | None = None,
+    ) -> StreamingQuery:
+        """Pass on the results of each micro-batch that has any, cached to be read again.
+
+        The ``late`` rows of a micro-batch, if it has any, are passed on likewise.
+        """
+        both = results.select(F.struct("*").alias("result"))
+        if late:
+            arrivals = late.arrivals.select(F.struct("*").alias("late"))
+            both = both.unionByName(arrivals, allowMissingColumns=True)
+        handlers = {"result": handle, "late": late and late.handle}
+
+        def if_any(batch: DataFrame, batch_id: int) -> None:
+            if late:
+                watermark = F.lit(self.watermark_millis(batch.sparkSession, batch_id))
+                is_late = F.col("late.deadline") <= F.timestamp_millis(watermark)
+                batch = batch.where(F.isnotnull("result") | is_late)
+            with cached(batch):
+                counts = batch.agg(*map(F.count, batch.columns)).first()
+                for part, count in zip(batch.columns, counts, strict=True):
+                    if count:
+                        handlers[part](batch.where(F.isnotnull(part)).select(f"{part}.*"), batch_id)
+
+        return self.for_each_batch(both, if_any, mode)
 
     def upsert(self, aggregates: DataFrame, table: VersionedTable) -> StreamingQuery:
         """Merge the rows that each micro-batch changed. As totals, they survive a replay."""
+        self.claim(table.spark, table.path)
         return self.for_each_batch(aggregates, lambda changed, _: table.merge(changed), "update")
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need not outlast that."""
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

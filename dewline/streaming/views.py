@@ -1,17 +1,24 @@
-"""Running aggregates to keep current in stored tables with ``Run.upsert``.
+"""Running aggregates that are kept current in stored tables.
 
 They have no watermark, so nothing is late and the outcome does not depend on how the stream is cut.
-Their state is one row per row of the table.
+Every row of their state has a fixed size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from dewline.functions.numbers import unsigned_zero
 from dewline.functions.times import HOUR, date_of, floor_time
+from dewline.operators.aggregation import figures_from_totals, humidity_totals
 from dewline.operators.enrichment import groupable
 from dewline.operators.events import parse_events
 from dewline.operators.lookup import Lookup
-from dewline.streaming.windows import running_figures
+from dewline.sources.stored import VersionedTable
+from dewline.streaming.runs import Run
+
+_DAY_KEYS = ("event_date", "type_name")
+_DAY = "event_date DATE, type_name STRING, readings BIGINT"
 
 
 def ingest_health(records: DataFrame, names: Lookup) -> DataFrame:
@@ -45,11 +52,36 @@ def latest_readings(readings: DataFrame, names: Lookup) -> DataFrame:
     )
 
 
-def daily_figures(named: DataFrame, approximate_median: bool = False) -> DataFrame:
-    """Per day and name: the number of readings so far, mean temperature and median humidity."""
-    return (
-        named.where(F.isnotnull("event_time"))
-        .groupBy(date_of("event_time").alias("event_date"), "type_name")
-        .agg(*running_figures(approximate_median))
-        .drop("temperature_values", "humidity_values")
-    )
+class DailyFigures:
+    """Per day and name: the number of readings so far, mean temperature and exact median humidity.
+
+    The stream keeps totals per distinct humidity and merges the changed ones into a table. The
+    figures of the groups that a micro-batch has touched are derived from there.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        figures = f"{_DAY}, avg_temperature DOUBLE, median_humidity DOUBLE"
+        totals = f"{_DAY}, humidity DOUBLE, temperature_values BIGINT, temperature_sum DOUBLE"
+        self.table = VersionedTable(spark, f"{folder}/table", figures, _DAY_KEYS)
+        self._totals = VersionedTable(spark, f"{folder}/totals", totals, [*_DAY_KEYS, "humidity"])
+
+    def start(self, named: DataFrame, run: Run) -> StreamingQuery:
+        """Start or resume keeping the table current."""
+        run.claim(self.table.spark, self.table.path)
+        totals = (
+            named.where(F.isnotnull("event_time"))
+            .withColumns(
+                {"event_date": date_of("event_time"), "humidity": unsigned_zero("humidity")}
+            )
+            .groupBy(*self._totals.keys)
+            .agg(*humidity_totals())
+        )
+        return run.for_each_release(totals, self._update, "update")
+
+    def _update(self, changed: DataFrame, _batch_id: int) -> None:
+        self._totals.merge(changed)
+        # As a filter with plain values, the few dates let the scan skip the files of all others.
+        dates = changed.agg(F.collect_set("event_date")).first()[0]
+        touched = Lookup.of(changed.select(*_DAY_KEYS).distinct(), *_DAY_KEYS)
+        totals = touched.join(self._totals.read().where(F.col("event_date").isin(dates)), "semi")
+        self.table.merge(figures_from_totals(totals, _DAY_KEYS))

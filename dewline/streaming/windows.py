@@ -1,16 +1,13 @@
-"""Event-time windows and sessions over a stream. In append mode each is emitted once, on closing.
+"""Event-time windows over a stream. Each is emitted once, on closing.
 
 Spark moves the watermark between micro-batches, so a reading is late only if an earlier micro-batch
-closed its window. The watermark starts at 1970, so windows that end before that count as closed.
+closed its window.
 """
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dewline.functions.times import MINUTE, duration, from_instant, to_instant
 from dewline.operators.aggregation import (
     DEVICE_FEED,
     Feed,
@@ -20,7 +17,8 @@ from dewline.operators.aggregation import (
 )
 from dewline.operators.window_functions import WindowFunction, apply_window_function
 from dewline.sources.stored import BatchTable
-from dewline.streaming.runs import Handler, Run
+from dewline.streaming.runs import Handler, LateRows, Run
+from dewline.streaming.watermarks import stream_window, with_bounds, with_watermark
 from dewline.windowing import BY_MINUTE, Windowing
 
 # The approximate median keeps a few hundred values and is off by at most 0.25 points of rank.
@@ -29,85 +27,47 @@ _APPROXIMATE_ACCURACY = 400
 _BUNDLES_PER_TASK = 16
 
 
-def running_figures(approximate_median: bool = False) -> list[Column]:
-    """The columns of ``group_figures`` as aggregates that a stream can keep in its state.
-
-    The exact median's state is a count per distinct value, built on the map side. It does not grow
-    with traffic, because devices publish only 10,001 different humidities. For feeds with finer
-    values there are the approximate median and ``start_fine_figures``.
-    """
-    if approximate_median:
-        median = F.percentile_approx("humidity", 0.5, _APPROXIMATE_ACCURACY)
-    else:
-        median = F.median("humidity")
-    return [*counts_and_mean(), median.alias("median_humidity")]
-
-
-def with_watermark(readings: DataFrame, delay: timedelta) -> DataFrame:
-    """Add ``event_instant``, which carries a watermark ``delay`` behind the greatest event time."""
-    return (
-        readings.where(F.isnotnull("event_time"))
-        .withColumn("event_instant", to_instant("event_time"))
-        .withWatermark("event_instant", duration(delay))
-    )
-
-
-def closed_window_figures(
-    stream: DataFrame,
-    windowing: Windowing = BY_MINUTE,
-    feed: Feed = DEVICE_FEED,
-    approximate_median: bool = False,
-) -> DataFrame:
-    """The stream form of ``window_figures``."""
-    figures = (
-        with_watermark(feed.readings(stream), windowing.delay)
-        .groupBy(windowing.window("event_instant"), feed.key_name)
-        .agg(*running_figures(approximate_median))
-    )
-    return _with_bounds(figures)
-
-
-def start_fine_figures(
+def start_exact_figures(
     stream: DataFrame,
     store: Handler,
     run: Run,
     windowing: Windowing = BY_MINUTE,
     feed: Feed = DEVICE_FEED,
+    late: LateRows | None = None,
 ) -> StreamingQuery:
     """Store the exact figures of each closed window, however many distinct humidities it has.
 
-    The state has a row per distinct humidity, which spreads a busy window over all tasks. These
-    rows are released together, in a micro-batch to which the batch operator is applied.
+    The state has a row of fixed size per distinct humidity, which spreads a busy window over all
+    tasks. These rows are released together, in a micro-batch to which the batch operator is
+    applied.
     """
-    totals = (
-        with_watermark(feed.readings(stream), windowing.delay)
-        .groupBy(windowing.window("event_instant"), feed.key_name, "humidity")
-        .agg(*humidity_totals())
-    )
 
     def finish(released: DataFrame, batch_id: int) -> None:
-        store(figures_from_totals(released, ["window_start", feed.key_name]), batch_id)
+        store(
+            figures_from_totals(released, ["window_start", "window_end", feed.key_name]), batch_id
+        )
 
-    return run.for_each_release(_with_bounds(totals), finish)
+    totals = _by_window(stream, windowing, feed, "humidity").agg(*humidity_totals())
+    return run.for_each_release(with_bounds(totals), finish, late=late)
 
 
-def closed_sessions(
-    named: DataFrame,
-    gap: timedelta = 5 * MINUTE,
-    delay: timedelta = BY_MINUTE.delay,
-    approximate_median: bool = False,
-) -> DataFrame:
-    """The figures of each spell in which a name's readings are at most ``gap`` apart."""
-    return (
-        with_watermark(named, delay)
-        .groupBy("type_name", F.session_window("event_instant", duration(gap)))
-        .agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("last_event_time"),
-            *running_figures(approximate_median),
-        )
-        .drop("session_window", "temperature_values", "humidity_values")
-    )
+def approximate_figures() -> list[Column]:
+    """The columns of ``group_figures`` as aggregates whose state is small whatever the values."""
+    median = F.percentile_approx("humidity", 0.5, _APPROXIMATE_ACCURACY)
+    return [*counts_and_mean(), median.alias("median_humidity")]
+
+
+def start_approximate_figures(
+    stream: DataFrame,
+    store: Handler,
+    run: Run,
+    windowing: Windowing = BY_MINUTE,
+    feed: Feed = DEVICE_FEED,
+    late: LateRows | None = None,
+) -> StreamingQuery:
+    """The same with an approximate median, from one small state row per window and key."""
+    figures = _by_window(stream, windowing, feed).agg(*approximate_figures())
+    return run.for_each_release(with_bounds(figures), store, late=late)
 
 
 def start_window_function(
@@ -123,11 +83,12 @@ def start_window_function(
     so a busy window is spread over all tasks. Its bundles are released together, in a micro-batch
     to which the batch operator is applied.
     """
+    run.claim(table.spark, table.path)
     fraction = F.pmod(F.hash("reading_id"), F.lit(_BUNDLES_PER_TASK))
     bundles = (
         with_watermark(named, windowing.delay)
         .withColumn("bundle", F.xxhash64(F.current_timestamp(), F.spark_partition_id(), fraction))
-        .groupBy(windowing.window("event_instant"), "bundle")
+        .groupBy(stream_window(windowing), "bundle")
         .agg(F.collect_list(F.struct("type_name", *function.columns_read)).alias("readings"))
     )
 
@@ -135,9 +96,9 @@ def start_window_function(
         readings = released.select("window_start", F.inline("readings"))
         table.append(apply_window_function(readings, function, windowing.length), batch_id)
 
-    return run.for_each_release(_with_bounds(bundles).select("window_start", "readings"), apply)
+    return run.for_each_release(with_bounds(bundles).select("window_start", "readings"), apply)
 
 
-def _with_bounds(windows: DataFrame) -> DataFrame:
-    bounds = {f"window_{side}": from_instant(f"window.{side}") for side in ("start", "end")}
-    return windows.withColumns(bounds).drop("window")
+def _by_window(stream: DataFrame, windowing: Windowing, feed: Feed, *more: str) -> GroupedData:
+    readings = with_watermark(feed.readings(stream), windowing.delay)
+    return readings.groupBy(stream_window(windowing), feed.key_name, *more)

@@ -7,7 +7,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dewline.functions import ColumnOrName
-from dewline.functions.times import MINUTE, SECOND, duration
+from dewline.functions.times import (
+    MICROSECOND,
+    MINUTE,
+    SECOND,
+    duration,
+    epoch_micros,
+    from_epoch_micros,
+)
 
 
 @dataclass(frozen=True)
@@ -39,5 +46,10 @@ class Windowing:
         """The ``(start, end)`` of each window that holds the time."""
         return F.window(time, duration(self.length), duration(self.step))
 
+    def last_end(self, time: ColumnOrName) -> Column:
+        """The end of the last window that holds the time."""
+        micros = epoch_micros(time)
+        return from_epoch_micros(micros - F.pmod(micros, self.step // MICROSECOND)) + self.length
+
 
 BY_MINUTE = Windowing()

@@ -4,6 +4,7 @@ import pytest
 
 from dewline import schemas
 from dewline.cli import main
+from dewline.sources.topics import FolderTopic
 from tests.rows import at, deliver, event, tuples
 
 SETTINGS = str(Path(__file__).parents[1] / "examples" / "folders.toml")
@@ -47,13 +48,31 @@ def test_batch_commands_need_a_dimension_but_no_earlier_run(spark, tmp_path, cap
 
     assert main(["load-types", SETTINGS, "--register", "starter_types"]) == 0
     assert main(backfill) == 0
-    (results,) = (tmp_path / "results").iterdir()
+    (results,) = (tmp_path / "results").glob("0*/*")
     assert tuples(spark.read.parquet(str(results)), "type_name", "readings") == [("Thermostat", 1)]
     counts = "SELECT (SELECT count(*) FROM starter_types) AS types, count(*) FROM iot_aggregates"
     assert main(["sql", SETTINGS, counts, "--output", str(tmp_path / "counts")]) == 0
     assert tuple(spark.read.parquet(str(tmp_path / "counts")).first()) == (5, 0)
 
 
+def test_repaired_records_reach_a_sql_job_whose_sink_must_fit(spark, tmp_path, caplog):
+    # The second record is misspelled on purpose.
+    values = [event(1, at()), event(2, at(1)).replace("30 00", "30T00")]
+    deliver(tmp_path / "iot-events", schemas.RECORDS, [(n, at(), "1", values[n]) for n in (0, 1)])
+    assert main(["load-types", SETTINGS]) == 0
+    assert main(["redrive", SETTINGS, str(tmp_path / "quarantine")]) == 0
+    insert = ["insert", SETTINGS, "SELECT type_id, record_offset FROM iot_events", "--once"]
+    assert main([*insert, "--columns", "record_offset INT, type_id BIGINT"]) == 1
+    assert "does not fit" in caplog.text
+    assert not (tmp_path / "iot-aggregates").exists()
+    for _ in range(2):
+        assert main([*insert, "--columns", "record_offset BIGINT, type_id BIGINT"]) == 0
+    assert tuples(FolderTopic(str(tmp_path / "iot-aggregates")).read(spark), "record_value") == [
+        ('{"record_offset":0,"type_id":1}',),
+        ('{"record_offset":2,"type_id":2}',),
+    ]
+
+
 def test_a_refused_upsert_is_an_error():
     assert main(["upsert-types", SETTINGS, "--set", "1=a", "1=b"]) == 1
 
@@ -62,7 +81,7 @@ def test_a_ready_made_query_runs_by_name_and_stores_where_it_is_told(data_root,
     arguments = [str(data_root / "sf0.001"), "--folder", str(tmp_path / "kept")]
     assert main(["query", "quarantine_event_records", *arguments]) == 0
     assert "not_object" in capsys.readouterr().out
-    assert list(tmp_path.glob("kept/*/*.parquet"))
+    assert list(tmp_path.glob("kept/*/*/*.parquet"))
     assert main(["query", "enrich_readings", *arguments]) == 1
 
 

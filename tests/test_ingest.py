@@ -6,7 +6,7 @@ from dewline.functions.times import HOUR, MINUTE
 from dewline.plans.streams import stream_dedup_event_records
 from dewline.sources.dimensions import StoredDimension
 from dewline.sources.tables import stream_parquet
-from dewline.streaming.ingest import LateSplit, RefreshingNames
+from dewline.streaming.ingest import Deduplication, LateSplit, RefreshingNames
 from dewline.streaming.runs import Run
 from tests import odd_fleet
 from tests.rows import at, deliver, event, frame, tuples
@@ -26,6 +26,8 @@ def test_retries_are_recognized_across_restarts_within_the_remembered_span(spark
     forget_last_commit(tmp_path / "checkpoint")
     retry, fresh, too_old = event(None, at(), -0.0, None), event(2, at(-60)), event(3, at(hours=-2))
     assert restart_with(retry, fresh, too_old) == [(None, at()), (1, reset_clock), (2, at(-60))]
+    unjudged = Deduplication(spark, str(tmp_path)).too_old.read()
+    assert tuples(unjudged, "type_id", "event_time") == [(3, at(hours=-2))]
 
 
 def test_each_reading_is_either_late_or_on_time_also_after_a_replay(spark, tmp_path):

@@ -1,10 +1,12 @@
 """The main stream job, one delivery at a time. The corrupted records are made up for the tests."""
 
+import os
 import time
 from contextlib import closing
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -17,8 +19,12 @@ from dewline.settings import JobSettings, Median
 from dewline.sources.dimensions import StoredDimension
 from dewline.sources.topics import FolderTopic
 from dewline.streaming.main_job import MainJob
+from dewline.streaming.runs import ForeignOutputError
+from dewline.streaming.submissions import Submissions
+from dewline.windowing import Windowing
 from tests import odd_fleet
 from tests.rows import at, deliver, event, frame, tuples
+from tests.sessions import forget_last_commit
 
 
 @pytest.fixture
@@ -75,6 +81,58 @@ def test_a_minute_is_published_once_when_the_watermark_reaches_its_end(spark, se
     assert len(output(spark, settings)) == 3
 
 
+def test_late_records_are_dropped_and_all_counted_in_back_to_back_micro_batches(spark, settings):
+    send(settings, event(1, at(10), 10.0, 10.0), event(1, at(100)))
+    os.utime(next(Path(settings.source.path).iterdir()), (time.time() - 60,) * 2)
+    send(settings, *(event(1, at(20, minutes=-n), 90.0, 90.0) for n in range(100_001)))
+    file_by_file = replace(settings.source, options={"maxFilesPerTrigger": "1"})
+    steps = MainJob(spark, replace(settings, source=file_by_file)).catch_up()
+    assert [step.late_records for step in steps] == [0, 100_001]
+    assert output(spark, settings) == [("00:00", "Cellar", 10.0, 10.0)]
+
+
+def test_windows_of_any_year_and_length_are_published_as_a_backfill_has_them(
+    spark, settings, tmp_path
+):
+    times = [datetime(1, 1, 2), datetime(1969, 12, 31, 23, 59, 30), at(), datetime(9999, 12, 31)]
+    send(settings, *(event(1, time) for time in times))
+    settings = replace(settings, windowing=Windowing(timedelta(minutes=11)))
+    steps = MainJob(spark, settings).catch_up()
+    assert steps[-1].watermark == datetime(9999, 12, 30, 23, 59, 55)
+    batch = tuples(jobs.backfill(spark, settings, str(tmp_path / "batch")).read(), "window_start")
+    assert tuples(decode_keyed_results(settings.sink.read(spark)), "window_start") == batch[:3]
+
+
+def test_a_crash_after_the_write_leaves_one_message(spark, settings):
+    send(settings, event(1, at(1), 1.0, 1.2345), event(1, at(65)))
+    MainJob(spark, settings).catch_up()
+    forget_last_commit(Path(settings.checkpoint))
+    MainJob(spark, settings).catch_up()
+    assert output(spark, settings) == [("00:00", "Cellar", 1.0, 1.23)]
+
+
+def test_only_a_resubmit_may_start_afresh_on_an_old_sink(spark, settings, tmp_path):
+    def published(newest_only=False):
+        messages = Submissions(spark, settings).messages(newest_only)
+        return tuples(decode_keyed_results(messages, "run_no"), "run_no", "window_time")
+
+    send(settings, event(1, at(1)), event(1, at(65)))
+    MainJob(spark, settings).catch_up()
+    moved = replace(settings, checkpoint=str(tmp_path / "new"), median=Median.APPROXIMATE)
+    for mismatched in (moved, replace(settings, sink=FolderTopic(str(tmp_path / "other")))):
+        with pytest.raises(ForeignOutputError, match="resubmit"):
+            MainJob(spark, mismatched).catch_up()
+
+    with mock.patch.object(Submissions, "finish", side_effect=OSError), pytest.raises(OSError):
+        MainJob(spark, moved).resubmit()
+    MainJob(spark, moved).resubmit()
+    send(settings, event(1, at(125)))
+    MainJob(spark, moved).catch_up()
+    assert published() == [(1, "00:00"), (2, "00:00"), (2, "00:01")]
+    MainJob(spark, moved).resubmit()
+    assert published(newest_only=True) == [(3, "00:00"), (3, "00:01")]
+
+
 def test_a_running_job_picks_up_a_rename_and_keeps_its_open_windows(spark, settings):
     def wait_for(progress, condition):
         deadline = time.monotonic() + 120
@@ -93,7 +151,7 @@ def test_a_running_job_picks_up_a_rename_and_keeps_its_open_windows(spark, setti
     assert output(spark, settings) == [("00:00", "Cellar", 1.0, 1.0), ("00:00", "Vault", 2.0, 2.0)]
 
 
-@pytest.mark.parametrize(("median", "expected"), [(Median.FINE, 2.62), (Median.APPROXIMATE, 2.12)])
+@pytest.mark.parametrize(("median", "expected"), [(Median.EXACT, 2.62), (Median.APPROXIMATE, 2.12)])
 def test_other_kinds_of_median_are_a_setting(spark, settings, median, expected):
     send(settings, *(event(1, at(n), 1.0, n + 0.1234) for n in (1, 2, 3, 9, 65)))
     MainJob(spark, replace(settings, median=median)).catch_up()
@@ -112,7 +170,7 @@ def test_a_backfill_includes_open_minutes_and_a_rerun_doubles_nothing(spark, set
     send(settings, event(1, at(1)))
     table = jobs.backfill(spark, settings, str(tmp_path / "results"))
     assert tuples(table.read(), "window_start", "readings") == [(at(), 2), (at(days=1), 1)]
-    assert len(list((tmp_path / "results").glob("*/event_date=2025-03-31"))) == 2
+    assert len(list((tmp_path / "results").glob("*/*/event_date=2025-03-31"))) == 2
 
 
 def test_the_progress_report_accounts_for_every_record(spark, tmp_path):

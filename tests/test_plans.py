@@ -1,8 +1,11 @@
 """The physical plans that efficiency at scale depends on."""
 
+from unittest import mock
+
 import pytest
 
-from dewline.plans import enrichment, statistics, topics
+from dewline.operators import quantiles
+from dewline.plans import aggregates, enrichment, series, statistics, topics
 
 
 @pytest.fixture
@@ -39,3 +42,22 @@ def test_an_aggregation_reads_only_its_columns_and_shuffles_partial_results_once
     assert "ReadSchema: struct<type_id:bigint,temperature:double,humidity:double>" in plan
     assert "partial_avg" in plan
     assert plan.count("hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("query", [aggregates.minute_median_humidity, series.most_humid_minutes])
+def test_medians_alone_do_not_read_temperatures(plan_of, query):
+    with mock.patch.object(quantiles, "materialize", lambda rows: rows):
+        plan = plan_of(query)
+    assert "iot_readings" in plan
+    assert "temperature" not in plan
+
+
+def test_a_window_function_shuffles_and_enters_python_once(plan_of):
+    plan = plan_of(aggregates.custom_window_function)
+    assert plan.count("partitioning(") == plan.count("MapInArrow") == 1
+
+
+def test_a_small_history_is_looked_up_without_moving_the_readings(plan_of):
+    plan = plan_of(enrichment.enrich_as_of_processing_time)
+    assert plan.count("iot_readings") == 1
+    assert "Sort " not in plan

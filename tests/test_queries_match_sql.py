@@ -10,6 +10,9 @@ WITH_SQL = [name for name, query in QUERIES.items() if sql_twin(query)]
 # The other stream jobs meet the odd fleet in the tests of their restarts.
 REPLAYS = [
     "stream_restart_minute_aggregates",
+    "stream_resubmit_minute_aggregates",
+    "stream_sql_insert",
+    "stream_follow_topics",
     "stream_dimension_refresh",
     "stream_late_side_output",
 ]

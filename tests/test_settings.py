@@ -21,7 +21,8 @@ ENVIRONMENT = {
 
 def test_secrets_come_from_the_environment_and_are_never_printed():
     settings = parse_settings(EXAMPLE, ENVIRONMENT)
-    assert settings.source == KafkaTopic("broker.invalid:9092", "iot-events")
+    batch_limit = {"maxOffsetsPerTrigger": "5000000"}
+    assert settings.source == KafkaTopic("broker.invalid:9092", "iot-events", batch_limit)
     assert settings.dimension.options == {"user": "reader", "password": "made-up"}
     assert (settings.windowing, settings.dimension_refresh) == (BY_MINUTE, 10 * MINUTE)
     assert "made-up" not in repr(settings)

@@ -11,7 +11,7 @@ from dewline.plans import statistics, streams
 from dewline.plans.inputs import named_stream
 from dewline.sources.stored import BatchTable
 from dewline.streaming.runs import Run
-from dewline.streaming.windows import closed_sessions
+from dewline.streaming.sessions import approximate_sessions
 from tests import odd_fleet
 from tests.rows import at
 
@@ -76,7 +76,7 @@ def test_the_approximate_streaming_median_is_within_one_point(spark, data_dir, r
 
 def test_sessions_can_take_the_approximate_median_too(spark, data_dir, readings, tmp_path):
     groups = finite_values(readings, key=lambda time: time.replace(second=0))
-    sessions = closed_sessions(named_stream(spark, data_dir), approximate_median=True)
+    sessions = approximate_sessions(named_stream(spark, data_dir))
     table = BatchTable(spark, str(tmp_path / "table"), sessions.schema.toDDL())
     Run(str(tmp_path / "checkpoint")).for_each_batch(sessions, table.append).awaitTermination()
     rows = table.read().collect()

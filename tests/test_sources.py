@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from dewline.sources import files
+from dewline.sources import files, stored
 from dewline.sources.dimensions import CatalogDimension, JdbcDimension, StoredDimension
 from dewline.sources.stored import BatchTable, VersionedTable
-from dewline.sources.topics import KafkaTopic, from_kafka, to_kafka
+from dewline.sources.topics import FolderTopic, KafkaTopic, from_kafka, headers, to_kafka
+from dewline.streaming.follow import follow_topic
 from tests.rows import at, frame, tuples
 
 PAIRS = "id INT, text STRING"
+KEYED = "record_key STRING, record_value STRING"
 
 
 def test_kafka_is_read_from_the_earliest_record_and_written_with_all_acks():
@@ -22,6 +24,7 @@ def test_kafka_is_read_from_the_earliest_record_and_written_with_all_acks():
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "iot-events",
         "startingOffsets": "earliest",
+        "includeHeaders": "true",
         "minPartitions": "4",
         "kafka.ssl.key.password": "made-up",
     }
@@ -31,12 +34,41 @@ def test_kafka_is_read_from_the_earliest_record_and_written_with_all_acks():
 
 @pytest.mark.usefixtures("berlin_time")
 def test_records_go_to_kafka_as_utf8_and_come_back_unchanged(spark):
-    sent = to_kafka(frame(spark, "record_key STRING, record_value STRING", [(None, "°C")]))
-    assert tuples(sent, "key", "value") == [(None, "°C".encode())]
-    stored = sent.withColumns(
-        {"offset": F.lit(7), "timestamp": F.lit("2025-03-30 02:00:00Z").cast("timestamp")}
+    records = frame(spark, KEYED, [(None, "°C")]).select("*", headers({"run_no": F.lit(2)}))
+    sent = to_kafka(records)
+    assert tuples(sent) == [(None, "°C".encode(), [("run_no", b"2")])]
+    stamp = F.lit("2025-03-30 02:00:00Z").cast("timestamp")
+    stored = sent.withColumns({"partition": F.lit(3), "offset": F.lit(7), "timestamp": stamp})
+    assert tuples(from_kafka(stored)) == [(7, at(hours=2), None, "°C", 3, [("run_no", "2")])]
+
+
+def test_a_folder_numbers_records_in_order_and_takes_each_delivery_once(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    for first, end, delivery in (
+        (0, 7, None), (7, 7, None), (7, 9, ("job", 0)), (7, 9, ("job", 0))
+    ):
+        numbers = spark.range(first, end, numPartitions=5).select(
+            F.lit("key"), F.col("id").cast("string")
+        )
+        topic.append(numbers.toDF("record_key", "record_value"), delivery)
+    assert tuples(topic.read(spark), "record_offset", "record_value") == [
+        (n, str(n)) for n in range(9)
+    ]
+
+
+def test_a_follower_waits_on_an_empty_topic_and_then_sees_each_new_record(spark, tmp_path):
+    topic, shown = FolderTopic(str(tmp_path)), []
+    follower = follow_topic(
+        spark, topic, lambda rows: shown.append(rows["shown_position", "record_value"].collect())
     )
-    assert tuples(from_kafka(stored)) == [(7, at(hours=2), None, "°C")]
+    try:
+        follower.processAllAvailable()
+        for values in (["b", None], ["a"]):
+            topic.append(frame(spark, KEYED, [(None, value) for value in values]))
+            follower.processAllAvailable()
+    finally:
+        follower.stop()
+    assert shown == [[(1, "b"), (2, None)], [(3, "a")]]
 
 
 def test_a_database_dimension_passes_credentials_on_and_reads_ids_and_names_only(spark):
@@ -80,16 +112,15 @@ def test_merges_insert_update_and_delete_before_and_after_compaction(spark, tmp_
         table.merge(frame(spark, PAIRS, changes.items()), delete_when=F.isnull("text"))
         expected = {key: text for key, text in (expected | changes).items() if text}
         assert tuples(table.read()) == sorted(expected.items())
-    assert len(table.current_folders()) == 2
+    assert table.current_folders() == [table.folder(number) for number in (1, 5, 4)]
     assert tuples(first_version) == [(1, "a"), (2, "b")]
 
 
 def test_a_write_that_did_not_finish_is_never_read(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIRS)
     table.replace(frame(spark, PAIRS, [(1, "whole")]))
-    table.replace(frame(spark, PAIRS, [(1, "unfinished")]))
-    (folder,) = table.current_folders()
-    (tmp_path / Path(folder).name / "_SUCCESS").unlink()
+    with mock.patch.object(stored, "move", side_effect=OSError), pytest.raises(OSError):
+        table.replace(frame(spark, PAIRS, [(1, "unfinished")]))
     assert tuples(table.read()) == [(1, "whole")]
 
 
@@ -98,3 +129,27 @@ def test_a_replayed_micro_batch_is_stored_once(spark, tmp_path):
     for batch_id in (0, 1, 1):
         table.append(frame(spark, PAIRS, [(batch_id, "x")]), batch_id)
     assert tuples(table.read()) == [(0, "x"), (1, "x")]
+
+
+def test_folded_merges_keep_their_deletions_and_readers_open_few_folders(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, keys=["id"], max_pending_merges=2)
+    table.replace(frame(spark, PAIRS, [(None, "deleted"), (0, "untouched")]))
+    for change in [(None, None), *((1, str(number)) for number in range(7))]:
+        table.merge(frame(spark, PAIRS, [change]), delete_when=F.isnull("text"))
+    assert tuples(table.read()) == [(0, "untouched"), (1, "6")]
+    assert table.current_folders() == [table.folder(1), table.folder(9)]
+
+
+def test_writes_after_thousands_of_others_list_nothing_and_test_few_paths(spark, tmp_path):
+    batches = BatchTable(spark, str(tmp_path / "batches"), PAIRS)
+    versions = VersionedTable(spark, str(tmp_path / "versions"), PAIRS, keys=["id"])
+    for number in range(1, 3001):
+        for table in (batches, versions):
+            Path(table.folder(number)).mkdir(parents=True)
+    row = frame(spark, PAIRS, [(1, "new")])
+    with mock.patch.object(stored, "exists", wraps=files.exists) as exists:
+        batches.append(row, 3001)
+        assert exists.call_count == 1
+        versions.merge(row)
+        assert exists.call_count < 30
+    assert versions.current_folders() == [versions.folder(3001)]

@@ -1,11 +1,14 @@
 """Stream jobs that are stopped and resumed between deliveries store what one run would have."""
 
+from datetime import datetime, timedelta
+
 import pytest
 
-from dewline.plans import streams
+from dewline.plans import main_job, streams
+from dewline.streaming.runs import ForeignOutputError
 from tests import odd_fleet
 from tests.comparison import assert_same_rows, run_sql, sql_twin
-from tests.rows import at, tuples
+from tests.rows import at, event, tuples
 from tests.sessions import forget_last_commit
 
 FEEDS = ("iot_readings", "event_records")
@@ -65,3 +68,50 @@ def test_a_pause_of_exactly_five_minutes_does_not_end_a_session(spark, tmp_path)
     odd_fleet.write(tmp_path / "data", {"device_types": odd_fleet.DEVICE_TYPES})
     assert restart_with(0, 300) == []
     assert restart_with(600, 900.001, 905) == [(at(0), at(600), 3)]
+
+
+def test_late_readings_cannot_bring_a_published_session_back(spark, tmp_path):
+    def restart_with(*seconds):
+        rows = [(0, 1, at(second), 1.0, second / 7, at()) for second in seconds]
+        data_dir = odd_fleet.write(tmp_path / "data", {"iot_readings": rows})
+        sessions = streams.stream_activity_sessions(spark, data_dir, folder=str(tmp_path / "job"))
+        return tuples(sessions, "session_start", "readings", "median_humidity")
+
+    odd_fleet.write(tmp_path / "data", {"device_types": odd_fleet.DEVICE_TYPES})
+    assert restart_with(70, 420) == [(at(70), 1, 10.0)]
+    assert restart_with(0, 210, 700, 2000) == [(at(70), 1, 10.0), (at(210), 3, 60.0)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        main_job.stream_sql_insert,
+        streams.stream_sliding_aggregates,
+        streams.stream_approx_median_humidity,
+        streams.stream_activity_sessions,
+        streams.stream_custom_window_function,
+        streams.stream_humidity_alerts,
+        streams.stream_raw_sample_aggregates,
+    ],
+)
+def test_readings_from_before_1970_are_on_time(spark, tmp_path, query):
+    times = [*(datetime(1969, 12, 31, 20) + timedelta(minutes=n) for n in range(3)), at()]
+    tables = {
+        "device_types": odd_fleet.DEVICE_TYPES,
+        "event_records": [(n, at(), None, event(1, time)) for n, time in enumerate(times)],
+        "iot_readings": [(n, 1, time, 1.0, 90.0, at()) for n, time in enumerate(times)],
+        "sensor_samples": [(1, time, 1.0, 90.0) for time in times],
+    }
+    assert any(
+        times[0] in tuple(row) for row in query(spark, odd_fleet.write(tmp_path, tables)).collect()
+    )
+
+
+def test_a_new_checkpoint_on_an_old_table_is_refused(spark, tmp_path):
+    data_dir = odd_fleet.write(
+        tmp_path / "data", {"event_records": [(0, at(), None, event(1, at()))]}
+    )
+    streams.stream_dedup_event_records(spark, data_dir, folder=str(tmp_path))
+    (tmp_path / "checkpoint").rename(tmp_path / "old-checkpoint")
+    with pytest.raises(ForeignOutputError):
+        streams.stream_dedup_event_records(spark, data_dir, folder=str(tmp_path))
