@@ -3,9 +3,10 @@
 1. A scan keeps the short word n-grams, or seeds, that a Bloom filter of the benchmark lets through.
 2. Seeds that are stock phrases of the corpus are set aside. The rare ones join positions in
    documents to positions in items, which marks out a passage for each possible copy.
-3. Smith-Waterman alignment scores each passage against its item.
+3. Smith-Waterman alignment scores each passage against its item. Only these documents are shuffled.
 
-Words are runs of letters and digits in lower case, so case, punctuation and layout never hide a copy.
+Words are runs of letters and digits in lower case, so case, punctuation and layout never hide a
+copy.
 """
 
 import math
@@ -19,15 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.llm.alignment import Scoring
-from dewline.llm.arrays import lists_from, mix, to_numpy
+from dewline.llm.arrays import lists_from, mix
+from dewline.llm.bloom import broadcast_filter, join_few, may_hold
 from dewline.llm.frames import KEY_TYPE, attach, keyed_texts, map_slices, step, whole_text, without
 from dewline.llm.words import Words, letters_and_digits
 
-# The filter is broadcast, and takes 1 to 32 MB. A fuller one only lets more n-grams reach the join.
-_FILTER_BITS = range(23, 29)
-_FILTER_BITS_PER_SEED = 64
-_PROBE_SHIFTS = (0, 32)
-
 
 class Contamination(NamedTuple):
     """What counts as a copy of an item.
@@ -107,7 +104,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> Data
         "item", F.size("words").alias("length"), F.posexplode("seeds").alias("offset", "seed")
     )
 
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(seeds))
+    bloom = broadcast_filter(seeds, F.col("seed"))
     schema = f"key {KEY_TYPE}, position BIGINT, seed BIGINT, context BIGINT"
     hits = step(map_slices(texts, partial(_seed_hits, bloom, rule.seed_words), schema), "hits")
     rare = step(_rare_seeds(seeds, hits, rule.rarity), "rare-seeds")
@@ -116,23 +113,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> Data
     schema = (
         f"key {KEY_TYPE}, item_id BIGINT, score BIGINT, similarity DOUBLE, start BIGINT, end BIGINT"
     )
-    return map_slices(texts.join(passages, "key"), partial(_align, rule), schema).distinct()
-
-
-def _bloom_filter(seeds: DataFrame) -> np.ndarray:
-    """The filter as 64-bit words. Spark sets the bits, so the seeds are never collected."""
-    wanted = (seeds.count() * _FILTER_BITS_PER_SEED).bit_length()
-    size = 1 << min(max(wanted, _FILTER_BITS[0]), _FILTER_BITS[-1])
-    probes = [F.shiftrightunsigned("seed", shift).bitwiseAND(size - 1) for shift in _PROBE_SHIFTS]
-    filled = (
-        seeds.select(F.explode(F.array(*probes)).alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits"))
-        .toArrow()
-    )
-    words = np.zeros(size // 64, np.int64)
-    words[to_numpy(filled["word"])] = to_numpy(filled["bits"])
-    return words
+    return map_slices(join_few(texts, passages, "key"), partial(_align, rule), schema).distinct()
 
 
 def _rare_seeds(seeds: DataFrame, hits: DataFrame, rarity: float) -> DataFrame:
@@ -180,18 +161,15 @@ def _item_words(seed_words: int, items: pa.RecordBatch) -> dict:
 def _seed_hits(bloom: Broadcast, seed_words: int, batch: pa.RecordBatch) -> dict:
     words = _words(batch["text"])
     hashes = words.hashes()
-    values, rows, positions = words.grams(seed_words, hashes)
-    seeds = values.view(np.int64)
-    for shift in _PROBE_SHIFTS:
-        bits = (seeds >> shift) & (64 * len(bloom.value) - 1)
-        passed = np.flatnonzero((bloom.value[bits >> 6] >> (bits & 63)) & 1)
-        seeds, rows, positions = seeds[passed], rows[passed], positions[passed]
+    grams = words.grams(seed_words, hashes)
+    passed = np.flatnonzero(may_hold(bloom, grams.values.view(np.int64)))
+    seeds, rows, positions = (column[passed] for column in grams)
     before = words.bounds[rows] + np.maximum(positions - 1, 0)
     after = np.minimum(words.bounds[rows] + positions + seed_words, words.bounds[rows + 1] - 1)
     return {
         "key": batch["key"].take(rows),
         "position": positions,
-        "seed": seeds,
+        "seed": seeds.view(np.int64),
         "context": mix(hashes[before], hashes[after]).view(np.int64),
     }
 
