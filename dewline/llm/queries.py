@@ -11,7 +11,7 @@ from dewline.llm.jaccard_join import jaccard_join
 from dewline.llm.language_id import identify_languages, train_language_model
 from dewline.llm.licenses import scan_licenses
 from dewline.llm.neighbours import nearest_neighbours
-from dewline.llm.sentence_pieces import decode_pieces, encode_pieces
+from dewline.llm.sentence_pieces import encode_and_verify
 from dewline.llm.substring_dedup import remove_repeated_passages
 from dewline.llm.toxicity import score_toxicity, train_toxicity_model
 from dewline.sources.tables import table_path
@@ -43,7 +43,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, its article without the boilerplate of its host, and its length in characters."""
     texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
-    return texts.select("page_id", "url", "text", n_chars, "n_blocks", "n_repeated", "n_kept")
+    return texts.select("page_id", "url", "text", n_chars, "n_blocks", "n_kept")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +84,9 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pieces_with_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The ``doc_id``, ``n_pieces``, ``piece_ids`` and ``round_trip`` of any documents."""
-    model_file = piece_model_file(tokenizer_dir)
-    encoded = encode_pieces(docs.select("doc_id", "text"), model_file)
-    decoded = decode_pieces(encoded, model_file, into="decoded")
-    round_trip = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip")
-    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", round_trip)
+    encoded = encode_and_verify(docs.select("doc_id", "text"), piece_model_file(tokenizer_dir))
+    n_pieces = F.size("piece_ids").alias("n_pieces")
+    return encoded.select("doc_id", n_pieces, "piece_ids", "round_trip")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,13 @@ the model's normaliser is borrowed from the SentencePiece package. Nothing is sh
 
 import math
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -67,8 +69,25 @@ def decode_pieces(
     return rows.withColumn(into, F.make_valid_utf8(data.cast("string")))
 
 
+def encode_and_verify(rows: DataFrame, model_file: str) -> DataFrame:
+    """Add ``piece_ids`` as ``encode_pieces`` does, and whether their ``round_trip`` is the text.
+
+    Each slice is decoded by the worker that encoded it, so the ids do not go to Python again.
+    """
+    model = PieceModel(Path(model_file).read_bytes())
+    coder = _broadcast(rows, partial(_round_trip, _Encoder(model), _Decoder(model)))
+    schema = "piece_ids ARRAY<INT>, round_trip BOOLEAN"
+    return rows.withColumns(computed(coder, whole_text(), schema))
+
+
+def _round_trip(encode: Callable, decode: Callable, texts: pa.Array) -> dict:
+    ids = encode(texts)["ids"]
+    decoded = decode(ids)["data"]
+    return {"piece_ids": ids, "round_trip": pc.equal(decoded, texts.cast(decoded.type))}
+
+
 def _broadcast(rows: DataFrame, coder: Callable) -> Callable[[], Callable]:
-    """A function that gives a task its own copy. Only the submitting process needs the model file."""
+    """A function that gives a task its own copy. Executors need no model file."""
     packed = cloudpickle.dumps(coder)
     if len(packed) > MAX_MODEL_BYTES:
         raise ValueError("the model is too large to broadcast")
