@@ -35,6 +35,7 @@ _PLAIN_EVENT = (
     rf'(?:, ?+"humidity": ?+{_DECIMAL})?+\}}'
 )
 _WIRE_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss.SSS")
+_WHOLE_SECONDS_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 _BLANK = r"[ \t\r\n]*"
 
 
@@ -47,6 +48,18 @@ def is_plain_event(value: Column) -> Column:
     return matches(value, _PLAIN_EVENT)
 
 
+def may_be_due(value: Column, time: Column) -> Column:
+    """False only for texts whose event time, if they have one, is sure to lie after ``time``.
+
+    It takes a glance instead of a parse, so that few records must be decoded to find the late ones.
+    """
+    name = "event_time"
+    rest = F.substring_index(value, name, -1)
+    named_once = F.instr(value, name) + len(name) + F.length(rest) > F.length(value)
+    second = F.left(F.btrim(F.left(rest, F.lit(32)), F.lit('": ')), F.lit(_WHOLE_SECONDS_LENGTH))
+    return ~named_once | value.contains("\\") | (second <= time.cast("string"))
+
+
 def parse_events(records: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """Add the typed ``fields``, event_time among them, and ``reason`` if a record must be skipped.
 

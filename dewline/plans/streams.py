@@ -66,8 +66,7 @@ def stream_dedup_event_records(
     """
     folder = folder or work_folder(spark, "distinct-readings")
     job = ingest.Deduplication(spark, folder, memory)
-    decoded = decode_events(input_topic(data_dir).read_stream(spark))
-    job.start(decoded, _run_in(folder)).awaitTermination()
+    job.start(input_topic(data_dir).read_stream(spark), _run_in(folder)).awaitTermination()
     return job.table.read()
 
 

@@ -15,12 +15,13 @@ from dewline.functions.numbers import unsigned_zero
 from dewline.functions.times import DAY, date_of, epoch_millis, utc_now
 from dewline.operators.aggregation import with_window_start
 from dewline.operators.enrichment import name_lookup, name_or_unknown
+from dewline.operators.events import decode_events
 from dewline.operators.lookup import Lookup
 from dewline.sources.dimensions import DimensionSource
 from dewline.sources.files import materialize
 from dewline.sources.stored import BatchTable
-from dewline.streaming.runs import LateRows, Run
-from dewline.streaming.watermarks import stream_instant, with_watermark
+from dewline.streaming.runs import LateReadings, Run
+from dewline.streaming.watermarks import with_watermark
 from dewline.windowing import BY_MINUTE, Windowing
 
 log = logging.getLogger(__name__)
@@ -58,10 +59,10 @@ class Deduplication:
         self.too_old = BatchTable(spark, f"{folder}/too_old", f"record_offset BIGINT, {_EVENTS}")
         self._memory = memory
 
-    def start(self, decoded: DataFrame, run: Run) -> StreamingQuery:
+    def start(self, records: DataFrame, run: Run) -> StreamingQuery:
         """Start or resume. Unlike ``dropDuplicates``, this collapses retries before the shuffle."""
         run.claim(self.table.spark, self.table.path)
-        stamped = decoded.withColumns(
+        stamped = decode_events(records).withColumns(
             {
                 "temperature": unsigned_zero("temperature"),
                 "humidity": unsigned_zero("humidity"),
@@ -76,13 +77,14 @@ class Deduplication:
             .where("is_new")
             .select(*schemas.EVENT_FIELDS)
         )
-        late = LateRows(decoded.withColumn("deadline", stream_instant("event_time")), self._divert)
+        late = LateReadings(records, F.col("event_time"), self._divert)
         run = replace(run, tuning={**_UNCOUNTED_STATE, **run.tuning})
         return run.for_each_release(new_readings, self.table.append, "update", late)
 
     def _divert(self, readings: DataFrame, batch_id: int) -> None:
-        self.too_old.append(readings, batch_id)
-        log.warning("%d readings are too old to judge; see %s", readings.count(), self.too_old.path)
+        if count := readings.count():
+            self.too_old.append(readings, batch_id)
+            log.warning("%d readings are too old to judge; see %s", count, self.too_old.path)
 
 
 class RefreshingNames:

@@ -12,16 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dewline.operators.aggregation import published
 from dewline.operators.enrichment import name_lookup
-from dewline.operators.events import DECODING_METRICS, decode_events, parse_events
+from dewline.operators.events import DECODING_METRICS, decode_events
 from dewline.operators.lookup import Lookup
 from dewline.operators.results import encode_results
 from dewline.settings import JobSettings, Median
 from dewline.sources.files import materialize
 from dewline.sources.topics import headers
 from dewline.streaming.progress import Step, StepTracker
-from dewline.streaming.runs import LateRows, Run
+from dewline.streaming.runs import LateReadings, Run
 from dewline.streaming.submissions import RUN_HEADER, Submissions
-from dewline.streaming.watermarks import stream_instant
 from dewline.streaming.windows import start_approximate_figures, start_exact_figures
 
 log = logging.getLogger(__name__)
@@ -37,10 +36,8 @@ class MainJob:
         self._settings = settings
         self._tracker = StepTracker()
         self._submissions = Submissions(spark, settings)
-        records = settings.source.read_stream(spark)
-        self._readings = decode_events(records, DECODING_METRICS)
-        deadline = stream_instant(settings.windowing.last_end("event_time")).alias("deadline")
-        self._arrivals = parse_events(records, ["event_time"]).select(deadline)
+        self._records = settings.source.read_stream(spark)
+        self._readings = decode_events(self._records, DECODING_METRICS)
 
     def resubmit(self) -> list[Step]:
         """Publish everything again from the topic's beginning, as a new run to the same sink.
@@ -99,12 +96,13 @@ class MainJob:
         run_no = self._submissions.resume()
         is_exact = self._settings.median == Median.EXACT
         start = start_exact_figures if is_exact else start_approximate_figures
+        deadline = self._settings.windowing.last_end("event_time")
         return start(
             names.join(self._readings),
             partial(self._publish, run_no),
             Run(self._submissions.checkpoint(run_no), interval),
             self._settings.windowing,
-            late=LateRows(self._arrivals, self._tracker.count_late),
+            late=LateReadings(self._records, deadline, self._tracker.count_late),
         )
 
     def _publish(self, run_no: int, figures: DataFrame, batch_id: int) -> None:

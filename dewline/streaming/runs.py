@@ -5,15 +5,18 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dewline.functions.times import duration
+from dewline.operators.events import decode_events, may_be_due
 from dewline.session import is_local, settings_in
 from dewline.sources.files import cached, matching_paths, read_note, read_text, write_note
 from dewline.sources.stored import VersionedTable
+from dewline.streaming.watermarks import event_time_of
 
 type Handler = Callable[[DataFrame, int], None]
 
@@ -37,16 +40,21 @@ class ForeignOutputError(ValueError):
 
 
 @dataclass(frozen=True)
-class LateRows:
-    """Where a query's late input goes. A row is late if the watermark has reached its ``deadline``.
+class LateReadings:
+    """Where the readings go whose ``deadline``, an event time, the watermark has already reached.
 
-    Spark's stateful operators drop such rows without showing them, so ``arrivals`` is a second
-    branch from the same source that leads around the operator.
+    Spark's stateful operators drop such rows without showing them, so the raw ``records`` are also
+    led around the operator. Only those that may be late are decoded there.
     """
 
-    arrivals: DataFrame
+    records: DataFrame
+    deadline: Column
     handle: Handler
 
+    def pass_on(self, watermark: Column, suspects: DataFrame, batch_id: int) -> None:
+        """Hand over the late ones, possibly none, among some records of a micro-batch."""
+        self.handle(decode_events(suspects).where(self.deadline <= watermark), batch_id)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -107,23 +115,22 @@ class Run:
         results: DataFrame,
         handle: Handler,
         mode: str = "append",
-        late: LateRows | None = None,
+        late: LateReadings | None = None,
     ) -> StreamingQuery:
-        """Pass on the results of each micro-batch that has any, cached to be read again.
-
-        The ``late`` rows of a micro-batch, if it has any, are passed on likewise.
-        """
+        """Pass on the results of each micro-batch that has any, cached to be read again."""
         both = results.select(F.struct("*").alias("result"))
         if late:
-            arrivals = late.arrivals.select(F.struct("*").alias("late"))
-            both = both.unionByName(arrivals, allowMissingColumns=True)
-        handlers = {"result": handle, "late": late and late.handle}
+            records = late.records.select(F.struct("record_offset", "record_value").alias("record"))
+            both = both.unionByName(records, allowMissingColumns=True)
 
         def if_any(batch: DataFrame, batch_id: int) -> None:
+            handlers = {"result": handle}
             if late:
-                watermark = F.lit(self.watermark_millis(batch.sparkSession, batch_id))
-                is_late = F.col("late.deadline") <= F.timestamp_millis(watermark)
-                batch = batch.where(F.isnotnull("result") | is_late)
+                millis = F.lit(self.watermark_millis(batch.sparkSession, batch_id))
+                watermark = event_time_of(F.timestamp_millis(millis))
+                is_suspect = (millis > 0) & may_be_due(F.col("record.record_value"), watermark)
+                batch = batch.where(F.isnotnull("result") | is_suspect)
+                handlers["record"] = partial(late.pass_on, watermark)
             with cached(batch):
                 counts = batch.agg(*map(F.count, batch.columns)).first()
                 for part, count in zip(batch.columns, counts, strict=True):

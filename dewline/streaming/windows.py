@@ -17,7 +17,7 @@ from dewline.operators.aggregation import (
 )
 from dewline.operators.window_functions import WindowFunction, apply_window_function
 from dewline.sources.stored import BatchTable
-from dewline.streaming.runs import Handler, LateRows, Run
+from dewline.streaming.runs import Handler, LateReadings, Run
 from dewline.streaming.watermarks import stream_window, with_bounds, with_watermark
 from dewline.windowing import BY_MINUTE, Windowing
 
@@ -33,7 +33,7 @@ def start_exact_figures(
     run: Run,
     windowing: Windowing = BY_MINUTE,
     feed: Feed = DEVICE_FEED,
-    late: LateRows | None = None,
+    late: LateReadings | None = None,
 ) -> StreamingQuery:
     """Store the exact figures of each closed window, however many distinct humidities it has.
 
@@ -63,7 +63,7 @@ def start_approximate_figures(
     run: Run,
     windowing: Windowing = BY_MINUTE,
     feed: Feed = DEVICE_FEED,
-    late: LateRows | None = None,
+    late: LateReadings | None = None,
 ) -> StreamingQuery:
     """The same with an approximate median, from one small state row per window and key."""
     figures = _by_window(stream, windowing, feed).agg(*approximate_figures())

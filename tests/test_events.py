@@ -148,3 +148,17 @@ def test_published_samples_decode_to_what_was_sent(spark):
     samples = [(n - 3, at(n / 4), -(10.0**n), n / 4) for n in range(20)]
     topic = events.encode_samples(frame(spark, schemas.SAMPLES, samples))
     assert tuples(events.parse_events(topic), *schemas.EVENT_FIELDS) == samples
+
+
+def test_a_glance_never_takes_an_old_reading_for_a_new_one(spark):
+    new = '"event_time": "2025-03-30 00:00:02"'
+    disguised = [
+        f'{{{STAMP}, "copy": {{{new}}}}}',
+        f"{{{new}, {STAMP}}}",
+        f"{{{new}, {STAMP.replace('_', r'\u005f')}}}",
+        f"{{{STAMP.replace(': ', ':\t')}}}",
+        f"{{{STAMP.replace(': ', ':' + ' ' * 25)}}}",
+    ]
+    texts = frame(spark, "text STRING", [(text,) for text in (*DECODED, *disguised, f"{{{new}}}")])
+    due = events.may_be_due(F.col("text"), F.lit(str(at(1.5))).cast("timestamp_ntz"))
+    assert tuples(texts.where(~due)) == [(f"{{{new}}}",)]
