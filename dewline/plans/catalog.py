@@ -79,6 +79,7 @@ QUERIES = {
         models.impute_missing_humidity,
         models.forecast_hourly_temperature,
         streams.stream_enriched_archive,
+        streams.compact_reading_archive,
         streams.stream_dedup_event_records,
         streams.stream_dimension_refresh,
         streams.stream_late_side_output,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline import schemas
+from dewline.archive import ReadingArchive
 from dewline.dimension_store import DimensionStore
 from dewline.functions.times import DAY, MINUTE, date_of
 from dewline.operators.events import decode_events
@@ -55,6 +56,31 @@ def stream_enriched_archive(
     return spark.read.schema(rows.schema).parquet(path).select(rows.drop("proc_time").columns)
 
 
+def compact_reading_archive(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    kept_days: int = 2,
+    rows_per_file: int = 100_000,
+) -> DataFrame:
+    """Archive the readings in hourly files, maintain the archive, and return what it then holds.
+
+    A stream leaves ever more small files. The newest day stays open, the other ``kept_days`` are
+    merged into few files, and earlier ones expire.
+    """
+    archive = ReadingArchive(spark, folder or work_folder(spark, "reading-archive"))
+    archive.append(read_table(spark, data_dir, "iot_readings"), batch_id=0)
+    reports = archive.maintain(kept_days, rows_per_file)
+    days = spark.createDataFrame(
+        [(report.day, report.state, report.files_after) for report in reports[-kept_days:]],
+        "proc_date DATE, date_state STRING, date_files BIGINT",
+    )
+    readings = archive.read()
+    dated = readings.withColumn("proc_date", date_of("proc_time"))
+    return dated.join(F.broadcast(days), "proc_date").select(*readings.columns, *days.columns)
+
+
 def stream_dedup_event_records(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, memory: timedelta = DAY
 ) -> DataFrame:

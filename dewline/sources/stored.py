@@ -7,7 +7,7 @@ read earlier stays valid. No write lists the earlier ones. Each table takes one
 
 import uuid
 from bisect import bisect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -48,10 +48,18 @@ class NumberedFolders:
             beyond *= 2
         return bisect(range(beyond), False, beyond // 2 + 1, key=lambda at: not self.has(at)) - 1
 
-    def add(self, number: int, writer: DataFrameWriter, note: Any = None) -> None:
-        """Write a new folder. It is an error if the number is taken."""
+    def add(
+        self,
+        number: int,
+        writer: DataFrameWriter,
+        note: Any = None,
+        check: Callable[[str], None] | None = None,
+    ) -> None:
+        """Write a new folder, which ``check`` may still refuse. The number must be free."""
         unfinished = f"{self.path}/_unfinished/{uuid.uuid4().hex}"
         writer.parquet(unfinished)
+        if check:
+            check(unfinished)
         if note is not None:
             write_note(self.spark, f"{unfinished}/{_NOTE}", note)
         move(self.spark, unfinished, self.folder(number))

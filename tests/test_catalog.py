@@ -8,6 +8,11 @@ from tests import odd_fleet
 # These measure, sample or iterate before they return, and must cope with finding nothing.
 DECIDED_BY_THE_DATA = [
     "stream_restart_minute_aggregates",
+    "stream_resubmit_minute_aggregates",
+    "stream_follow_topics",
+    "redrive_quarantined_records",
+    "replay_partitioned_topic",
+    "compact_reading_archive",
     "load_device_types",
     "enrich_with_lookup_cache",
     "backfill_minute_aggregates",
