@@ -18,7 +18,7 @@ from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,11 +48,13 @@ def write_warc(pages: DataFrame, folder: str, crawled_at: datetime) -> int:
     """Store each partition of ``url`` and ``html`` as a file of resource records.
 
     Every row becomes a record, compressed by itself; a null URL or page is stored as an empty one.
-    A file takes its name only when it is complete, so a task may be retried. ``folder`` should be
-    new. Returns the number of records.
+    A file takes its name only when it is complete, so a task may be retried. ``folder`` must be
+    new or empty. Returns the number of records.
     """
     file_system, path = file_system_of(folder)
     file_system.create_dir(path)
+    if file_system.get_file_info(FileSelector(path)):
+        raise FileExistsError(f"{folder} is not empty")
     rows = pages.select(whole_text("url").alias("url"), whole_text("html").alias("html"))
     date = crawled_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     written = map_partitions(rows, partial(_write_file, folder, date), "records BIGINT")

@@ -37,7 +37,11 @@ def forest_of(spark, folder, files):
 
 
 def test_pages_survive_the_round_trip_and_every_byte_lies_in_one_record(spark, tmp_path):
-    rows = [("http://a.example/x y\r\n", "é\r\n\r\nWARC/1.1\r\n"), (None, None), ("u", prose(200_000, 0))]
+    rows = [
+        ("http://a.example/x y\r\n", "é\r\n\r\nWARC/1.1\r\n"),
+        (None, None),
+        ("u", prose(200_000, 0)),
+    ]
     pages = frame(spark, "url STRING, html STRING", [*rows, rows[0]]).withColumn("file", F.lit(1))
     folder = tmp_path / "an archive"
     assert write_warc(pages.coalesce(1), f"file:{folder}", datetime(2025, 1, 1, tzinfo=UTC)) == 4
@@ -51,13 +55,17 @@ def test_pages_survive_the_round_trip_and_every_byte_lies_in_one_record(spark, t
     assert [row.sha256 for row in records] == [hashlib.sha256(part).digest() for part in parts]
 
 
-@pytest.mark.parametrize("parts", [MEMBERS[:3], [record(n) for n in range(3)]], ids=["gzip", "plain"])
+@pytest.mark.parametrize(
+    "parts", [MEMBERS[:3], [record(n) for n in range(3)]], ids=["gzip", "plain"]
+)
 def test_a_flipped_bit_anywhere_in_a_record_spares_its_neighbours(parts):
     first, second, third = map(len, parts)
     for at in range(second):
         stream = io.BytesIO(parts[0] + flipped(parts[1], at) + parts[2])
         spans = [(start, end) for start, end, _ in scan_records(stream, parts[0] == MEMBERS[0])]
-        assert spans == [(0, first), (first, first + second), (first + second, first + second + third)]
+        assert spans == [
+            (0, first), (first, first + second), (first + second, first + second + third)
+        ]
 
 
 def test_the_audit_names_exactly_the_damaged_records(spark, tmp_path):
@@ -74,7 +82,9 @@ def test_the_audit_names_exactly_the_damaged_records(spark, tmp_path):
         "empty.warc": [],
     }
     audit = audit_replicas(
-        forest_of(spark, tmp_path / "primary", primary), forest_of(spark, tmp_path / "replica", replica)
+        forest_of(spark, tmp_path / "primary", primary), forest_of(
+            spark, tmp_path / "replica", replica
+        )
     )
     assert tuples(audit, "file", "target_uri", "finding") == [
         ("a b+c.warc.gz", None, "intact"),
@@ -92,13 +102,23 @@ def test_the_audit_names_exactly_the_damaged_records(spark, tmp_path):
 
 
 def test_a_root_depends_neither_on_other_files_nor_on_odd_rows(spark, tmp_path):
-    tall = forest_of(spark, tmp_path / "all", {"small.warc.gz": MEMBERS[:3], "big.warc.gz": MEMBERS})
+    tall = forest_of(
+        spark, tmp_path / "all", {"small.warc.gz": MEMBERS[:3], "big.warc.gz": MEMBERS}
+    )
     records = read_warc(spark, str(tmp_path / "all")).where("file = 'small.warc.gz'")
     placeless = records.withColumn("offset", F.lit(None))
     low = build_forest(records.union(records).union(placeless).withColumn("node", F.lit(1)), SHAPE)
     assert len(low.levels) < len(tall.levels)
     findings = audit_replicas(low, tall).groupBy("file", "finding").count()
-    assert tuples(findings) == [("big.warc.gz", "missing in primary", 40), ("small.warc.gz", "intact", 1)]
+    assert tuples(findings) == [
+        ("big.warc.gz", "missing in primary", 40), ("small.warc.gz", "intact", 1)
+    ]
+
+
+def test_an_archive_is_never_written_over(spark, tmp_path):
+    (tmp_path / "part-000000.warc.gz").write_bytes(MEMBERS[0])
+    with pytest.raises(FileExistsError):
+        write_warc(frame(spark, "url STRING, html STRING", []), str(tmp_path), datetime.now(UTC))
 
 
 def test_empty_archives_give_no_finding(spark, tmp_path):
