@@ -145,7 +145,8 @@ class _Reader:
         if name in _FURNITURE or name == "header" and not in_content:
             return "furniture"
         if values and name not in ("html", "body"):
-            hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+            style = values.get("style", "").replace(" ", "")
+            hidden = "hidden" in values or "display:none" in style
             if hidden or values.get("role") in _FURNITURE_ROLES:
                 return "furniture"
             words = _NAME_WORD.findall(f"{values.get('class', '')} {values.get('id', '')}")

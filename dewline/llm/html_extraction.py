@@ -1,43 +1,47 @@
 """Extract the main text of web pages by finding what the pages of a host repeat.
 
-The token streams of a host's pages are concatenated under one suffix array. Suffixes that agree on
-``min_tokens`` tokens lie together in it, which tells on how many distinct pages each long substring
-occurs. Blocks covered by repeated substrings are boilerplate, and the unique runs are kept.
+The token streams of a host's pages are concatenated under a suffix array, which shows the long
+substrings that distinct pages share. Blocks covered by them are boilerplate, and the unique runs
+are kept.
 
 Repetition alone cannot tell a reader's comment from an article, or clean a host's only page. So
 where the markup declares a menu, an advert, comments or the article itself, it is believed too.
 """
 
 from collections import Counter
+from enum import Enum, auto
 from functools import partial
 from itertools import compress, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.llm.arrays import bounds_of, ranges, row_numbers, run_starts, sliding, to_numpy
-from dewline.llm.frames import bucket_of, map_groups, map_slices, whole_text
+from dewline.llm.arrays import to_numpy
+from dewline.llm.frames import bucket_of, map_group_pairs, map_groups, map_slices, whole_text
+from dewline.llm.host_repeats import INTERVALS, HostRepeats
 from dewline.llm.html_blocks import BLOCK_TYPE, Block, page_blocks
-from dewline.llm.suffix_array import suffix_array
-from dewline.llm.words import Words
 from dewline.operators.lookup import Lookup
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\d*\.|m\.)?([^/?#:]*)"
+_SHARD = ["host", "shard"]
+# In the search for a page's body, text that another page has too counts for this much.
+_RECURRING_WEIGHT = 0.25
 
 
 class Boilerplate(NamedTuple):
     """How much repetition removes a block, and how many pages share a suffix array.
 
-    A block repeats on as many pages as most of its words do, in substrings of ``min_tokens`` words
-    and tags. Two pages suffice, except for the prose of the article: pages may quote or syndicate
-    one another, so that goes only if it is part of the template, on ``template_share`` of the pages.
-    Where the markup declares the article, these must also be ``template_pages`` or more.
+    A block repeats where most of its words do, in substrings of ``min_tokens`` words and tags. Two
+    pages suffice, except for the prose of the article: pages may quote or syndicate one another, so
+    that goes only if it is part of the template, on ``template_share`` of the host's pages. Where
+    the markup declares the article, these must also be ``template_pages`` or more.
 
-    A host beyond ``shard_pages`` or ``shard_bytes`` of HTML is dealt at random into shards of that
-    size, each with its own suffix array. A template has the same share of every shard.
+    A host beyond ``shard_pages`` or ``shard_bytes`` of HTML is dealt into shards of that size,
+    whose findings are merged, so a repeat is found wherever on the host its pages lie.
     """
 
     min_tokens: int = 5
@@ -47,11 +51,19 @@ class Boilerplate(NamedTuple):
     shard_bytes: int = 8 * 1024 * 1024
 
 
+class _Role(Enum):
+    """What a page's markup says of a block."""
+
+    RULED_OUT = auto()
+    DECLARED_PROSE = auto()
+    LOOSE = auto()
+
+
 def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> DataFrame:
     """Turn each row of ``page_id``, ``url`` and ``html`` into one with its main ``text``.
 
-    Blocks are joined in page order by one space. The result also has the page's ``n_blocks``, how
-    many of them recur on its host (``n_repeated``), and how many were kept (``n_kept``).
+    Blocks are joined in page order by one space. The result also tells how many of the page's
+    ``n_blocks`` were kept, as ``n_kept``. The text is shuffled once, and read from there twice.
 
     Null or empty HTML gives the empty text. A page whose URL names no host is judged by its markup
     alone. Pages with the same content count as one, so copies and repeated rows keep their text.
@@ -61,114 +73,122 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
     hosted = pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("html"))
     weight = F.greatest(F.octet_length("html") / rule.shard_bytes, F.lit(1 / rule.shard_pages))
     sizes = hosted.groupBy("host").agg(F.ceil(F.round(F.sum(weight), 6)).alias("shards"))
-    large_hosts = Lookup.of(sizes.where(F.col("shards") > 1), "host")
-    shard = bucket_of(F.coalesce("shards", F.lit(1)), "page_id", "url", "html")
-    sharded = large_hosts.join(hosted).withColumn("shard", shard).drop("shards")
+    sharded = Lookup.of(sizes.where(F.col("shards") > 1), "host").join(hosted).fillna({"shards": 1})
+    sharded = sharded.withColumn("shard", bucket_of(F.col("shards"), "page_id", "url", "html"))
 
     page = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url STRING"
-    schema = f"{page}, host STRING, shard BIGINT, copies INT, blocks ARRAY<{BLOCK_TYPE}>"
+    shard = "host STRING, shard BIGINT"
+    schema = f"{page}, {shard}, shards BIGINT, copies INT, blocks ARRAY<{BLOCK_TYPE}>"
     parsed = map_slices(sharded, _parse, schema)
-    schema = f"{page}, text STRING, n_blocks INT, n_repeated INT, n_kept INT, copies INT"
-    extracted = map_groups(parsed, ["host", "shard"], partial(_extract, rule), schema)
+    intervals = map_groups(parsed, _SHARD, partial(_intervals, rule), f"{shard}, {INTERVALS}")
+    schema = f"{page}, text STRING, n_blocks INT, n_kept INT, copies INT"
+    extracted = map_group_pairs(parsed, _merged(intervals), _SHARD, partial(_extract, rule), schema)
     each_copy = F.explode(F.sequence(F.lit(1), "copies"))
     return extracted.withColumn("copies", each_copy).drop("copies")
 
 
+def _merged(intervals: DataFrame) -> DataFrame:
+    """Each host's totals per substring, for every shard that has reported it.
+
+    A shard reports a substring once, so even one that all pages have lists only the shards.
+    """
+    totals = intervals.groupBy("host", "substring").agg(
+        F.sum("pages").alias("pages"),
+        F.min("lowest").alias("lowest"),
+        F.max("highest").alias("highest"),
+        F.collect_list("shard").alias("shard"),
+    )
+    return totals.withColumn("shard", F.explode("shard"))
+
+
 def _parse(batch: pa.RecordBatch) -> list[tuple]:
     """Parse before the shuffle, which then moves neither markup nor the copies of a row."""
-    columns = (batch[name].to_pylist() for name in ("page_id", "url", "host", "shard", "html"))
+    columns = (batch[name].to_pylist() for name in ("page_id", "url", *_SHARD, "shards", "html"))
     rows = Counter(zip(*columns, strict=True))
     return [(*row, copies, page_blocks(html)) for (*row, html), copies in rows.items()]
 
 
-def _extract(rule: Boilerplate, shard: pa.RecordBatch) -> dict:
-    fields = shard["blocks"].flatten().flatten()
-    blocks = map(Block, *(to_numpy(field).tolist() for field in fields))
-    pages = [list(islice(blocks, size)) for size in shard["blocks"].value_lengths().to_pylist()]
-
-    # Pages that differ only around their content are one page; without a host, nothing repeats.
-    has_host = bool(shard["host"][0].as_py())
-    contents: dict[tuple, int] = {}
-    numbers = [contents.setdefault(has_host and _content(page), len(contents)) for page in pages]
-    counts = iter(repeat_counts(pages, numbers, rule.min_tokens).tolist())
-
-    columns = {name: [] for name in ("text", "n_blocks", "n_repeated", "n_kept")}
-    for page in pages:
-        repeats = list(islice(counts, len(page)))
-        kept = _main_blocks(page, repeats, len(contents), rule)
+def _intervals(rule: Boilerplate, shard: pa.RecordBatch) -> dict | list[tuple]:
+    if shard["shards"][0].as_py() == 1:
+        # A row that says nothing, so that the shard still has a group to be paired with.
+        return [(shard["host"][0].as_py(), 0, None, None, None, None)]
+    # Pages are dealt at random, so no shard holds a template at under half its share on the host.
+    found = _indexed(rule, shard)[2].intervals(rule.template_share / 2)
+    return found | {name: pa.repeat(shard[name][0], len(found["pages"])) for name in _SHARD}
+
+
+def _extract(rule: Boilerplate, shard: pa.RecordBatch, merged: pa.RecordBatch) -> dict:
+    pages, roles, repeats = _indexed(rule, shard)
+    if shard["shards"][0].as_py() > 1:
+        repeats.adopt(merged)
+    findings = zip(repeats.block_pages().tolist(), repeats.block_recurs().tolist(), strict=True)
+    columns = {"text": [], "n_blocks": [], "n_kept": []}
+    for page, page_roles in zip(pages, roles, strict=True):
+        judged = zip(page, page_roles, islice(findings, len(page)), strict=True)
+        kept = _main_blocks([(*told, *found) for *told, found in judged], repeats.pages[0], rule)
         columns["text"].append(" ".join(block.text for block in compress(page, kept)))
         columns["n_blocks"].append(len(page))
-        columns["n_repeated"].append(sum(count > 1 for count in repeats))
         columns["n_kept"].append(sum(kept))
     return columns | {name: shard[name] for name in ("page_id", "url", "copies")}
 
 
-def repeat_counts(pages: list[list[Block]], numbers: list[int], min_tokens: int) -> np.ndarray:
-    """For every block, on how many pages of different ``numbers`` most of its words recur."""
-    blocks = [block for page in pages for block in page]
-    if not blocks:
-        return np.empty(0, int)
-    sizes = [len(page) for page in pages]
-    tokens, block_at, word_places = _token_stream(blocks, sizes)
-    number_at = np.repeat(numbers, sizes)[block_at]
-
-    order, ranks = suffix_array(tokens, min_tokens)
-    sightings = np.sort(ranks[order] * len(pages) + number_at[order])
-    pages_per_rank = np.bincount(sightings[run_starts(sightings)] // len(pages))
-    starting = np.pad(pages_per_rank[ranks], (min_tokens - 1, 0))
-    covering = sliding(starting, min_tokens, np.maximum)[word_places]
-
-    word_blocks, unit = block_at[word_places], len(pages) + 1
-    ascending = np.sort(word_blocks * unit + covering) % unit
-    words = np.bincount(word_blocks)
-    return ascending[bounds_of(words)[:-1] + (words - 1) // 2]
-
-
-def _token_stream(blocks: list[Block], sizes: list[int]) -> tuple[np.ndarray, ...]:
-    """The tokens, the block of each, and the places of the words among them.
-
-    A block's words stand between two tokens for its kind. A token of its own ends each page.
-    """
-    words = Words.split(pa.array([block.text for block in blocks], pa.string()))
-    kinds = pa.array([block.kind for block in blocks], pa.string()).dictionary_encode()
-    ends_page = np.append(run_starts(row_numbers(sizes))[1:], True)
-    lengths = words.counts + 2 + ends_page
-    bounds, block_at = bounds_of(lengths), row_numbers(lengths)
-
-    tokens = len(words.vocabulary) + to_numpy(kinds.indices)[block_at]
-    word_places = ranges(bounds[:-1] + 1, words.counts)
-    tokens[word_places] = words.codes
-    first_free = len(words.vocabulary) + len(kinds.dictionary)
-    tokens[bounds[1:][ends_page] - 1] = first_free + np.arange(ends_page.sum())
-    return tokens, block_at, word_places
-
-
-def _candidates(page: list[Block]) -> list[bool]:
-    """The blocks that the markup does not rule out."""
-    declared = any(block.in_article and not block.in_furniture for block in page)
-    return [not block.in_furniture and block.in_article >= declared for block in page]
-
-
-def _content(page: list[Block]) -> tuple[str, ...]:
-    return tuple(block.text for block in compress(page, _candidates(page)))
-
-
-def _main_blocks(page: list[Block], repeats: list[int], pages: int, rule: Boilerplate) -> list[bool]:
-    """Whether to keep each block of one of ``pages`` distinct pages."""
-    candidates = _candidates(page)
+def _indexed(
+    rule: Boilerplate, shard: pa.RecordBatch
+) -> tuple[list[list[Block]], list[list[_Role]], HostRepeats]:
+    """A shard's pages, the roles of their blocks, and its suffix array."""
+    fields = shard["blocks"].flatten().flatten()
+    blocks = map(Block, *(to_numpy(field).tolist() for field in fields))
+    pages = [list(islice(blocks, size)) for size in shard["blocks"].value_lengths().to_pylist()]
+    roles = [_roles(page) for page in pages]
+    # Without a host all pages count as one, so nothing repeats.
+    contents = np.zeros(len(pages), np.uint64)
+    if shard["host"][0].as_py():
+        contents[:] = list(map(_content_digest, pages, roles))
+    loose = np.array([role is _Role.LOOSE for page in roles for role in page], bool)
+    return pages, roles, HostRepeats(pages, contents.view(np.int64), loose, rule.min_tokens)
+
+
+def _roles(page: list[Block]) -> list[_Role]:
+    declared = Counter()
+    for block in page:
+        if block.in_article and not block.in_furniture:
+            declared[block.kind] += len(block.text)
+    usual_kind = max(declared, key=declared.get, default=None)
+
+    def role(block: Block) -> _Role:
+        if block.in_furniture or declared and not block.in_article:
+            return _Role.RULED_OUT
+        is_prose = block.is_prose or block.kind == usual_kind
+        return _Role.DECLARED_PROSE if declared and is_prose and not block.is_links else _Role.LOOSE
+
+    return [role(block) for block in page]
+
+
+def _content_digest(page: list[Block], roles: list[_Role]) -> int:
+    """The same for pages that differ only in what the markup rules out."""
+    content = compress(page, (role is not _Role.RULED_OUT for role in roles))
+    return xxhash.xxh3_64_intdigest("\n".join(block.text for block in content).encode())
+
+
+def _main_blocks(
+    page: list[tuple[Block, _Role, int, bool]], host_pages: int, rule: Boilerplate
+) -> list[bool]:
+    """Whether to keep each block, given its role, its number of pages and whether it recurs."""
+    template = max(2, rule.template_share * int(host_pages))
     own_text = Counter()
-    for block, count in compress(zip(page, repeats, strict=True), candidates):
-        own_text[block.parent, block.kind] += (not block.is_links) * len(block.text) / count
+    for block, role, pages, recurs in page:
+        if role is _Role.LOOSE and pages < template and not (block.is_links or block.in_article):
+            weight = _RECURRING_WEIGHT if recurs else 1
+            own_text[block.parent, block.kind] += weight * len(block.text)
     body, body_kind = max(own_text, key=own_text.get, default=(None, None))
-    template = max(2, rule.template_share * pages)
 
-    def stays(block: Block, count: int) -> bool:
-        in_body = block.in_article or block.parent == body
+    def stays(block: Block, role: _Role, pages: int, recurs: bool) -> bool:
+        if role is not _Role.LOOSE:
+            return role is _Role.DECLARED_PROSE and pages < max(template, rule.template_pages)
         if block.is_links:
-            return count == 1 and block.in_article
-        if in_body and (block.is_prose or block.kind == body_kind):
-            return count < max(template, block.in_article * rule.template_pages)
-        return count == 1
+            return block.in_article and not recurs
+        if block.parent == body and (block.is_prose or block.kind == body_kind):
+            return pages < template
+        return not recurs
 
-    judged = zip(candidates, page, repeats, strict=True)
-    return [candidate and stays(block, count) for candidate, block, count in judged]
+    return [stays(*judged) for judged in page]

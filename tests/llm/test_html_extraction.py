@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dewline.llm.host_repeats import HostRepeats
 from dewline.llm.html_blocks import Block, page_blocks
-from dewline.llm.html_extraction import Boilerplate, extract_main_text, repeat_counts
+from dewline.llm.html_extraction import Boilerplate, extract_main_text
 from tests.llm.corpus import prose
 from tests.rows import frame, tuples
 
@@ -56,7 +58,9 @@ def test_repeat_counts_match_a_plain_count_of_substrings():
         words = sorted(max(pages[max(at - 3, 0) : at + 1]) for at in range(1, len(stream) - 1))
         expected.append(words[(len(words) - 1) // 2])
     pages = [[Block(" ".join(words), "p.", 0, True, False)] for words in texts]
-    assert repeat_counts(pages, list(range(30)), 4).tolist() == expected
+    repeats = HostRepeats(pages, np.arange(30), np.ones(30, bool), min_tokens=4)
+    assert repeats.block_pages().tolist() == expected
+    assert repeats.block_recurs().tolist() == [count > 1 for count in expected]
 
 
 @pytest.mark.usefixtures("any_scale")
@@ -69,6 +73,23 @@ def test_repetition_alone_finds_the_template_in_every_shard_of_a_hot_host(spark)
     assert alone == f"{GREETING} Alone Page 0 of many. {FAREWELL}"
 
 
+def test_a_repeat_on_two_pages_is_found_across_shards_and_a_copy_is_none(spark):
+    def page(number):
+        teasers = f"<div class=d>{prose(8, 1000 + number // 2)}</div><div>{prose(8, -number - 99)}"
+        return "//big.example", undeclared(number, prose(30, number)) + teasers
+
+    numbers = [*range(40), *range(10)]
+    texts = texts_of(spark, map(page, numbers), Boilerplate(shard_pages=3))
+    assert texts == [f"{prose(30, number)} {prose(8, -number - 99)}" for number in numbers]
+
+
+def test_pages_are_parsed_and_shuffled_once(spark, capsys):
+    texts = extract_main_text(frame(spark, PAGES, [(1, "//a.example", "<p>text")]))
+    texts.collect()
+    texts.explain()
+    assert capsys.readouterr().out.partition("Initial Plan")[0].count("MapInArrow") == 1
+
+
 def test_articles_keep_what_they_share_with_some_pages_but_not_with_all(spark):
     quote, plea = prose(12, 99), "Please tell all your friends about this article"
     articles = [[prose(20, n), quote][: 1 + (n < 4)] for n in range(8)]
