@@ -9,7 +9,7 @@
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.llm.arrays import bounds_of, lists_from, mix, run_starts, to_numpy
+from dewline.llm.bloom import join_few
 from dewline.llm.components import connected_components
 from dewline.llm.frames import (
     KEY_TYPE,
@@ -39,6 +40,7 @@ BLOCK_GRAMS = 400_000
 _LEAST_GRAMS = 400
 
 _PERMUTATION_SEED = 20_250_329
+_TILE = ["left", "right"]
 
 
 class Banding(NamedTuple):
@@ -103,18 +105,24 @@ def jaccard_join(
             "max_jaccard": found["max_jaccard"],
         }
 
-    return attach(docs, _linked_documents(docs, similarity, block_grams), columns)
+    linked = _linked_documents(docs, _Verifier.all_links, similarity, block_grams)
+    return attach(docs, linked, columns)
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_grams: int = BLOCK_GRAMS
 ) -> DataFrame:
-    """Keep the first document of each class of ``jaccard_join``, and repeated rows only once."""
-    linked = _linked_documents(docs, similarity, block_grams)
+    """Keep the first document of each class of ``jaccard_join``, and repeated rows only once.
+
+    Links are not counted here, so the work on a large group of near copies is linear in its size.
+    """
+    linked = _linked_documents(docs, _Verifier.enough_links, similarity, block_grams)
     return without(docs, linked.where(F.col("key") != F.col("root")), each_once=True)
 
 
-def _linked_documents(docs: DataFrame, similarity: Similarity, block_grams: int) -> DataFrame:
+def _linked_documents(
+    docs: DataFrame, verify: Callable, similarity: Similarity, block_grams: int
+) -> DataFrame:
     """The ``key``, ``root``, ``n_links`` and ``max_jaccard`` of the documents that have links."""
     rows = keyed_texts(docs.where(F.col("doc_id").isNotNull()))
     schema = f"key {KEY_TYPE}, digest BINARY, n_grams BIGINT, bands ARRAY<BIGINT>"
@@ -124,7 +132,7 @@ def _linked_documents(docs: DataFrame, similarity: Similarity, block_grams: int)
     texts = copies.groupBy("digest").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
     texts = step(texts.join(sketches.drop("key").dropDuplicates(["digest"]), "digest"), "texts")
 
-    verified = step(_verified_links(rows, texts, similarity, block_grams), "verified")
+    verified = verify(_Verifier(rows, texts, similarity, block_grams))
     roots = connected_components(verified.select("key", "leader")).withColumnRenamed("node", "key")
     links = verified.groupBy("key").agg(F.sum("links").alias("links"), F.max("best").alias("best"))
     classes = (
@@ -141,42 +149,101 @@ def _linked_documents(docs: DataFrame, similarity: Similarity, block_grams: int)
     return step(copies.join(classes, "digest").drop("digest"), "linked")
 
 
-def _verified_links(
-    rows: DataFrame, texts: DataFrame, similarity: Similarity, block_grams: int
-) -> DataFrame:
-    """Per tile and linked text: its ``links``, the ``best`` of them, and its tree's ``leader``."""
-    entries = texts.select("key.doc_id", "n_grams", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("doc_id").alias("first")
-    )
-    shared = step(buckets.where(F.col("size") > 1), "buckets")
-    colliding = step(entries.join(shared, "bucket"), "colliding")
-    blocks = step(_blocks(colliding, block_grams), "blocks")
-
-    placed = texts.select("key", "key.doc_id", "copies", "bands").join(blocks, "doc_id")
-    members = rows.join(placed, "key").dropDuplicates(["key"])
-    tiles = members.join(_tile_sides(colliding, blocks), "block")
-    schema = f"key {KEY_TYPE}, leader {KEY_TYPE}, links BIGINT, best DOUBLE"
-    return map_groups(tiles, ["left", "right"], partial(_verify_tile, similarity), schema)
-
-
-def _blocks(colliding: DataFrame, block_grams: int) -> DataFrame:
-    """A ``block`` per ``doc_id``: one part of the texts whose largest buckets begin alike."""
-    homes = colliding.groupBy("doc_id").agg(
-        F.max(F.struct("size", "first"))["first"].alias("home"),
-        F.greatest(F.max("n_grams"), F.lit(_LEAST_GRAMS)).alias("weight"),
-    )
-    parts = homes.groupBy("home").agg(F.ceil(F.sum("weight") / block_grams).alias("parts"))
-    block = F.xxhash64("home", bucket_of(F.col("parts"), "doc_id"))
-    return homes.join(step(parts, "parts"), "home").select("doc_id", block.alias("block"))
+class _Verifier:
+    """Compares the distinct texts that share a bucket.
 
+    Its results have a row per tile and linked text: the number of its ``links``, the ``best`` of
+    them, and the ``leader`` of its tree.
+    """
 
-def _tile_sides(colliding: DataFrame, blocks: DataFrame) -> DataFrame:
-    """For each ``block`` the tiles, ``left`` and ``right``, in which it shares a bucket."""
-    present = colliding.join(blocks, "doc_id").select("bucket", "block").distinct()
-    pairs = present.toDF("bucket", "left").join(present.toDF("bucket", "right"), "bucket")
-    tiles = pairs.where(F.col("left") <= F.col("right")).select("left", "right").distinct()
-    return tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+    def __init__(
+        self, rows: DataFrame, texts: DataFrame, similarity: Similarity, block_grams: int
+    ) -> None:
+        self.similarity, self.block_grams = similarity, block_grams
+        texts = texts.withColumn("id", F.xxhash64("key"))
+        entries = texts.select("id", "n_grams", F.explode("bands").alias("bucket"))
+        buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+        shared = step(buckets.where(F.col("size") > 1), "buckets")
+        self.colliding = step(entries.join(shared, "bucket"), "colliding")
+        homes = _homes(self.colliding)
+        placed = step(texts.select("key", "id", "copies", "bands").join(homes, "id"), "placed")
+        self.members = step(join_few(rows, placed, "key").dropDuplicates(["key"]), "members")
+
+    def all_links(self) -> DataFrame:
+        """Verify every colliding pair, once."""
+        blocks = self._blocks(self.members).withColumn("group", F.col("block"))
+        return self._verified(blocks, _tiles(_presence(self.colliding, blocks)))
+
+    def enough_links(self) -> DataFrame:
+        """Verify enough pairs to give the same classes.
+
+        At first each block meets only itself and the first block of its buckets, which already
+        connects most of a large class. The remaining pairs matter only between different classes.
+        """
+        blocks = self._blocks(self.members).withColumn("group", F.col("block"))
+        present = _presence(self.colliding, blocks)
+        first_and_count = F.min("block").alias("left"), F.count("*").alias("blocks")
+        firsts = step(present.groupBy("bucket").agg(*first_and_count), "firsts")
+        stars = present.join(firsts, "bucket").select("left", F.col("block").alias("right"))
+        verified = self._verified(blocks, stars.union(present.select("block", "group")))
+        crowded = firsts.where(F.col("blocks") > 2)
+        if crowded.isEmpty():
+            return verified
+
+        roots = connected_components(verified.select("key", "leader")).toDF("key", "root")
+        rooted = self.members.join(roots, "key", "left")
+        sizes = rooted.groupBy("root").agg(F.sum("weight").alias("size"))
+        large = sizes.where(F.isnotnull("root") & (F.col("size") > self.block_grams))
+        large = step(large.select("root", F.xxhash64("root", F.lit(0)).alias("class")), "large")
+        home = F.coalesce("class", "home")
+        regrouped = rooted.join(large, "root", "left").withColumn("home", home)
+        blocks = self._blocks(step(regrouped, "regrouped"))
+        blocks = blocks.withColumn("group", F.coalesce("class", "block"))
+        present = _presence(self.colliding.join(crowded, "bucket", "semi"), blocks)
+        return verified.union(self._verified(blocks, _tiles(present)))
+
+    def _blocks(self, members: DataFrame) -> DataFrame:
+        """Add a ``block``: one of as many parts of each home as its weight calls for."""
+        parts = F.ceil(F.sum("weight") / self.block_grams).alias("parts")
+        sized = members.join(step(members.groupBy("home").agg(parts), "parts"), "home")
+        return sized.withColumn("block", F.xxhash64("home", bucket_of(F.col("parts"), "id")))
+
+    def _verified(self, blocks: DataFrame, tiles: DataFrame) -> DataFrame:
+        sides = tiles.distinct().withColumn("block", F.explode(F.array_distinct(F.array(*_TILE))))
+        members = blocks.select("key", "text", "copies", "bands", "block").join(sides, "block")
+        schema = f"key {KEY_TYPE}, leader {KEY_TYPE}, links BIGINT, best DOUBLE"
+        verify = partial(_verify_tile, self.similarity)
+        return step(map_groups(members, _TILE, verify, schema), "verified")
+
+
+def _homes(colliding: DataFrame) -> DataFrame:
+    """Each text's ``weight`` and ``home``, the largest bucket of any text that it collides with.
+
+    A large group has a large bucket in every band. Looking one step further gives all its members
+    the same home, so they fill a few blocks instead of leaving many half empty.
+    """
+    own = colliding.groupBy("id").agg(F.max(F.struct("size", "bucket")).alias("home"))
+    offered = colliding.join(own, "id").groupBy("bucket").agg(F.max("home").alias("home"))
+    weight = F.greatest(F.max("n_grams"), F.lit(_LEAST_GRAMS)).alias("weight")
+    texts = colliding.join(step(offered, "homes"), "bucket").groupBy("id")
+    return texts.agg(F.max("home")["bucket"].alias("home"), weight)
+
+
+def _presence(colliding: DataFrame, blocks: DataFrame) -> DataFrame:
+    present = colliding.join(blocks, "id").select("bucket", "group", "block")
+    return step(present.distinct(), "present")
+
+
+def _tiles(present: DataFrame) -> DataFrame:
+    """The pairs of blocks that share a bucket, except within a ``group`` of several blocks."""
+    groups = present.select("bucket", "group").distinct().toDF("bucket", "later")
+    across = (
+        present.join(groups, "bucket")
+        .where(F.col("group") < F.col("later"))
+        .join(present.toDF("bucket", "later", "right"), ["bucket", "later"])
+    )
+    within = present.where(F.col("group") == F.col("block")).select("block", "group")
+    return across.select("block", "right").union(within).toDF(*_TILE)
 
 
 def _sketch(gram_words: int, banding: Banding, batch: pa.RecordBatch) -> dict:

@@ -51,7 +51,10 @@ def test_links_and_classes_match_brute_force_when_a_hot_group_spans_many_tiles(s
     texts = [" ".join(text) for text in (*hot, *chain, *(words(50, n) for n in range(2, 30)))]
     chance.shuffle(texts)
     joined = jaccard_join(documents(spark, texts), block_grams=3000)
-    assert by_id(joined, "class_id", "n_links", "max_jaccard") == brute_force(texts)
+    expected = brute_force(texts)
+    assert by_id(joined, "class_id", "n_links", "max_jaccard") == expected
+    kept = drop_near_duplicates(documents(spark, texts), block_grams=800)
+    assert by_id(kept, "doc_id") == sorted({class_id for class_id, _, _ in expected})
 
 
 def test_the_threshold_is_inclusive_and_long_texts_are_compared_whole(spark):
