@@ -1,15 +1,12 @@
 """Bloom filters of bounded size, which keep most rows that cannot match out of a join."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.llm.arrays import to_numpy
-from dewline.llm.frames import computed
+from dewline.llm.arrays import lists_from, to_numpy
 
 # A filter takes 1 to 32 MB. A fuller one only lets more rows reach the join.
 _SIZE_EXPONENTS = range(23, 29)
@@ -18,19 +15,8 @@ _PROBE_SHIFTS = (0, 32)
 
 
 def broadcast_filter(rows: DataFrame, hashes: Column) -> Broadcast:
-    """A filter of 64-bit hashes. Spark sets the bits, so the hashes are never collected."""
-    wanted = (rows.count() * _BITS_PER_VALUE).bit_length()
-    size = 1 << min(max(wanted, _SIZE_EXPONENTS[0]), _SIZE_EXPONENTS[-1])
-    probes = [F.shiftright(hashes, shift).bitwiseAND(size - 1) for shift in _PROBE_SHIFTS]
-    filled = (
-        rows.select(F.explode(F.array(*probes)).alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits"))
-        .toArrow()
-    )
-    words = np.zeros(size // 64, np.int64)
-    words[to_numpy(filled["word"])] = to_numpy(filled["bits"])
-    return rows.sparkSession.sparkContext.broadcast(words)
+    """A filter of 64-bit hashes, for ``may_hold``."""
+    return rows.sparkSession.sparkContext.broadcast(_filter_words(rows, hashes))
 
 
 def may_hold(bloom: Broadcast, hashes: np.ndarray) -> np.ndarray:
@@ -44,10 +30,30 @@ def may_hold(bloom: Broadcast, hashes: np.ndarray) -> np.ndarray:
 
 def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """An inner join that shuffles hardly more of ``rows`` than those that match the ``few``."""
-    probe = partial(_probe, broadcast_filter(few, F.xxhash64(key)))
-    passed = computed(lambda: probe, F.xxhash64(key), "passed BOOLEAN")["passed"]
-    return rows.where(passed).join(few, key)
+    hashes = F.xxhash64(key)
+    words = _filter_words(few, hashes)
+    packed = pa.table({"words": lists_from(words, np.array([0, len(words)]))})
+    shared = rows.sparkSession.createDataFrame(packed).scalar()
+    for bit in _probes(hashes, 64 * len(words)):
+        word = F.get(shared, F.shiftright(bit, 6).cast("int"))
+        rows = rows.where(F.getbit(word, bit % 64) == 1)
+    return rows.join(few, key)
+
+
+def _filter_words(rows: DataFrame, hashes: Column) -> np.ndarray:
+    """The filter as 64-bit words. Spark sets the bits, so the hashes are never collected."""
+    wanted = (rows.count() * _BITS_PER_VALUE).bit_length()
+    size = 1 << min(max(wanted, _SIZE_EXPONENTS[0]), _SIZE_EXPONENTS[-1])
+    filled = (
+        rows.select(F.explode(F.array(*_probes(hashes, size))).alias("bit"))
+        .groupBy(F.shiftright("bit", 6).alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits"))
+        .toArrow()
+    )
+    words = np.zeros(size // 64, np.int64)
+    words[to_numpy(filled["word"])] = to_numpy(filled["bits"])
+    return words
 
 
-def _probe(bloom: Broadcast, hashes: pa.Array) -> dict:
-    return {"passed": may_hold(bloom, to_numpy(hashes))}
+def _probes(hashes: Column, size: int) -> list[Column]:
+    return [F.shiftright(hashes, shift).bitwiseAND(size - 1) for shift in _PROBE_SHIFTS]

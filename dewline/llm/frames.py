@@ -110,7 +110,7 @@ def map_partitions(rows: DataFrame, function: Callable, schema: str) -> DataFram
     result = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for data in function(part for batch in batches for part in slices(batch)):
+        for data in function(_task_slices(batches, SLICE_BYTES)):
             yield record_batch(data, result)
 
     return rows.mapInArrow(apply, schema)
@@ -161,9 +161,15 @@ def computed(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start()
-        for batch in batches:
-            for part in slices(batch, limit):
-                yield record_batch(function(part), result).to_struct_array()
+        for part in _task_slices(batches, limit):
+            yield record_batch(function(part), result).to_struct_array()
 
     fields = F.arrow_udf(apply, StructType.fromDDL(schema))(value)
     return {name: fields[name] for name in result.names}
+
+
+def _task_slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from slices(batch, limit)
+    # A worker outlives its task, and would keep Arrow's spare memory while it is idle.
+    pa.default_memory_pool().release_unused()

@@ -1,6 +1,6 @@
 """Decide which passages form the reference shards, and which must be matched against which shard.
 
-Matching every document against every shard would be quadratic. Two rounds of fingerprints rule out
+Matching every document against every shard would be quadratic. Two kinds of fingerprints rule out
 the meetings that cannot give a long match, and only those:
 
 1. Equal windows have the same anchor, the smallest hash among their shorter runs of words. Windows
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.llm.arrays import mix, ranges, run_starts, sliding, to_numpy
+from dewline.llm.bloom import join_few
 from dewline.llm.frames import KEY_TYPE, bucket_of, map_slices, step
 from dewline.llm.words import Words
 
@@ -33,7 +34,8 @@ def route_passages(texts: DataFrame, window: int, shard_words: int, task_words:
     matched against their shard, in one ``lane`` of its ``lanes``, each of about ``task_words``.
     """
     texts = texts.withColumn("doc_id", F.col("key.doc_id"))
-    suspects = step(texts.join(_anchored_stretches(texts, window), "doc_id"), "suspects")
+    suspects = join_few(texts, _anchored_stretches(texts, window), "doc_id")
+    suspects = step(suspects.dropDuplicates(["doc_id", "key"]), "suspects")
     repeats = step(_repeated_stretches(suspects, window), "repeats")
 
     words = F.col("last") - F.col("first") + window

@@ -5,9 +5,9 @@ suffix automaton of each. Later passages stream through the automata for their m
 and every maximal match of at least the threshold's length is cut out. The automata compare the
 words themselves, so nothing is ever removed because two hashes agree.
 
-The automata are broadcast if their size is sure to be within ``spark.dewline.broadcastBytes``. Beyond
-that, each shard is copied only to the tasks whose passages are routed to it. It then travels as its
-words, which take a sixth of the room, and the receiving task builds the automaton.
+The automata are broadcast if their size is sure to be within ``spark.dewline.broadcastBytes``.
+Beyond that, each shard is copied only to the tasks whose passages are routed to it. It then travels
+as its words, which take a sixth of the room, and the receiving task builds the automaton.
 """
 
 import re
@@ -31,7 +31,6 @@ from dewline.llm.frames import (
     map_groups,
     map_slices,
     step,
-    unused_name,
     whole_text,
 )
 from dewline.llm.passage_routes import route_passages
@@ -70,13 +69,13 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
 
 def drop_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """Cut as ``remove_repeated_passages`` does, add no column, and drop what loses every word."""
-    was_cut = unused_name(docs, "was_cut")
 
     def columns(found: Column) -> dict[str, Column]:
-        return {"text": _without_spans(found)["text"], was_cut: found.isNotNull()}
+        text = _without_spans(found)["text"]
+        # Unlike a filter, a generator does not make Spark cut each text a second time.
+        return {"text": F.explode(F.when(found.isNull() | (text != ""), F.array(text)))}
 
-    cut = attach(docs, _repeated_spans(docs, repeats), columns)
-    return cut.where(~F.col(was_cut) | (F.col("text") != "")).drop(was_cut)
+    return attach(docs, _repeated_spans(docs, repeats), columns)
 
 
 def _repeated_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
@@ -122,7 +121,8 @@ def _match_any_shard(automata: Broadcast, min_words: int, passages: pa.RecordBat
     matches = []
     for shard in pc.unique(passages["shard"]).to_pylist():
         routed = passages.filter(pc.equal(passages["shard"], shard))
-        matches += _maximal_matches(SuffixAutomaton.unpack(automata.value[shard]), routed, min_words)
+        automaton = SuffixAutomaton.unpack(automata.value[shard])
+        matches += _maximal_matches(automaton, routed, min_words)
     return matches
 
 

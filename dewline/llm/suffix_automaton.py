@@ -1,12 +1,12 @@
-"""The suffix automaton of one shard of passages (Blumer and others, 1985), with words as letters."""
+"""The suffix automaton (Blumer and others, 1985) of some passages, with words as letters."""
 
 import pickle
 from array import array
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple, Self
 
-# Besides the words themselves, a packed automaton has at most two states of 21 bytes and three moves
-# of 10 bytes per word.
+# Besides the words themselves, a packed automaton has at most two states of 21 bytes and three
+# moves of 10 bytes per word.
 MAX_BYTES_PER_WORD = 80
 
 _SEPARATOR = b""  # no word is empty, so no match runs from one passage into the next

@@ -1,6 +1,7 @@
 """The structures that tasks work with, each against its plain definition."""
 
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dewline.llm.alignment import Scoring
+from dewline.llm.bloom import join_few
 from dewline.llm.components import connected_components
 from dewline.llm.frames import slices
 from dewline.llm.suffix_array import suffix_array
@@ -20,7 +22,8 @@ repeatable = settings(deadline=None, database=None, derandomize=True)
 
 
 def spelled(words: Words) -> list[list[str]]:
-    return [words.vocabulary.take(codes).to_pylist() for codes in np.split(words.codes, words.bounds[1:-1])]
+    texts = np.split(words.codes, words.bounds[1:-1])
+    return [words.vocabulary.take(codes).to_pylist() for codes in texts]
 
 
 @repeatable
@@ -100,3 +103,10 @@ def test_components_join_a_shuffled_chain_and_a_star(spark):
     edges = frame(spark, "a INT, b INT", [*zip(chain, chain[1:], strict=False), *star, (99, 99)])
     expected = [(node, 0) for node in range(1, 12)] + [(n, 100) for n in (*range(101, 140), 150)]
     assert tuples(connected_components(edges)) == expected
+
+
+def test_hardly_more_rows_reach_a_filtered_join_than_match(spark):
+    rows, few = spark.range(100_000), spark.range(0, 100_000, 100)
+    assert join_few(rows, few, "id").count() == 1000
+    with mock.patch.object(type(rows), "join", lambda reaching, *_: reaching):
+        assert join_few(rows, few, "id").count() < 1010
