@@ -8,7 +8,8 @@ from typing import NamedTuple
 # Elements and roles as the HTML and ARIA standards name them.
 _UNSEEN = "script|style|title|textarea|noscript|template|iframe"
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS.union("p li dt dd td th pre blockquote figcaption caption".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span "
     "strong sub sup time tt u var wbr".split()
@@ -33,6 +34,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[a-z]+")
+# Python refuses to read a number of thousands of digits, and no character has one.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
 class Block(NamedTuple):
@@ -91,7 +94,7 @@ class _Reader:
         self.in_link = False
 
     def text(self, text: str) -> None:
-        self.pending.append(unescape(text))
+        self.pending.append(unescape(_ENDLESS_NUMBER.sub("\ufffd", text)) if "&" in text else text)
         self.link_length += self.in_link * len(text.strip())
 
     def start(self, name: str, attributes: str) -> None:
@@ -149,7 +152,9 @@ class _Reader:
             hidden = "hidden" in values or "display:none" in style
             if hidden or values.get("role") in _FURNITURE_ROLES:
                 return "furniture"
-            words = _NAME_WORD.findall(f"{values.get('class', '')} {values.get('id', '')}")
+            # A heading's id usually repeats its words, as in "related-work".
+            anchor = "" if name in _HEADINGS else values.get("id", "")
+            words = _NAME_WORD.findall(f"{values.get('class', '')} {anchor}")
             if not _FURNITURE_WORDS.isdisjoint(words) and not self.open_names["pre"]:
                 return "likely furniture"
             if values.get("role") == "main":

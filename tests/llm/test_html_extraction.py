@@ -40,8 +40,9 @@ def texts_of(spark, urls_and_pages, rule=Boilerplate()):
         ("<p title='a>b'>1 < 2 <img alt=\"x>y\">ok", ["1 < 2 ok"]),
         ("kept<!-- never closed <p>lost", ["kept"]),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, ["deep"]),
+        (f"a&#{'1' * 5000};b", ["a\ufffdb"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_blocks_hold_the_visible_text(html, texts):
     assert [block.text for block in page_blocks(html)] == texts
@@ -103,7 +104,7 @@ def test_declared_furniture_goes_even_from_a_single_page(spark):
     html = """<body class="with-sidebar"><form id=page><header>Site</header><nav>Menu</nav>
         <div id="cookie-notice">Accept</div><main><article><header><h1>The headline</h1></header>
         <p>The story, which is the longest part of this page, has <a href=x>a link</a>.
-        <div class="ad-slot">Buy</div><p hidden>Secret</p><ul><li>One<li>Two</ul>
+        <div class="ad-slot">Buy</div><p hidden>Secret</p><h2 id=related-work>One</h2><li>Two</li>
         <form><label>Mail</label></form><section class=comments><article>First!</article></section>
         </article>Stray</main><aside><article>Teaser</article></aside><footer>Legal</footer>"""
     story = "The story, which is the longest part of this page, has a link."
