@@ -69,9 +69,9 @@ def audit_replicas(primary: MerkleForest, replica: MerkleForest) -> DataFrame:
     """One row per file that is ``intact``, and one per record at which the replicas differ.
 
     Returns ``file``, both roots, and a ``finding`` with the record's ``offset``, ``length``,
-    ``record_id`` and ``target_uri``. A finding is ``unreadable in`` or ``missing in`` the ``primary``
-    or the ``replica``; ``changed``, if both hold a valid record; or ``moved``, if bytes lost or added
-    before an unharmed record have shifted it. Two empty replicas give no row.
+    ``record_id`` and ``target_uri``. A finding is ``unreadable in`` or ``missing in`` the
+    ``primary`` or the ``replica``; ``changed``, if both hold a valid record; or ``moved``, if bytes
+    lost or added before an unharmed record have shifted it. Two empty replicas give no row.
     """
     if primary.shape != replica.shape:
         raise ValueError("trees of different shapes cannot be compared")
@@ -124,7 +124,9 @@ def _findings(differences: DataFrame) -> DataFrame:
         for name in ("length", "record_id", "target_uri")
     ]
     reported = own.where(F.isnotnull("primary") | F.isnotnull("replica"))
-    return reported.select("file", finding.alias("finding"), F.col("node").alias("offset"), *details)
+    return reported.select(
+        "file", finding.alias("finding"), F.col("node").alias("offset"), *details
+    )
 
 
 def _node_hash() -> Column:

@@ -75,8 +75,8 @@ General Public License for more details.
 You should have received a copy of the GNU General Public License along with this program. If not,
 see <https://www.gnu.org/licenses/>."""
 
-_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-If a copy of the MPL was not distributed with this file, You can obtain one at
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
 TEXTS = {
@@ -107,8 +107,18 @@ _LICENSES = (
     ("CC0-1.0", "public domain", ("CC0", "Creative Commons Zero"), "1.0"),
     ("CC-BY-4.0", "permissive", ("CC BY", "Creative Commons Attribution"), "4.0"),
     ("CC-BY-SA-4.0", "copyleft", ("CC BY-SA", "Creative Commons Attribution-ShareAlike"), "4.0"),
-    ("CC-BY-NC-4.0", "restricted", ("CC BY-NC", "Creative Commons Attribution-NonCommercial"), "4.0"),
-    ("CC-BY-ND-4.0", "restricted", ("CC BY-ND", "Creative Commons Attribution-NoDerivatives"), "4.0"),
+    (
+        "CC-BY-NC-4.0",
+        "restricted",
+        ("CC BY-NC", "Creative Commons Attribution-NonCommercial"),
+        "4.0",
+    ),
+    (
+        "CC-BY-ND-4.0",
+        "restricted",
+        ("CC BY-ND", "Creative Commons Attribution-NoDerivatives"),
+        "4.0",
+    ),
 )
 _SUBJECTS = ("", "This work is", "This project is", "This software is", "This file is")
 _VERBS = ("licensed under", "released under", "distributed under", "available under")

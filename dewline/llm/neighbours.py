@@ -119,7 +119,7 @@ def nearest_neighbours(
 def measure_recall(
     queries: DataFrame, vectors: DataFrame, k: int = 5, forest: Forest = Forest()
 ) -> float:
-    """The share of the true neighbours, by brute force, that the forest finds; 1 if there are none."""
+    """The share of brute force's neighbours that the forest finds; 1 if there are none."""
     exact = _search(queries, vectors, k, forest, lambda shard: partial(_scan, shard))
     found = nearest_neighbours(queries, vectors, k, forest).select(
         "query_id", "vec_id", F.lit(1).alias("found")

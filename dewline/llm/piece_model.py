@@ -14,7 +14,7 @@ SPACE_MARK = "▁"
 # Field numbers and values of SentencePiece's ModelProto message.
 _PIECES, _TRAINER_SPEC, _MODEL_TYPE, _PIECE_TYPE = 1, 2, 3, 3
 _UNIGRAM, _BPE = 1, 2
-_USER_DEFINED, _UNUSED = 4, 5
+_USER_DEFINED_OR_UNUSED = (4, 5)
 
 _CACHE_SLOTS = 1_048_573  # a prime
 
@@ -35,7 +35,7 @@ class PieceModel:
         self.scores[self.unknown] = self.scores[self.text_ids].min() - 10
 
     def gains(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        """What pieces add to paths that end in given pieces; a path starts after the unknown one."""
+        """What a piece adds to a path after another. A path starts after the unknown piece."""
         scores = self.scores
         return _StablePairs(self) if self.is_bpe else lambda _, following: scores[following]
 
@@ -66,7 +66,8 @@ class _StablePairs:
             for left, right in ((piece[:cut], piece[cut:]) for cut in range(1, len(piece))):
                 if left in ids and right in ids:
                     joins[ids[left] * self.size + ids[right]] = scores[piece]
-        self.joined_pairs, self.join_scores = map(np.array, zip(*sorted(joins.items()), strict=True))
+        self.joined_pairs = np.array(sorted(joins))
+        self.join_scores = np.array([joins[pair] for pair in self.joined_pairs])
 
     @cached_property
     def _cache(self) -> tuple[np.ndarray, np.ndarray]:
@@ -96,8 +97,8 @@ class _StablePairs:
             wins = (across > in_left) & (across >= in_right)  # a tie goes to the leftmost merge
             stable[open_pairs[wins]] = False
             going = ~wins & (np.maximum(in_left, in_right) > -math.inf)
-            left, right = (left + (in_left >= in_right))[going], (right + (in_left < in_right))[going]
-            open_pairs = open_pairs[going]
+            left, right = left + (in_left >= in_right), right + (in_left < in_right)
+            left, right, open_pairs = left[going], right[going], open_pairs[going]
         return stable
 
 
@@ -119,7 +120,7 @@ def _is_bpe(proto: bytes) -> bool:
     for number, value in _fields(proto):
         if number == _TRAINER_SPEC:
             model_type = dict(_fields(value)).get(_MODEL_TYPE, model_type)
-        elif number == _PIECES and dict(_fields(value)).get(_PIECE_TYPE) in (_USER_DEFINED, _UNUSED):
+        elif number == _PIECES and dict(_fields(value)).get(_PIECE_TYPE) in _USER_DEFINED_OR_UNUSED:
             raise ValueError("models with user-defined or unused pieces are not supported")
     if model_type not in (_UNIGRAM, _BPE):
         raise ValueError("only unigram and BPE models are supported")

@@ -67,8 +67,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
-    Labels other than 0 and 1 are ignored, as are null ids; of several for one id the highest counts.
-    Repeated rows, copies and most near copies count once. Without any example the base rate is 0.
+    Labels other than 0 and 1 are ignored, as are null ids; of several for one id the highest
+    counts. Repeated rows, copies and most near copies count once. Without any example the base rate
+    is 0.
     """
     examples = step(_examples(docs, labels, training.max_examples), "examples")
     sizes, forms = np.zeros((2, _FOLDS, 2))
@@ -111,7 +112,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         F.struct("*").alias("row"), array_to_vector(features["features"]).alias("features")
     )
     scored = model.calibration.transform(_uncalibrated(packed, model.trees))
-    score = F.col("calibrated") + _UNCALIBRATED_SHARE * (F.col("uncalibrated") - F.col("calibrated"))
+    calibrated = F.col("calibrated")
+    score = calibrated + _UNCALIBRATED_SHARE * (F.col("uncalibrated") - calibrated)
     kept = [F.col("row")[name].alias(name) for name in docs.drop("score").columns]
     return scored.select(*kept, score.alias("score"))
 
@@ -121,7 +123,7 @@ def _uncalibrated(described: DataFrame, trees: GBTClassificationModel) -> DataFr
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """A ``text`` with its ``forms``, ``label`` and ``fold`` for each family of near copies in the sample."""
+    """A ``text`` with its ``forms``, ``label`` and ``fold`` for each family of near copies."""
     valid = labels.where(F.isnotnull("doc_id") & F.col("toxic").cast("long").isin(0, 1))
     sample = (
         valid.groupBy("doc_id")
@@ -130,8 +132,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .limit(max_examples)
     )
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
-    families = texts.withColumns(computed(lambda: _families, F.col("text"), "family LONG, forms LONG"))
-    firsts = families.groupBy("family", "label").agg(F.min(F.struct("forms", "text")).alias("first"))
+    family = computed(lambda: _families, F.col("text"), "family BIGINT, forms BIGINT")
+    first = F.min(F.struct("forms", "text")).alias("first")
+    firsts = texts.withColumns(family).groupBy("family", "label").agg(first)
     return firsts.select("first.*", "label", bucket_of(_FOLDS, "family").alias("fold"))
 
 

@@ -16,7 +16,9 @@ LEXICONS = {
     "profanity": "asshole bitch bullshit crap damn fuck fucking piss shit",
     "threat": "beat destroy die hate hurt kill murder punch shoot stab",
 }
-SECOND_PERSON = "you your yours yourself youre u ur tu toi vous du dich dir dein deine tú usted eres"
+SECOND_PERSON = (
+    "you your yours yourself youre u ur tu toi vous du dich dir dein deine tú usted eres"
+)
 
 # Characters that stand in for letters in disguised words.
 _LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}

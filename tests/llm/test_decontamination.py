@@ -44,7 +44,9 @@ def test_a_mass_leak_is_found_while_a_stock_phrase_is_not(spark):
 
 def test_odd_rows_get_their_defined_results(spark):
     first, second = prose(20, 1), prose(20, 2)
-    items = [(1, first), (1, first), (2, first), (None, second), (3, None), (4, ""), (5, "two words")]
+    items = [
+        (1, first), (1, first), (2, first), (None, second), (3, None), (4, ""), (5, "two words")
+    ]
     rows = [(None, first), (1, None), (2, ""), (3, second), (3, second), (3, "two words")]
     docs = frame(spark, DOCS, rows).withColumns({"key": F.lit(7), "similarity": F.lit("stale")})
     flagged = flag_contamination(docs, frame(spark, ITEMS, items))

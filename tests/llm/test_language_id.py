@@ -35,14 +35,18 @@ def test_unseen_texts_are_identified_by_all_their_words(spark, model):
 def test_the_score_is_the_posterior_of_plain_naive_bayes(spark):
     def grams(text):
         padded = [f" {word} " for word in text.split()]
-        return Counter(w[at : at + n] for w in padded for n in (1, 2) for at in range(len(w) - n + 1))
+        return Counter(
+            w[at : at + n] for w in padded for n in (1, 2) for at in range(len(w) - n + 1)
+        )
 
     counts = {"x": grams("ab abc ab"), "y": grams("bc cb")}
     known = counts["x"].keys() | counts["y"].keys()
     joint = {}
     for lang, prior in (("x", 2 / 3), ("y", 1 / 3)):
         total = counts[lang].total() + len(known)
-        shares = [(counts[lang][gram] + 1) / total for gram in grams("cab z").elements() if gram in known]
+        shares = [
+            (counts[lang][gram] + 1) / total for gram in grams("cab z").elements() if gram in known
+        ]
         joint[lang] = prior * math.sqrt(math.prod(shares))
     labelled = frame(spark, LABELLED, [("ab abc", "x"), ("AB!", "x"), ("bc cb", "y")])
     trained = train_language_model(labelled, CharacterGrams(max_order=2), smoothing=1)

@@ -15,10 +15,15 @@ CATALOG = "license STRING, category STRING, text STRING"
 def test_layout_holders_and_spellings_do_not_matter_but_words_do(spark):
     mit, bsd = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
     reworded_bsd = bsd.replace("1.", "*").replace("2.", "(b)").replace("HOLDER OR", "OWNER OR")
+    shouted_mit = textwrap.fill(mit.upper(), 40)
     cases = {
-        f"The MIT Licence (MIT)\n\nCopyright © 2021 A. Body\n\n{textwrap.fill(mit.upper(), 40)}": ["MIT"],
-        f"Copyright (c) 1999 Some One\r\nAll rights reserved.\r\n\r\n{reworded_bsd}": ["BSD-3-Clause"],
-        textwrap.indent(TEXTS["Apache-2.0"], "# ", bool).replace("http", "https") + "\nx = 1": ["Apache-2.0"],
+        f"The MIT Licence (MIT)\n\nCopyright © 2021 A. Body\n\n{shouted_mit}": ["MIT"],
+        f"Copyright (c) 1999 Some One\r\nAll rights reserved.\r\n\r\n{reworded_bsd}": [
+            "BSD-3-Clause"
+        ],
+        textwrap.indent(TEXTS["Apache-2.0"], "# ", bool).replace(
+            "http", "https"
+        ) + "\nx = 1": ["Apache-2.0"],
         f"{prose(50_000, 1)}\nreleased under GPLv3": ["GPL-3.0-only"],
         f"Intro\n\nThis work is licensed\nunder CC BY-NC 4.0.\n\n{prose(9, 2)}": ["CC-BY-NC-4.0"],
         mit.replace("free of charge", "for a fee"): [],
@@ -41,8 +46,16 @@ def test_findings_tell_the_lines(spark):
 
 
 def test_odd_rows_get_their_defined_results(spark, any_scale):
-    wordings = [("B", "x", "Ours."), ("A", "x", "OURS"), ("A", "x", "OURS"), ("C", "y", ""), ("D", "y", None)]
-    rows = [(None, "ours"), (1, None), (2, ""), (3, "ours"), (3, "ours"), (3, "theirs"), (4, "?\n\n")]
+    wordings = [
+        ("B", "x", "Ours."),
+        ("A", "x", "OURS"),
+        ("A", "x", "OURS"),
+        ("C", "y", ""),
+        ("D", "y", None),
+    ]
+    rows = [
+        (None, "ours"), (1, None), (2, ""), (3, "ours"), (3, "ours"), (3, "theirs"), (4, "?\n\n")
+    ]
     docs = frame(spark, DOCS, rows).withColumns({"key": F.lit(7), "licenses": F.lit("stale")})
     catalog = frame(spark, CATALOG, wordings)
     assert tuples(scan_licenses(docs, catalog), "doc_id", "licenses", "categories", "key") == [

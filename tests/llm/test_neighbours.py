@@ -19,8 +19,12 @@ def test_recall_and_scores_against_brute_force_over_several_shards_and_blocks(sp
     true = {(query, other) for query in range(60) for other in np.argsort(-cosines[query])[1:6]}
 
     found = tuples(nearest_neighbours(queries, vectors, 5, forest))
-    assert [row[:2] for row in found] == [(query, rank) for query in range(60) for rank in range(1, 6)]
-    assert [row[3] for row in found] == pytest.approx([cosines[row[0], row[2]] for row in found], abs=1e-14)
+    assert [row[:2] for row in found] == [
+        (query, rank) for query in range(60) for rank in range(1, 6)
+    ]
+    assert [row[3] for row in found] == pytest.approx(
+        [cosines[row[0], row[2]] for row in found], abs=1e-14
+    )
     recall = len(true & {(row[0], row[2]) for row in found}) / len(true)
     assert recall >= 0.95
     assert measure_recall(queries, vectors, 5, forest) == pytest.approx(recall)
@@ -28,7 +32,9 @@ def test_recall_and_scores_against_brute_force_over_several_shards_and_blocks(sp
 
 def test_the_ascent_stops_early_where_neighbours_are_close():
     chance = np.random.default_rng(1)
-    values = np.repeat(chance.normal(size=(200, 32)), 10, axis=0) + chance.normal(0, 0.2, (2000, 32))
+    values = np.repeat(
+        chance.normal(size=(200, 32)), 10, axis=0
+    ) + chance.normal(0, 0.2, (2000, 32))
     index = PrefixForest(Forest(), Vectors(np.arange(2000), values, np.linalg.norm(values, axis=1)))
     met, _ = index(values[0], np.arange(2000) == 0, 5)
     assert len(met) >= 5
@@ -44,7 +50,9 @@ def test_ties_in_a_hot_group_go_to_the_smaller_ids(spark):
 
 def test_odd_rows_get_their_defined_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-1e300, 0.0]), (2, [5.0, 0.0]), (None, [1.0, 0.0])]
+    rows = [
+        (1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-1e300, 0.0]), (2, [5.0, 0.0]), (None, [1.0, 0.0])
+    ]
     rows += [(3, [1.0, 0.0, 0.0]), *enumerate(unusable, 10)]
     vectors = frame(spark, VECTORS, rows).withColumns({"shard": F.lit("x"), "score": F.lit("y")})
     assert tuples(nearest_neighbours(vectors, vectors)) == [(1, 1, 2, -1.0), (2, 1, 1, -1.0)]

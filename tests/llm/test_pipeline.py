@@ -24,7 +24,10 @@ TEXTS = [
 
 
 def write_tables(folder, texts):
-    rows = [(n, text, "bb" if "ö" in (text or "") else "aa", None, None, "own") for n, text in enumerate(texts)]
+    rows = [
+        (doc_id, text, "bb" if "ö" in (text or "") else "aa", None, None, "own")
+        for doc_id, text in enumerate(texts)
+    ]
     deliver(folder / "documents.parquet", COLUMNS, rows + rows[:1])
     deliver(folder / "benchmark.parquet", "item_id BIGINT, text STRING", [(0, ITEM)])
     return str(folder)

@@ -26,7 +26,9 @@ def share(rows, condition):
     return rows.agg(F.avg(F.expr(condition).cast("int"))).first()[0]
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicate_classes, queries.repeated_passage_removal])
+@pytest.mark.parametrize(
+    "query", [queries.near_duplicate_classes, queries.repeated_passage_removal]
+)
 def test_against_brute_force_in_sql(spark, data_dir, query):
     assert_same_rows(query(spark, data_dir).toArrow(), run_sql(sql_twin(query), data_dir))
 
@@ -35,7 +37,9 @@ def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, data_d
     items = [row.text for row in table("benchmark").collect()]
     docs = tuples(table("documents"), "doc_id", "text")
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in docs]
-    assert tuples(queries.benchmark_contamination(spark, data_dir), "doc_id", "contaminated") == expected
+    assert tuples(
+        queries.benchmark_contamination(spark, data_dir), "doc_id", "contaminated"
+    ) == expected
 
 
 def test_the_main_text_is_that_of_the_article(spark, data_dir, table):
@@ -53,7 +57,9 @@ def test_held_out_languages(spark, data_dir, table):
 
 
 def test_held_out_toxicity(spark, data_dir, table):
-    found = queries.document_toxicity(spark, data_dir).join(table("labels"), "doc_id").where("held_out")
+    found = queries.document_toxicity(spark, data_dir).join(
+        table("labels"), "doc_id"
+    ).where("held_out")
     assert share(found.where("toxic = 1"), "predicted = 1") > 0.7
     assert share(found.where("toxic = 0"), "predicted = 0") > 0.97
 

@@ -10,7 +10,9 @@ from dewline.llm.sentence_pieces import decode_pieces, encode_pieces
 from tests.llm.corpus import DOCS, by_id, documents, prose
 from tests.rows import frame, tuples
 
-PARTS = ["a", "b", "the", "ing", " ", " ", "\n", "\t", "\0", "é", "ﬁ", "😀", "梦", "=", "-", "<s>", "7"]
+PARTS = [
+    "a", "b", "the", "ing", " ", " ", "\n", "\t", "\0", "é", "ﬁ", "😀", "梦", "=", "-", "<s>", "7"
+]
 
 
 def noise(parts, count):
@@ -59,11 +61,15 @@ def test_odd_rows_get_their_defined_results(spark):
     docs = frame(spark, DOCS, [(None, "the"), (1, None), (2, ""), (3, "the"), (3, "the")])
     encoded = encode_pieces(docs.withColumns({"piece_ids": F.lit(0), "ids": F.lit(7)}), model)
     (the,) = SentencePieceProcessor(model).encode("the")
-    assert by_id(encoded, "piece_ids", "ids") == [([the], 7), ([], 7), ([], 7), ([the], 7), ([the], 7)]
+    assert by_id(encoded, "piece_ids", "ids") == [
+        ([the], 7), ([], 7), ([], 7), ([the], 7), ([the], 7)
+    ]
     assert encode_pieces(docs.where("false"), model).collect() == []
 
     lone_byte = SentencePieceProcessor(model).piece_to_id("<0xC3>")
     lists = [None, [], [1, the, the, 2], [None], [-1], [10**6], [lone_byte]]
-    decoded = decode_pieces(frame(spark, "doc_id INT, piece_ids ARRAY<INT>", enumerate(lists)), model)
+    decoded = decode_pieces(
+        frame(spark, "doc_id INT, piece_ids ARRAY<INT>", enumerate(lists)), model
+    )
     expected = ["", "", "the the", " ⁇ ", " ⁇ ", " ⁇ ", "�"]
     assert tuples(decoded, "doc_id", "text") == list(enumerate(expected))

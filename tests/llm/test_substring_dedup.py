@@ -56,7 +56,9 @@ def odd_docs(spark):
 
 def test_odd_rows_get_their_defined_results(odd_docs):
     cleaned = remove_repeated_passages(odd_docs, Repeats(min_words=3))
-    assert tuples(cleaned.where("n_removed > 0"), "doc_id", "text", "result") == [(4, "", 7), (5, "x ", 7)]
+    assert tuples(cleaned.where("n_removed > 0"), "doc_id", "text", "result") == [
+        (4, "", 7), (5, "x ", 7)
+    ]
     unchanged = ["a b c", None, "", "a b c", "a b c", "a b c d", "y"]
     assert by_id(cleaned.where("n_removed = 0"), "text") == unchanged
 

@@ -57,7 +57,9 @@ def test_held_out_texts_are_classified_by_a_learned_stem(spark, model):
 
 def test_odd_rows_get_their_defined_results(spark, model):
     abuse_at_the_end = f"{prose(50_000, 1)} {'grumbka ' * 3000}"
-    rows = [(None, text_of(400)), (1, None), (2, ""), (3, abuse_at_the_end), *[(4, text_of(401))] * 2]
+    rows = [
+        (None, text_of(400)), (1, None), (2, ""), (3, abuse_at_the_end), *[(4, text_of(401))] * 2
+    ]
     clashing = {name: F.lit("own") for name in ("features", "prediction", "row", "a.b", "score")}
     docs = frame(spark, DOCS, rows).withColumns(clashing)
     scored = score_toxicity(docs, model)
