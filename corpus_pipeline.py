@@ -29,7 +29,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def remove_repeated_substrings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut runs of 50 words that an earlier document has, and drop documents that lose every word."""
+    """Cut runs of 50 words that an earlier document has, and drop what loses every word."""
     cleaned = drop_repeated_passages(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
