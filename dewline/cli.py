@@ -3,9 +3,11 @@
 import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
-from contextlib import closing, suppress
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from pathlib import Path
+from signal import SIGINT, SIGTERM, signal
+from threading import Event
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -70,9 +72,9 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     if args.once:
         job.catch_up()
         return
-    with closing(job.follow()) as progress:
-        for _ in progress:
-            pass
+    with _stop_request() as requested, closing(job.follow()) as progress:
+        while not requested.is_set():
+            next(progress)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -139,11 +141,22 @@ def _redrive(spark: SparkSession, args: Namespace) -> None:
 
 
 def _await(query: StreamingQuery) -> None:
+    with _stop_request() as requested:
+        while not (requested.is_set() or query.awaitTermination(1)):
+            pass
+        query.stop()
+
+
+@contextmanager
+def _stop_request() -> Iterator[Event]:
+    """Turn Ctrl-C and SIGTERM into an event. As an exception they would break a call into Spark."""
+    requested = Event()
+    handlers = {number: signal(number, lambda *_: requested.set()) for number in (SIGINT, SIGTERM)}
     try:
-        with suppress(KeyboardInterrupt):
-            query.awaitTermination()
+        yield requested
     finally:
-        query.stop()
+        for number, handler in handlers.items():
+            signal(number, handler)
 
 
 def _types(spark: SparkSession, args: Namespace) -> None:

@@ -1,4 +1,6 @@
+import signal
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -73,6 +75,15 @@ def test_repaired_records_reach_a_sql_job_whose_sink_must_fit(spark, tmp_path, c
     ]
 
 
+def test_a_follower_prints_raw_records_and_stops_cleanly_on_an_interrupt(spark, tmp_path):
+    deliver(tmp_path / "iot-events", schemas.RECORDS, [(7, at(), None, "any text")])
+    with mock.patch("dewline.cli.print", create=True) as printing:
+        printing.side_effect = lambda *_, **__: signal.raise_signal(signal.SIGINT)
+        assert main(["events", SETTINGS, "--follow"]) == 0
+    assert [call.args for call in printing.call_args_list] == [(7, "any text")]
+    assert not spark.streams.active
+
+
 def test_a_refused_upsert_is_an_error():
     assert main(["upsert-types", SETTINGS, "--set", "1=a", "1=b"]) == 1
 
