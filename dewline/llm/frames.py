@@ -39,9 +39,8 @@ def whole_text(name: str = "text") -> Column:
 
 def row_key() -> Column:
     """What identifies a document in joins, even if its id is null or is used for another text."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    )
+    # With exactly the type of a stored key, a join's partitioning can serve the next step too.
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

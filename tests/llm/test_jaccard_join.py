@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dewline.llm.jaccard_join import Banding, Similarity, drop_near_duplicates, jaccard_join
+from dewline.session import settings_in
 from tests.llm.corpus import DOCS, by_id, documents, prose, words
 from tests.rows import frame, tuples
 
@@ -86,5 +87,11 @@ def test_one_document_of_each_class_stays(odd_docs):
     assert by_id(kept, "text") == ["a b", None, "", " ", "a b", "other", "a b c"]
 
 
+def test_dropping_shuffles_the_documents_once(spark, odd_docs, capsys):
+    with settings_in(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_near_duplicates(odd_docs).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2  # the other is for the keys that go
+
+
 def test_an_empty_table_stays_empty(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
