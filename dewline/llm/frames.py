@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +13,8 @@ from dewline.sources.files import stage
 
 # Python works on at most this much input at a time, or on one row if that is larger.
 SLICE_BYTES = 5 * 1024 * 1024
+# Spark's own 64 MB would be held several times over per task, outside the executor's heap.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 
 KEY_TYPE = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
 
@@ -106,6 +108,7 @@ def record_batch(data: Mapping | list[tuple], schema: pa.Schema) -> pa.RecordBat
 
 def map_partitions(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     """Give a partition's slices to a generator, which yields what ``record_batch`` takes."""
+    _keep_batches_small(rows.sparkSession)
     result = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,6 +159,7 @@ def computed(
     Each task calls ``start`` once. The function that it returns turns a slice of values into as
     many rows, given as ``record_batch`` takes them.
     """
+    _keep_batches_small(SparkSession.active())
     result = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -167,6 +171,12 @@ def computed(
     return {name: fields[name] for name in result.names}
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session has chosen a size. This must last, as the plan may run at any time."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+
+
 def _task_slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from slices(batch, limit)
