@@ -97,21 +97,26 @@ def join_as_of(
     """
     large = {}
     for name, versions in histories.items():
-        per_key = versions.groupBy(key).agg(
-            total_bytes(versions).alias("size"), F.count("*").alias("n")
-        )
-        size, most = per_key.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("n"))).first()
-        if size > BROADCAST_BYTES.of(rows.sparkSession):
+        measures = total_bytes(versions).alias("size"), F.count("*").alias("count")
+        per_key = versions.groupBy(key).agg(*measures)
+        size, most = per_key.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("count"))).first()
+        if size <= BROADCAST_BYTES.of(rows.sparkSession):
+            rows = _join_by_bisection(rows, name, versions, key, time, most)
+        else:
             large[name] = versions
-            continue
-        version = F.struct(time, *versions.drop(key, time).columns)
-        arrays = versions.groupBy(key).agg(F.sort_array(F.collect_list(version)).alias("_versions"))
-        joined = rows.join(F.broadcast(arrays), key, "left")
-        searched = _bisected(joined, lambda at: F.get("_versions", at)[time] <= F.col(time), most)
-        rows = searched.select(*rows.columns, F.get("_versions", F.col("_passed") - 1).alias(name))
     return _join_in_timeline(rows, large, key, time, row_id) if large else rows
 
 
+def _join_by_bisection(
+    rows: DataFrame, name: str, versions: DataFrame, key: str, time: str, most: int
+) -> DataFrame:
+    version = F.struct(time, *versions.drop(key, time).columns)
+    arrays = versions.groupBy(key).agg(F.sort_array(F.collect_list(version)).alias("_versions"))
+    joined = rows.join(F.broadcast(arrays), key, "left")
+    searched = _bisected(joined, lambda at: F.get("_versions", at)[time] <= F.col(time), most)
+    return searched.select(*rows.columns, F.get("_versions", F.col("_passed") - 1).alias(name))
+
+
 def _join_in_timeline(
     rows: DataFrame, histories: Mapping[str, DataFrame], key: str, time: str, row_id: str
 ) -> DataFrame:

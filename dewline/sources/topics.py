@@ -74,14 +74,8 @@ class FolderTopic:
                 return
             note["delivered"][stream] = batch_id
         with cached(_with_headers(records)) as held:
-            sizes = dict(held.groupBy(F.spark_partition_id()).count().collect())
-            per_task = (sizes.get(task, 0) for task in range(max(sizes, default=0) + 1))
-            *starts, note["next_offset"] = accumulate(per_task, initial=note["next_offset"])
-            start = F.get(F.from_json(F.lit(str(starts)), "ARRAY<BIGINT>"), F.spark_partition_id())
-            offset = start + F.monotonically_increasing_id() % 2**_ROW_BITS
-            stamped = held.select(
-                offset.alias("record_offset"), utc_now().alias("appended_at"), "*"
-            )
+            offset, note["next_offset"] = _offsets(held, note["next_offset"])
+            stamped = held.select(offset, utc_now().alias("appended_at"), "*")
             folders.add(last + 1, stamped.write.options(**SPLITTABLE), note)
 
     def _first_note(self, spark: SparkSession) -> dict:
@@ -181,6 +175,15 @@ def to_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def _offsets(held: DataFrame, first: int) -> tuple[Column, int]:
+    """Consecutive offsets for cached records, from a count per task, and the next free one."""
+    sizes = dict(held.groupBy(F.spark_partition_id()).count().collect())
+    per_task = (sizes.get(task, 0) for task in range(max(sizes, default=0) + 1))
+    *starts, end = accumulate(per_task, initial=first)
+    start = F.get(F.from_json(F.lit(str(starts)), "ARRAY<BIGINT>"), F.spark_partition_id())
+    return (start + F.monotonically_increasing_id() % 2**_ROW_BITS).alias("record_offset"), end
+
+
 def _with_headers(records: DataFrame) -> DataFrame:
     given = F.col("headers") if "headers" in records.columns else F.lit(None)
     typed = given.cast(schemas.HEADERS_TYPE).alias("headers")

@@ -60,9 +60,8 @@ class ActivitySessions:
             )
             .agg(*_bounds("event_time", "event_time"), *humidity_totals())
         )
-        return run.for_each_release(
-            closed.select(self._closed.fields.names), partial(self._add, run)
-        )
+        stored = closed.select(self._closed.fields.names)
+        return run.for_each_release(stored, partial(self._add, run))
 
     def _add(self, run: Run, closed: DataFrame, batch_id: int) -> None:
         self._closed.append(closed, batch_id, run.watermark_millis(closed.sparkSession, batch_id))

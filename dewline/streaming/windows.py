@@ -43,9 +43,8 @@ def start_exact_figures(
     """
 
     def finish(released: DataFrame, batch_id: int) -> None:
-        store(
-            figures_from_totals(released, ["window_start", "window_end", feed.key_name]), batch_id
-        )
+        keys = ["window_start", "window_end", feed.key_name]
+        store(figures_from_totals(released, keys), batch_id)
 
     totals = _by_window(stream, windowing, feed, "humidity").agg(*humidity_totals())
     return run.for_each_release(with_bounds(totals), finish, late=late)
