@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import product
+from typing import NamedTuple
 
 # The published wording of short licences and of standard headers, without their copyright lines.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -90,6 +91,106 @@ TEXTS = {
     "MPL-2.0": _MPL_HEADER,
 }
 
+
+class LongLicense(NamedTuple):
+    """A licence known by the canonical digest of its published text between these words."""
+
+    identifier: str
+    category: str
+    first_words: str
+    last_words: str
+    digest: str
+
+
+_END = "END OF TERMS AND CONDITIONS"
+# Appendices on how to apply a licence are left out, because projects fill them in or drop them.
+LONG_LICENSES = (
+    LongLicense(
+        "Apache-2.0",
+        "permissive",
+        "Apache License Version 2.0, January 2004",
+        "accepting any such warranty or additional liability",
+        "5ed951be446c9f8f4f4a9655385b02a6abc44bb73335406edd2fa8953ebf084e",
+    ),
+    LongLicense(
+        "Artistic-1.0-Perl",
+        "copyleft",
+        "Artistic License Preamble",
+        "FITNESS FOR A PARTICULAR PURPOSE",
+        "faab14ec4b52e0290370115695dac529ed2dffc0c81f3a4d277546d11e55dd52",
+    ),
+    LongLicense(
+        "CC0-1.0",
+        "public domain",
+        "Statement of Purpose The laws of most jurisdictions",
+        "this CC0 or use of the Work",
+        "1eb938dfabcf882b752db2145c94b8e365c6523b66d4d1a8ff7681b35e81d08a",
+    ),
+    LongLicense(
+        "GFDL-1.2-only",
+        "copyleft",
+        "PREAMBLE The purpose of this License is to make a manual",
+        "ever published (not as a draft) by the Free Software Foundation",
+        "563ea5721211d5d7e8042db24301da47cc20bf229802463902535936595b3086",
+    ),
+    LongLicense(
+        "GFDL-1.3-only",
+        "copyleft",
+        "PREAMBLE The purpose of this License is to make a manual",
+        "provided the MMC is eligible for relicensing",
+        "d95dff58406053775501c09aed0e7a4c1f5dce252139fe7f5d3a4f204f02ba4a",
+    ),
+    LongLicense(
+        "GPL-2.0-only",
+        "copyleft",
+        "Preamble The licenses for most software are designed",
+        _END,
+        "f496588f87fdbb79cf3d85d9ae9a0127ffa02b78abb9ffe04b76c581c801cef7",
+    ),
+    LongLicense(
+        "GPL-3.0-only",
+        "copyleft",
+        "Preamble The GNU General Public License is a free",
+        _END,
+        "f58b8feceaeddb7513087a1c1597d6a38e0824ce1c4269458d3c9909456c34ce",
+    ),
+    LongLicense(
+        "LGPL-2.0-only",
+        "copyleft",
+        "Preamble The licenses for most software are designed",
+        _END,
+        "d09dad5e7424c54745bb60250492d75c56afa36b9da010d47f7576b3c08884d5",
+    ),
+    LongLicense(
+        "LGPL-2.1-only",
+        "copyleft",
+        "Preamble The licenses for most software are designed",
+        _END,
+        "3b9b2fbe62e4250f347ea4f11f0ac8803c90ceabc845aa0cd08985418e644d27",
+    ),
+    LongLicense(
+        "LGPL-3.0-only",
+        "copyleft",
+        "This version of the GNU Lesser General Public License",
+        "choose that version for the Library",
+        "57a1c7da1e2a273c2e73a8ea1e650532178599e3d0a3c09b0913c9355c6ec091",
+    ),
+    LongLicense(
+        "MPL-1.1",
+        "copyleft",
+        "MOZILLA PUBLIC LICENSE Version 1.1",
+        "Initial Developer in the file described in Exhibit A",
+        "8fac53dba86e0417d52d72be33c9f122025ecb36d4c2f2d165fb731ec254ea39",
+    ),
+    LongLicense(
+        "MPL-2.0",
+        "copyleft",
+        "Mozilla Public License Version 2.0",
+        "Exhibit B of this License must be attached",
+        "1a5fa0d01420cc16ae33c355a5813b059ee0e2b1fe2b2209d58786beecb07a13",
+    ),
+)
+
 # Identifier, category, the names under which notices cite the licence, and its version.
 _LICENSES = (
     ("MIT", "permissive", ("MIT",), ""),
@@ -122,11 +223,13 @@ _LICENSES = (
 )
 _SUBJECTS = ("", "This work is", "This project is", "This software is", "This file is")
 _VERBS = ("licensed under", "released under", "distributed under", "available under")
+_DELIMITING_WORDS = 6
 
 
-def known_licenses() -> Iterator[tuple[str, str, str]]:
-    """The identifier, category and text of every known wording."""
-    yield "LicenseRef-all-rights-reserved", "restricted", "All rights reserved."
+def known_licenses() -> Iterator[tuple[str, str, str | None, str | None]]:
+    """The identifier, category, and either the text or the digest of every known wording."""
+    yield "LicenseRef-all-rights-reserved", "restricted", "All rights reserved.", None
+    yield from ((known.identifier, known.category, None, known.digest) for known in LONG_LICENSES)
     for identifier, category, names, version in _LICENSES:
         titles = _titles(identifier, names, version)
         wordings = [" ".join(parts) for parts in product(_SUBJECTS, _VERBS, titles)]
@@ -134,7 +237,14 @@ def known_licenses() -> Iterator[tuple[str, str, str]]:
         if identifier in TEXTS:
             headings = ["", *titles, f"{identifier} License ({identifier})"]
             wordings += [f"{heading}\n\n{TEXTS[identifier]}" for heading in headings]
-        yield from ((identifier, category, wording) for wording in wordings)
+        yield from ((identifier, category, wording, None) for wording in wordings)
+
+
+def first_and_last_words() -> Iterator[tuple[str, str]]:
+    """How each known licence text begins and ends, by which it is found within a longer text."""
+    yield from ((known.first_words, known.last_words) for known in LONG_LICENSES)
+    for words in map(str.split, TEXTS.values()):
+        yield " ".join(words[:_DELIMITING_WORDS]), " ".join(words[-_DELIMITING_WORDS:])
 
 
 def _titles(identifier: str, names: tuple[str, ...], version: str) -> list[str]:

@@ -1,12 +1,15 @@
 """Recognise licences by the digests of canonical texts, joined to the digests of known ones.
 
 The canonical form has no copyright lines, list markers, case, punctuation, white space or "the",
-and one spelling for words that have several. A text is digested as a whole, and so is each of its
-comment blocks, paragraphs and lines, because a notice usually stands beside what it licenses. Only
-an entire unit can match: one changed word makes it another text, whose licence is unknown.
+one spelling for words that have several, and no names in the clauses that name the holder. A text
+is digested as a whole. A licence often stands beside what it licenses, so each comment block,
+paragraph and line is digested too, and the lines from a known licence's first words to its last.
+Only an entire unit can match: one changed word makes it another text, whose licence is unknown.
 """
 
 import hashlib
+import re
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dewline.llm.arrays import row_numbers, run_starts, texts_from, to_numpy, utf8_bytes
 from dewline.llm.frames import KEY_TYPE, attach, computed, keyed_texts, map_slices, step, whole_text
-from dewline.llm.known_licenses import known_licenses
+from dewline.llm.known_licenses import first_and_last_words, known_licenses
 from dewline.llm.words import Words
 from dewline.operators.lookup import Lookup
 
@@ -41,6 +44,15 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
+# The clauses of short licences in which holders put their own name, in canonical form.
+_HOLDER_CLAUSES = {
+    "neithernames?.{1,120}?maybeusedtoendorse": "namemaynotbeusedtoendorse",
+    "names?of.{1,120}?maynotbeusedtoendorse": "namemaynotbeusedtoendorse",
+    "softwareisprovidedby.{1,120}?asisand": "softwareisprovidedasisand",
+    "asisand.{1,120}?disclaims?allwarranties": "asisanddisclaimsallwarranties",
+    "innoeventshall.{1,120}?beliable": "innoeventshallbeliable",
+}
+
 _COPYRIGHT_LINE = r"(?i)^[^\pL\pN]*(?:copyright\W*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)\s*\d{4})"
 _RESERVATION = r"(?i)^\W*all rights reserved\W*$"
 _LIST_MARKER = r"^[^\pL\pN]*(?:\d{1,2}[.)]|[a-z]\))[ \t]+"
@@ -48,9 +60,13 @@ _COMMENT_LINE = r"^\s*(?:#|//|/\*|\*|--|;)"
 
 
 def license_catalog(spark: SparkSession) -> DataFrame:
-    """The known wordings as ``license``, ``category`` and ``text``. Add your own with a union."""
-    columns = zip(*known_licenses(), strict=True)
-    return spark.createDataFrame(pa.table(list(columns), ["license", "category", "text"]))
+    """The known wordings as ``license``, ``category``, and ``text`` or, if long, only ``digest``.
+
+    Add your own with ``unionByName(own, allowMissingColumns=True)``. A catalog of texts needs no
+    column ``digest``, which is the hexadecimal SHA-256 of the canonical form.
+    """
+    columns = list(zip(*known_licenses(), strict=True))
+    return spark.createDataFrame(pa.table(columns, ["license", "category", "text", "digest"]))
 
 
 def find_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -86,6 +102,9 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
 def _findings(docs: DataFrame, catalog: DataFrame | None) -> DataFrame:
     catalog = license_catalog(docs.sparkSession) if catalog is None else catalog
     digest = computed(lambda: _text_digests, whole_text(), "digest BINARY")["digest"]
+    if dict(catalog.dtypes).get("digest") == "string":
+        given = F.try_to_binary("digest", F.lit("hex"))
+        digest = F.when(F.isnull("text"), given).otherwise(digest)
     known = catalog.select(digest.alias("digest"), "license", "category").distinct()
     schema = f"key {KEY_TYPE}, first_line BIGINT, last_line BIGINT, digest BINARY"
     units = map_slices(keyed_texts(docs), _unit_digests, schema)
@@ -109,11 +128,12 @@ def _canonical_lines(lines: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _digests(units: pa.Array) -> list[bytes]:
-    spelled = pc.match_substring_regex(units, "|".join(EQUIVALENT_SPELLINGS))
-    respelled = units.filter(spelled)
-    for spelling, kept in EQUIVALENT_SPELLINGS.items():
-        respelled = pc.replace_substring(respelled, spelling, kept)
-    units = pc.replace_with_mask(units, spelled, respelled)
+    rewrites = EQUIVALENT_SPELLINGS | _HOLDER_CLAUSES
+    affected = pc.match_substring_regex(units, "|".join(rewrites))
+    rewritten = units.filter(affected)
+    for pattern, kept in rewrites.items():
+        rewritten = pc.replace_substring_regex(rewritten, pattern, kept)
+    units = pc.replace_with_mask(units, affected, rewritten)
     return [hashlib.sha256(unit).digest() for unit in to_numpy(units)]
 
 
@@ -128,6 +148,30 @@ def _text_digests(texts: pa.Array) -> dict:
     return {"digest": _digests(texts_from(data, line_bounds[bounds]))}
 
 
+def _canonical_pattern(phrase: str) -> str:
+    words = re.findall("[a-z0-9]+", phrase.lower())
+    return "".join(word for word in words if word != "the").replace("license", "licen[cs]e")
+
+
+_DELIMITERS = sorted({tuple(map(_canonical_pattern, ends)) for ends in first_and_last_words()})
+
+
+def _delimited_spans(data: np.ndarray, text_bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The canonical bytes from a licence's first words to its last, within one text.
+
+    The search ends where the same licence opens again, so the work is linear in any text.
+    """
+    any_opening = "|".join(opening for opening, _ in _DELIMITERS)
+    opens = to_numpy(pc.match_substring_regex(texts_from(data, text_bounds), any_opening))
+    patterns = [[re.compile(words.encode()) for words in ends] for ends in _DELIMITERS]
+    for begin, end in zip(text_bounds[:-1][opens], text_bounds[1:][opens], strict=True):
+        for opening, closing in patterns:
+            starts = [found.start() for found in opening.finditer(data, begin, end)]
+            for start, limit in pairwise([*starts, end]):
+                if found := closing.search(data, start, limit):
+                    yield start, found.end()
+
+
 def _unit_digests(batch: pa.RecordBatch) -> dict:
     lines, bounds = _lines(batch["text"])
     rows = row_numbers(np.diff(bounds))
@@ -138,6 +182,8 @@ def _unit_digests(batch: pa.RecordBatch) -> dict:
     units = set()
     for cuts in ((), (is_comment,), (is_blank,), (np.arange(len(lines)),)):
         units.update(pairwise([*np.flatnonzero(run_starts(rows, *cuts)).tolist(), len(lines)]))
+    for start, stop in _delimited_spans(data, line_bounds[bounds]):
+        units.add((line_bounds.searchsorted(start, "right") - 1, line_bounds.searchsorted(stop)))
     first, end = np.array(sorted(units)).T
     filled = line_bounds[first] < line_bounds[end]
     first, end, canonical = first[filled], end[filled], data.tobytes()

@@ -1,29 +1,33 @@
 """The copyright holders are made up for the tests."""
 
+import hashlib
 import textwrap
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from dewline.llm.known_licenses import TEXTS
+from dewline.llm.known_licenses import LONG_LICENSES, TEXTS
 from dewline.llm.licenses import find_licenses, license_catalog, scan_licenses
 from tests.llm.corpus import DOCS, by_id, documents, prose
 from tests.rows import frame, tuples
 
 CATALOG = "license STRING, category STRING, text STRING"
+# Where Debian and its relatives keep the published texts of long licences.
+PUBLISHED = Path("/usr/share/common-licenses")
 
 
 def test_layout_holders_and_spellings_do_not_matter_but_words_do(spark):
     mit, bsd = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
     reworded_bsd = bsd.replace("1.", "*").replace("2.", "(b)").replace("HOLDER OR", "OWNER OR")
     shouted_mit = textwrap.fill(mit.upper(), 40)
+    commented_apache = textwrap.indent(TEXTS["Apache-2.0"], "# ", bool).replace("http", "https")
     cases = {
         f"The MIT Licence (MIT)\n\nCopyright © 2021 A. Body\n\n{shouted_mit}": ["MIT"],
         f"Copyright (c) 1999 Some One\r\nAll rights reserved.\r\n\r\n{reworded_bsd}": [
             "BSD-3-Clause"
         ],
-        textwrap.indent(TEXTS["Apache-2.0"], "# ", bool).replace(
-            "http", "https"
-        ) + "\nx = 1": ["Apache-2.0"],
+        f"{commented_apache}\nx = 1": ["Apache-2.0"],
         f"{prose(50_000, 1)}\nreleased under GPLv3": ["GPL-3.0-only"],
         f"Intro\n\nThis work is licensed\nunder CC BY-NC 4.0.\n\n{prose(9, 2)}": ["CC-BY-NC-4.0"],
         mit.replace("free of charge", "for a fee"): [],
@@ -32,8 +36,46 @@ def test_layout_holders_and_spellings_do_not_matter_but_words_do(spark):
     assert by_id(scan_licenses(documents(spark, cases)), "licenses") == list(cases.values())
 
 
+def test_holders_may_put_their_names_into_the_clauses(spark):
+    bsd = TEXTS["BSD-3-Clause"].replace("the copyright holder", "Acme Ltd.")
+    bsd = bsd.replace("THE COPYRIGHT HOLDERS", "ACME").replace("THE COPYRIGHT HOLDER", "ACME")
+    texts = [bsd, TEXTS["ISC"].replace("THE AUTHOR", "ACME"), bsd.replace("BE LIABLE", "BE SAD")]
+    found = scan_licenses(documents(spark, texts))
+    assert by_id(found, "licenses") == [["BSD-3-Clause"], ["ISC"], []]
+
+
+def test_whole_licences_are_found_within_a_longer_text_but_not_across_texts(spark):
+    mit, isc = TEXTS["MIT"], TEXTS["ISC"]
+    texts = [f"Notes\n{mit}\nA bundled part:\n{isc}\nBye", *mit.split("\n\n", 1)]
+    texts.append(f"{mit.splitlines()[0]}\n" * 20_000 + mit)
+    docs = frame(spark, DOCS, enumerate(texts)).coalesce(1)
+    assert tuples(find_licenses(docs), "doc_id", "first_line", "last_line", "license") == [
+        (0, 2, 15, "MIT"),
+        (0, 17, 26, "ISC"),
+        (3, 20_001, 20_014, "MIT"),
+    ]
+
+
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="the published texts are not on this machine")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = "Apache-2.0 Artistic CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-2 GPL-3 LGPL-2 LGPL-2.1 LGPL-3"
+    texts = [(PUBLISHED / name).read_text() for name in [*files.split(), "MPL-1.1", "MPL-2.0"]]
+    changed = [text.replace(" not ", " ") for text in texts]
+    digests = license_catalog(spark).where("text IS NULL")
+    found = scan_licenses(documents(spark, texts + changed), digests)
+    expected = [[known.identifier] for known in LONG_LICENSES]
+    assert by_id(found, "licenses") == expected + [[]] * len(changed)
+
+
+def test_a_catalog_may_give_a_digest_instead_of_a_text(spark):
+    rows = [("A", "x", None, hashlib.sha256(b"oursalone").hexdigest()), ("B", "x", None, "no hex")]
+    catalog = frame(spark, f"{CATALOG}, digest STRING", rows)
+    found = scan_licenses(documents(spark, ["Ours alone.", "no hex"]), catalog)
+    assert by_id(found, "licenses") == [["A"], []]
+
+
 def test_every_known_wording_names_only_its_own_licence(spark):
-    wordings = license_catalog(spark).withColumn("doc_id", F.lit(0))
+    wordings = license_catalog(spark).where("text IS NOT NULL").withColumn("doc_id", F.lit(0))
     assert scan_licenses(wordings).where(F.col("licenses") != F.array("license")).collect() == []
 
 
