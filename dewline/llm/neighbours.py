@@ -6,8 +6,10 @@ trees together, scoring the vectors that come into range. It stops once a vector
 k-th best would have been met with the wanted probability (Aumüller and others, 2019), so no depth
 or number of candidates has to be tuned to the data.
 
-Vectors are dealt by id into shards of bounded size, so even a third of identical vectors spreads
-evenly. A task builds the forest of one shard and answers one block of queries.
+The prefix of one more hash string divides the vectors into cells. A crowded cell is dealt by id
+into shards of bounded size, so even a third of identical vectors spreads evenly. A task builds the
+forest of one shard and answers one block of queries. A query searches its own cell first. The k-th
+best cosine there is its floor, which tells which other cells it must visit and how far to ascend.
 """
 
 import math
@@ -22,12 +24,18 @@ from pyspark.sql import functions as F
 
 from dewline.llm.arrays import ranges, to_numpy
 from dewline.llm.frames import bucket_of, map_group_pairs, step
+from dewline.llm.vector_cells import address_of, as_matrix, cell_of, nearby_cells
+from dewline.operators.lookup import Lookup
 
 # A key holds the number of its tree above the hash string, so all trees share one sorted array.
 _HASH_BITS = 56
 _MAX_TREES = 2 ** (64 - _HASH_BITS)
 _PLANE_SEED = 20_250_329
 
+_CELL = ["dimensions", "cell"]
+# The choice of cells may cause this share of the misses, and the forests the rest.
+_ROUTING_SHARE = 0.2
+
 
 class Forest(NamedTuple):
     """More ``trees`` take more memory and leave fewer vectors to score for the same ``recall``."""
@@ -64,8 +72,13 @@ class PrefixForest:
         keys.sort()
         self.keys = keys.ravel()
 
-    def __call__(self, query: np.ndarray, skipped: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The vectors met on the way, except the ``skipped``, and their cosines."""
+    def __call__(
+        self, query: np.ndarray, skipped: np.ndarray, k: int, floor: float = -math.inf
+    ) -> tuple[np.ndarray, ...]:
+        """The vectors met on the way, except the ``skipped``, and their cosines.
+
+        No effort is spent on vectors whose cosine is below ``floor``.
+        """
         keys = self._keys(query[None])[0]
         low = high = np.searchsorted(self.keys, keys)
         seen, met, cosines = skipped.copy(), np.empty(0, int), np.empty(0)
@@ -80,7 +93,9 @@ class PrefixForest:
             new = np.flatnonzero(reached & ~seen)
             seen[new], low, high = True, lower, higher
             met, cosines = np.append(met, new), np.append(cosines, self.vectors.cosines(new, query))
-            if depth == 0 or len(met) >= k and self._suffices(depth, np.partition(cosines, -k)[-k]):
+            if len(met) >= k:
+                floor = max(floor, np.partition(cosines, -k)[-k])
+            if depth == 0 or self._suffices(depth, floor):
                 return met, cosines
             depth -= 1
 
@@ -113,44 +128,72 @@ def nearest_neighbours(
     """
     if not 1 <= forest.trees <= _MAX_TREES:
         raise ValueError(f"a forest has 1 to {_MAX_TREES} trees")
-    return _search(queries, vectors, k, forest, partial(PrefixForest, forest))
+    if not 0 < forest.recall <= 1:
+        raise ValueError("the recall must be in (0, 1]")
+    routing_recall = forest.recall**_ROUTING_SHARE
+    index = partial(PrefixForest, forest._replace(recall=forest.recall / routing_recall))
+    queries, vectors = step(_usable(queries), "queries"), step(_usable(vectors), "vectors")
+    bits = (vectors.count() // forest.shard_vectors).bit_length()
+    own_cell = cell_of(F.col("address"), bits)
+    search = _Search(vectors.withColumn("cell", own_cell), k, forest, index)
+
+    at_home = search(queries.withColumns({"cell": own_cell, "floor": F.lit(-math.inf)}))
+    at_home = step(_ranked(at_home, k), "at-home")
+    kth = at_home.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+    queries = step(queries.join(kth, "vec_id", "left").fillna({"floor": -math.inf}), "floors")
+    visits = queries.join(step(nearby_cells(queries, bits, routing_recall), "visits"), "vec_id")
+    elsewhere = search(visits.where(F.col("cell") != own_cell))
+    return _ranked(at_home.drop("rank").unionByName(elsewhere), k)
 
 
 def measure_recall(
     queries: DataFrame, vectors: DataFrame, k: int = 5, forest: Forest = Forest()
 ) -> float:
     """The share of brute force's neighbours that the forest finds; 1 if there are none."""
-    exact = _search(queries, vectors, k, forest, lambda shard: partial(_scan, shard))
-    found = nearest_neighbours(queries, vectors, k, forest).select(
-        "query_id", "vec_id", F.lit(1).alias("found")
+    asked, known = (
+        step(_usable(rows), "vectors").withColumn("cell", F.lit(0)) for rows in (queries, vectors)
     )
+    scan = _Search(known, k, forest, lambda shard: partial(_scan, shard))
+    exact = _ranked(scan(asked.withColumn("floor", F.lit(-math.inf))), k)
+    found = nearest_neighbours(queries, vectors, k, forest)
+    found = found.select("query_id", "vec_id", F.lit(1).alias("found"))
     share = F.coalesce(F.avg(F.zeroifnull("found")), F.lit(1.0))
     return exact.join(found, ["query_id", "vec_id"], "left").agg(share).first()[0]
 
 
-def _search(
-    queries: DataFrame, vectors: DataFrame, k: int, forest: Forest, index: Callable
-) -> DataFrame:
-    if k < 1:
-        raise ValueError("k must be positive")
-    queries, vectors = step(_usable(queries), "queries"), step(_usable(vectors), "vectors")
-    counts = {
-        "block": max(1, math.ceil(queries.count() / forest.block_queries)),
-        "shard": max(1, math.ceil(vectors.count() / forest.shard_vectors)),
-    }
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(counts[other] - 1)))
-        placed = {own: bucket_of(counts[own], "vec_id"), "dimensions": F.size("embedding")}
-        return rows.withColumns(placed).withColumn(other, every)
-
-    found = map_group_pairs(
-        dealt(queries, "block", "shard"),
-        dealt(vectors, "shard", "block"),
-        ["block", "shard", "dimensions"],
-        partial(_answer_block, index, k),
-        "query_id BIGINT, vec_id BIGINT, score DOUBLE",
-    )
+class _Search:
+    """Brings queries to all shards of the ``cell`` that they name, for the ``k`` best of each."""
+
+    def __init__(self, vectors: DataFrame, k: int, forest: Forest, index: Callable) -> None:
+        if k < 1:
+            raise ValueError("k must be positive")
+        self.vectors, self.block_queries = vectors, forest.block_queries
+        self.shards = step(_parts(vectors, forest.shard_vectors, "shard"), "shards")
+        self.answer = partial(_answer_block, index, k)
+
+    def __call__(self, visits: DataFrame) -> DataFrame:
+        blocks = _parts(visits, self.block_queries, "block")
+        parts = Lookup.of(blocks.join(self.shards, _CELL), *_CELL)
+
+        def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+            placed = parts.join(rows, "inner").withColumn(own, bucket_of(F.col(own), "vec_id"))
+            return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+        return map_group_pairs(
+            dealt(visits, "block", "shard"),
+            dealt(self.vectors, "shard", "block"),
+            [*_CELL, "block", "shard"],
+            self.answer,
+            "query_id BIGINT, vec_id BIGINT, score DOUBLE",
+        )
+
+
+def _parts(rows: DataFrame, size: int, name: str) -> DataFrame:
+    """Into how many parts of that size the rows of each cell fall."""
+    return rows.groupBy(*_CELL).agg(F.ceil(F.count("*") / size).alias(name))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -160,29 +203,28 @@ def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.isnotnull("vec_id") & finite & F.exists("embedding", lambda value: value != 0)
     by_id = rows.where(usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return by_id.agg(F.min("embedding").alias("embedding"))
+    place = {"dimensions": F.size("embedding"), "address": address_of(F.col("embedding"))}
+    return by_id.agg(F.min("embedding").alias("embedding")).withColumns(place)
 
 
 def _vectors(batch: pa.RecordBatch) -> Vectors:
-    values = to_numpy(batch["embedding"].flatten()).astype(float).reshape(len(batch), -1)
-    # Scaling by a power of two changes no cosine, and keeps squares from overflowing.
-    values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
+    values = as_matrix(batch["embedding"])
     return Vectors(to_numpy(batch["vec_id"]), values, np.linalg.norm(values, axis=1))
 
 
-def _scan(shard: Vectors, query: np.ndarray, skipped: np.ndarray, _: int) -> tuple[np.ndarray, ...]:
+def _scan(shard: Vectors, query: np.ndarray, skipped: np.ndarray, *_) -> tuple[np.ndarray, ...]:
     return np.flatnonzero(~skipped), shard.cosines(slice(None), query)[~skipped]
 
 
 def _answer_block(
     index: Callable, k: int, block: pa.RecordBatch, members: pa.RecordBatch
 ) -> list[tuple]:
-    queries, shard = _vectors(block), _vectors(members)
+    queries, floors, shard = _vectors(block), to_numpy(block["floor"]), _vectors(members)
     search = index(shard)
     answers = []
-    for query_id, query in zip(queries.ids, queries.values, strict=True):
-        met, cosines = search(query, shard.ids == query_id, k)
-        best = np.flatnonzero(cosines >= np.sort(cosines)[-k:][:1])
+    for query_id, query, floor in zip(queries.ids, queries.values, floors, strict=True):
+        met, cosines = search(query, shard.ids == query_id, k, floor)
+        best = np.flatnonzero(cosines >= np.maximum(np.sort(cosines)[-k:][:1], floor))
         best = best[np.lexsort((shard.ids[met[best]], -cosines[best]))[:k]]
         answers += [(query_id, shard.ids[met[at]], cosines[at]) for at in best]
     return answers

@@ -5,11 +5,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from dewline.llm.neighbours import Forest, PrefixForest, Vectors, measure_recall, nearest_neighbours
+from dewline.llm.vector_cells import likely_cells
 from tests.rows import frame, tuples
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 
 
+def clusters(count, size):
+    chance = np.random.default_rng(1)
+    centres = np.repeat(chance.normal(size=(count, 32)), size, axis=0)
+    return centres + chance.normal(0, 0.2, centres.shape)
+
+
 def test_recall_and_scores_against_brute_force_over_several_shards_and_blocks(spark):
     values = np.random.default_rng(0).normal(size=(3000, 32))
     vectors = frame(spark, VECTORS, enumerate(values.tolist()))
@@ -31,16 +38,37 @@ def test_recall_and_scores_against_brute_force_over_several_shards_and_blocks(sp
 
 
 def test_the_ascent_stops_early_where_neighbours_are_close():
-    chance = np.random.default_rng(1)
-    values = np.repeat(
-        chance.normal(size=(200, 32)), 10, axis=0
-    ) + chance.normal(0, 0.2, (2000, 32))
+    values = clusters(200, 10)
     index = PrefixForest(Forest(), Vectors(np.arange(2000), values, np.linalg.norm(values, axis=1)))
     met, _ = index(values[0], np.arange(2000) == 0, 5)
     assert len(met) >= 5
     assert set(met) <= set(range(1, 10))
 
 
+def test_a_floor_spares_the_ascent_in_a_shard_without_neighbours():
+    query, *others = clusters(2001, 1)
+    shard = Vectors(np.arange(2000), np.array(others), np.linalg.norm(others, axis=1))
+    index, skipped = PrefixForest(Forest(), shard), np.zeros(2000, bool)
+    assert len(index(query, skipped, 5, floor=0.9)[0]) < 10 < 500 < len(index(query, skipped, 5)[0])
+
+
+def test_few_cells_hold_a_close_vector_with_the_promised_probability():
+    chance = np.random.default_rng(2)
+    queries, noise = chance.normal(size=(2, 1000, 14))
+    signs = 0.9 * queries + math.sqrt(1 - 0.9**2) * noise > 0
+    homes = signs @ 2 ** np.arange(14)[::-1]
+    visited = [likely_cells(query, 0.9, 0.95) for query in queries]
+    assert np.mean([home in cells for home, cells in zip(homes, visited, strict=True)]) > 0.93
+    assert np.mean([len(cells) for cells in visited]) < 2**14 / 20
+    assert len(likely_cells(queries[0], 1.0, 0.95)) == 1
+    assert len(likely_cells(queries[0], -math.inf, 0.95)) == 2**14
+
+
+def test_neighbours_are_found_across_the_borders_of_many_cells(spark, any_scale):
+    vectors = frame(spark, VECTORS, enumerate(clusters(300, 10).tolist()))
+    assert measure_recall(vectors.where("vec_id % 20 = 0"), vectors, 5, Forest(32, 0.95, 50)) > 0.95
+
+
 def test_ties_in_a_hot_group_go_to_the_smaller_ids(spark):
     rows = [(n, [0.1, 0.7, 0.3] if n % 3 == 0 else [-1.0, float(n), -5.0]) for n in range(300)]
     vectors = frame(spark, VECTORS, rows)
