@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.llm.arrays import code_points, mix, row_numbers, to_numpy, utf8_bytes
+from dewline.llm.arrays import bounds_of, code_points, mix, row_numbers, to_numpy, utf8_bytes
 from dewline.llm.frames import computed, slices, whole_text
 from dewline.llm.words import Words
 
@@ -25,6 +26,8 @@ UNDETERMINED = "und"
 
 # The bound on what is collected and broadcast: 128 MB of single-precision numbers.
 MAX_MODEL_CELLS = 2**25
+# The n-grams of words take about seventy times the words' own room.
+_VOCABULARY_BYTES = 256 * 1024
 
 
 class CharacterGrams(NamedTuple):
@@ -111,10 +114,16 @@ def _predictions(docs: DataFrame, model: LanguageModel) -> dict[str, Column]:
     return computed(lambda: partial(predict, matrix.value), whole_text(), schema)
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.split(texts).rewritten(
+def _words_in_parts(texts: pa.Array) -> Iterator[Words]:
+    """All the texts once per part of their vocabulary, with only the words of that part."""
+    words = Words.split(texts).rewritten(
         lambda words: pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM]+", " ")
     )
+    first = 0
+    for part in slices(words.vocabulary, _VOCABULARY_BYTES):
+        inside = (words.codes >= first) & (words.codes < first + len(part))
+        yield Words(part, words.codes[inside] - first, bounds_of(inside)[words.bounds])
+        first += len(part)
 
 
 def _count_grams(
@@ -124,8 +133,8 @@ def _count_grams(
     counts = defaultdict(lambda: np.zeros(grams.buckets))
     for batch in batches:
         for language in pc.unique(batch["lang"]).to_pylist():
-            for texts in slices(batch["text"].filter(pc.equal(batch["lang"], language))):
-                words = _words(texts)
+            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            for words in chain.from_iterable(map(_words_in_parts, slices(texts))):
                 uses = np.bincount(words.codes, minlength=len(words.vocabulary))
                 word, bucket = grams.of(words.vocabulary)
                 counts[language] += np.bincount(bucket, uses[word], grams.buckets)
@@ -144,11 +153,12 @@ def _predict(
 ) -> dict:
     if not languages:
         return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-    words = _words(texts)
-    word, bucket = (entries.astype(np.intp) for entries in grams.of(words.vocabulary))
-    evidence = np.column_stack(
-        [words.totals(np.bincount(word, row[bucket], len(words.vocabulary))) for row in matrix]
-    )
+    evidence = np.zeros((len(texts), len(languages)))
+    for words in _words_in_parts(texts):
+        word, bucket = (entries.astype(np.intp) for entries in grams.of(words.vocabulary))
+        evidence += np.column_stack(
+            [words.totals(np.bincount(word, row[bucket], len(words.vocabulary))) for row in matrix]
+        )
     # Every order of n-grams reads the same characters, so their evidence is averaged.
     joint = log_priors + evidence / grams.max_order
     score = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)

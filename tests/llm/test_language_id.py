@@ -54,6 +54,13 @@ def test_the_score_is_the_posterior_of_plain_naive_bayes(spark):
     assert score == pytest.approx(max(joint.values()) / sum(joint.values()))
 
 
+def test_a_large_vocabulary_counts_the_same_in_one_text_as_in_many_tasks(spark):
+    texts = [prose(10_000, seed, "cc") for seed in range(8)]
+    whole = train_language_model(frame(spark, LABELLED, [(" ".join(texts), "cc")]))
+    apart = frame(spark, LABELLED, [(text, "cc") for text in texts]).repartitionByRange(8, "text")
+    assert (whole.log_probabilities == train_language_model(apart).log_probabilities).all()
+
+
 def test_odd_rows_get_their_defined_results(spark, model):
     rows = [(None, "мирсто"), (1, None), (2, ""), (3, "12 ?! ́"), (4, "kalomi"), (4, "kalomi")]
     docs = frame(spark, DOCS, rows).withColumn("score", F.lit("stale"))
