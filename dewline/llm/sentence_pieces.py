@@ -37,7 +37,8 @@ from dewline.llm.suffix_array import suffix_array
 MAX_MODEL_BYTES = 256 * 1024 * 1024
 
 # The fragments under one suffix array, unless a single one is longer.
-_LATTICE_BYTES = 512 * 1024
+_LATTICE_BYTES = 256 * 1024
+_ENCODED_TEXT_BYTES = 2 * 1024 * 1024
 _DECODED_ID_BYTES = 1024 * 1024
 _LAST_CHARACTER = chr(0x10FFFF)
 
@@ -52,7 +53,8 @@ def encode_pieces(
     empty tables need no care. A column named ``into`` is replaced.
     """
     encoder = _broadcast(rows, _Encoder(PieceModel(Path(model_file).read_bytes())))
-    return rows.withColumn(into, computed(encoder, whole_text(text), "ids ARRAY<INT>")["ids"])
+    ids = computed(encoder, whole_text(text), "ids ARRAY<INT>", _ENCODED_TEXT_BYTES)["ids"]
+    return rows.withColumn(into, ids)
 
 
 def decode_pieces(
@@ -77,12 +79,12 @@ def encode_and_verify(rows: DataFrame, model_file: str) -> DataFrame:
     model = PieceModel(Path(model_file).read_bytes())
     coder = _broadcast(rows, partial(_round_trip, _Encoder(model), _Decoder(model)))
     schema = "piece_ids ARRAY<INT>, round_trip BOOLEAN"
-    return rows.withColumns(computed(coder, whole_text(), schema))
+    return rows.withColumns(computed(coder, whole_text(), schema, _ENCODED_TEXT_BYTES))
 
 
 def _round_trip(encode: Callable, decode: Callable, texts: pa.Array) -> dict:
     ids = encode(texts)["ids"]
-    decoded = decode(ids)["data"]
+    decoded = pa.concat_arrays([decode(part)["data"] for part in slices(ids, _DECODED_ID_BYTES)])
     return {"piece_ids": ids, "round_trip": pc.equal(decoded, texts.cast(decoded.type))}
 
 
