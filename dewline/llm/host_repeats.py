@@ -14,7 +14,7 @@ from dewline.llm.html_blocks import Block
 from dewline.llm.suffix_array import suffix_array
 from dewline.llm.words import Words
 
-INTERVALS = "substring BIGINT, pages BIGINT, lowest BIGINT, highest BIGINT"
+INTERVALS = "substring BIGINT, pages BIGINT, content BIGINT, lowest BIGINT, highest BIGINT"
 
 
 class HostRepeats:
@@ -29,13 +29,14 @@ class HostRepeats:
         self, pages: list[list[Block]], contents: np.ndarray, loose: np.ndarray, min_tokens: int
     ) -> None:
         self.min_tokens = min_tokens
-        tokens, page_at = self._concatenate(pages, contents)
+        self.distinct, numbers = np.unique(contents, return_inverse=True)
+        tokens, page_at = self._concatenate(pages, contents, numbers)
         order, self.ranks = suffix_array(tokens, min_tokens)
 
-        distinct, numbers = np.unique(contents, return_inverse=True)
-        sightings = np.sort(self.ranks[order] * len(distinct) + numbers[page_at[order]])
-        self.pages = np.bincount(sightings[run_starts(sightings)] // len(distinct), minlength=1)
-        self.pages[0] = len(distinct)
+        sightings = np.sort(self.ranks[order] * len(self.distinct) + numbers[page_at[order]])
+        self.sightings = sightings[run_starts(sightings)]
+        self.pages = np.bincount(self.sightings // len(self.distinct), minlength=1)
+        self.pages[0] = len(self.distinct)
 
         is_loose = np.zeros(len(tokens) + min_tokens - 1, bool)
         is_loose[self.word_places] = np.repeat(loose, self.word_counts)
@@ -45,14 +46,33 @@ class HostRepeats:
         np.minimum.at(self.lowest, self.ranks[touching], contents[page_at[touching]])
         np.maximum.at(self.highest, self.ranks[touching], contents[page_at[touching]])
 
-    def intervals(self, least_share: float) -> dict[str, np.ndarray]:
-        """The ``INTERVALS`` that touch a loose block or lie on at least that share of the pages."""
-        wanted = (self.lowest <= self.highest) | (self.pages >= least_share * self.pages[0])
+    def frequent(self, least_pages: float) -> tuple[np.ndarray, np.ndarray]:
+        """The substrings that lie on at least that many pages, and on how many."""
+        wanted = self.pages >= least_pages
+        return self._substrings()[wanted], self.pages[wanted]
+
+    def intervals(self, least_pages: float, asked: np.ndarray, scattered: np.ndarray) -> dict:
+        """The ``INTERVALS`` that touch a loose block, lie on that many pages or are ``asked`` for.
+
+        The ``scattered`` contents, which other shards hold too, are left out of ``pages``. Each has
+        rows of its own that name it as the ``content``.
+        """
+        substrings = self._substrings()
+        wanted = (self.lowest <= self.highest) | (self.pages >= least_pages)
+        wanted |= to_numpy(pc.is_in(substrings, pa.array(asked)))
+        # The sightings of interval 0 come first: every page has the empty substring.
+        sightings = np.concatenate([np.arange(len(self.distinct)), self.sightings])
+        seen, numbers = np.divmod(sightings, len(self.distinct))
+        named = wanted[seen] & np.isin(self.distinct, scattered)[numbers]
+        own_pages = np.bincount(seen[~named], minlength=len(wanted))[wanted]
+        rows = np.concatenate([np.flatnonzero(wanted), seen[named]])
+        contents = np.pad(self.distinct[numbers[named]], (len(own_pages), 0))
         return {
-            "substring": self._substrings()[wanted],
-            "pages": self.pages[wanted],
-            "lowest": self.lowest[wanted],
-            "highest": self.highest[wanted],
+            "substring": substrings[rows],
+            "pages": np.pad(own_pages, (0, named.sum())),
+            "content": pa.array(contents, mask=np.arange(len(rows)) < len(own_pages)),
+            "lowest": self.lowest[rows],
+            "highest": self.highest[rows],
         }
 
     def adopt(self, merged: pa.RecordBatch) -> None:
@@ -70,11 +90,11 @@ class HostRepeats:
         return self._per_block(self.lowest < self.highest) > 0
 
     def _concatenate(
-        self, pages: list[list[Block]], contents: np.ndarray
+        self, pages: list[list[Block]], contents: np.ndarray, numbers: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The tokens and the page of each.
 
-        A block's words stand between two tokens for its kind. A token of its own ends each page.
+        A block's words stand between two tokens for its kind. Its content's number ends a page.
         """
         blocks = [block for page in pages for block in page]
         words = Words.split(pa.array([block.text for block in blocks], pa.string()))
@@ -94,7 +114,7 @@ class HostRepeats:
 
         self.token_hashes = stream(kinds.hashes(), words.hashes(), contents.view(np.uint64))
         first_word = len(pages) + len(kinds.vocabulary)
-        tokens = stream(len(pages) + kinds.codes, first_word + words.codes, np.arange(len(pages)))
+        tokens = stream(len(pages) + kinds.codes, first_word + words.codes, numbers)
         return tokens, np.repeat(block_page, lengths)
 
     def _substrings(self) -> np.ndarray:

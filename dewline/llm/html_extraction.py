@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.llm.arrays import to_numpy
@@ -30,6 +30,8 @@ _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\d*\.|m\.)?([^/?#:]*)"
 _SHARD = ["host", "shard"]
 # In the search for a page's body, text that another page has too counts for this much.
 _RECURRING_WEIGHT = 0.25
+# Keeps rounding in a sum of fractions from ruling out a substring that is just frequent enough.
+_TOLERANCE = 1e-6
 
 
 class Boilerplate(NamedTuple):
@@ -41,7 +43,7 @@ class Boilerplate(NamedTuple):
     the markup declares the article, these must also be ``template_pages`` or more.
 
     A host beyond ``shard_pages`` or ``shard_bytes`` of HTML is dealt into shards of that size,
-    whose findings are merged, so a repeat is found wherever on the host its pages lie.
+    whose findings are merged. The result does not depend on these two sizes.
     """
 
     min_tokens: int = 5
@@ -63,7 +65,7 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
     """Turn each row of ``page_id``, ``url`` and ``html`` into one with its main ``text``.
 
     Blocks are joined in page order by one space. The result also tells how many of the page's
-    ``n_blocks`` were kept, as ``n_kept``. The text is shuffled once, and read from there twice.
+    ``n_blocks`` were kept, as ``n_kept``. The text is parsed and shuffled only once.
 
     Null or empty HTML gives the empty text. A page whose URL names no host is judged by its markup
     alone. Pages with the same content count as one, so copies and repeated rows keep their text.
@@ -78,25 +80,59 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
 
     page = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url STRING"
     shard = "host STRING, shard BIGINT"
-    schema = f"{page}, {shard}, shards BIGINT, copies INT, blocks ARRAY<{BLOCK_TYPE}>"
-    parsed = map_slices(sharded, _parse, schema)
-    intervals = map_groups(parsed, _SHARD, partial(_intervals, rule), f"{shard}, {INTERVALS}")
+    content = f"content BIGINT, blocks ARRAY<{BLOCK_TYPE}>"
+    parsed = map_slices(sharded, _parse, f"{page}, {shard}, shards BIGINT, copies INT, {content}")
+    census = _census(map_groups(parsed, _SHARD, _contents, f"{shard}, content BIGINT"), rule)
+    schema = "host STRING, substring BIGINT, surplus DOUBLE"
+    frequent = map_group_pairs(parsed, census, _SHARD, partial(_frequent, rule), schema)
+    asked = census.unionByName(_possible_template(frequent, census), allowMissingColumns=True)
+    schema = f"{shard}, {INTERVALS}"
+    intervals = map_group_pairs(parsed, asked, _SHARD, partial(_intervals, rule), schema)
     schema = f"{page}, text STRING, n_blocks INT, n_kept INT, copies INT"
     extracted = map_group_pairs(parsed, _merged(intervals), _SHARD, partial(_extract, rule), schema)
     each_copy = F.explode(F.sequence(F.lit(1), "copies"))
     return extracted.withColumn("copies", each_copy).drop("copies")
 
 
+def _census(contents: DataFrame, rule: Boilerplate) -> DataFrame:
+    """Per shard, the contents that are ``scattered`` over others too, and its ``quota``.
+
+    A shard reports unasked what it has on that many pages. A host's quotas add up to half the pages
+    that its template needs, since the shards that hold a content divide it among them.
+    """
+    holders = F.col("holders")
+    held = contents.withColumn("holders", F.count("*").over(Window.partitionBy("host", "content")))
+    return held.groupBy(*_SHARD).agg(
+        F.collect_list(F.when(holders > 1, F.col("content"))).alias("scattered"),
+        (F.sum(1 / holders) * rule.template_share / 2).alias("quota"),
+    )
+
+
+def _possible_template(frequent: DataFrame, census: DataFrame) -> DataFrame:
+    """The substrings that need a full count, for each shard that might not report them unasked.
+
+    To be on twice as many pages as the host's quotas, a substring must exceed these by their sum.
+    """
+    hosts = census.groupBy(F.col("host").alias("asked_host")).agg(
+        F.sum("quota").alias("quota"),
+        F.collect_list(F.when(F.col("quota") > 1 - _TOLERANCE, F.col("shard"))).alias("shards"),
+    )
+    totals = frequent.groupBy("host", "substring").agg(F.sum("surplus").alias("surplus"))
+    joined = totals.join(hosts, F.col("host").eqNullSafe(F.col("asked_host")))
+    possible = joined.where(F.col("surplus") >= F.col("quota") * (1 - _TOLERANCE))
+    return possible.select("host", F.explode("shards").alias("shard"), "substring")
+
+
 def _merged(intervals: DataFrame) -> DataFrame:
     """Each host's totals per substring, for every shard that has reported it.
 
-    A shard reports a substring once, so even one that all pages have lists only the shards.
+    A page with copies in several shards is reported by its content, and so counts once.
     """
     totals = intervals.groupBy("host", "substring").agg(
-        F.sum("pages").alias("pages"),
+        (F.sum("pages") + F.count_distinct("content")).alias("pages"),
         F.min("lowest").alias("lowest"),
         F.max("highest").alias("highest"),
-        F.collect_list("shard").alias("shard"),
+        F.collect_set("shard").alias("shard"),
     )
     return totals.withColumn("shard", F.explode("shard"))
 
@@ -105,21 +141,53 @@ def _parse(batch: pa.RecordBatch) -> list[tuple]:
     """Parse before the shuffle, which then moves neither markup nor the copies of a row."""
     columns = (batch[name].to_pylist() for name in ("page_id", "url", *_SHARD, "shards", "html"))
     rows = Counter(zip(*columns, strict=True))
-    return [(*row, copies, page_blocks(html)) for (*row, html), copies in rows.items()]
+    parsed = ((row, copies, page_blocks(html)) for (*row, html), copies in rows.items())
+    return [(*row, copies, _content_digest(page), page) for row, copies, page in parsed]
 
 
-def _intervals(rule: Boilerplate, shard: pa.RecordBatch) -> dict | list[tuple]:
-    if shard["shards"][0].as_py() == 1:
+def _stands_alone(shard: pa.RecordBatch) -> bool:
+    """Whether no other shard has a say on these pages."""
+    return shard["shards"][0].as_py() == 1 or not shard["host"][0].as_py()
+
+
+def _key(shard: pa.RecordBatch) -> list:
+    return [shard[name][0].as_py() for name in _SHARD]
+
+
+def _contents(shard: pa.RecordBatch) -> list[tuple]:
+    key, contents = _key(shard), shard["content"].unique().to_pylist()
+    # A shard that stands alone needs only a group to be paired with.
+    return [(*key, content) for content in (contents[:1] if _stands_alone(shard) else contents)]
+
+
+def _frequent(
+    rule: Boilerplate, shard: pa.RecordBatch, census: pa.RecordBatch
+) -> dict | list[tuple]:
+    if _stands_alone(shard):
+        return []
+    quota = census["quota"][0].as_py()
+    substrings, pages = _indexed(rule, shard)[2].frequent(quota)
+    hosts = pa.repeat(shard["host"][0], len(pages))
+    return {"host": hosts, "substring": substrings, "surplus": pages - quota}
+
+
+def _intervals(
+    rule: Boilerplate, shard: pa.RecordBatch, asked: pa.RecordBatch
+) -> dict | list[tuple]:
+    if _stands_alone(shard):
         # A row that says nothing, so that the shard still has a group to be paired with.
-        return [(shard["host"][0].as_py(), 0, None, None, None, None)]
-    # Pages are dealt at random, so no shard holds a template at under half its share on the host.
-    found = _indexed(rule, shard)[2].intervals(rule.template_share / 2)
+        return [(*_key(shard), None, None, None, None, None)]
+    found = _indexed(rule, shard)[2].intervals(
+        asked["quota"].drop_null()[0].as_py(),
+        to_numpy(asked["substring"].drop_null()),
+        to_numpy(asked["scattered"].flatten()),
+    )
     return found | {name: pa.repeat(shard[name][0], len(found["pages"])) for name in _SHARD}
 
 
 def _extract(rule: Boilerplate, shard: pa.RecordBatch, merged: pa.RecordBatch) -> dict:
     pages, roles, repeats = _indexed(rule, shard)
-    if shard["shards"][0].as_py() > 1:
+    if not _stands_alone(shard):
         repeats.adopt(merged)
     findings = zip(repeats.block_pages().tolist(), repeats.block_recurs().tolist(), strict=True)
     columns = {"text": [], "n_blocks": [], "n_kept": []}
@@ -141,11 +209,11 @@ def _indexed(
     pages = [list(islice(blocks, size)) for size in shard["blocks"].value_lengths().to_pylist()]
     roles = [_roles(page) for page in pages]
     # Without a host all pages count as one, so nothing repeats.
-    contents = np.zeros(len(pages), np.uint64)
+    contents = np.zeros(len(pages), np.int64)
     if shard["host"][0].as_py():
-        contents[:] = list(map(_content_digest, pages, roles))
+        contents[:] = to_numpy(shard["content"])
     loose = np.array([role is _Role.LOOSE for page in roles for role in page], bool)
-    return pages, roles, HostRepeats(pages, contents.view(np.int64), loose, rule.min_tokens)
+    return pages, roles, HostRepeats(pages, contents, loose, rule.min_tokens)
 
 
 def _roles(page: list[Block]) -> list[_Role]:
@@ -164,10 +232,10 @@ def _roles(page: list[Block]) -> list[_Role]:
     return [role(block) for block in page]
 
 
-def _content_digest(page: list[Block], roles: list[_Role]) -> int:
-    """The same for pages that differ only in what the markup rules out."""
-    content = compress(page, (role is not _Role.RULED_OUT for role in roles))
-    return xxhash.xxh3_64_intdigest("\n".join(block.text for block in content).encode())
+def _content_digest(page: list[Block]) -> int:
+    """The same signed 64 bits for pages that differ only in what the markup rules out."""
+    content = compress(page, (role is not _Role.RULED_OUT for role in _roles(page)))
+    return xxhash.xxh3_64_intdigest("\n".join(block.text for block in content).encode()) - 2**63
 
 
 def _main_blocks(

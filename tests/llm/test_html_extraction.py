@@ -1,6 +1,7 @@
 """The pages, their hosts and their readers' comments are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -84,6 +85,25 @@ def test_a_repeat_on_two_pages_is_found_across_shards_and_a_copy_is_none(spark):
     assert texts == [f"{prose(30, number)} {prose(8, -number - 99)}" for number in numbers]
 
 
+def test_a_host_of_only_copies_keeps_its_article_over_many_shards(spark):
+    article = f"<article><p>{prose(30, 1)}<p>The end</article>"
+    pages = [(f"//parked.example/?session={n}", article) for n in range(2001)]
+    pages += [(f"//shop.example/{n}", f"<nav>Session {n}</nav>{article}") for n in range(2001)]
+    pages += [(None, article)] * 2001 + [("//blank.example", "")] * 2001
+    assert Counter(texts_of(spark, pages)) == {f"{prose(30, 1)} The end": 6003, "": 2001}
+
+
+@pytest.mark.parametrize("shard_pages", [500, 7, 2])
+def test_the_template_share_counts_distinct_pages_at_any_shard_size(spark, shard_pages):
+    plea, pages, expected = "Please tell all your friends about this article", [], []
+    for host, pleading in (("//at.example", 90), ("//under.example", 89)):
+        for n in [*range(100), *[0, 99] * 10]:
+            own = [prose(20, n), plea][: 1 + (n < pleading)]
+            pages.append((host, f"<article><p>{'<p>'.join(own)}"))
+            expected.append(" ".join(own[:1] if pleading == 90 else own))
+    assert texts_of(spark, pages, Boilerplate(shard_pages=shard_pages)) == expected
+
+
 def test_pages_are_parsed_and_shuffled_once(spark, capsys):
     texts = extract_main_text(frame(spark, PAGES, [(1, "//a.example", "<p>text")]))
     texts.collect()
