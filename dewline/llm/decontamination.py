@@ -1,8 +1,8 @@
 """Find test items in training documents, also where they were edited or partly reworded.
 
 1. A scan keeps the short word n-grams, or seeds, that a Bloom filter of the benchmark lets through.
-2. Seeds that are stock phrases of the corpus are set aside. The rare ones join positions in
-   documents to positions in items, which marks out a passage for each possible copy.
+2. The seeds join positions in documents to positions in items, which marks out a passage for each
+   possible copy. Common seeds do so too, since a leak in many documents makes its seeds common.
 3. Smith-Waterman alignment scores each passage against its item. Only these documents are shuffled.
 
 Words are runs of letters and digits in lower case, so case, punctuation and layout never hide a
@@ -16,11 +16,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.llm.alignment import Scoring
-from dewline.llm.arrays import lists_from, mix
+from dewline.llm.arrays import lists_from
 from dewline.llm.bloom import broadcast_filter, join_few, may_hold
 from dewline.llm.frames import KEY_TYPE, attach, keyed_texts, map_slices, step, whole_text, without
 from dewline.llm.words import Words, letters_and_digits
@@ -31,12 +31,11 @@ class Contamination(NamedTuple):
 
     An alignment must earn ``min_similarity`` of what a verbatim copy earns, but never less than
     ``min_words`` equal words do (or the whole item, if it is shorter), and never more than
-    ``enough_words`` do. It must hold ``seed_words`` words of the item in a row that are rare: the
-    corpus has them in at most ``rarity`` times as many contexts as the item's median seed.
+    ``enough_words`` do. It must hold ``seed_words`` words of the item in a row. What other
+    documents hold has no bearing on a document's result.
     """
 
     seed_words: int = 3
-    rarity: float = 10.0
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 25
@@ -105,10 +104,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> Data
     )
 
     bloom = broadcast_filter(seeds, F.col("seed"))
-    schema = f"key {KEY_TYPE}, position BIGINT, seed BIGINT, context BIGINT"
+    schema = f"key {KEY_TYPE}, position BIGINT, seed BIGINT"
     hits = step(map_slices(texts, partial(_seed_hits, bloom, rule.seed_words), schema), "hits")
-    rare = step(_rare_seeds(seeds, hits, rule.rarity), "rare-seeds")
-    passages = step(_passages(hits.join(rare, "seed"), items), "passages")
+    passages = step(_passages(hits.join(step(seeds, "seeds"), "seed"), items), "passages")
 
     schema = (
         f"key {KEY_TYPE}, item_id BIGINT, score BIGINT, similarity DOUBLE, start BIGINT, end BIGINT"
@@ -116,19 +114,6 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> Data
     return map_slices(join_few(texts, passages, "key"), partial(_align, rule), schema).distinct()
 
 
-def _rare_seeds(seeds: DataFrame, hits: DataFrame, rarity: float) -> DataFrame:
-    """Set stock phrases aside.
-
-    Copies of a passage share their contexts, and each item is measured against its own median. An
-    item therefore keeps at least half of its seeds, however often it was leaked.
-    """
-    contexts = hits.groupBy("seed").agg(F.count_distinct("context").alias("contexts"))
-    counted = seeds.join(contexts, "seed", "left").fillna({"contexts": 0})
-    usual = F.greatest(F.median("contexts").over(Window.partitionBy("item")), F.lit(1))
-    judged = counted.withColumn("most", rarity * usual)
-    return judged.where(F.col("contexts").between(1, F.col("most"))).select(seeds.columns)
-
-
 def _passages(seeded: DataFrame, items: DataFrame) -> DataFrame:
     """Per document, where its seeds place each item, with the item's length to spare each side."""
     origin, length = F.col("position") - F.col("offset"), F.col("length")
@@ -160,18 +145,10 @@ def _item_words(seed_words: int, items: pa.RecordBatch) -> dict:
 
 def _seed_hits(bloom: Broadcast, seed_words: int, batch: pa.RecordBatch) -> dict:
     words = _words(batch["text"])
-    hashes = words.hashes()
-    grams = words.grams(seed_words, hashes)
+    grams = words.grams(seed_words, words.hashes())
     passed = np.flatnonzero(may_hold(bloom, grams.values.view(np.int64)))
     seeds, rows, positions = (column[passed] for column in grams)
-    before = words.bounds[rows] + np.maximum(positions - 1, 0)
-    after = np.minimum(words.bounds[rows] + positions + seed_words, words.bounds[rows + 1] - 1)
-    return {
-        "key": batch["key"].take(rows),
-        "position": positions,
-        "seed": seeds.view(np.int64),
-        "context": mix(hashes[before], hashes[after]).view(np.int64),
-    }
+    return {"key": batch["key"].take(rows), "position": positions, "seed": seeds.view(np.int64)}
 
 
 def _align(rule: Contamination, batch: pa.RecordBatch) -> list[tuple]:

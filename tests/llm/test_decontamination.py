@@ -1,5 +1,6 @@
 """The test items here are made up, and so are their leaks."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from dewline.llm.decontamination import benchmark_matches, drop_contaminated, flag_contamination
@@ -42,6 +43,21 @@ def test_a_mass_leak_is_found_while_a_stock_phrase_is_not(spark):
     assert by_id(drop_contaminated(documents(spark, leaks + clean), benchmark), "text") == clean
 
 
+@pytest.mark.parametrize(
+    ("places", "score"),
+    [(range(4, 40, 4), 2 * 31 - 9), ([*range(2, 36, 3), 39], 2 * 27 - 12)],
+    ids=["eleven seeds left", "one seed left"],
+)
+def test_a_mass_leak_is_found_though_each_copy_has_other_replacements(spark, places, score):
+    def leak(copy):
+        edited = [f"other{copy}x{at}" if at in places else word for at, word in enumerate(ITEM)]
+        return within_prose(edited, copy + 1)
+
+    docs = documents(spark, map(leak, range(100)))
+    found = benchmark_matches(docs, frame(spark, ITEMS, [(7, " ".join(ITEM))]))
+    assert tuples(found, "doc_id", "item_id", "score") == [(n, 7, score) for n in range(100)]
+
+
 def test_odd_rows_get_their_defined_results(spark):
     first, second = prose(20, 1), prose(20, 2)
     items = [
