@@ -36,7 +36,7 @@ class SettingsError(ValueError):
 class Median(StrEnum):
     """What the stream job keeps per open window for the median. Changing it takes a resubmit."""
 
-    # From a state row per distinct value, so a busy window is spread over all tasks.
+    # From a state row per task that read the window, so a busy window is spread over all tasks.
     EXACT = "exact"
     # Within a quarter point of rank, from a small summary.
     APPROXIMATE = "approximate"

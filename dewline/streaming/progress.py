@@ -18,7 +18,7 @@ class Step(NamedTuple):
     """One micro-batch. Times are UTC; ``watermark`` is null until the job has seen an event time.
 
     ``late_records`` counts the records that came after their last window had closed. The groups are
-    those of Spark's state: a window and a name, and for the exact median also a humidity.
+    those of Spark's state: a window and a name, or for the exact median a bundle of its readings.
     """
 
     batch_id: int

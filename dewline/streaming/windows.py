@@ -4,17 +4,12 @@ Spark moves the watermark between micro-batches, so a reading is late only if an
 closed its window.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dewline.operators.aggregation import (
-    DEVICE_FEED,
-    Feed,
-    counts_and_mean,
-    figures_from_totals,
-    humidity_totals,
-)
+from dewline.operators.aggregation import DEVICE_FEED, Feed, counts_and_mean
+from dewline.operators.bundles import bundle_readings, figures_from_bundles, merged_bundle
 from dewline.operators.window_functions import WindowFunction, apply_window_function
 from dewline.sources.stored import BatchTable
 from dewline.streaming.runs import Handler, LateReadings, Run
@@ -37,17 +32,23 @@ def start_exact_figures(
 ) -> StreamingQuery:
     """Store the exact figures of each closed window, however many distinct humidities it has.
 
-    The state has a row of fixed size per distinct humidity, which spreads a busy window over all
-    tasks. These rows are released together, in a micro-batch to which the batch operator is
-    applied.
+    A state row bundles what one task read of a window and key in one micro-batch. That keeps the
+    rows few, and spreads a busy window over all tasks. Its bundles are released together, in a
+    micro-batch to which the batch operator is applied.
     """
 
     def finish(released: DataFrame, batch_id: int) -> None:
         keys = ["window_start", "window_end", feed.key_name]
-        store(figures_from_totals(released, keys), batch_id)
+        store(figures_from_bundles(released, keys), batch_id)
 
-    totals = _by_window(stream, windowing, feed, "humidity").agg(*humidity_totals())
-    return run.for_each_release(with_bounds(totals), finish, late=late)
+    bundled = bundle_readings(feed.readings(stream), feed.key_name, windowing)
+    bundles = (
+        with_watermark(bundled, windowing.delay)
+        .withColumn("_bundle", F.xxhash64(F.current_timestamp(), F.spark_partition_id()))
+        .groupBy(stream_window(windowing), feed.key_name, "_bundle")
+        .agg(*merged_bundle())
+    )
+    return run.for_each_release(with_bounds(bundles), finish, late=late)
 
 
 def approximate_figures() -> list[Column]:
@@ -65,7 +66,8 @@ def start_approximate_figures(
     late: LateReadings | None = None,
 ) -> StreamingQuery:
     """The same with an approximate median, from one small state row per window and key."""
-    figures = _by_window(stream, windowing, feed).agg(*approximate_figures())
+    readings = with_watermark(feed.readings(stream), windowing.delay)
+    figures = readings.groupBy(stream_window(windowing), feed.key_name).agg(*approximate_figures())
     return run.for_each_release(with_bounds(figures), store, late=late)
 
 
@@ -96,8 +98,3 @@ def start_window_function(
         table.append(apply_window_function(readings, function, windowing.length), batch_id)
 
     return run.for_each_release(with_bounds(bundles).select("window_start", "readings"), apply)
-
-
-def _by_window(stream: DataFrame, windowing: Windowing, feed: Feed, *more: str) -> GroupedData:
-    readings = with_watermark(feed.readings(stream), windowing.delay)
-    return readings.groupBy(stream_window(windowing), feed.key_name, *more)
