@@ -6,6 +6,7 @@ the mean or the exact median needs, and bundles of the same group merge into a b
 
 import math
 from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ _BUNDLE = (
     "key STRING, event_time TIMESTAMP_NTZ, readings BIGINT, temperature_values BIGINT, "
     "temperature_sum DOUBLE, humidities ARRAY<DOUBLE>"
 )
+_SPAN = "key STRING, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ"
 # A task bundles about this many readings at a time.
 _CHUNK_ROWS = 500_000
 
@@ -37,17 +39,16 @@ def bundle_readings(readings: DataFrame, key: str, windowing: Windowing) -> Data
     watermark as far as its readings would. Readings without an event time are left out.
     """
     pane_length = math.gcd(windowing.length // MICROSECOND, windowing.step // MICROSECOND)
-    micros = epoch_micros("event_time")
-    in_panes = readings.where(F.isnotnull("event_time")).select(
-        F.col(key).alias("key"),
-        (micros - F.pmod(micros, pane_length)).alias("pane"),
-        "event_time",
-        "temperature",
-        unsigned_zero("humidity").alias("humidity"),
-    )
+    humidity = unsigned_zero("humidity").alias("humidity")
+    in_panes = _in_panes(readings, key, pane_length * MICROSECOND, F.col("temperature"), humidity)
     return in_panes.mapInArrow(_bundles, _BUNDLE).withColumnRenamed("key", key)
 
 
+def time_spans(readings: DataFrame, key: str, length: timedelta) -> DataFrame:
+    """Only ``first_time`` and ``last_time`` of such bundles, for tumbling windows of a length."""
+    return _in_panes(readings, key, length).mapInArrow(_spans, _SPAN).withColumnRenamed("key", key)
+
+
 def merged_bundle() -> list[Column]:
     """The aggregates that make one bundle out of several."""
     humidities = F.flatten(F.collect_list("humidities")).alias("humidities")
@@ -90,6 +91,20 @@ def _as_totals(bundles: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.unionByName(rest.select(*keys, *_TOTALS), allowMissingColumns=True)
 
 
+def _in_panes(readings: DataFrame, key: str, length: timedelta, *values: Column) -> DataFrame:
+    micros = epoch_micros("event_time")
+    pane = micros - F.pmod(micros, length // MICROSECOND)
+    timed = readings.where(F.isnotnull("event_time"))
+    return timed.select(F.col(key).alias("key"), pane.alias("pane"), "event_time", *values)
+
+
+def _spans(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for chunk in _chunks(batches):
+        groups = chunk.group_by(["key", "pane"], use_threads=False)
+        spans = groups.aggregate([("event_time", "min"), ("event_time", "max")])
+        yield from spans.select(["key", "event_time_min", "event_time_max"]).to_batches()
+
+
 def _bundles(batches: Batches) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches):
         groups = chunk.group_by(["key", "pane"], use_threads=False).aggregate(

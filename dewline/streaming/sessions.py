@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dewline.functions.numbers import unsigned_zero
 from dewline.functions.times import HOUR, MICROSECOND, MINUTE, duration, epoch_micros
-from dewline.operators.aggregation import figures_from_totals, humidity_totals
+from dewline.operators.aggregation import figures_from_totals
+from dewline.operators.bundles import time_spans
 from dewline.operators.lookup import Lookup
 from dewline.sources.stored import BatchTable
 from dewline.streaming.runs import Run
@@ -19,18 +20,16 @@ from dewline.windowing import BY_MINUTE
 
 _SPAN = "type_name STRING, session_start TIMESTAMP_NTZ, last_event_time TIMESTAMP_NTZ"
 _SESSIONS = f"{_SPAN}, readings BIGINT, avg_temperature DOUBLE, median_humidity DOUBLE"
-_STRANDS = (
-    f"{_SPAN}, is_session BOOLEAN, humidity DOUBLE, "
-    "readings BIGINT, temperature_values BIGINT, temperature_sum DOUBLE"
-)
+# A row is either a reading or the span of a session that has closed.
+_LOG = f"{_SPAN}, event_time TIMESTAMP_NTZ, temperature DOUBLE, humidity DOUBLE"
 
 
 class ActivitySessions:
     """Stores the figures of each spell in which a name's readings are at most ``gap`` apart.
 
-    Every reading joins two session windows: that of its name, and a strand that only has the name's
-    readings of the same humidity. Both are state rows of a fixed size. A strand lies within one
-    session and closes no later, so it waits in a table until that session's figures are due.
+    The state has one small row per open session, which only tells when it closes. A session need
+    never end, so its readings are led around the state, unsorted and unshuffled, and wait in a
+    table until its figures are due.
     """
 
     def __init__(
@@ -41,43 +40,51 @@ class ActivitySessions:
         delay: timedelta = BY_MINUTE.delay,
     ) -> None:
         self.table = BatchTable(spark, f"{folder}/table", _SESSIONS)
-        self._closed = BatchTable(spark, f"{folder}/strands", _STRANDS)
+        self._log = BatchTable(spark, f"{folder}/log", _LOG)
         self._gap = gap
         self._delay = delay
 
     def start(self, named: DataFrame, run: Run) -> StreamingQuery:
         """Start or resume forming sessions."""
         run.claim(self.table.spark, self.table.path)
+        # No pause fits into a span shorter than the gap, so only its two ends need to be sorted.
+        spans = time_spans(named, "type_name", self._gap)
+        ends = F.explode(F.array_distinct(F.array("first_time", "last_time")))
         closed = (
-            with_watermark(named, self._delay)
-            .withColumn("is_session", F.explode(F.lit([True, False])))
-            .withColumn("humidity", F.when(~F.col("is_session"), unsigned_zero("humidity")))
-            .groupBy(
-                "type_name",
-                "is_session",
-                "humidity",
-                F.session_window("event_instant", duration(self._gap)),
-            )
-            .agg(*_bounds("event_time", "event_time"), *humidity_totals())
+            with_watermark(spans.withColumn("event_time", ends), self._delay)
+            .groupBy("type_name", F.session_window("event_instant", duration(self._gap)))
+            .agg(*_bounds("first_time", "last_time"))
+            .drop("session_window")
         )
-        stored = closed.select(self._closed.fields.names)
-        return run.for_each_release(stored, partial(self._add, run))
-
-    def _add(self, run: Run, closed: DataFrame, batch_id: int) -> None:
-        self._closed.append(closed, batch_id, run.watermark_millis(closed.sparkSession, batch_id))
-        sessions = closed.where("is_session")
-        earliest = sessions.agg(F.unix_millis(stream_instant(F.min("session_start")))).first()[0]
-        if earliest is None:
+        humidity = unsigned_zero("humidity").alias("humidity")
+        readings = named.select("type_name", "event_time", "temperature", humidity)
+        both = closed.unionByName(readings, allowMissingColumns=True)
+        return run.for_each_batch(both, partial(self._add, run))
+
+    def _add(self, run: Run, both: DataFrame, batch_id: int) -> None:
+        watermark = run.watermark_millis(both.sparkSession, batch_id)
+        is_session = F.isnotnull("session_start")
+        is_on_time = stream_instant("event_time") > F.timestamp_micros(
+            F.lit(1000 * watermark - self._gap // MICROSECOND)
+        )
+        self._log.append(both.where(is_session | is_on_time), batch_id, watermark)
+        sessions = self._log.read_batches(batch_id, batch_id).where(is_session)
+        start = stream_instant(F.min("session_start") - self._delay)
+        reached = sessions.agg(F.unix_millis(start)).first()[0]
+        if reached is None:
             return
-        # No strand of these sessions can have closed before the watermark reached their start.
+        # Any reading of these sessions took the next micro-batch's watermark at least that far.
         first = batch_id
-        while first > 0 and (self._closed.note(first - 1) or earliest) >= earliest:
+        while first > 0 and self._log.note(first) >= reached:
             first -= 1
-        strands = _strands_of(sessions, self._closed.read_batches(first, batch_id - 1), closed)
-        figures = figures_from_totals(
-            strands, ["type_name", "opens"], *_bounds("session_start", "last_event_time")
+        totals = _readings_of(sessions, self._log.read_batches(first, batch_id - 1)).withColumns(
+            {
+                "readings": F.lit(1),
+                "temperature_values": F.isnotnull("temperature").cast("long"),
+                "temperature_sum": F.col("temperature"),
+            }
         )
-        self.table.append(figures, batch_id)
+        self.table.append(figures_from_totals(totals, ["type_name", "opens"], *_bounds()), batch_id)
 
 
 def approximate_sessions(
@@ -87,14 +94,14 @@ def approximate_sessions(
     return (
         with_watermark(named, delay)
         .groupBy("type_name", F.session_window("event_instant", duration(gap)))
-        .agg(*_bounds("event_time", "event_time"), *approximate_figures())
+        .agg(*_bounds(), *approximate_figures())
         .drop("session_window", "temperature_values", "humidity_values")
     )
 
 
-def _strands_of(sessions: DataFrame, earlier: DataFrame, closed: DataFrame) -> DataFrame:
-    """The strands of the closing sessions, each with the time at which its session ``opens``."""
-    published = earlier.where("is_session").groupBy("type_name")
+def _readings_of(sessions: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The readings of the closing sessions, each with the time at which its session ``opens``."""
+    published = earlier.where(F.isnotnull("session_start")).groupBy("type_name")
     published = published.agg(F.max("last_event_time").alias("published_until"))
     by_hour = sessions.join(published, "type_name", "left").select(
         "type_name",
@@ -103,16 +110,16 @@ def _strands_of(sessions: DataFrame, earlier: DataFrame, closed: DataFrame) -> D
         F.col("last_event_time").alias("ends"),
         "published_until",
     )
-    strands = earlier.unionByName(closed).where("NOT is_session")
+    readings = earlier.select("type_name", "event_time", "temperature", "humidity")
     near = Lookup.of(by_hour, "type_name", "hour").join(
-        strands.withColumn("hour", _hour("last_event_time")), "inner"
+        readings.withColumn("hour", _hour("event_time")), "inner"
     )
-    # Late readings can stretch a session back over one that is published, whose strands are spent.
-    is_spent = F.coalesce(F.col("last_event_time") <= F.col("published_until"), F.lit(False))
-    return near.where(F.col("last_event_time").between(F.col("opens"), F.col("ends")) & ~is_spent)
+    # Late readings can stretch a session back over one that is published, whose readings are spent.
+    is_spent = F.coalesce(F.col("event_time") <= F.col("published_until"), F.lit(False))
+    return near.where(F.col("event_time").between(F.col("opens"), F.col("ends")) & ~is_spent)
 
 
-def _bounds(start: str, last: str) -> list[Column]:
+def _bounds(start: str = "event_time", last: str = "event_time") -> list[Column]:
     return [F.min(start).alias("session_start"), F.max(last).alias("last_event_time")]
 
 

@@ -7,12 +7,14 @@ from statistics import mean, median
 import pytest
 
 from dewline.functions.times import MINUTE
+from dewline.operators.bundles import time_spans
 from dewline.session import settings_in
 from dewline.sources.tables import stream_parquet
 from dewline.streaming.runs import Run
+from dewline.streaming.sessions import ActivitySessions
 from dewline.streaming.windows import start_exact_figures
 from dewline.windowing import Windowing
-from tests.rows import at, deliver, tuples
+from tests.rows import at, deliver, frame, tuples
 
 NAMED = "type_name STRING, event_time TIMESTAMP_NTZ, temperature DOUBLE, humidity DOUBLE"
 FIGURES = ("type_name", "readings", "avg_temperature", "median_humidity")
@@ -86,3 +88,30 @@ def test_small_and_large_windows_equal_a_loop_at_an_uneven_slide(spark, tmp_path
         (*key, len(group), *map(figure, (mean, median), zip(*group)))
         for key, group in sorted(groups.items())
     ]
+
+
+def test_a_session_has_one_state_row_whatever_its_humidities(spark, tmp_path):
+    sessions = ActivitySessions(spark, str(tmp_path))
+    query = sessions.start(*stream_with(spark, tmp_path, [*BUSY_MINUTE, NEXT_DAY]))
+    assert most_state_rows(query) == 2
+    assert tuples(sessions.table.read(), *FIGURES) == [("Cellar", 1001, 2.0, 5.0)]
+
+
+def test_a_session_takes_readings_of_all_deliveries_except_the_late_ones(spark, tmp_path):
+    sessions = ActivitySessions(spark, str(tmp_path))
+    for rows in (
+        [("Cellar", at(400), 1.0, 10.0)],
+        [("Cellar", at(605), None, 20.0), ("Cellar", None, 9.0, 90.0)],
+        [("Cellar", at(300), 9.0, 90.0), ("Cellar", at(300.001), 3.0, None)],
+        [NEXT_DAY],
+    ):
+        sessions.start(*stream_with(spark, tmp_path, rows)).awaitTermination()
+    assert tuples(sessions.table.read()) == [("Cellar", at(300.001), at(605), 3, 2.0, 15.0)]
+
+
+def test_a_busy_stretch_is_reduced_to_its_ends_before_sessions_are_formed(spark):
+    readings = frame(spark, NAMED, [*BUSY_MINUTE, NEXT_DAY, ("Roof", None, 1.0, 1.0)]).coalesce(1)
+    assert tuples(time_spans(readings, "type_name", 5 * MINUTE)) == [
+        ("Cellar", at(), at(50)),
+        ("Roof", at(days=1), at(days=1)),
+    ]
