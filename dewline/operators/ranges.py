@@ -3,20 +3,22 @@
 If a key holds more than one task's share of a table, the table's sort order is cut into ranges with
 about the same number of rows. A running aggregate is then a window inside each range, plus one
 value that is carried across each cut. The cuts come from a sample, so a hot key or a busy moment
-spans many ranges; they steer the balance, never the result.
+spans many ranges; they steer the balance, never the result. The number of tasks grows with the
+table, so a task's share does not.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dewline.functions import ColumnOrName, as_column
 from dewline.operators.lookup import total_bytes
-from dewline.session import BROADCAST_BYTES, UNCUT_ROWS
+from dewline.session import BROADCAST_BYTES, TASK_ROWS, UNCUT_ROWS
 from dewline.sources.files import materialize
 
 RANGES_PER_PARTITION = 8
@@ -56,14 +58,15 @@ def with_running(
     Keys and order together must identify a row. ``rows`` is read several times.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size, largest_key = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    per_key = rows.groupBy(*keys).count()
+    size, largest_key = per_key.agg(F.zeroifnull(F.sum("count")), F.max("count")).first()
+    partitions = max(_shuffle_partitions(spark), _needed_tasks(spark, size))
     if not size or largest_key <= max(UNCUT_ROWS.of(spark), size / partitions):
         uncut = {
             name: running.combine(_within(running, keys, order), F.lit(None))
             for name, running in columns.items()
         }
-        return rows.withColumns(uncut)
+        return in_bounded_tasks(rows, size, keys).withColumns(uncut)
 
     place = F.struct(*keys, *order)
     max_cuts = min(RANGES_PER_PARTITION * partitions, MAX_RANGES) - 1
@@ -76,13 +79,28 @@ def with_running(
     )
     carried = F.broadcast(_carried(numbered, columns, keys, cuts))  # at most two rows per cut
     return (
-        numbered.withColumns(near)
+        in_bounded_tasks(numbered, size, ["_range", *keys])
+        .withColumns(near)
         .withColumn("_part", F.struct(*keys, "_range"))
         .join(carried, "_part", "left")
         .select(*rows.columns, *whole)
     )
 
 
+def in_bounded_tasks(rows: DataFrame, size: int, keys: Sequence[str]) -> DataFrame:
+    """Deal ``size`` rows out by ``keys``, if the session's shuffle partitions are too few."""
+    tasks = _needed_tasks(rows.sparkSession, size)
+    is_large = tasks > _shuffle_partitions(rows.sparkSession)
+    return rows.repartition(tasks, *keys) if is_large else rows
+
+
+def sorted_by_position(rows: DataFrame, size: int, name: str) -> DataFrame:
+    """Sort rows by a column that counts from 1 to ``size``, which tells each one's task."""
+    spark = rows.sparkSession
+    task = F.floor((F.col(name) - 1) / TASK_ROWS.of(spark)).cast("int")
+    return rows.repartitionById(_needed_tasks(spark, size), task).sortWithinPartitions(name)
+
+
 def join_as_of(
     rows: DataFrame, histories: Mapping[str, DataFrame], key: str, time: str, row_id: str
 ) -> DataFrame:
@@ -107,6 +125,14 @@ def join_as_of(
     return _join_in_timeline(rows, large, key, time, row_id) if large else rows
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _needed_tasks(spark: SparkSession, size: int) -> int:
+    return max(1, math.ceil(size / TASK_ROWS.of(spark)))
+
+
 def _join_by_bisection(
     rows: DataFrame, name: str, versions: DataFrame, key: str, time: str, most: int
 ) -> DataFrame:

@@ -35,6 +35,8 @@ class Limit(NamedTuple):
 BROADCAST_BYTES = Limit("spark.dewline.broadcastBytes", 64 * 1024 * 1024)
 # A key with at most this many rows is never cut into ranges for a running aggregate.
 UNCUT_ROWS = Limit("spark.dewline.uncutRows", 10_000)
+# Where shuffle partitions would be larger than this, rows are put in order by more tasks.
+TASK_ROWS = Limit("spark.dewline.taskRows", 500_000)
 # A window with more humidities is never gathered into one array for its median.
 SORTED_VALUES = Limit("spark.dewline.sortedValues", 100_000)
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.functions.times import SECOND
-from dewline.operators.ranges import position, with_running
-from dewline.sources.files import work_folder
+from dewline.operators.ranges import in_bounded_tasks, position, sorted_by_position, with_running
+from dewline.sources.files import cached, work_folder
 from dewline.sources.topics import Topic
 from dewline.streaming.runs import Run
 
@@ -31,10 +31,14 @@ def follow_topic(
 
     def hand_over(records: DataFrame, _batch_id: int) -> None:
         nonlocal shown
-        numbered = with_running(records, {"shown_position": position()}, _LOG_ORDER)
-        numbered = numbered.withColumn("shown_position", F.col("shown_position") + shown)
-        receive(numbered.orderBy("shown_position"))
-        shown += records.count()
+        size = records.count()
+        if not size:
+            return
+        with cached(in_bounded_tasks(records, size, _LOG_ORDER)) as held:
+            numbered = with_running(held, {"shown_position": position()}, _LOG_ORDER)
+            in_order = sorted_by_position(numbered, size, "shown_position")
+            receive(in_order.withColumn("shown_position", F.col("shown_position") + shown))
+        shown += size
 
     run = Run(work_folder(spark, "follower"), interval)
-    return run.for_each_release(topic.read_stream(spark), hand_over)
+    return run.for_each_batch(topic.read_stream(spark), hand_over)

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from dewline.operators.ranges import join_as_of, max_before, min_after, position, with_running
@@ -38,6 +39,18 @@ def test_a_single_key_is_shared_among_all_tasks(spark, large_scale):
         assert max(size for _, size in per_task.collect()) < 20_000 / 3
 
 
+@pytest.mark.parametrize("keys", [1, 2000])
+def test_a_large_table_gets_more_tasks_than_the_session_has_partitions(spark, keys):
+    rows = spark.range(20_000).withColumn("key", F.col("id") % keys)
+    with settings_in(spark, {"spark.sql.shuffle.partitions": "2", "spark.dewline.taskRows": "500"}):
+        numbered = with_running(rows, {"place": position()}, keys=["key"], order=["id"])
+        is_right = F.col("place") == F.floor(F.col("id") / keys) + 1
+        per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(is_right))
+        sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 20_000
+    assert max(sizes) < 1500
+
+
 def test_the_cuts_of_a_large_cluster_can_be_planned(spark, data_root, large_scale):
     readings = read_table(spark, str(data_root / "sf0.001"), "iot_readings").select("reading_id")
     with settings_in(spark, {"spark.sql.shuffle.partitions": "10000"}):

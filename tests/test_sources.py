@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from dewline import schemas
+from dewline.session import settings_in
 from dewline.sources import files, stored
 from dewline.sources.dimensions import CatalogDimension, JdbcDimension, StoredDimension
 from dewline.sources.stored import BatchTable, VersionedTable
 from dewline.sources.topics import FolderTopic, KafkaTopic, from_kafka, headers, to_kafka
 from dewline.streaming.follow import follow_topic
-from tests.rows import at, frame, tuples
+from tests.rows import at, deliver, frame, tuples
 
 PAIRS = "id INT, text STRING"
 KEYED = "record_key STRING, record_value STRING"
@@ -71,6 +73,21 @@ def test_a_follower_waits_on_an_empty_topic_and_then_sees_each_new_record(spark,
     assert shown == [[(1, "b"), (2, None)], [(3, "a")]]
 
 
+def test_a_long_backlog_is_handed_over_in_order_and_in_tasks_of_bounded_size(spark, tmp_path):
+    def receive(records):
+        shown.extend(records.select("record_offset", "shown_position", task).toLocalIterator())
+
+    shown, task = [], F.spark_partition_id()
+    deliver(tmp_path, schemas.RECORDS, [(n * n, at(), None, "") for n in range(12_000, 0, -1)])
+    with settings_in(spark, {"spark.dewline.taskRows": "1000"}):
+        follower = follow_topic(spark, FolderTopic(str(tmp_path)), receive)
+    try:
+        follower.processAllAvailable()
+    finally:
+        follower.stop()
+    assert shown == [(n * n, n, (n - 1) // 1000) for n in range(1, 12_001)]
+
+
 def test_a_database_dimension_passes_credentials_on_and_reads_ids_and_names_only(spark):
     source = JdbcDimension("jdbc:postgresql://db.invalid/fleet", options={"password": "made-up"})
     table = frame(spark, "ID INT, TYPE_NAME STRING, NOTES STRING", [(1, "Cellar", "")])
