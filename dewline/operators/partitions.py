@@ -3,11 +3,12 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from dewline.functions.times import epoch_micros
 from dewline.operators.events import parse_events
-from dewline.operators.ranges import max_before, position, with_running
+from dewline.operators.ranges import Extent, max_before, position, with_running
 from dewline.sources.files import stage
 from dewline.windowing import BY_MINUTE, Windowing
 
@@ -18,24 +19,40 @@ class ArrivalOrderError(ValueError):
     """The records do not tell in which order they arrived."""
 
 
-def require_single_log(records: DataFrame) -> None:
-    """Refuse records whose offsets give no order: some are missing, or they count per partition."""
-    unplaced, lowest, highest = records.agg(
-        F.count_if(F.isnull("record_offset")), F.min("topic_partition"), F.max("topic_partition")
+def require_single_log(records: DataFrame) -> Extent:
+    """Refuse records whose offsets give no order: some are missing, or they count per partition.
+
+    Returns the extent of the offsets, which the same pass measures.
+    """
+    offset = F.col("record_offset")
+    unplaced, lowest, highest, *extent = records.agg(
+        F.count_if(F.isnull(offset)),
+        F.min("topic_partition"),
+        F.max("topic_partition"),
+        F.count("*"),
+        F.min(offset),
+        F.max(offset),
     ).first()
     if unplaced:
         raise ArrivalOrderError(f"{unplaced} records have no offset")
     if lowest != highest:
         raise ArrivalOrderError("the topic has several partitions; use replay_partitions")
+    return Extent(offset, *extent)
 
 
-def partition_by_key(records: DataFrame, partitions: int) -> DataFrame:
-    """Deal one log into partitions by the CRC-32 of the keys, and number each from 0."""
+def partition_by_key(
+    records: DataFrame, partitions: int, offsets: Extent | None = None
+) -> DataFrame:
+    """Deal one log into partitions by the CRC-32 of the keys, and number each from 0.
+
+    The ``offsets`` that ``require_single_log`` returns spare two passes over the records.
+    """
     if partitions < 1:
         raise ValueError("a topic needs at least one partition")
     checksum = F.crc32(F.coalesce("record_key", F.lit("")))
     dealt = records.withColumn("topic_partition", (checksum % partitions).cast("int"))
-    numbered = with_running(dealt, {"place": position()}, ["record_offset"], ["topic_partition"])
+    extent = offsets._replace(most_keys=partitions) if offsets else None
+    numbered = with_running(dealt, {"place": position()}, ["record_offset"], _PLACE[:1], extent)
     return numbered.withColumn("partition_offset", F.col("place") - 1).drop("place")
 
 
@@ -47,18 +64,13 @@ def replay_partitions(
     A record arrives no earlier than those before it in its partition. The watermark is null until
     every partition has sent an event time.
     """
-    _require_places(records, partitions)
-    parsed = parse_events(records, ["event_time"])
-    timed = stage(parsed.select(*_PLACE, "record_offset", "appended_at", "event_time"), "timed")
-    queued = with_running(timed, {"ahead": max_before("appended_at")}, _PLACE[1:], _PLACE[:1])
-    arrived = stage(queued.withColumn("arrival", F.greatest("ahead", "appended_at")), "arrived")
-
+    arrived, arrivals = _with_arrival(records, partitions)
     newest = {
         f"newest_{number}": max_before(F.when(F.col(_PLACE[0]) == number, F.col("event_time")))
         for number in range(partitions)
     }
     slowest = F.when(reduce(and_, map(F.isnotnull, newest)), F.array_min(F.array(*newest)))
-    judged = with_running(arrived, newest, ["arrival", *_PLACE])
+    judged = with_running(arrived, newest, ["arrival", *_PLACE], extent=arrivals)
     judged = judged.withColumn("watermark_time", slowest - windowing.delay)
     outcome = (
         F.when(F.isnull("event_time"), "skipped")
@@ -68,12 +80,54 @@ def replay_partitions(
     return judged.select(*_PLACE, "record_offset", "watermark_time", outcome.alias("outcome"))
 
 
-def _require_places(records: DataFrame, partitions: int) -> None:
+def _with_arrival(records: DataFrame, partitions: int) -> tuple[DataFrame, Extent]:
+    """The checked records with their ``event_time`` and ``arrival``, and the arrivals' extent."""
+    offset = F.col("partition_offset")
+    parsed = parse_events(records, ["event_time"])
+    timed, seen = _stage_and_measure(
+        parsed.select(*_PLACE, "record_offset", "appended_at", "event_time"),
+        "timed",
+        size=F.count("*"),
+        unplaced=F.count_if(_is_unplaced(partitions)),
+        first=F.min(offset),
+        last=F.max(offset),
+        earliest=epoch_micros(F.min("appended_at")),
+        latest=epoch_micros(F.max("appended_at")),
+    )
+    _require_places(timed, partitions, seen["unplaced"])
+
+    offsets = Extent(offset, seen["size"], seen["first"], seen["last"], partitions)
+    before = {"ahead": max_before("appended_at"), "previous": max_before(offset)}
+    queued = with_running(timed, before, _PLACE[1:], _PLACE[:1], offsets)
+    arrival = F.greatest("ahead", "appended_at").alias("arrival")
+    is_repeated = (F.col("previous") == offset).alias("is_repeated")
+    arrived, ordered = _stage_and_measure(
+        queued.select(*_PLACE, "record_offset", "event_time", arrival, is_repeated),
+        "arrived",
+        repeated=F.count_if("is_repeated"),
+    )
+    _require_places(timed, partitions, ordered["repeated"])
+    return arrived, Extent(epoch_micros("arrival"), seen["size"], seen["earliest"], seen["latest"])
+
+
+def _stage_and_measure(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
+    """Stage the rows, and take some aggregates of them in the same pass."""
+    seen = Observation()
+    observed = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
+    return stage(observed, label), seen.get
+
+
+def _is_unplaced(partitions: int) -> Column:
     is_place = F.col(_PLACE[0]).between(0, partitions - 1) & F.isnotnull(_PLACE[1])
-    places = records.groupBy(*_PLACE).count()
-    fault = places.where(~F.equal_null(is_place, F.lit(True)) | (F.col("count") > 1)).first()
-    if fault:
-        partition, offset, count = fault
+    return ~F.equal_null(is_place, F.lit(True))
+
+
+def _require_places(records: DataFrame, partitions: int, misplaced: int) -> None:
+    """Fail if any records were found ``misplaced``. Only then are they read, to name a place."""
+    if misplaced:
+        places = records.groupBy(*_PLACE).count()
+        faults = places.where(_is_unplaced(partitions) | (F.col("count") > 1))
+        partition, offset, count = faults.first()
         raise ArrivalOrderError(
             f"each record needs a place of its own in one of {partitions} partitions, "
             f"but {count} have partition {partition} and offset {offset}"

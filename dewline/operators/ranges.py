@@ -5,6 +5,9 @@ about the same number of rows. A running aggregate is then a window inside each
 value that is carried across each cut. The cuts come from a sample, so a hot key or a busy moment
 spans many ranges; they steer the balance, never the result. The number of tasks grows with the
 table, so a task's share does not.
+
+A caller that knows the table's ``Extent`` spares the count and, unless the rows crowd together, the
+sample and the search for each row's range: ranges of equal width then take a division.
 """
 
 import math
@@ -24,6 +27,8 @@ from dewline.sources.files import materialize
 RANGES_PER_PARTITION = 8
 MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 16
+# Ranges of equal width are this many times as fine as sampled ones, to allow for uneven traffic.
+EVEN_RANGES_PER_RANGE = 4
 
 
 class Running(NamedTuple):
@@ -35,6 +40,19 @@ class Running(NamedTuple):
     direction: Callable[[str], Column] = F.asc
 
 
+class Extent(NamedTuple):
+    """A table's rows and keys, and the bounds of a whole number that never falls along its order.
+
+    The figures steer the balance, never the result.
+    """
+
+    along: Column
+    size: int
+    low: int | None
+    high: int | None
+    most_keys: int = 1
+
+
 def max_before(value: ColumnOrName) -> Running:
     """The greatest value among the earlier rows."""
     return Running(as_column(value), F.max, F.greatest)
@@ -51,15 +69,23 @@ def position() -> Running:
 
 
 def with_running(
-    rows: DataFrame, columns: Mapping[str, Running], order: Sequence[str], keys: Sequence[str] = ()
+    rows: DataFrame,
+    columns: Mapping[str, Running],
+    order: Sequence[str],
+    keys: Sequence[str] = (),
+    extent: Extent | None = None,
 ) -> DataFrame:
     """Add running aggregates per ``keys`` in the given ``order``, in which nulls come first.
 
-    Keys and order together must identify a row. ``rows`` is read several times.
+    Keys and order together must identify a row. ``rows`` is read up to four times, or twice if
+    they are spread over a given ``extent``.
     """
     spark = rows.sparkSession
-    per_key = rows.groupBy(*keys).count()
-    size, largest_key = per_key.agg(F.zeroifnull(F.sum("count")), F.max("count")).first()
+    if extent:
+        size = largest_key = extent.size
+    else:
+        per_key = rows.groupBy(*keys).count()
+        size, largest_key = per_key.agg(F.zeroifnull(F.sum("count")), F.max("count")).first()
     partitions = max(_shuffle_partitions(spark), _needed_tasks(spark, size))
     if not size or largest_key <= max(UNCUT_ROWS.of(spark), size / partitions):
         uncut = {
@@ -68,21 +94,19 @@ def with_running(
         }
         return in_bounded_tasks(rows, size, keys).withColumns(uncut)
 
-    place = F.struct(*keys, *order)
-    max_cuts = min(RANGES_PER_PARTITION * partitions, MAX_RANGES) - 1
-    cuts = _cuts(rows.select(place.alias("place")), size, max_cuts)
-    numbered = _with_range(rows, place, cuts, max_cuts)
+    ranges = min(RANGES_PER_PARTITION * partitions, MAX_RANGES)
+    even = _even_ranges(rows, columns, keys, extent, ranges) if extent else None
+    numbered, carried = even or _sampled_ranges(rows, columns, keys, order, size, ranges)
     near = {name: _within(running, ["_range", *keys], order) for name, running in columns.items()}
     whole = (
         running.combine(F.col(name), F.col("_far")[name]).alias(name)
         for name, running in columns.items()
     )
-    carried = F.broadcast(_carried(numbered, columns, keys, cuts))  # at most two rows per cut
     return (
         in_bounded_tasks(numbered, size, ["_range", *keys])
         .withColumns(near)
         .withColumn("_part", F.struct(*keys, "_range"))
-        .join(carried, "_part", "left")
+        .join(F.broadcast(carried), "_part", "left")  # about twice MAX_RANGES rows at most
         .select(*rows.columns, *whole)
     )
 
@@ -169,6 +193,48 @@ def _sorted(running: Running, keys: Sequence[str], order: Sequence[str]) -> Wind
     return Window.partitionBy(*keys).orderBy(*map(running.direction, order))
 
 
+def _even_ranges(
+    rows: DataFrame,
+    columns: Mapping[str, Running],
+    keys: Sequence[str],
+    extent: Extent,
+    ranges: int,
+) -> tuple[DataFrame, DataFrame] | None:
+    """Like ``_sampled_ranges``, but of equal width; None if one would outgrow the sampled ones."""
+    if extent.low is None:
+        return None
+    count = min(EVEN_RANGES_PER_RANGE * ranges, math.ceil(2 * MAX_RANGES / extent.most_keys))
+    width = (extent.high - extent.low) // count + 1
+    numbered = rows.withColumn("_range", F.call_function("div", extent.along, F.lit(width)))
+    own = (running.aggregate(running.value).alias(name) for name, running in columns.items())
+    totals = materialize(numbered.groupBy(*keys, "_range").agg(F.count("*").alias("_rows"), *own))
+    # By chance, the largest of the sampled ranges has about twice the rows of their mean.
+    most_rows = max(UNCUT_ROWS.of(rows.sparkSession), 2 * extent.size / ranges)
+    if not totals.where(F.col("_rows") > most_rows).isEmpty():
+        return None
+    far = (
+        _within(running._replace(value=F.col(name)), keys, ["_range"]).alias(name)
+        for name, running in columns.items()
+    )
+    part = F.struct(*keys, "_range").alias("_part")
+    return numbered, totals.select(part, F.struct(*far).alias("_far"))
+
+
+def _sampled_ranges(
+    rows: DataFrame,
+    columns: Mapping[str, Running],
+    keys: Sequence[str],
+    order: Sequence[str],
+    size: int,
+    ranges: int,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``_range``, and what is carried into each range from the others."""
+    place = F.struct(*keys, *order)
+    cuts = _cuts(rows.select(place.alias("place")), size, ranges - 1)
+    numbered = _with_range(rows, place, cuts, ranges - 1)
+    return numbered, _carried(numbered, columns, keys, cuts)
+
+
 def _cuts(places: DataFrame, size: int, max_cuts: int) -> DataFrame:
     """One row with the array ``cuts``: evenly spaced places from a sample of bounded size."""
     sample = places.sample(min(1.0, SAMPLES_PER_RANGE * max_cuts / size), seed=0)

@@ -41,8 +41,8 @@ def replay_partitioned_topic(
     columns = f"topic_partition INT, partition_offset BIGINT, {RECORDS}"
     copy = VersionedTable(spark, folder or work_folder(spark, "partitioned-topic"), columns)
     records = input_topic(data_dir).read(spark)
-    require_single_log(records)
-    copy.replace(partition_by_key(records, partitions))
+    offsets = require_single_log(records)
+    copy.replace(partition_by_key(records, partitions, offsets))
     return replay_partitions(copy.read(), partitions)
 
 

@@ -3,7 +3,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from dewline.operators.ranges import join_as_of, max_before, min_after, position, with_running
+from dewline.operators.ranges import (
+    Extent,
+    join_as_of,
+    max_before,
+    min_after,
+    position,
+    with_running,
+)
 from dewline.session import settings_in
 from dewline.sources.tables import read_table
 from tests.rows import frame, tuples
@@ -30,6 +37,24 @@ def test_running_aggregates_equal_a_loop_over_each_key(spark, any_scale):
     columns = {"greatest": max_before("x"), "least": min_after("x"), "place": position()}
     assert tuples(with_running(shuffled, columns, keys=["key"], order=["step"])) == expected
 
+    extent = Extent(F.col("step"), len(rows), steps[1], steps[-1], len(set(KEYS)))
+    assert tuples(with_running(shuffled, columns, ["step"], ["key"], extent)) == expected
+
+
+@pytest.mark.parametrize(("last", "is_sampled"), [(19_999, False), (2**63 - 1, True)])
+def test_an_extent_is_sampled_only_if_rows_crowd(spark, large_scale, capsys, last, is_sampled):
+    rows = spark.range(19_999).union(frame(spark, "id BIGINT", [(last,)]))
+    extent = Extent(F.col("id"), 20_000, 0, last)
+    with settings_in(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = with_running(rows, {"place": position()}, ["id"], extent=extent)
+        is_right = F.col("place") == F.least("id", F.lit(19_999)) + 1
+        per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(is_right))
+        sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 20_000
+    assert max(sizes) < 20_000 / 3
+    numbered.explain()
+    assert ("Subquery" in capsys.readouterr().out) == is_sampled
+
 
 def test_a_single_key_is_shared_among_all_tasks(spark, large_scale):
     rows = spark.range(20_000).select(F.lit("hot").alias("key"), (F.col("id") ** 3).alias("step"))

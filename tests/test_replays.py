@@ -1,12 +1,17 @@
 """Replaying and redriving topics. The misspelled records are made up for the tests."""
 
+import random
+import zlib
+from datetime import datetime, timedelta
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from dewline import schemas
 from dewline.operators.partitions import ArrivalOrderError, replay_partitions, require_single_log
-from dewline.plans.lateness import replay_minute_aggregates_in_order
+from dewline.plans.lateness import replay_minute_aggregates_in_order, replay_partitioned_topic
 from dewline.plans.topics import publish_sensor_samples
 from dewline.quarantine import Quarantine
 from dewline.sources.stored import VersionedTable
@@ -57,6 +62,64 @@ def test_a_missing_or_shared_place_is_refused(spark, places):
         replay_partitions(frame(spark, PARTITIONED, rows), partitions=2)
 
 
+@pytest.mark.usefixtures("any_scale")
+def test_a_place_that_is_shared_within_a_long_partition_is_named(spark):
+    rows = [(1, offset, 0, at(), None, None) for offset in [700, *range(2000), 700]]
+    with pytest.raises(ArrivalOrderError, match="3 have partition 1 and offset 700"):
+        replay_partitions(frame(spark, PARTITIONED, rows), partitions=2)
+
+
+def test_an_empty_topic_has_an_empty_replay(spark, tmp_path):
+    data_dir = odd_fleet.write(tmp_path, {"event_records": []})
+    assert replay_partitioned_topic(spark, data_dir).isEmpty()
+    assert replay_partitions(frame(spark, PARTITIONED, []), partitions=2).isEmpty()
+
+
+@pytest.mark.usefixtures("large_scale")
+@pytest.mark.parametrize("clock", ["steady", "leaping", "missing"])
+def test_a_partitioned_replay_of_odd_records_equals_a_loop(spark, tmp_path, clock):
+    chance, records, logs = random.Random(7), [], [[], [], [], []]
+    for offset in range(-300, 900):
+        key = chance.choice(["1"] * 5 + ["2", "3", "4", "5", "6", "7", "", None])
+        time = chance.choice([at(offset - chance.randrange(120))] * 9 + [None])
+        appended = at(days=999) if clock == "leaping" and offset == 0 else at(offset // 7 * 7)
+        if clock == "missing" or offset < -290 or offset % 50 == 1:
+            appended = None
+        for _ in range(chance.choice([1, 1, 1, 2])):
+            records.append((offset, appended, key, time and event(1, time)))
+            log = logs[zlib.crc32((key or "").encode()) % 4]
+            arrival = max(log[-1][0] if log else datetime.min, appended or datetime.min)
+            log.append((arrival, len(log), offset, time))
+
+    expected, newest = [], [None] * 4
+    queue = [(arrival, number, *rest) for number, log in enumerate(logs) for arrival, *rest in log]
+    for _, number, place, offset, time in sorted(queue):
+        watermark = min(newest) - timedelta(seconds=5) if all(newest) else None
+        outcome = "skipped"
+        if time:
+            end = time.replace(second=0) + timedelta(minutes=1)
+            outcome = "late" if watermark and end <= watermark else "on_time"
+            newest[number] = max(time, newest[number] or time)
+        expected.append((number, place, offset, watermark, outcome))
+
+    data_dir = odd_fleet.write(tmp_path, {"event_records": records})
+    assert tuples(replay_partitioned_topic(spark, data_dir)) == sorted(expected)
+
+
+@pytest.mark.usefixtures("large_scale")
+def test_a_partitioned_replay_takes_eight_passes_even_if_one_key_has_all_records(spark, tmp_path):
+    def counting_parquet(*args, **options):
+        return parquet(*args, **options).where(count_row())
+
+    parquet, rows_read = DataFrameReader.parquet, spark.sparkContext.accumulator(0)
+    count_row = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    records = [(n, at(n), "hot", event(1, at(n))) for n in range(5000)]
+    data_dir = odd_fleet.write(tmp_path, {"event_records": records})
+    with mock.patch.object(DataFrameReader, "parquet", counting_parquet):
+        assert len(tuples(replay_partitioned_topic(spark, data_dir))) == 5000
+    assert rows_read.value == 8 * 5000
+
+
 def test_only_respelled_times_are_resent_and_only_once(spark, tmp_path):
     cases = {
         '{"event_time": "2025-03-30T00:00:01.123999999Z"}': at(1.123),
