Shuffle the texts once in stream_follow_topics

Symptom: stream_follow_topics went over each micro-batch six times and shuffled every text twice to number and order it.
Evidence: the follower cached whole records, then counted, sampled, totalled and read that cache, and sorted the numbered records again for the receiver.
Fix: cache only the offsets and number their counts per block, so that each record knows its task before its one shuffle; offsets that crowd into a block are still numbered one by one.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 714 -> 648 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 17.57 -> 5.14 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2375 -> 2140 s, shuffle 13.76 -> 13.81 GB, spill 0.00 -> 0.00 GB, read 95.14 -> 30.62 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 644 -> 662 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 17.57 -> 5.13 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -43,13 +43,13 @@ class Running(NamedTuple):
 class Extent(NamedTuple):
     """A table's rows and keys, and the bounds of a whole number that never falls along its order.
 
-    The figures steer the balance, never the result.
+    The figures steer the balance, never the result. Without such a number, ranges are sampled.
     """
 
-    along: Column
+    along: Column | None
     size: int
-    low: int | None
-    high: int | None
+    low: int | None = None
+    high: int | None = None
     most_keys: int = 1
 
 
@@ -63,9 +63,10 @@ def min_after(value: ColumnOrName) -> Running:
     return Running(as_column(value), F.min, F.least, F.desc)
 
 
-def position() -> Running:
-    """The row's place in its key, counted from 1."""
-    return Running(F.lit(1), F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far) + 1)
+def position(places: str | None = None) -> Running:
+    """The row's place in its key, counted from 1; the first, if it takes several ``places``."""
+    taken = F.col(places) if places else F.lit(1)
+    return Running(taken, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far) + 1)
 
 
 def with_running(
@@ -118,11 +119,24 @@ def in_bounded_tasks(rows: DataFrame, size: int, keys: Sequence[str]) -> DataFra
     return rows.repartition(tasks, *keys) if is_large else rows
 
 
-def sorted_by_position(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Sort rows by a column that counts from 1 to ``size``, which tells each one's task."""
-    spark = rows.sparkSession
-    task = F.floor((F.col(name) - 1) / TASK_ROWS.of(spark)).cast("int")
-    return rows.repartitionById(_needed_tasks(spark, size), task).sortWithinPartitions(name)
+def sorted_by_position(
+    rows: DataFrame, size: int, name: str, order: Sequence[str], block_rows: int = 1
+) -> DataFrame:
+    """Sort rows by a column that counts from 1 to ``size``, which tells each one's task.
+
+    Up to ``block_rows`` neighbours may come with the position of their first. They stay in one
+    task, which leaves room for them, and count on from that position in ``order``.
+    """
+    share = TASK_ROWS.of(rows.sparkSession) - (block_rows - 1)
+    # With ``_task`` among its keys, the window needs no shuffle of its own.
+    block = Window.partitionBy(name, "_task").orderBy(*order)
+    return (
+        rows.withColumn("_task", F.floor((F.col(name) - 1) / share).cast("int"))
+        .repartitionById(max(1, math.ceil(size / share)), "_task")
+        .sortWithinPartitions(name, "_task", *order)
+        .withColumn(name, F.col(name) + F.row_number().over(block) - 1)
+        .drop("_task")
+    )
 
 
 def join_as_of(

@@ -1,6 +1,7 @@
 """Watch a topic: every record from the beginning, and then each new one as it is appended."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.functions.times import SECOND
-from dewline.operators.ranges import in_bounded_tasks, position, sorted_by_position, with_running
+from dewline.operators.ranges import (
+    MAX_RANGES,
+    RANGES_PER_PARTITION,
+    Extent,
+    in_bounded_tasks,
+    position,
+    sorted_by_position,
+    with_running,
+)
+from dewline.session import TASK_ROWS
 from dewline.sources.files import cached, work_folder
 from dewline.sources.topics import Topic
 from dewline.streaming.runs import Run
 
 _LOG_ORDER = ["topic_partition", "record_offset"]
+_POSITION = "shown_position"
+# Blocks of neighbouring offsets are planned this fine, to allow for uneven gaps between them.
+_BLOCKS_PER_TASK = 250
+# Without this, the few cached counts of a small micro-batch take a task per shuffle partition.
+_TUNING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def follow_topic(
@@ -31,14 +46,51 @@ def follow_topic(
 
     def hand_over(records: DataFrame, _batch_id: int) -> None:
         nonlocal shown
-        size = records.count()
-        if not size:
-            return
-        with cached(in_bounded_tasks(records, size, _LOG_ORDER)) as held:
-            numbered = with_running(held, {"shown_position": position()}, _LOG_ORDER)
-            in_order = sorted_by_position(numbered, size, "shown_position")
-            receive(in_order.withColumn("shown_position", F.col("shown_position") + shown))
+        with cached(records.select(*_LOG_ORDER)) as places:
+            size, span = _size_and_span(places)
+            if not size:
+                return
+            with _numbered(records, places, size, span) as (numbered, block_rows):
+                in_order = sorted_by_position(numbered, size, _POSITION, _LOG_ORDER[1:], block_rows)
+                receive(in_order.withColumn(_POSITION, F.col(_POSITION) + shown))
         shown += size
 
-    run = Run(work_folder(spark, "follower"), interval)
+    run = Run(work_folder(spark, "follower"), interval, _TUNING)
     return run.for_each_batch(topic.read_stream(spark), hand_over)
+
+
+def _size_and_span(places: DataFrame) -> tuple[int, int]:
+    """How many records there are, and how far their offsets reach, summed over the partitions."""
+    per_partition = places.groupBy("topic_partition").agg(
+        F.count("*").alias("size"),
+        F.zeroifnull(F.min("record_offset")).alias("first"),
+        F.zeroifnull(F.max("record_offset")).alias("last"),
+    )
+    logs = per_partition.collect()
+    return sum(log.size for log in logs), sum(log.last - log.first + 1 for log in logs)
+
+
+@contextmanager
+def _numbered(
+    records: DataFrame, places: DataFrame, size: int, span: int
+) -> Iterator[tuple[DataFrame, int]]:
+    """The records with the first position of their block of offsets, and the largest block's size.
+
+    That takes only a count of the ``places`` per block, so the records stay where they are. If too
+    many crowd into a block, they are shuffled instead, and each is a block of its own.
+    """
+    task_rows = TASK_ROWS.of(records.sparkSession)
+    planned_blocks = min(_BLOCKS_PER_TASK * size / task_rows, MAX_RANGES, span)
+    number = F.floor(F.col("record_offset") / (span / planned_blocks))
+    block = F.struct("topic_partition", number.alias("number")).alias("_block")
+    with cached(places.groupBy(block).count()) as blocks:
+        block_count, largest = blocks.agg(F.count("*"), F.max("count")).first()
+        if largest <= task_rows / RANGES_PER_PARTITION:
+            extent = Extent(along=None, size=block_count)
+            starts = with_running(blocks, {_POSITION: position("count")}, ["_block"], extent=extent)
+            placed = records.select("*", block).join(F.broadcast(starts), "_block")
+            yield placed.drop("_block", "count"), largest
+            return
+    with cached(in_bounded_tasks(records, size, _LOG_ORDER)) as held:
+        extent = Extent(along=None, size=size)
+        yield with_running(held, {_POSITION: position()}, _LOG_ORDER, extent=extent), 1

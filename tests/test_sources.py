@@ -1,5 +1,6 @@
 """Topics, dimensions and stored tables. Host names and passwords are made up for the tests."""
 
+import random
 from pathlib import Path
 from unittest import mock
 
@@ -88,6 +89,61 @@ def test_a_long_backlog_is_handed_over_in_order_and_in_tasks_of_bounded_size(spa
     assert shown == [(n * n, n, (n - 1) // 1000) for n in range(1, 12_001)]
 
 
+def follow_backlog(spark, folder, receive):
+    with settings_in(spark, {"spark.dewline.taskRows": "1000"}):
+        follower = follow_topic(spark, FolderTopic(str(folder)), receive)
+    try:
+        follower.processAllAvailable()
+    finally:
+        follower.stop()
+
+
+@pytest.mark.usefixtures("any_scale")
+@pytest.mark.parametrize("odd", [[0, 8] * 5, [7] * 300, [-(2**63), 10**9, 2**63 - 1]])
+def test_null_repeated_and_distant_offsets_are_shown_in_order(spark, tmp_path, odd):
+    def receive(records):
+        shown.extend(records.collect())
+        unnumbered.extend(records["topic_partition", "record_offset"].toLocalIterator())
+
+    shown, unnumbered = [], []
+    offsets = [None, None, *sorted([*range(-20, 900), *odd])]
+    places = [(partition, offset) for partition in (None, 0, 3) for offset in offsets]
+    rows = [(offset, None, None, None, partition, None) for partition, offset in places]
+    deliver(tmp_path, schemas.TOPIC_RECORDS, random.Random(8).sample(rows, len(rows)))
+    follow_backlog(spark, tmp_path, receive)
+    assert shown == [(*row, number) for number, row in enumerate(rows, 1)]
+    assert unnumbered == places
+
+
+def test_a_burst_of_close_offsets_does_not_overfill_a_task(spark, tmp_path):
+    def receive(records):
+        sizes.extend(size for _, size in records.groupBy(F.spark_partition_id()).count().collect())
+
+    sizes, offsets = [], [*range(0, 3_000_000, 1000), *range(990_001, 990_101)]
+    deliver(tmp_path, schemas.RECORDS, [(offset, at(), None, "") for offset in offsets])
+    follow_backlog(spark, tmp_path, receive)
+    assert sum(sizes) == len(offsets)
+    assert max(sizes) <= 1000
+
+
+def test_a_delivery_without_records_is_not_handed_over(spark, tmp_path):
+    shown = []
+    deliver(tmp_path, schemas.RECORDS, [])
+    follow_backlog(spark, tmp_path, shown.append)
+    assert shown == []
+
+
+@pytest.mark.parametrize("gap", [1, 10**6])
+def test_the_texts_of_a_backlog_are_shuffled_once_and_never_cached(spark, tmp_path, capsys, gap):
+    rows = [(n % 2 * 10**15 + n // 2 * gap, at(), None, "", n % 2, None) for n in range(12_000)]
+    deliver(tmp_path, schemas.TOPIC_RECORDS, rows)
+    follow_backlog(spark, tmp_path, lambda records: records.explain("formatted"))
+    steps = capsys.readouterr().out.split("\n\n")
+    on_texts = [step.split()[1] for step in steps if "record_value" in step]
+    assert on_texts.count("Exchange") == on_texts.count("Sort") == 1
+    assert "InMemoryTableScan" not in on_texts
+
+
 def test_a_database_dimension_passes_credentials_on_and_reads_ids_and_names_only(spark):
     source = JdbcDimension("jdbc:postgresql://db.invalid/fleet", options={"password": "made-up"})
     table = frame(spark, "ID INT, TYPE_NAME STRING, NOTES STRING", [(1, "Cellar", "")])
