@@ -32,6 +32,10 @@ class Topic(Protocol):
     def notes_folder(self) -> str | None:
         """Where writers may keep notes beside the records, if anywhere."""
 
+    @property
+    def is_throttled(self) -> bool:
+        """Whether a stream may take the records that are waiting in several micro-batches."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All records from the first to the last."""
 
@@ -57,6 +61,10 @@ class FolderTopic:
     def notes_folder(self) -> str:
         return self.path
 
+    @property
+    def is_throttled(self) -> bool:
+        return _limits_triggers(self.options)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(schemas.TOPIC_RECORDS).parquet(self.path, recursiveFileLookup=True)
 
@@ -102,6 +110,10 @@ class KafkaTopic:
     def notes_folder(self) -> None:
         return None
 
+    @property
+    def is_throttled(self) -> bool:
+        return _limits_triggers(self.options)
+
     def reader_options(self, tasks: int) -> dict[str, str]:
         """The connector options of reads, which use ``tasks`` tasks even on a single partition."""
         return {
@@ -175,6 +187,11 @@ def to_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def _limits_triggers(options: Mapping[str, str]) -> bool:
+    """Whether reader options set the files, bytes or offsets per trigger, in any case."""
+    return any(name.lower().endswith("pertrigger") for name in options)
+
+
 def _offsets(held: DataFrame, first: int) -> tuple[Column, int]:
     """Consecutive offsets for cached records, from a count per task, and the next free one."""
     sizes = dict(held.groupBy(F.spark_partition_id()).count().collect())

@@ -94,17 +94,28 @@ class MainJob:
 
     def _start(self, names: Lookup, interval: timedelta | None = None) -> StreamingQuery:
         run_no = self._submissions.resume()
+        run = Run(self._submissions.checkpoint(run_no), interval)
         is_exact = self._settings.median == Median.EXACT
         start = start_exact_figures if is_exact else start_approximate_figures
         deadline = self._settings.windowing.last_end("event_time")
         return start(
             names.join(self._readings),
             partial(self._publish, run_no),
-            Run(self._submissions.checkpoint(run_no), interval),
+            run,
             self._settings.windowing,
-            late=LateReadings(self._records, deadline, self._tracker.count_late),
+            late=LateReadings(self._possibly_late(run), deadline, self._tracker.count_late),
         )
 
+    def _possibly_late(self, run: Run) -> DataFrame:
+        """The records that must be read a second time, to find the late ones.
+
+        There are none if all come in the first micro-batch, which has no watermark. The stream is
+        then emptied, not left out: a checkpoint resumes only with as many sources as it began with.
+        """
+        if run.is_first_catch_up(self._spark) and not self._settings.source.is_throttled:
+            return self._records.limit(0)
+        return self._records
+
     def _publish(self, run_no: int, figures: DataFrame, batch_id: int) -> None:
         of_this_run = headers({RUN_HEADER: F.lit(run_no)})
         records = encode_results(published(figures)).select("*", of_this_run)

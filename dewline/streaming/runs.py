@@ -98,6 +98,11 @@ class Run:
         with settings_in(spark, missing):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
+    def is_first_catch_up(self, spark: SparkSession) -> bool:
+        """Whether a query would start without any progress, and stop after what is waiting."""
+        planned = f"{self.checkpoint}/offsets/[0-9]*"
+        return self.interval is None and not matching_paths(spark, planned)
+
     def watermark_millis(self, spark: SparkSession, batch_id: int) -> int:
         """The watermark under which a running micro-batch was planned; 0 if there is none yet."""
         _, plan, *_ = read_text(spark, f"{self.checkpoint}/offsets/{batch_id}").splitlines()

@@ -19,6 +19,7 @@ from dewline.settings import JobSettings, Median
 from dewline.sources.dimensions import StoredDimension
 from dewline.sources.topics import FolderTopic
 from dewline.streaming.main_job import MainJob
+from dewline.streaming.progress import StepTracker
 from dewline.streaming.runs import ForeignOutputError
 from dewline.streaming.submissions import Submissions
 from dewline.windowing import Windowing
@@ -133,6 +134,40 @@ def test_only_a_resubmit_may_start_afresh_on_an_old_sink(spark, settings, tmp_pa
     assert published(newest_only=True) == [(3, "00:00"), (3, "00:01")]
 
 
+@pytest.mark.parametrize("median", list(Median))
+def test_a_fresh_run_reads_the_topic_once_and_counts_late_records_later(spark, settings, median):
+    def rows_read(start):
+        new_steps = StepTracker.new_steps
+        with mock.patch.object(StepTracker, "new_steps", autospec=True) as spy:
+            spy.side_effect = new_steps
+            first, _ = start()
+        assert (first.input_records, first.skipped_records, first.late_records) == (6, 2, 0)
+        _, query = spy.call_args.args
+        return sum(progress.numInputRows for progress in query.recentProgress)
+
+    settings = replace(settings, median=median)
+    send(settings, event(1, at(65)), None, "", *[event(1, at(1))] * 2, event(None, at(2)))
+    assert rows_read(MainJob(spark, settings).catch_up) == 6
+    assert rows_read(MainJob(spark, settings).resubmit) == 6
+
+    send(settings, event(1, at(3), 90.0, 90.0))
+    assert [step.late_records for step in MainJob(spark, settings).catch_up()] == [1]
+    each_run = [("00:00", name, 20.5, 40.5) for name in ("Cellar", "UNKNOWN")]
+    assert output(spark, settings) == sorted(each_run * 2)
+
+
+def test_a_job_that_keeps_running_counts_late_records_from_its_first_start(spark, settings):
+    steps, deadline = [], time.monotonic() + 120
+    assert MainJob(spark, settings).catch_up() == []
+    with closing(MainJob(spark, settings).follow()) as progress:
+        for sent, second in enumerate((65, 1), 1):
+            send(settings, event(1, at(second)))
+            while sum(step.input_records for step in steps) < sent:
+                assert time.monotonic() < deadline
+                steps += next(progress)
+    assert sum(step.late_records for step in steps) == 1
+
+
 def test_a_running_job_picks_up_a_rename_and_keeps_its_open_windows(spark, settings):
     def wait_for(progress, condition):
         deadline = time.monotonic() + 120

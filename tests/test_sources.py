@@ -35,6 +35,13 @@ def test_kafka_is_read_from_the_earliest_record_and_written_with_all_acks():
     assert "made-up" not in repr(topic)
 
 
+def test_only_a_limit_per_trigger_throttles_a_topic():
+    assert KafkaTopic("broker.invalid:9092", "events", {"maxOffsetsPerTrigger": "9"}).is_throttled
+    assert not KafkaTopic("broker.invalid:9092", "events").is_throttled
+    assert FolderTopic("events", {"MAXBYTESPERTRIGGER": "9"}).is_throttled
+    assert not FolderTopic("events", {"latestFirst": "true"}).is_throttled
+
+
 @pytest.mark.usefixtures("berlin_time")
 def test_records_go_to_kafka_as_utf8_and_come_back_unchanged(spark):
     records = frame(spark, KEYED, [(None, "°C")]).select("*", headers({"run_no": F.lit(2)}))
