Keep texts out of the cache on crowded offsets in stream_follow_topics

Symptom: after a burst of close offsets, stream_follow_topics still cached every text and shuffled a large backlog three times.
Evidence: numbering records one by one sampled and totalled its ranges from a cache of whole records, although their offsets were already cached.
Fix: sample and total the ranges from the cached offsets, and read the records only to number and deliver them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 714 -> 648 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 17.57 -> 5.14 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2375 -> 2140 s, shuffle 13.76 -> 13.81 GB, spill 0.00 -> 0.00 GB, read 95.14 -> 30.62 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 644 -> 662 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 17.57 -> 5.13 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -75,11 +75,13 @@ def with_running(
     order: Sequence[str],
     keys: Sequence[str] = (),
     extent: Extent | None = None,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregates per ``keys`` in the given ``order``, in which nulls come first.
 
     Keys and order together must identify a row. ``rows`` is read up to four times, or twice if
-    they are spread over a given ``extent``.
+    they are spread over a given ``extent``. An ``outline``, the same rows with only their keys,
+    order and values, is read in their place to sample ranges and total them.
     """
     spark = rows.sparkSession
     if extent:
@@ -97,7 +99,7 @@ def with_running(
 
     ranges = min(RANGES_PER_PARTITION * partitions, MAX_RANGES)
     even = _even_ranges(rows, columns, keys, extent, ranges) if extent else None
-    numbered, carried = even or _sampled_ranges(rows, columns, keys, order, size, ranges)
+    numbered, carried = even or _sampled_ranges(rows, outline, columns, keys, order, size, ranges)
     near = {name: _within(running, ["_range", *keys], order) for name, running in columns.items()}
     whole = (
         running.combine(F.col(name), F.col("_far")[name]).alias(name)
@@ -236,6 +238,7 @@ def _even_ranges(
 
 def _sampled_ranges(
     rows: DataFrame,
+    outline: DataFrame | None,
     columns: Mapping[str, Running],
     keys: Sequence[str],
     order: Sequence[str],
@@ -244,9 +247,11 @@ def _sampled_ranges(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows with their ``_range``, and what is carried into each range from the others."""
     place = F.struct(*keys, *order)
-    cuts = _cuts(rows.select(place.alias("place")), size, ranges - 1)
+    places = (rows if outline is None else outline).select(place.alias("place"))
+    cuts = _cuts(places, size, ranges - 1)
     numbered = _with_range(rows, place, cuts, ranges - 1)
-    return numbered, _carried(numbered, columns, keys, cuts)
+    outlined = numbered if outline is None else _with_range(outline, place, cuts, ranges - 1)
+    return numbered, _carried(outlined, columns, keys, cuts)
 
 
 def _cuts(places: DataFrame, size: int, max_cuts: int) -> DataFrame:

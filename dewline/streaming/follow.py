@@ -13,7 +13,6 @@ from dewline.operators.ranges import (
     MAX_RANGES,
     RANGES_PER_PARTITION,
     Extent,
-    in_bounded_tasks,
     position,
     sorted_by_position,
     with_running,
@@ -90,7 +89,6 @@ def _numbered(
             starts = with_running(blocks, {_POSITION: position("count")}, ["_block"], extent=extent)
             placed = records.select("*", block).join(F.broadcast(starts), "_block")
             yield placed.drop("_block", "count"), largest
-            return
-    with cached(in_bounded_tasks(records, size, _LOG_ORDER)) as held:
-        extent = Extent(along=None, size=size)
-        yield with_running(held, {_POSITION: position()}, _LOG_ORDER, extent=extent), 1
+        else:
+            own, extent = {_POSITION: position()}, Extent(along=None, size=size)
+            yield with_running(records, own, _LOG_ORDER, extent=extent, outline=places), 1

@@ -151,6 +151,15 @@ def test_the_texts_of_a_backlog_are_shuffled_once_and_never_cached(spark, tmp_pa
     assert "InMemoryTableScan" not in on_texts
 
 
+def test_texts_are_not_cached_when_offsets_crowd_either(spark, tmp_path, capsys):
+    deliver(tmp_path, schemas.RECORDS, [(n, at(), None, "") for n in [*range(12_000), 10**15]])
+    follow_backlog(spark, tmp_path, lambda records: records.explain("formatted"))
+    steps = capsys.readouterr().out.split("\n\n")
+    on_texts = [step.split()[1] for step in steps if "record_value" in step]
+    assert on_texts.count("Exchange") == 2
+    assert "InMemoryTableScan" not in on_texts
+
+
 def test_a_database_dimension_passes_credentials_on_and_reads_ids_and_names_only(spark):
     source = JdbcDimension("jdbc:postgresql://db.invalid/fleet", options={"password": "made-up"})
     table = frame(spark, "ID INT, TYPE_NAME STRING, NOTES STRING", [(1, "Cellar", "")])
